@@ -27,9 +27,10 @@ def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
             F.count("*").alias("rides"),
         )
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rides) AS total_rides")
     return (
-        merged.where("total_rides > 0")
+        # Spark cannot combine no sketches at all. Grouping by a constant gives no row in that case.
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rides").alias("total_rides"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_rides")
         .where(F.col("count") >= 0.75 * share * F.col("total_rides"))
         .selectExpr(
