@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.geodesic import EQUATORIAL_RADIUS_KM, FLATTENING, MEAN_RADIUS_KM, valid_point_sql
+from spokeflow.functions.geodesic import ECCENTRICITY2, EQUATORIAL_RADIUS_KM, MEAN_RADIUS_KM, valid_point_sql
 
 AXES = ("x", "y", "z")
 
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_ECCENTRICITY2 = FLATTENING * (2 - FLATTENING)
 
 
 def parse_decimal(column: str) -> Column:
@@ -30,18 +29,18 @@ def is_valid_point(latitude: str, longitude: str) -> Column:
 def cartesian_km(latitude: str = "latitude", longitude: str = "longitude") -> dict[str, Column]:
     """The Earth-centred ``x``, ``y`` and ``z`` of a point, in which the date line and poles are ordinary."""
     lat, lon = f"radians({latitude})", f"radians({longitude} % 360D)"
-    normal = f"{EQUATORIAL_RADIUS_KM}D / sqrt(1D - {_ECCENTRICITY2}D * pow(sin({lat}), 2D))"
+    normal = f"{EQUATORIAL_RADIUS_KM}D / sqrt(1D - {ECCENTRICITY2}D * pow(sin({lat}), 2D))"
     return {
         "x": F.expr(f"{normal} * cos({lat}) * cos({lon})"),
         "y": F.expr(f"{normal} * cos({lat}) * sin({lon})"),
-        "z": F.expr(f"{normal} * sin({lat}) * {1 - _ECCENTRICITY2}D"),
+        "z": F.expr(f"{normal} * sin({lat}) * {1 - ECCENTRICITY2}D"),
     }
 
 
 def surface_degrees() -> dict[str, Column]:
     """The ``latitude`` and ``longitude`` of columns ``x``, ``y`` and ``z`` that lie on or near the surface."""
     return {
-        "latitude": F.expr(f"degrees(atan2(z, {1 - _ECCENTRICITY2}D * hypot(x, y)))"),
+        "latitude": F.expr(f"degrees(atan2(z, {1 - ECCENTRICITY2}D * hypot(x, y)))"),
         "longitude": F.expr("degrees(atan2(y, x))"),
     }
 

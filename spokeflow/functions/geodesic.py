@@ -4,19 +4,21 @@ Two methods share the work:
 
 * Points within half a degree of each other, which covers nearly every ride, use Gauss's
   mid-latitude series. It is a closed formula that Spark compiles.
-* All other points search for the azimuth that leads from one to the other, on the auxiliary sphere
-  of Karney's "Algorithms for geodesics" (2013). The search converges everywhere, also between
-  opposite points of the globe.
+* For all other points the geodesic is found as a great circle on the auxiliary sphere of Karney's
+  "Algorithms for geodesics" (2013). The search converges everywhere, also between opposite points.
 
-Both are right to one part in 10^10 or better. The formulae are written as SQL text because Spark parses
-that in one call, where the same tree built from ``Column`` operators takes hundreds.
+Both are right to about one part in 10^10. The formulae are written as SQL text because Spark parses
+that in one call, where the same tree built from ``Column`` operators takes hundreds. A literal's D
+suffix keeps Spark from reading it as a decimal.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import cache, reduce
 
-from numpy.polynomial.legendre import leggauss
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,19 +26,14 @@ from pyspark.sql import functions as F
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 
-POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
-MEAN_RADIUS_KM = (2 * EQUATORIAL_RADIUS_KM + POLAR_RADIUS_KM) / 3
+MEAN_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING / 3)
+ECCENTRICITY2 = FLATTENING * (2 - FLATTENING)
 
-_SECOND_ECCENTRICITY2 = 1 / (1 - FLATTENING) ** 2 - 1
-_NEAR_RADIANS = math.radians(0.5)
-_OPPOSITE_RADIANS = math.radians(150)
-_BISECTION_STEPS = 22
-_QUADRATURE_NODES = 10
-
-# SQL literals; the D suffix keeps Spark from reading them as decimals.
-_A = f"{EQUATORIAL_RADIUS_KM}D"
-_F = f"{FLATTENING}D"
-_AXIS_RATIO = f"{1 - FLATTENING}D"
+_AXIS_RATIO = 1 - FLATTENING
+_SECOND_ECCENTRICITY2 = ECCENTRICITY2 / _AXIS_RATIO**2
+_NEAR_DEGREES = 0.5
+_OPPOSITE_DEGREES = 20
+_BISECTION_STEPS = 20
 
 
 def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
@@ -45,25 +42,22 @@ def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     Longitudes wrap. A null coordinate gives null. A latitude beyond ±90 or a value that is not
     finite fails the job, so guard untrusted input with ``coordinates.is_valid_point``.
     """
-    return F.expr(geodesic_sql(lat1, lon1, lat2, lon2))
-
-
-def geodesic_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
-    """The SQL text of ``geodesic_km``, for use inside SQL lambdas and ``spark.sql`` queries."""
     half_gap = f"radians({lon2} % 360D - {lon1} % 360D) * 0.5D"
     east2 = f"pow(2D * sin({half_gap}), 2D)"
     north2 = f"pow(radians({lat2} - {lat1}), 2D)"
     mid_cos2 = f"pow(cos(radians({lat1} + {lat2}) * 0.5D), 2D)"
     valid = f"{valid_point_sql(lat1, lon1)} AND {valid_point_sql(lat2, lon2)}"
-    near = f"{valid} AND {east2} + {north2} < {_NEAR_RADIANS**2}D"
+    near = f"{valid} AND {east2} + {north2} < {math.radians(_NEAR_DEGREES) ** 2}D"
     # The series stands outside any branch, where Spark computes its repeated terms only once.
-    return f"""coalesce(
+    return F.expr(
+        f"""coalesce(
         {_near_km(east2, north2, mid_cos2)} * CASE WHEN {near} THEN 1D END,
         CASE
             WHEN {valid} THEN {_far_km(lat1, lat2, f"2D * atan(abs(tan({half_gap})))")}
             WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL
             THEN raise_error('Not on the globe: ' || string(array({lat1}, {lon1}, {lat2}, {lon2})))
         END)"""
+    )
 
 
 def valid_point_sql(latitude: str, longitude: str) -> str:
@@ -74,83 +68,84 @@ def valid_point_sql(latitude: str, longitude: str) -> str:
 def _near_km(east2: str, north2: str, cos2: str) -> str:
     """Gauss's series in the squared coordinate differences and the squared cosine of the mid-latitude."""
     e2 = _SECOND_ECCENTRICITY2
-    stretch = f"(1D + {e2}D * {cos2})"
-    along_parallel = f"{cos2} * {east2}"
-    convergence = f"{east2} * (3D + {cos2} * ({9 * e2 - 2}D - {8 * e2}D * {cos2})) / 12D"
-    bulge = f"{north2} * {e2 / 4}D * ({cos2} * ({2 + 4 * e2}D - {3 * e2}D * {cos2}) - 1D) / pow({stretch}, 2D)"
+    stretch = _polynomial([1, e2], cos2)
+    convergence = f"{east2} * {_polynomial([3 / 12, (9 * e2 - 2) / 12, -8 * e2 / 12], cos2)}"
+    bulge = f"{north2} * {e2 / 4}D * {_polynomial([-1, 2 + 4 * e2, -3 * e2], cos2)} / pow({stretch}, 2D)"
     along_meridian = f"{north2} * (1D - {convergence} + {bulge}) / pow({stretch}, 2D)"
-    squared = f"{along_parallel} + pow({along_parallel}, 2D) / 12D + {along_meridian}"
-    return f"{_A} / {_AXIS_RATIO} * sqrt(({squared}) / {stretch})"
+    along_parallel = _polynomial([0, 1, 1 / 12], f"{cos2} * {east2}")
+    return f"{EQUATORIAL_RADIUS_KM / _AXIS_RATIO}D * sqrt(({along_parallel} + {along_meridian}) / {stretch})"
 
 
 def _far_km(lat1: str, lat2: str, longitude_gap: str) -> str:
-    """Search for the azimuth that leads from the point nearer to a pole, mirrored south, to the other.
+    """Find the arc from the point nearer to a pole, mirrored into the south, to the other, and measure it.
 
-    Aiming again twice, each time allowing for how far the ellipsoid lags the sphere, is enough
-    unless the points lie on opposite sides of the globe. There the azimuth is bisected, which cannot
-    fail because the longitude reached grows steadily with it.
+    ``ends`` holds the sines and cosines of their reduced latitudes, the first sine without its sign.
     """
-    polar = f"atan({_AXIS_RATIO} * tan(radians(greatest(abs({lat1}), abs({lat2})))))"
-    other = f"atan({_AXIS_RATIO} * tan(radians(least(abs({lat1}), abs({lat2})))))"
-    lag = f"{_F} * arc.sin0 * (1D - {_F} * 0.25D * (1D - arc.sin0 * arc.sin0)) * (arc.sigma2 - arc.sigma1)"
-    opposite = f"ends.gap > {_OPPOSITE_RADIANS}D"
-    bisected = f"azimuth + pi() * pow(0.5D, step) * signum(ends.gap + {lag} - arc.omega)"
-    search = f"""aggregate(
-        sequence(2, if({opposite}, {_BISECTION_STEPS}, 3)),
-        if({opposite}, pi() * 0.5D, {_aim("ends.gap")}),
-        (azimuth, step) -> {_on_arc(f"if({opposite}, {bisected}, {_aim(f'ends.gap + {lag}')})")},
-        azimuth -> {_on_arc(_arc_km())})"""
-    return _bind(
-        "ends",
-        search,
-        sin1=f"sin({polar})",
-        cos1=f"cos({polar})",
-        sin2=f"-signum({lat1} * {lat2}) * sin({other})",
-        cos2=f"cos({other})",
-        spread=f"sin({polar} - {other}) * sin({polar} + {other})",
-        gap=longitude_gap,
+    polar, other = (
+        f"atan({_AXIS_RATIO}D * tan(radians({pick}(abs({lat1}), abs({lat2})))))" for pick in ("greatest", "least")
     )
+    ends = f"""struct(
+        sin({polar}) AS sin1, cos({polar}) AS cos1, -signum({lat1} * {lat2}) * sin({other}) AS sin2,
+        cos({other}) AS cos2, {longitude_gap} AS gap)"""
+    opposite = f"ends.gap > radians(180D - {_OPPOSITE_DEGREES}D) AND abs({lat1} + {lat2}) < {_OPPOSITE_DEGREES}D"
+    return _let("ends", ends, _let("arc", f"if({opposite}, {_bisected_arc()}, {_iterated_arc()})", _arc_km()))
+
+
+def _iterated_arc() -> str:
+    """Widen the arc's longitude ``omega`` twice by how far the ellipsoid lags the sphere."""
+    east = "ends.cos2 * sin(omega)"
+    north = "ends.cos1 * ends.sin2 + ends.sin1 * ends.cos2 * cos(omega)"
+    up = "ends.cos1 * ends.cos2 * cos(omega) - ends.sin1 * ends.sin2"
+    azimuth = f"atan2({east}, {north})"
+    lag = f"{FLATTENING}D * ends.cos1 * sin({azimuth}) * acos(greatest(least({up}, 1D), -1D))"
+    arc = _arc(azimuth, sigma=f"atan2(hypot({east}, {north}), {up})", omega="omega")
+    return f"aggregate(array(1, 2), ends.gap, (omega, step) -> ends.gap + {lag}, omega -> {arc})"
+
+
+def _bisected_arc() -> str:
+    """Between nearly opposite points, bisect the azimuth instead: the longitude reached grows steadily with it."""
+    sin0, north1 = "sin(azimuth) * ends.cos1", "cos(azimuth) * ends.cos1"
+    north2 = f"sqrt(pow({north1}, 2D) + (ends.sin1 - ends.sin2) * (ends.sin1 + ends.sin2))"
+    sigma = f"(atan2(ends.sin1, {north1}) + atan2(ends.sin2, {north2}))"
+    omega = f"(atan2({sin0} * ends.sin1, {north1}) + atan2({sin0} * ends.sin2, {north2}))"
+    lag = f"{sigma} * {_polynomial([0, FLATTENING - FLATTENING**2 / 4, 0, FLATTENING**2 / 4], sin0)}"
+    return f"""aggregate(
+        sequence(2, {_BISECTION_STEPS + 1}), pi() * 0.5D,
+        (azimuth, step) -> azimuth + pi() * pow(0.5D, double(step)) * signum(ends.gap + {lag} - {omega}),
+        azimuth -> {_arc("azimuth", sigma, omega)})"""
+
+
+def _arc(azimuth: str, sigma: str, omega: str) -> str:
+    """An arc of length ``sigma`` that begins ``sigma1`` after crossing the equator at an azimuth of sine ``sin0``."""
+    return f"""struct(
+        sin({azimuth}) * ends.cos1 AS sin0, -atan2(ends.sin1, cos({azimuth}) * ends.cos1) AS sigma1,
+        {sigma} AS sigma, {omega} AS omega)"""
+
+
+@cache
+def _arc_km() -> str:
+    """The arc's length on the ellipsoid, plus that of the longitude by which it falls short.
 
+    By Clairaut's relation a radian of missing longitude is worth ``sin0`` equatorial radii. Adding it
+    leaves an error of the second order in the search's, which is why so few steps are enough. The
+    integrand is expanded here into four harmonics, each with a cubic in ``sin0`` squared as its amplitude.
+    """
+    sin0_squared, sigma = np.linspace(0, 1, 16), np.arange(16) * np.pi / 16
+    pace = _AXIS_RATIO * np.sqrt(1 + _SECOND_ECCENTRICITY2 * np.outer(1 - sin0_squared, np.sin(sigma) ** 2))
+    integrand = pace + ECCENTRICITY2 * sin0_squared[:, None] / (1 + pace)
+    harmonics = np.fft.rfft(integrand, norm="forward").real[:, :4]
+    amplitudes = np.polynomial.polynomial.polyfit(sin0_squared, harmonics, 3).T
+    waves = (f"{2 / n}D * sin({n}D * arc.sigma) * cos({n}D * (2D * arc.sigma1 + arc.sigma))" for n in (1, 2, 3))
+    terms = (f"{_polynomial(a, 'pow(arc.sin0, 2D)')} * {wave}" for a, wave in zip(amplitudes, ["arc.sigma", *waves]))
+    return f"{EQUATORIAL_RADIUS_KM}D * abs({' + '.join(terms)} + arc.sin0 * (ends.gap - arc.omega))"
 
-def _aim(omega: str) -> str:
-    """The azimuth of the great circle between the two latitudes that spans ``omega`` of longitude."""
-    return f"atan2(ends.cos2 * sin({omega}), ends.cos1 * ends.sin2 + ends.sin1 * ends.cos2 * cos({omega}))"
-
-
-def _on_arc(body: str) -> str:
-    """Evaluate ``body`` on the great circle that leaves at ``azimuth`` and ends at the other latitude."""
-    north1 = "cos(azimuth) * ends.cos1"
-    north2 = f"sqrt(pow({north1}, 2D) + ends.spread)"
-    sin0 = "sin(azimuth) * ends.cos1"
-    return _bind(
-        "arc",
-        body,
-        sin0=sin0,
-        sigma1=f"-atan2(ends.sin1, {north1})",
-        sigma2=f"atan2(ends.sin2, {north2})",
-        omega=f"atan2({sin0} * ends.sin1, {north1}) + atan2({sin0} * ends.sin2, {north2})",
-    )
 
+def _polynomial(coefficients: Sequence[float], x: str) -> str:
+    """Horner's form, from the coefficients of rising powers."""
+    literals = [f"{coefficient}D" for coefficient in reversed(coefficients)]
+    return reduce(lambda higher, coefficient: f"({coefficient} + {x} * {higher})", literals)
 
-def _arc_km() -> str:
-    """The arc's length on the ellipsoid, by Gauss-Legendre quadrature, plus the longitude it falls short.
 
-    By Clairaut's relation a radian of missing longitude is worth ``a * sin0`` kilometres. Adding it
-    leaves an error of the second order in the azimuth, which is why so few search steps are enough.
-    """
-    nodes = ", ".join(
-        f"named_struct('at', {(node + 1) / 2}D, 'weight', {weight / 2}D)"
-        for node, weight in zip(*leggauss(_QUADRATURE_NODES))
-    )
-    sigma = "arc.sigma1 + node.at * (arc.sigma2 - arc.sigma1)"
-    tilt = f"{_SECOND_ECCENTRICITY2}D * (1D - arc.sin0 * arc.sin0)"
-    pace = f"{_AXIS_RATIO} * sqrt(1D + {tilt} * pow(sin({sigma}), 2D))"
-    integrand = f"{pace} + {_F} * (2D - {_F}) * arc.sin0 * arc.sin0 / (1D + {pace})"
-    mean = f"aggregate(array({nodes}), 0D, (total, node) -> total + node.weight * ({integrand}))"
-    return f"{_A} * abs({mean} * (arc.sigma2 - arc.sigma1) + arc.sin0 * (ends.gap - arc.omega))"
-
-
-def _bind(name: str, body: str, **fields: str) -> str:
-    """Evaluate ``fields`` once and let ``body`` read them as ``name.field``."""
-    struct = ", ".join(f"'{field}', {value}" for field, value in fields.items())
-    return f"transform(array(named_struct({struct})), {name} -> {body})[0]"
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and let ``body`` read it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

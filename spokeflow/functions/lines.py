@@ -28,10 +28,13 @@ def _id_field(name: str) -> Field:
 _START = _id_field("start_station_id")
 _END = _id_field("end_station_id")
 _COUNT = Field("ride_count", "string(ride_count)", "[0-9]+", "bigint")
-# format_number rounds the binary value with ties to even; round and format_string round its decimal form.
-_KM = Field(
-    "total_distance_km", "format_number(total_distance_km, '0.00')", r"[0-9]+\.[0-9]{2}", "decimal(18,2)"
-)
+# Only format_number rounds the binary value with ties to even; round and format_string round its decimal
+# form. It is slow, so it is kept for the values whose hundredfold is a tie or too large to tell.
+_TWO_DECIMALS = """if(
+    abs({km} * 100 - rint({km} * 100)) < 0.5D AND {km} < 1e12,
+    string(CAST(bigint(rint({km} * 100)) AS DECIMAL(15, 0)) * 0.01),
+    format_number({km}, '0.00'))"""
+_KM = Field("total_distance_km", _TWO_DECIMALS.format(km="total_distance_km"), r"[0-9]+\.[0-9]{2}", "decimal(18,2)")
 
 
 @dataclass(frozen=True)

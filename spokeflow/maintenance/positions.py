@@ -10,9 +10,9 @@ from spokeflow.operators.changes import position_log
 from spokeflow.operators.endpoints import with_endpoints
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, PAIR, START, complete_trips
-from spokeflow.plans.joins import as_of_join
 from spokeflow.plans.ranking import greatest_row
 from spokeflow.plans.running import Previous, RunningSum, with_running
+from spokeflow.plans.timelines import Timeline
 
 
 def station_history(stations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def station_history(stations: DataFrame, changes: DataFrame) -> DataFrame:
     A null bound is open. A put that leaves the station where it is starts no new version.
     """
     keys, order = ["station_id"], ["changed_at"]
-    steps = with_running(_timeline(stations, changes), keys, order, before=Previous("struct(point)"))
+    steps = with_running(_positions(stations, changes), keys, order, before=Previous("struct(point)"))
     moves = steps.where("NOT point <=> before.point")
     numbered = with_running(moves, keys, order, opened=RunningSum("int(point IS NOT NULL)"))
     # A move closes the version that was open, if any, and opens the next one unless it is a delete.
@@ -46,11 +46,10 @@ def route_summary_as_of(trips: DataFrame, stations: DataFrame, changes: DataFram
 
     A ride without a start date uses the registry's points. ``measured_count`` counts the rides with both.
     """
-    timeline = _timeline(stations, changes)
+    timeline = Timeline(_positions(stations, changes), "station_id", "changed_at", "point")
     rides = complete_trips(trips).select(*PAIR, "start_date")
     for key, point in ((START, "start_point"), (END, "end_point")):
-        positions = timeline.selectExpr(f"station_id AS {key}", "changed_at AS start_date", f"point AS {point}")
-        rides = as_of_join(rides, positions, [key], "start_date")
+        rides = timeline.join(rides, key, "start_date", point)
     return (
         rides.withColumn("distance_km", _km_between("start_point", "end_point"))
         .groupBy(*PAIR)
@@ -79,7 +78,7 @@ def route_summary_restated(trips: DataFrame, stations: DataFrame, changes: DataF
     return affected.select(*PAIR, "ride_count", *totals)
 
 
-def _timeline(stations: DataFrame, changes: DataFrame) -> DataFrame:
+def _positions(stations: DataFrame, changes: DataFrame) -> DataFrame:
     """Each station's point from each instant on. Of several changes at one instant, the last logged counts."""
     log = position_log(stations, changes)
     return greatest_row(log, ["station_id", "changed_at"], ["change_id", "point"]).drop("change_id")

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.models import anomalies, demand, destinations, duration, gravity, locations, new_routes, usage
+from spokeflow.models import (
+    anomalies,
+    demand,
+    destinations,
+    duration,
+    gravity,
+    locations,
+    new_routes,
+    registry_repair,
+    usage,
+)
 from spokeflow.sources.locations import output_folder
 from spokeflow.sources.readers import read_stations, read_trips
 from spokeflow.sources.tables import store
@@ -46,7 +56,18 @@ def new_route_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_station_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate where stations stand from their rides, so that unregistered ones need not count as 0 km."""
-    return locations.estimate_locations(read_trips(spark, data_dir), read_stations(spark, data_dir))
+    estimates = locations.estimate_locations(read_trips(spark, data_dir), read_stations(spark, data_dir))
+    return estimates.drop("local_share")
+
+
+def misplaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find registered stations whose rides show that their coordinates are wrong, and propose better ones."""
+    return registry_repair.misplaced_stations(read_trips(spark, data_dir), read_stations(spark, data_dir))
+
+
+def route_summary_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total each route's kilometres with estimated points for unregistered and misplaced stations."""
+    return registry_repair.route_summary_estimated(read_trips(spark, data_dir), read_stations(spark, data_dir))
 
 
 def ride_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.coordinates import AXES, cartesian_km, chord2_km, surface_degrees
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
-from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.joins import RepeatedJoin, lookup_join
 from spokeflow.plans.lineage import materialize
 
 # Rides outside these limits say nothing about distance, nor do partners farther off than a town is wide.
@@ -24,7 +24,11 @@ DEFAULT_PACE = (60.0, 360.0)
 
 
 def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int = 3, steps: int = 4) -> DataFrame:
-    """An estimated point for every id with enough registered partners. Those ``known`` show how good it is."""
+    """An estimated point for every id with enough registered partners. Those ``known`` show how good it is.
+
+    ``local_share`` is the share of the id's rides whose partner is within a town's width of the estimate.
+    It is low for a placeholder id that terminals everywhere send.
+    """
     points = station_points(stations).withColumns(cartesian_km()).select("id", *AXES)
     links = materialize(_links(trips, points))
     overhead, per_km = _pace(links, points)
@@ -37,14 +41,15 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
         .where(F.col("partner_count") >= min_partners)
         .select("station_id", "partner_count", *(f"busiest.{axis}" for axis in AXES))
     )
+    by_station = RepeatedJoin(links, "station_id")
     nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
-    estimates = _moved(estimates, links, weight=f"if(apart_km < {TOWN_KM}, {nearness}, 0D)", reach="0D")
+    estimates = _moved(estimates, by_station, weight=f"if(apart_km < {TOWN_KM}, {nearness}, 0D)", reach="0D")
     # A range is uncertain by a seventh however often it was ridden, and by a third more if only once.
     variance = "pow(range_km + 0.2D, 2) * (0.02D + 0.12D / timed_rides)"
     for _ in range(steps):
         estimates = _moved(
             estimates,
-            links,
+            by_station,
             weight=f"if(timed_rides > 0, 1 / ({variance} + pow(apart_km - range_km, 2)), 1e-3)",
             reach="if(timed_rides > 0 AND apart_km > 1e-6, range_km / apart_km, 1D)",
         )
@@ -54,6 +59,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
         F.col("known").isNotNull().alias("known"),
         "partner_count",
         *(degrees.alias(f"estimated_{name}") for name, degrees in surface_degrees().items()),
+        "local_share",
     )
 
 
@@ -86,13 +92,16 @@ def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
     return (round(overhead, 3), round(per_km, 3)) if link_count >= 20 and (per_km or 0) > 1 else DEFAULT_PACE
 
 
-def _moved(estimates: DataFrame, links: DataFrame, weight: str, reach: str) -> DataFrame:
+def _moved(estimates: DataFrame, links: RepeatedJoin, weight: str, reach: str) -> DataFrame:
     """The weighted mean of one vote per partner, ``reach`` of the way from it to the present estimate."""
     votes = (f"partner_{axis} + reach * ({axis} - partner_{axis})" for axis in AXES)
     return (
-        lookup_join(links, estimates, ["station_id"], "inner")
+        links.to(estimates)
         .withColumn("apart_km", F.sqrt(chord2_km("", "partner_")))
         .withColumns({"weight": F.expr(weight), "reach": F.expr(reach)})
         .groupBy("station_id", "partner_count")
-        .agg(*(F.expr(f"sum(weight * ({vote})) / sum(weight) AS {axis}") for axis, vote in zip(AXES, votes)))
+        .agg(
+            *(F.expr(f"sum(weight * ({vote})) / sum(weight) AS {axis}") for axis, vote in zip(AXES, votes)),
+            F.expr(f"sum(if(apart_km < {TOWN_KM}, rides, 0)) / sum(rides) AS local_share"),
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, PAIR, START, complete_trips
-from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.joins import RepeatedJoin, lookup_join
 from spokeflow.plans.lineage import materialize
 
 # The rounds of one query share the shuffles of the matrix; only the factors move between them.
@@ -28,18 +28,19 @@ def route_matrix_balancing(trips: DataFrame, rounds: int = 20) -> DataFrame:
     cells = lookup_join(complete_trips(counts), departures.toDF(START, "start_target"), [START])
     cells = lookup_join(cells, arrivals.select(END, (F.col("target") * to_same_total).alias("end_target")), [END])
     cells = materialize(cells)
+    by_start, by_end = RepeatedJoin(cells, START), RepeatedJoin(cells, END)
 
     end_factors = cells.select(END).distinct().withColumn("end_factor", F.lit(1.0))
     for remaining in range(rounds, 0, -1):
-        if remaining % _ROUNDS_PER_QUERY == 1:
+        if remaining % _ROUNDS_PER_QUERY == 1 and remaining < rounds:
             end_factors = materialize(end_factors)
         start_factors = (
-            lookup_join(cells, end_factors, [END], "inner")
+            by_end.to(end_factors)
             .groupBy(START)
             .agg(F.expr("max(start_target) / sum(ride_count * end_factor) AS start_factor"))
         )
         end_factors = (
-            lookup_join(cells, start_factors, [START], "inner")
+            by_start.to(start_factors)
             .groupBy(END)
             .agg(F.expr("max(end_target) / sum(ride_count * start_factor) AS end_factor"))
         )

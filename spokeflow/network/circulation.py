@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from spokeflow.network.components import REGULAR_RIDES, named_components
 from spokeflow.network.propagation import least_labels
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import PAIR, both_ends, complete_trips
+from spokeflow.plans.concurrency import side_by_side
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
@@ -43,9 +46,10 @@ def strong_components(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
         if not arc_count:
             return named_components(lots.groupBy("node").agg(F.min("lot").alias("lot")), "lot")
         seeds = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("origin", F.xxhash64("node"))
-        ancestors = least_labels(arcs, seeds).toDF("node", "ancestor")
-        descendants = least_labels(arcs.toDF("dst", "src"), seeds).toDF("node", "descendant")
-        labels = ancestors.join(descendants, "node")
+        ancestors, descendants = side_by_side(
+            arcs.sparkSession, partial(least_labels, arcs, seeds), partial(least_labels, arcs.toDF("dst", "src"), seeds)
+        )
+        labels = ancestors.toDF("node", "ancestor").join(descendants.toDF("node", "descendant"), "node")
         lots = lots.unionByName(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS lot"))
         pieces = labels.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS piece")
         arcs = _with_both(arcs, pieces).where("src_piece = dst_piece").select("src", "dst")

@@ -1,14 +1,14 @@
 """Service zones within which most rides stay, by a parallel form of the Louvain method.
 
 In a sweep every node looks for the neighbouring community that raises modularity most. After a few
-sweeps the communities become the nodes of a smaller graph, until no move is worth making. Choices
-depend only on ride counts and on hashes of ids, so the same input gives the same zones.
+sweeps the communities become the nodes of a smaller graph, until no move is worth making. Single
+stations then get a last chance to change zone. Choices depend only on ride counts and on hashes of
+ids, so the same input gives the same zones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from spokeflow.network.components import connected_components
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
-from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.joins import broadcast_if_few, lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
 # Moves are no longer worth making once all of them together would add less modularity than this.
 MIN_GAIN = 0.002
-_SWEEPS_PER_LEVEL = 8
+_SWEEPS_PER_LEVEL = 3
+_FINAL_SWEEPS = 8
 
 
 @dataclass(frozen=True)
@@ -29,55 +30,57 @@ class _Graph:
     """Edges ``node``, ``neighbour``, ``weight`` in both directions. A loop holds the weight inside a node."""
 
     edges: DataFrame
+    edge_count: int
     total_degree: int
 
-    def degrees(self) -> DataFrame:
-        return self.edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    @classmethod
+    def stored(cls, edges: DataFrame) -> _Graph:
+        merged = edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        merged, totals = materialize_and_measure(merged, F.expr("struct(count(*), coalesce(sum(weight), 1))"))
+        return cls(merged, *totals)
+
+    def singletons(self) -> DataFrame:
+        """Every ``node`` with its ``degree``, in a ``community`` of its own."""
+        return self.edges.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
+
+    def look_up(self, rows: DataFrame, by_node: DataFrame) -> DataFrame:
+        """Join on the first column of a table that has at most a row per node, and so fewer rows than edges."""
+        return lookup_join(rows, broadcast_if_few(by_node, self.edge_count), by_node.columns[:1])
+
+    def between(self, members: DataFrame) -> DataFrame:
+        """The edges with the communities ``a`` and ``b`` of their two ends."""
+        communities = members.select("node", "community")
+        return self.look_up(self.look_up(self.edges, communities.toDF("node", "a")), communities.toDF("neighbour", "b"))
 
 
 def station_communities(trips: DataFrame) -> DataFrame:
     """Each station's ``degree`` in one-way rides, and its zone, which is named after its smallest id."""
     ends = both_ends(count_per_pair(one_way_trips(trips)), neighbour=(END, START), weight=("ride_count",) * 2)
-    stations = graph = _stored_graph(ends.withColumnRenamed("station_id", "node"))
-    zones = stations.degrees().selectExpr("node", "node AS community")
-    for level in count():
-        moved = _move_nodes(graph, level)
-        if moved is None:
+    stations = graph = _Graph.stored(ends.withColumnRenamed("station_id", "node"))
+    zones = stations.singletons()
+    while moved := _move_nodes(graph, graph.singletons(), _SWEEPS_PER_LEVEL):
+        merged = stations.look_up(zones, moved.selectExpr("node AS community", "community AS merged"))
+        zones = merged.selectExpr("node", "degree", "merged AS community")
+        graph, finer = _Graph.stored(graph.between(moved).selectExpr("a AS node", "b AS neighbour", "weight")), graph
+        if graph.edge_count == finer.edge_count:
             break
-        zones = lookup_join(zones, moved.toDF("community", "merged"), ["community"])
-        zones = zones.selectExpr("node", "merged AS community")
-        graph = _stored_graph(_between(graph.edges, moved).selectExpr("a AS node", "b AS neighbour", "weight"))
+    zones = materialize(zones)
+    zones = _move_nodes(stations, zones, _FINAL_SWEEPS) or zones
 
     # Moves can leave a zone in pieces. Splitting it into its connected parts only raises modularity.
-    inside = _between(stations.edges, zones).selectExpr("node AS src", "if(a = b, neighbour, node) AS dst")
-    return (
-        stations.degrees()
-        .join(connected_components(materialize(inside.where("src <= dst"))), "node")
-        .selectExpr("node AS station_id", "degree", "component_id AS community_id")
-    )
-
-
-def _stored_graph(edges: DataFrame) -> _Graph:
-    merged = edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-    return _Graph(*materialize_and_measure(merged, F.expr("coalesce(sum(weight), 1)")))
-
-
-def _between(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    """The edges with the communities ``a`` and ``b`` of their two ends."""
-    edges = lookup_join(edges, communities.toDF("node", "a"), ["node"])
-    return lookup_join(edges, communities.toDF("neighbour", "b"), ["neighbour"])
+    inside = stations.between(zones).selectExpr("node AS src", "if(a = b, neighbour, node) AS dst")
+    parts = connected_components(materialize(inside.where("src <= dst")))
+    return parts.join(zones, "node").selectExpr("node AS station_id", "degree", "component_id AS community_id")
 
 
-def _move_nodes(graph: _Graph, level: int) -> DataFrame | None:
-    """The ``community`` of each ``node`` after this level's sweeps, or None if all are best left alone."""
-    members = graph.degrees().withColumn("community", F.col("node"))
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        proposed = _sweep(graph, members, seed=level * _SWEEPS_PER_LEVEL + sweep)
-        moved, gain = materialize_and_measure(proposed, F.expr("coalesce(sum(gain), 0)"))
+def _move_nodes(graph: _Graph, members: DataFrame, sweeps: int) -> DataFrame | None:
+    """The ``members`` after up to so many sweeps, or None if they are best left as they are."""
+    for sweep in range(sweeps):
+        moved, gain = materialize_and_measure(_sweep(graph, members, sweep), F.expr("coalesce(sum(gain), 0)"))
         if 2 * gain < MIN_GAIN * graph.total_degree:
-            return members.select("node", "community") if sweep else None
+            return members if sweep else None
         members = moved.drop("gain")
-    return members.select("node", "community")
+    return members
 
 
 def _sweep(graph: _Graph, members: DataFrame, seed: int) -> DataFrame:
@@ -87,10 +90,10 @@ def _sweep(graph: _Graph, members: DataFrame, seed: int) -> DataFrame:
     therefore always made, but any other only on the toss of a coin, and never by a node on its own.
     """
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
-    sized = lookup_join(members, volumes, ["community"])
+    sized = graph.look_up(members, volumes)
     neighbours = sized.selectExpr("node AS neighbour", "community", "volume")
     options = (
-        lookup_join(graph.edges, neighbours, ["neighbour"])
+        graph.look_up(graph.edges, neighbours)
         .where("node != neighbour")
         .select("node", "community", "volume", "weight")
         .unionByName(sized.selectExpr("node", "community", "volume", "0L AS weight"))
@@ -100,7 +103,7 @@ def _sweep(graph: _Graph, members: DataFrame, seed: int) -> DataFrame:
     homes = members.selectExpr("node", "degree", "community AS home")
     pull = f"weight - degree * ((volume - if(community = home, degree, 0)) / {graph.total_degree})"
     choices = (
-        lookup_join(options, homes, ["node"])
+        graph.look_up(options, homes)
         .withColumn("option", F.expr(f"struct({pull} AS pull, community = home AS stays, volume, community)"))
         .groupBy("node", "degree")
         .agg(F.max("option").alias("best"), F.expr("max(if(option.stays, option, NULL)) AS home"))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
-from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.joins import RepeatedJoin, lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
 # The steps of one query share a single shuffle of the routes; only the scores move between them.
 _STEPS_PER_QUERY = 8
+# Overshooting saves a third of the steps where routes are ridden both ways. It is dropped where it does not help.
+_MOMENTUM = 0.25
 
 
 def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -19,31 +21,41 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
 
     It solves ``weight = 1 + damping * inflow``. Scaled to add up to 1, that is PageRank with dead ends
     passing their score to all stations, and it needs no network-wide sum in each step. No weight's
-    relative error exceeds the largest change of the last step, and scaling at most doubles it.
+    relative error exceeds the largest misfit of that equation, and scaling at most doubles it.
     """
     routes = count_per_pair(one_way_trips(trips))
     departures = routes.groupBy(START).agg(F.sum("ride_count").alias("departures"))
     shares = lookup_join(routes, departures, [START]).select(
         START, END, (damping * F.expr("ride_count / departures")).alias("share")
     )
-    # An empty loop at every station keeps those without arrivals, and carries the previous weight along.
+    # An empty loop at every station keeps those without arrivals, and carries its own guesses along.
     loops = both_ends(routes).distinct().selectExpr(f"station_id AS {START}", f"station_id AS {END}", "0D AS share")
-    arcs = materialize(shares.unionByName(loops))
+    stored = materialize(shares.unionByName(loops))
+    arcs = RepeatedJoin(stored, START)
 
-    weights = arcs.where("share = 0").select(START, F.lit(1 / (1 - damping)).alias("weight"))
-    largest_change = float("inf")
-    while largest_change > tolerance / (2 + tolerance):
+    guess = F.lit(1 / (1 - damping))
+    state = stored.where("share = 0").select(START, guess.alias("guess"), guess.alias("last_guess"))
+    momentum, misfit = _MOMENTUM, float("inf")
+    while misfit > tolerance / (2 + tolerance):
         for _ in range(_STEPS_PER_QUERY):
-            weights = _step(arcs, weights)
-        weights, largest_change = materialize_and_measure(weights, F.expr("coalesce(max(abs(weight - previous)), 0D)"))
-    total = weights.agg(F.sum("weight")).scalar()
-    return weights.select(F.col(START).alias("station_id"), (F.col("weight") / total).alias("score"))
-
-
-def _step(arcs: DataFrame, weights: DataFrame) -> DataFrame:
+            state = _step(arcs, state, momentum)
+        promised = misfit * damping**_STEPS_PER_QUERY
+        state, misfit = materialize_and_measure(state, F.expr("coalesce(max(abs(weight - last_guess)), 0D)"))
+        if misfit > promised:
+            momentum = 0
+    total = state.agg(F.sum("weight")).scalar()
+    return state.select(F.col(START).alias("station_id"), (F.col("weight") / total).alias("score"))
+
+
+def _step(arcs: RepeatedJoin, state: DataFrame, momentum: float) -> DataFrame:
+    """The ``weight`` that follows from each ``guess``, and the next guess."""
+    weight, own = "(1 + sum(share * guess))", "sum(if(share = 0, {}, 0D))"
     return (
-        lookup_join(arcs, weights, [START], "inner")
-        .groupBy(END)
-        .agg(F.expr("1 + sum(share * weight) AS weight"), F.expr("sum(if(share = 0, weight, 0D)) AS previous"))
-        .withColumnRenamed(END, START)
+        arcs.to(state)
+        .groupBy(F.col(END).alias(START))
+        .agg(
+            F.expr(f"{weight} AS weight"),
+            F.expr(f"{weight} + {momentum}D * ({weight} - {own.format('last_guess')}) AS guess"),
+            F.expr(f"{own.format('guess')} AS last_guess"),
+        )
     )

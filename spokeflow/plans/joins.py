@@ -1,4 +1,4 @@
-"""Joins that give each row of a large table at most one match."""
+"""Joins of a large table to a table with one row per key."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.plans.running import Previous, with_running
+# A few tens of megabytes in memory, for the narrow tables that iterative jobs look up.
+MAX_BROADCAST_ROWS = 500_000
+MAX_ROWS_PER_KEY = 1_000_000
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,16 +27,24 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def as_of_join(facts: DataFrame, timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Add to each fact the other columns of its key's latest ``timeline`` row at or before its ``time``.
+def broadcast_if_few(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a narrow lookup whose size Spark cannot estimate, if the caller has counted that it is small."""
+    return F.broadcast(lookup) if max_rows <= MAX_BROADCAST_ROWS else lookup
 
-    The timeline has one row per key and time, and a null time comes before all others. Both tables
-    are sorted together and the values carried forward, so no fact is compared with every version.
+
+class RepeatedJoin:
+    """Inner joins of one stored table to a succession of lookups, each the result of grouping by ``key``.
+
+    Such a lookup is already partitioned by the key, and the joins of one query share a single shuffle
+    of the table, so each costs no shuffle of its own. That leaves Spark no way to split a hot key, so
+    the keys are counted first, and ``lookup_join`` takes over if one has too many rows for a task.
     """
-    values = [name for name in timeline.columns if name not in (*keys, time)]
-    versions = timeline.select(*keys, time, F.struct(*values).alias("_version"))
-    # Any number sorts a fact after the version of its instant; differing ones let copies be sliced apart.
-    turns = facts.withColumn("_turn", F.spark_partition_id())
-    merged = turns.unionByName(versions, allowMissingColumns=True)
-    carried = with_running(merged, keys, [time, "_turn"], _in_force=Previous("_version"))
-    return carried.where("_version IS NULL").select(*facts.columns, "_in_force.*")
+
+    def __init__(self, facts: DataFrame, key: str):
+        self._facts, self._key = facts, key
+        self._has_hot_key = not facts.groupBy(key).count().where(F.col("count") > MAX_ROWS_PER_KEY).isEmpty()
+
+    def to(self, lookup: DataFrame) -> DataFrame:
+        if self._has_hot_key:
+            return lookup_join(self._facts, lookup, [self._key], "inner")
+        return self._facts.join(lookup.hint("shuffle_hash"), self._key)

@@ -1,8 +1,8 @@
 """Running sums and look-backs over groups of any size.
 
 A window function sends each group to a single task, which stalls when one bike, station or route
-holds a third of the rows. Here the rows are cut into evenly sized ranges of the sort order. Each
-slice runs the window on its own, and a small table carries the state over the cuts.
+holds a third of the rows. Here such hot groups are cut into evenly sized ranges of the sort order.
+Each slice runs the window on its own, and a small table carries the state over the cuts.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeflow.plans.lineage import materialize
+from spokeflow.plans.lineage import materialize, materialize_and_measure
 
 SMALL_INPUT_SETTING = "spark.spokeflow.smallInputBytes"
-_SMALL_INPUT_DEFAULT = 16 * 2**20
+_SMALL_INPUT_DEFAULT = 32 * 2**20
+# A group is hot if it alone would fill this much of an average shuffle partition.
+HOT_PARTITION_SHARE = 1.0
+_SAMPLES_PER_PARTITION = 200
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class GroupSum(RunningSum):
         return F.sum(summary).over(_whole(slices))
 
     def joined(self, within: Column, carried: Column) -> Column:
-        return F.coalesce(carried, within)
+        return carried
 
 
 @dataclass(frozen=True)
@@ -71,42 +74,65 @@ class Previous:
         return F.coalesce(within, carried)
 
 
+_Columns = Mapping[str, RunningSum | Previous]
+
+
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: RunningSum | Previous
 ) -> DataFrame:
     """Add ``columns``, each computed per group of ``keys`` in ascending ``order``, nulls first.
 
     Without keys the whole table is one group. Rows that tie in ``order`` stay in one slice, so it
-    should tell a group's rows apart. Inputs too small for any group to be a burden, going by
-    ``spark.spokeflow.smallInputBytes``, use a plain window; all others are computed here, once.
+    should tell a group's rows apart. Inputs below ``spark.spokeflow.smallInputBytes`` cannot hold a
+    burdensome group and use a plain window; all others are computed here, once, to find the hot groups.
+    """
+    if not keys:
+        return _in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], order, columns).drop("_all")
+    if _reads_little(rows):
+        return _in_one_piece(rows, keys, order, columns)
+
+    stored, row_count = materialize_and_measure(rows, F.count("*"))
+    hot_groups, hot_count = materialize_and_measure(_hot_groups(stored, keys, row_count), F.count("*"))
+    if not hot_count:
+        return _in_one_piece(stored, keys, order, columns)
+    hot, others = (
+        stored.join(F.broadcast(hot_groups), F.struct(*keys) == F.col("_group"), how) for how in ("semi", "anti")
+    )
+    return _in_one_piece(others, keys, order, columns).unionByName(_in_slices(hot, keys, order, columns))
+
+
+def _hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """The hot groups, of which there cannot be more than shuffle partitions, so they can be broadcast.
+
+    The sample only decides how a group is computed, never what comes out.
     """
-    if keys and _reads_little(rows):
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: column.within(window) for name, column in columns.items()})
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_PARTITION * partitions / max(row_count, 1)), seed=0)
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
+    hot = sizes.where(F.col("_size") > HOT_PARTITION_SHARE * _SAMPLES_PER_PARTITION)
+    return hot.select(F.struct(*keys).alias("_group"))
+
+
+def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: _Columns) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: column.within(window) for name, column in columns.items()})
 
+
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: _Columns) -> DataFrame:
+    """For a few large groups. The carries have a row per slice of a group, so at most twice as many as slices."""
     # Range bounds are sampled anew by every query, so the slices must be stored before they are used twice.
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys) if keys else F.col("_slice").isNotNull())
-    window = Window.partitionBy("_slice", *keys).orderBy(*order)
-    # At most two groups per slice reach over a cut, however large the table is.
-    carries = F.broadcast(_carries(sliced, order, columns))
-    return sliced.join(carries, ["_slice", "_group"], "left").select(
-        *rows.columns,
-        *(column.joined(column.within(window), F.col(f"_{name}")).alias(name) for name, column in columns.items()),
+    summaries = sliced.groupBy(*keys, "_slice").agg(
+        *(column.of_slice(order).alias(name) for name, column in columns.items())
     )
-
-
-def _carries(sliced: DataFrame, order: Sequence[str], columns: Mapping[str, RunningSum | Previous]) -> DataFrame:
-    """What each slice must know from the others, for the groups that open a slice. No other group is cut."""
-    openers = sliced.groupBy("_slice").agg(F.min("_group").alias("_group")).select("_group")
-    summaries = (
-        sliced.join(F.broadcast(openers), "_group", "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(*(column.of_slice(order).alias(name) for name, column in columns.items()))
+    piece, slices = F.struct(*keys, "_slice"), Window.partitionBy(*keys).orderBy("_slice")
+    carries = summaries.select(
+        piece.alias("_piece"), *(column.carried(name, slices).alias(f"_{name}") for name, column in columns.items())
     )
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    return summaries.select(
-        "_slice", "_group", *(column.carried(name, slices).alias(f"_{name}") for name, column in columns.items())
+    return (
+        _in_one_piece(sliced, ["_slice", *keys], order, columns)
+        .join(F.broadcast(carries), piece == F.col("_piece"))
+        .select(*rows.columns, *(c.joined(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items()))
     )
 
 

@@ -1,13 +1,14 @@
-"""A count of each kind of defect per load day."""
+"""How many rows have each kind of defect, and how much the repeated ones inflate the route reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.operators.endpoints import with_endpoints
-from spokeflow.operators.stations import known_ids
-from spokeflow.operators.trips import END, PAIR, START
+from spokeflow.operators.endpoints import OnUnknown, with_endpoints
+from spokeflow.operators.routes import with_total_distance
+from spokeflow.operators.stations import known_ids, station_points
+from spokeflow.operators.trips import END, PAIR, START, complete_trips, current_rentals
 
 # Defects that show in a row by itself. Decimals keep an absurd duration from overflowing.
 ROW_DEFECTS = {
@@ -46,3 +47,18 @@ def trip_quality_audit(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return defects.join(first_loads, "load_day", "left").selectExpr(
         *defects.columns, "row_count - coalesce(new_rentals, 0) AS repeat_rows"
     )
+
+
+def route_overcounts(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """The routes whose published count includes repeated or superseded rows, and the kilometres that these add."""
+    rows = trips.selectExpr(*PAIR, "false AS is_rental")
+    rentals = current_rentals(trips).selectExpr(*PAIR, "true AS is_rental")
+    counts = (
+        complete_trips(rows.unionByName(rentals))
+        .groupBy(*PAIR)
+        .agg(F.expr("count_if(NOT is_rental) AS ride_count"), F.expr("count_if(is_rental) AS rental_count"))
+        .where("ride_count > rental_count")
+    )
+    return with_total_distance(counts, station_points(stations), OnUnknown.ZERO).selectExpr(
+        *counts.columns, "total_distance_km", "(ride_count - rental_count) * distance_km AS excess_km"
+    )

@@ -13,6 +13,11 @@ def trip_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.trip_quality_audit(read_trips(spark, data_dir), read_stations(spark, data_dir))
 
 
+def route_overcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the rides and kilometres that repeated and superseded rows add to each published route."""
+    return audit.route_overcounts(read_trips(spark, data_dir), read_stations(spark, data_dir))
+
+
 def unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the station ids that rides use but the registry lacks, with their traffic and usual name."""
     return station_ids.unknown_stations(read_trips(spark, data_dir), read_stations(spark, data_dir))

@@ -23,9 +23,10 @@ from spokeflow.sources.locations import Location, unique_name
 class StoredTable:
     """A table in ``location`` with a DDL ``schema``, optionally partitioned by one of its columns."""
 
+    KEYED = False
+
     def __init__(self, location: Location, schema: str, partition_by: str | None = None):
         self.location = location
-        self.schema = schema
         self.partition_by = partition_by
         self._fields = StructType.fromDDL(schema)
         self._data = location / "data"
@@ -69,11 +70,7 @@ class StoredTable:
         return reader.parquet(*((self._data / folder).path for folder in folders)).select(*self._fields.names)
 
     def _manifest(self) -> dict:
-        commits = self.location / "commits"
-        names = commits.names()
-        if not names:
-            return {"version": 0, "folders": [], "batches": []}
-        return json.loads((commits / names[-1]).read_text())
+        return _latest_manifest(self.location)
 
     def _commit(
         self, rows: DataFrame, batch_id: int | None, keep: Callable[[list[str], list[str]], list[str]]
@@ -84,6 +81,8 @@ class StoredTable:
         written = self._write(rows.select(*self._fields.names))
         after = {
             "version": before["version"] + 1,
+            "schema": self._fields.simpleString(),
+            "keyed": self.KEYED,
             "folders": keep(before["folders"], written) + written,
             "batches": before["batches"] + ([] if batch_id is None else [batch_id]),
         }
@@ -114,6 +113,7 @@ class KeyedTable(StoredTable):
     large or many, the next merge rewrites the table with them folded in.
     """
 
+    KEYED = True
     MAX_PENDING_BATCHES = 64
     MAX_PENDING_SHARE = 0.5
 
@@ -146,3 +146,21 @@ def store(rows: DataFrame, location: Location, partition_by: str | None = None)
     table = StoredTable(location, rows.schema.simpleString(), partition_by)
     table.overwrite(rows)
     return table.read()
+
+
+def open_table(location: Location) -> DataFrame:
+    """Read a plain stored table. A keyed one can only be read through the function that knows its ``combine``."""
+    manifest = _latest_manifest(location)
+    if not manifest["version"]:
+        raise FileNotFoundError(f"There is no table in {location}")
+    if manifest["keyed"]:
+        raise ValueError(f"{location} holds a keyed table; read it through the function that defines it")
+    return StoredTable(location, manifest["schema"]).read()
+
+
+def _latest_manifest(location: Location) -> dict:
+    commits = location / "commits"
+    names = commits.names()
+    if not names:
+        return {"version": 0, "folders": [], "batches": []}
+    return json.loads((commits / names[-1]).read_text())

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from spokeflow.plans.concurrency import side_by_side
 from spokeflow.sources.locations import Location, shared_folder, staging_folder
 
 # Takes each report's file name and its lines, a DataFrame of one string column.
@@ -33,7 +34,8 @@ def publish_files(reports: Mapping[str, DataFrame], output: Location) -> None:
     """
     shared = shared_folder(output.spark)
     with staging_folder(shared if shared.on_same_file_system(output) else output) as workshop:
-        built = {name: _build_file(lines, workshop / name) for name, lines in reports.items()}
+        builds = (partial(_build_file, lines, workshop / name) for name, lines in reports.items())
+        built = dict(zip(reports, side_by_side(output.spark, *builds)))
         # A move between local disks is a copy, so the last step must start beside its target.
         with staging_folder(output) as doorstep:
             for name, file in built.items():

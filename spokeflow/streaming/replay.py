@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spokeflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, pending_batches
@@ -67,11 +68,8 @@ def replay(
 
 def catch_up(spark: SparkSession, job: StreamingJob) -> None:
     """Start the job from its checkpoints, process all input that has arrived, and stop."""
-    queries = []
+    queries = start(spark, job, availableNow=True)
     try:
-        with _settings(spark, STREAM_SETTINGS):
-            for writer in job.writers:
-                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -79,6 +77,17 @@ def catch_up(spark: SparkSession, job: StreamingJob) -> None:
             query.stop()
 
 
+def start(spark: SparkSession, job: StreamingJob, **trigger: object) -> list[StreamingQuery]:
+    """Start all of the job's writers, or none, with the arguments of ``DataStreamWriter.trigger``."""
+    with _settings(spark, STREAM_SETTINGS), ExitStack() as on_failure:
+        queries = []
+        for writer in job.writers:
+            queries.append(writer.trigger(**trigger).start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
+
+
 @contextmanager
 def _settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as it takes a stream to copy them."""

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from spokeflow.plans.running import SMALL_INPUT_SETTING
+from spokeflow.plans import joins, running
 from spokeflow.session import build_session
 from spokeflow.sources.locations import Location
 from tests.support.awkward import write_awkward_tables
@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many tiny queries, for which the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # This zone's clocks jump on 2024-03-10, in the middle of the data. No result may notice.
             "spark.sql.session.timeZone": "America/New_York",
@@ -31,13 +31,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
     """Plan small inputs as large ones are: nothing broadcast, no partitions merged, windows sliced."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 5)
+    monkeypatch.setattr(running, "HOT_PARTITION_SHARE", 0.05)
     large = {
-        SMALL_INPUT_SETTING: "0",
+        running.SMALL_INPUT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.shuffle.partitions": "4",
     }
     with settings(spark, large):
         yield

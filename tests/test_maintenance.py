@@ -7,6 +7,7 @@ from spokeflow.maintenance import jobs, positions, registry, rentals, route_tabl
 from spokeflow.maintenance.extracts import ingest_lines
 from spokeflow.operators.stations import station_points
 from spokeflow.sources.batches import Batch
+from spokeflow.sources.tables import open_table
 from spokeflow.sql_specs import sql_spec
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_at_commit
@@ -97,7 +98,7 @@ def test_ingest_stores_each_line_once_in_its_day_or_in_quarantine(spark, output)
     }
     lines = [{"line_id": n, "file_name": "day.csv", "raw_line": line} for n, line in enumerate(statuses)]
     ingest_lines(frame(spark, "trip_lines", lines), output)
-    quarantine = spark.read.parquet(f"{output}/quarantine/data").select("raw_line", "status")
+    quarantine = open_table(output / "quarantine").select("raw_line", "status")
     assert dict(quarantine.collect()) == {line: status for line, status in statuses.items() if status != "ok"}
     assert list(Path(output.path).glob("rentals/data/*/start_day=2024-02-01"))
 

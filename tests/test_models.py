@@ -15,10 +15,11 @@ from spokeflow.models.locations import estimate_locations
 from spokeflow.models.new_routes import new_route_prediction
 from spokeflow.models.usage import station_usage_clusters
 from spokeflow.sources.readers import read_stations, read_trips
+from spokeflow.sources.tables import open_table
 from spokeflow.sql_specs import expand
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.geodesy import rough_km
-from tests.support.tables import at, frame, station, trip
+from tests.support.tables import at, frame, station, trip, write_tables
 
 # The rides with their distance and their age in days before the last one.
 AGED_RIDES = """
@@ -106,13 +107,14 @@ class TestDemand:
         if learnable:
             assert demand.backtest_errors(forecast).first().error_ratio <= 0.85
 
-    def test_forecast_never_sees_the_test_week(self, spark, sample_dir, tmp_path):
+    def test_forecast_never_sees_the_test_week_and_reports_its_error(self, spark, sample_dir, output):
         trips = read_trips(spark, sample_dir)
         columns = ("start_station_id", "forecast_day", "predicted_departures")
         busier = demand.backtest(trips.union(trips.where(IN_LAST_WEEK)).repartition(3))
-        plain = jobs.station_demand_forecast(spark, sample_dir, str(tmp_path))
+        plain = jobs.station_demand_forecast(spark, sample_dir, output.path)
         assert sorted(busier.select(*columns).collect()) == sorted(plain.select(*columns).collect())
-        assert (tmp_path / "forecast_errors").is_dir()
+        [errors] = open_table(output / "forecast_errors").collect()
+        assert 0 < errors.forecast_error < errors.baseline_error
 
 
 class TestGravity:
@@ -246,7 +248,35 @@ class TestLocations:
             estimate_locations(rides, frame(spark, "stations", [*ring, far_away, *own])).first() for own in ([], [misplaced])
         )
         assert not unknown.known and known.known and unknown[3:] == pytest.approx(known[3:])
-        assert rough_km(*unknown[3:], 0, 180) < 0.1
+        assert rough_km(*unknown[3:5], 0, 180) < 0.1
+
+
+class TestRegistryRepair:
+    @pytest.fixture
+    def two_towns(self, tmp_path):
+        """Station 4 is left at (0, 0), station 14 is not registered, and terminals everywhere send the id 99."""
+        grid = {10 * town + i: (45 + i // 3 / 100, 20 * town + i % 3 / 100) for town in (0, 1) for i in range(9)}
+        rides = [
+            trip(a, b, duration=round(60 + 300 * rough_km(*grid[a], *grid[b])))
+            for a in grid
+            for b in grid
+            if a // 10 == b // 10
+        ]
+        registry = [station(i, *((0, 0) if i == 4 else point)) for i, point in grid.items() if i != 14]
+        return grid, write_tables(tmp_path, trips=rides * 3 + [trip(a, 99) for a in grid], stations=registry)
+
+    def test_finds_the_misplaced_station_and_no_other(self, spark, two_towns):
+        grid, data_dir = two_towns
+        [row] = jobs.misplaced_stations(spark, data_dir).collect()
+        assert row.station_id == 4 and rough_km(row.estimated_latitude, row.estimated_longitude, *grid[4]) < 0.05
+
+    def test_summary_comes_close_to_the_true_kilometres(self, spark, two_towns):
+        grid, data_dir = two_towns
+        rows = jobs.route_summary_estimated(spark, data_dir).collect()
+        assert len(rows) == 2 * 81 + 18
+        for a, b, rides, km, basis in rows:
+            assert basis == ("unlocated" if b == 99 else "estimated" if {a, b} & {4, 14} else "registered")
+            assert km == pytest.approx(0 if b == 99 else rides * rough_km(*grid[a], *grid[b]), rel=0.02)
 
 
 class TestAnomalies:

@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.plans import chunks
-from spokeflow.plans.joins import as_of_join, lookup_join
+from spokeflow.plans import chunks, timelines
+from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize
 from spokeflow.plans.percentiles import exact_percentiles, frequencies
 from spokeflow.plans.ranking import top_per_group
@@ -15,6 +15,7 @@ from spokeflow.plans.running import GroupSum, Previous, RunningSum, with_running
 from spokeflow.sources.locations import shared_folder
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import final_plan, settings
+from tests.support.tables import at
 
 
 @pytest.fixture
@@ -53,11 +54,14 @@ def test_one_huge_group_is_spread_over_the_tasks(spark, many_slices):
     assert np.bincount(tasks).max() < 0.25 * len(tasks)
 
 
-def test_as_of_join_takes_the_version_of_the_same_instant_for_a_flood_of_copies(spark, many_slices):
-    facts = spark.createDataFrame([(1, 5)] * 500 + [(1, 4), (1, None), (1, 9), (2, 5)], "key int, time int")
-    timeline = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 6, None), (2, 6, "c")], "key int, time int, v string")
-    expected = [(1, 5, "b")] * 500 + [(1, 4, "a"), (1, None, "a"), (1, 9, None), (2, 5, None)]
-    assert_same_rows(as_of_join(facts, timeline, ["key"], "time").collect(), expected)
+def test_a_timeline_finds_the_version_in_force_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(timelines, "VERSIONS_PER_BLOCK", 3)
+    versions = [(1, at(hours=hour), hour) for hour in range(2, 80, 2)] + [(2, None, -1), (2, at(hours=5), None)]
+    timeline = timelines.Timeline(spark.createDataFrame(versions, "k int, t timestamp_ntz, v int"), "k", "t", "v")
+    expected = [(1, at(hours=hour), min(hour - hour % 2, 78) or None) for hour in range(90)]
+    expected += [(1, None, None), (2, None, -1), (2, at(hours=4), -1), (2, at(hours=5), None), (3, at(), None)]
+    facts = spark.createDataFrame([row[:2] for row in expected], "key int, time timestamp_ntz")
+    assert_same_rows(timeline.join(facts, "key", "time", "found").collect(), expected)
 
 
 def test_percentiles_are_exact(spark, many_slices):
