@@ -9,7 +9,6 @@ from spokeflow.operators.endpoints import OnUnknown, with_distance
 from spokeflow.operators.routes import count_per_pair, route_totals, with_total_distance
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, PAIR, START, complete_trips, one_way_trips
-from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.percentiles import exact_percentiles, frequencies
 from spokeflow.plans.ranking import top_per_group
 from spokeflow.plans.running import GroupSum, RunningSum, with_running

@@ -1,7 +1,7 @@
 WITH legs AS (
     SELECT *,
            start_station_id = lag(end_station_id) OVER bike
-           AND start_date BETWEEN lag(end_date) OVER bike AND lag(end_date) OVER bike + INTERVAL 300 SECONDS AS continues
+           AND epoch(start_date - lag(end_date) OVER bike) BETWEEN 0 AND 300 AS continues
     FROM {rentals}
     WHERE bike_id IS NOT NULL AND start_date IS NOT NULL
     WINDOW bike AS (PARTITION BY bike_id ORDER BY start_date, rental_id)

@@ -6,7 +6,8 @@ WITH daily AS (
 ),
 calendar AS (SELECT unnest(generate_series(min(ride_day), max(ride_day), INTERVAL 1 DAY))::DATE AS ride_day FROM daily),
 filled AS (
-    SELECT ride_day, coalesce(rides, 0) AS ride_count, coalesce(routes, 0) AS route_count, coalesce(km, 0) AS distance_km
+    SELECT ride_day, coalesce(rides, 0) AS ride_count, coalesce(routes, 0) AS route_count,
+           coalesce(km, 0) AS distance_km
     FROM calendar LEFT JOIN daily USING (ride_day)
 )
 SELECT *, (sum(ride_count) OVER (ORDER BY ride_day ROWS 6 PRECEDING))::BIGINT AS rides_7d,

@@ -5,7 +5,8 @@ movements AS (
     SELECT end_station_id, end_date, 1 FROM rentals
 ),
 balances AS (
-    SELECT *, moment::DATE AS stock_day, sum(step) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance
+    SELECT *, moment::DATE AS stock_day,
+           sum(step) OVER (PARTITION BY station_id, moment::DATE ORDER BY moment) AS balance
     FROM movements
     WHERE station_id IS NOT NULL AND moment IS NOT NULL
 ),

@@ -46,10 +46,11 @@ def daily_network_totals(trips: DataFrame, stations: DataFrame) -> DataFrame:
     # From here on there is one row per day, however many rides there are, so one window can span them all.
     by_day = Window.orderBy("ride_day")
     until_next = F.sequence("ride_day", F.coalesce(F.date_sub(F.lead("ride_day").over(by_day), 1), "ride_day"))
+    zero_in_between = (f"if(day = ride_day, {name}, 0) AS {name}" for name in ridden_days.drop("ride_day").columns)
     all_days = (
         ridden_days.withColumn("until_next", until_next)
         .withColumn("day", F.explode("until_next"))
-        .selectExpr("day AS ride_day", *(f"if(day = ride_day, {name}, 0) AS {name}" for name in ridden_days.columns[1:]))
+        .selectExpr("day AS ride_day", *zero_in_between)
     )
     return all_days.withColumns(
         {

@@ -24,16 +24,17 @@ EXTRACT_FIELDS = {
 
 # One RFC 4180 field. Spark's own CSV parser is not used because it repairs broken quoting silently.
 _FIELD = '"(?:[^"]++|"")*+"|[^",]*+'
+# The same field and its comma in a line known to be well formed, capturing what is inside any quotes.
+_FIELD_CONTENT = '"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 # SQL that reads {text} as each type, or gives null. The patterns reject what a cast would forgive.
 _READERS = {
-    "string": "{text}",
+    "string": """replace({text}, '""', '"')""",
     "bigint": r"if({text} RLIKE r'\A-?[0-9]+\z', try_cast({text} AS BIGINT), NULL)",
     "timestamp_ntz": r"""if(
         {text} RLIKE r'\A\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z',
-        try_make_timestamp_ntz(
-            int(substr({text}, 7, 4)), int(substr({text}, 4, 2)), int(substr({text}, 1, 2)),
-            int(substr({text}, 12, 2)), int(substr({text}, 15, 2)), 0),
+        try_cast(substr({text}, 7, 4) || '-' || substr({text}, 4, 2) || '-' || left({text}, 2) || right({text}, 6)
+            AS TIMESTAMP_NTZ),
         NULL)""",
 }
 
@@ -46,8 +47,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("raw_line")
     well_formed = line.rlike(rf"\A(?:(?:{_FIELD}),){{{len(EXTRACT_FIELDS) - 1}}}(?:{_FIELD})\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    texts = {f"{name}_text": F.expr(_unquoted(f"fields[{i}]")) for i, name in enumerate(EXTRACT_FIELDS)}
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    texts = {f"{name}_text": F.expr(f"nullif(get(fields, {i}), '')") for i, name in enumerate(EXTRACT_FIELDS)}
     values = {name: F.expr(_READERS[kind].format(text=f"{name}_text")) for name, kind in EXTRACT_FIELDS.items()}
     status = f"""CASE
         WHEN coalesce(raw_line, '') = '' THEN 'blank'
@@ -83,11 +84,6 @@ def ingest_lines(lines: DataFrame, output: Location) -> DataFrame:
     )
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
 def _any_unreadable(kind: str) -> str:
     names = [name for name in EXTRACT_FIELDS if EXTRACT_FIELDS[name] == kind]
     return " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.maintenance import extracts, positions, registry, rentals, route_tables
 from spokeflow.operators.stations import station_points
+from spokeflow.operators.trips import PAIR, VERSION_ORDER
 from spokeflow.sources.batches import pending_batches
 from spokeflow.sources.locations import output_folder
 from spokeflow.sources.readers import read_station_changes, read_stations, read_trip_lines, read_trips
@@ -24,7 +25,8 @@ def trip_lines_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
 def trips_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge successive loads of trips into a table of each rental's current version."""
     table = rentals.rentals_table(output_folder(spark, output_dir) / "current_rentals")
-    for batch in pending_batches(read_trips(spark, data_dir), "loaded_at", table.applied_batches()):
+    trips = read_trips(spark, data_dir).select("rental_id", *VERSION_ORDER, "duration")
+    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
         rentals.upsert_trips(table, batch)
     return table.read()
 
@@ -33,7 +35,8 @@ def route_summary_incremental(spark: SparkSession, data_dir: str, output_dir: st
     """Keep the stored route summary current from new loads, counting each load exactly once."""
     table = route_tables.summary_table(output_folder(spark, output_dir) / "route_totals")
     points = station_points(read_stations(spark, data_dir))
-    for batch in pending_batches(read_trips(spark, data_dir), "loaded_at", table.applied_batches()):
+    trips = read_trips(spark, data_dir).select(*PAIR, "loaded_at")
+    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
         route_tables.add_to_summary(table, batch, points)
     return table.read().drop("distance_km")
 
@@ -42,7 +45,8 @@ def daily_routes_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep route totals partitioned by ride day, repairing past days when late rows arrive."""
     table = route_tables.daily_table(output_folder(spark, output_dir) / "daily_routes")
     points = station_points(read_stations(spark, data_dir))
-    for batch in pending_batches(read_trips(spark, data_dir), "loaded_at", table.applied_batches()):
+    trips = read_trips(spark, data_dir).select(*PAIR, "start_date", "loaded_at")
+    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
         route_tables.add_to_days(table, batch, points)
     return table.read()
 

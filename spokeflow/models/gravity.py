@@ -28,13 +28,14 @@ _MIN_DETERMINANT = 1e-12
 
 def gravity_model(trips: DataFrame, stations: DataFrame, min_km: float = 0.05, min_pairs: int = 30) -> DataFrame:
     """The fit and its ``r_squared`` for each town with enough routes; null if it is not unique or n is constant."""
+    means = (F.avg(name).alias(f"mean_{name}") for name in _VARIABLES)
     covariances = (
         F.covar_pop(a, b).alias(_covariance(a, b)) for a, b in combinations_with_replacement(_VARIABLES, 2)
     )
     moments = (
         _observations(trips, stations, min_km)
         .groupBy("town")
-        .agg(F.count("*").alias("pair_count"), *(F.avg(name).alias(f"mean_{name}") for name in _VARIABLES), *covariances)
+        .agg(F.count("*").alias("pair_count"), *means, *covariances)
         .where(F.col("pair_count") >= min_pairs)
     )
     varies = " AND ".join(f"{_covariance(name, name)} > {_MIN_VARIANCE}" for name in _VARIABLES)

@@ -18,6 +18,9 @@ from spokeflow.plans.chunks import map_chunks
 
 _FIXED_POINT = 2.0**40
 
+# Vectors are wide, so they are handled in chunks small enough to stay in the processor's cache.
+_map_vectors = partial(map_chunks, chunk_rows=10_000)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -30,7 +33,7 @@ class Clustering:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Replace ``vector`` by its ``cluster`` and its ``squared_distance`` from that cluster's mean."""
         schema = rows.drop("vector").selectExpr("*", "0 AS cluster", "0D AS squared_distance").schema
-        return map_chunks(rows, partial(_assigned, self.centres, self.means), schema.simpleString())
+        return _map_vectors(rows, partial(_assigned, self.centres, self.means), schema.simpleString())
 
 
 def fit_kmeans(rows: DataFrame, key: str, k: int, restarts: int = 10, unsettled_share: float = 0.005) -> Clustering:
@@ -56,8 +59,9 @@ def _seeds(rows: DataFrame, key: str, k: int, restarts: int) -> np.ndarray:
     """k-means++: each next centre is a row drawn in proportion to its squared distance from those so far."""
     centres = np.zeros((restarts, 0, 0))
     for number in range(k):
-        lots = rows.selectExpr("vector", f"transform(sequence(1, {restarts}), r -> xxhash64({key}, r, {number})) AS lots")
-        entrants = map_chunks(lots, partial(_draw, centres), "restart bigint, wait double, vector array<double>")
+        hashes = F.expr(f"transform(sequence(1, {restarts}), restart -> xxhash64({key}, restart, {number}))")
+        lots = rows.select("vector", hashes.alias("lots"))
+        entrants = _map_vectors(lots, partial(_draw, centres), "restart bigint, wait double, vector array<double>")
         winners = sorted(entrants.groupBy("restart").agg(F.min(F.struct("wait", "vector")).vector).collect())
         if not winners:
             break
@@ -68,7 +72,7 @@ def _seeds(rows: DataFrame, key: str, k: int, restarts: int) -> np.ndarray:
 
 def _cluster_totals(rows: DataFrame, previous: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """By restart and cluster: the sum of the vectors, then the rows, their squared error, and those that changed."""
-    subtotals = map_chunks(rows.select("vector"), partial(_subtotals, previous, centres), "slot bigint, total bigint")
+    subtotals = _map_vectors(rows.select("vector"), partial(_subtotals, previous, centres), "slot bigint, total bigint")
     totals = sorted(subtotals.groupBy("slot").agg(F.sum(F.col("total").cast("decimal(28, 0)"))).collect())
     return np.array([float(total) for _, total in totals]).reshape(*centres.shape[:2], -1) / _FIXED_POINT
 

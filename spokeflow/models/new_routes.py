@@ -52,10 +52,11 @@ def likeliest_new_routes(routes: DataFrame, points: DataFrame, count: int, radiu
     sites, classes = materialize_and_measure(
         _classed_sites(routes, starts, points), F.collect_set(F.struct("appeal_level", "stack_level"))
     )
-    class_list = F.array(*(F.expr(f"struct({a}L AS appeal_level, {s}L AS stack_level)") for a, s in classes or [(0, 0)]))
+    # Both levels are logarithms, so there are only a few dozen classes.
+    literals = (f"struct({appeal}L AS appeal_level, {stack}L AS stack_level)" for appeal, stack in classes or [(0, 0)])
     queries = (
         starts.join(points.withColumnRenamed("id", START).withColumns(cartesian_km()), START)
-        .select(START, "route_count", *AXES, F.inline(class_list))
+        .selectExpr(START, "route_count", *AXES, f"inline(array({', '.join(literals)}))")
         .where(f"stack_level <= {_stack_level(f'route_count + {count + 1}')}")
         .drop("route_count")
     )

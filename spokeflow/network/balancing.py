@@ -10,18 +10,18 @@ from spokeflow.operators.trips import END, PAIR, START, complete_trips
 from spokeflow.plans.joins import RepeatedJoin, lookup_join
 from spokeflow.plans.lineage import materialize
 
-# The rounds of one query share the shuffles of the matrix; only the factors move between them.
-_ROUNDS_PER_QUERY = 4
+# The iterations of one query share the shuffles of the matrix; only the factors move between them.
+_ITERATIONS_PER_QUERY = 4
 
 
-def route_matrix_balancing(trips: DataFrame, rounds: int = 20) -> DataFrame:
+def route_matrix_balancing(trips: DataFrame, iterations: int = 20) -> DataFrame:
     """The route counts after iterative proportional fitting to each station's full departures and arrivals.
 
-    A round scales the starts and then the ends, so the arrivals fit exactly. The matrix is never
+    An iteration scales the starts and then the ends, so the arrivals fit exactly. The matrix is never
     rewritten: a cell is always its count times one factor for its start and one for its end.
     """
-    if rounds < 1:
-        raise ValueError("Balancing takes at least one round")
+    if iterations < 1:
+        raise ValueError("Balancing takes at least one iteration")
     counts = materialize(count_per_pair(trips))
     departures, arrivals = _targets(counts, START, END), _targets(counts, END, START)
     to_same_total = departures.agg(F.sum("target")).scalar() / arrivals.agg(F.sum("target")).scalar()
@@ -31,8 +31,8 @@ def route_matrix_balancing(trips: DataFrame, rounds: int = 20) -> DataFrame:
     by_start, by_end = RepeatedJoin(cells, START), RepeatedJoin(cells, END)
 
     end_factors = cells.select(END).distinct().withColumn("end_factor", F.lit(1.0))
-    for remaining in range(rounds, 0, -1):
-        if remaining % _ROUNDS_PER_QUERY == 1 and remaining < rounds:
+    for remaining in range(iterations, 0, -1):
+        if remaining % _ITERATIONS_PER_QUERY == 1 and remaining < iterations:
             end_factors = materialize(end_factors)
         start_factors = (
             by_end.to(end_factors)

@@ -58,14 +58,15 @@ def station_communities(trips: DataFrame) -> DataFrame:
     ends = both_ends(count_per_pair(one_way_trips(trips)), neighbour=(END, START), weight=("ride_count",) * 2)
     stations = graph = _Graph.stored(ends.withColumnRenamed("station_id", "node"))
     zones = stations.singletons()
-    while moved := _move_nodes(graph, graph.singletons(), _SWEEPS_PER_LEVEL):
+    while (moved := _move_nodes(graph, graph.singletons(), _SWEEPS_PER_LEVEL)) is not None:
         merged = stations.look_up(zones, moved.selectExpr("node AS community", "community AS merged"))
         zones = merged.selectExpr("node", "degree", "merged AS community")
         graph, finer = _Graph.stored(graph.between(moved).selectExpr("a AS node", "b AS neighbour", "weight")), graph
         if graph.edge_count == finer.edge_count:
             break
     zones = materialize(zones)
-    zones = _move_nodes(stations, zones, _FINAL_SWEEPS) or zones
+    if (refined := _move_nodes(stations, zones, _FINAL_SWEEPS)) is not None:
+        zones = refined
 
     # Moves can leave a zone in pieces. Splitting it into its connected parts only raises modularity.
     inside = stations.between(zones).selectExpr("node AS src", "if(a = b, neighbour, node) AS dst")

@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
 Each task merges the nodes that its own edges connect. The edges are then rewritten between the
-merged nodes, and those inside one disappear. Nodes get new, scrambled names in every round, so
-even a long chain shrinks by a constant factor each time and the rounds grow with its logarithm.
+merged nodes, and those inside one disappear. Nodes get new, scrambled names in every pass, so
+even a long chain shrinks by a constant factor each time and the passes grow with its logarithm.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = lookup_join(edges, names.toDF(end, "name"), [end]).withColumn(end, F.col("name")).drop("name")
         edges, edge_count = materialize_and_measure(edges.where("src != dst").distinct(), F.count("*"))
         if not edge_count:
-            return named_components(_final_names(renamings), "round", "name")
+            return named_components(_final_names(renamings), "depth", "name")
 
 
 def named_components(members: DataFrame, *label: str) -> DataFrame:
@@ -56,11 +56,11 @@ def named_components(members: DataFrame, *label: str) -> DataFrame:
 
 
 def _final_names(renamings: list[DataFrame]) -> DataFrame:
-    """Follow each node through the rounds to its last name, starting from the smallest table."""
-    *earlier, final = (names.withColumn("round", F.lit(number)) for number, names in enumerate(renamings))
+    """Follow each node through the passes to its last name, starting from the smallest table."""
+    *earlier, final = (names.withColumn("depth", F.lit(number)) for number, names in enumerate(renamings))
     for names in reversed(earlier):
-        final = lookup_join(names, final.toDF("name", "later_name", "later_round"), ["name"]).selectExpr(
-            "node", "coalesce(later_name, name) AS name", "coalesce(later_round, round) AS round"
+        final = lookup_join(names, final.toDF("name", "later_name", "later_depth"), ["name"]).selectExpr(
+            "node", "coalesce(later_name, name) AS name", "coalesce(later_depth, depth) AS depth"
         )
     return final
 

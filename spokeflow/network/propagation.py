@@ -22,8 +22,8 @@ def least_labels(arcs: DataFrame, seeds: DataFrame, costs: Sequence[str] = ()) -
     ``arcs`` has ``src``, ``dst`` and the non-negative ``costs``, which add up along a path. ``seeds`` has
     ``node`` and ``origin``. All are bigint.
 
-    In each round a task follows paths as far as its own arcs allow. Arcs are grouped by the origin
-    that has reached them, which brings a neighbourhood into one task, so a round covers many hops.
+    In each pass a task follows paths as far as its own arcs allow. Arcs are grouped by the origin
+    that has reached them, which brings a neighbourhood into one task, so a pass covers many hops.
     """
     label = [*costs, "origin"]
     schema = ", ".join(f"{name} bigint" for name in ("node", *label))

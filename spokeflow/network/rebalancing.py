@@ -120,10 +120,11 @@ def _improve(moves: DataFrame, group_size: int, end: str, stride: int, shift: in
         moves.select("town", "source", "sink", "bikes"), ["town"], order, rank=RunningSum("1"), in_town=GroupSum("1")
     )
     position = f"(rank - 1 + {shift})"
-    grouped = ranked.withColumn("group", F.expr(f"{position} div {group_size * stride} * {stride} + {position} % {stride}"))
+    group = F.expr(f"{position} div {group_size * stride} * {stride} + {position} % {stride}")
     # An explicit partition count keeps adaptive execution from merging these small but slow groups into one task.
     tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return grouped.repartition(tasks, "town", "group").groupBy("town", "group").applyInArrow(_solve_group, _MOVES)
+    grouped = ranked.withColumn("group", group).repartition(tasks, "town", "group")
+    return grouped.groupBy("town", "group").applyInArrow(_solve_group, _MOVES)
 
 
 def _solve_group(moves: pa.Table) -> pa.Table:

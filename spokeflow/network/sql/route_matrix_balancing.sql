@@ -9,7 +9,8 @@ cells AS MATERIALIZED (
 fitted AS (
     SELECT * REPLACE (
                arrivals * (SELECT sum(departures) FROM (SELECT DISTINCT start_station_id, departures FROM cells))
-                        / (SELECT sum(arrivals) FROM (SELECT DISTINCT end_station_id, arrivals FROM cells)) AS arrivals),
+                        / (SELECT sum(arrivals) FROM (SELECT DISTINCT end_station_id, arrivals FROM cells))
+               AS arrivals),
            ride_count::DOUBLE AS rides, 0 AS scalings
     FROM cells
     UNION ALL

@@ -1,6 +1,8 @@
 -- The arc on the auxiliary sphere by Vincenty's iteration, which converges unless the points are nearly opposite.
 list_transform(
-    [struct_pack(p := atan((1 - {flattening}) * tan(radians(lat1))), q := atan((1 - {flattening}) * tan(radians(lat2))))],
+    [struct_pack(
+        p := atan((1 - {flattening}) * tan(radians(lat1))),
+        q := atan((1 - {flattening}) * tan(radians(lat2))))],
     lambda u: list_reduce(
         list_transform(range(12), lambda step: struct_pack(sigma := 0e0, sin_alpha := 0e0, m := 0e0)),
         lambda g, step: list_transform(list_transform(list_transform(

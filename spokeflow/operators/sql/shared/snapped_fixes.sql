@@ -4,5 +4,7 @@ candidates AS MATERIALIZED (
     FROM fixes f JOIN {points} p ON p.latitude BETWEEN f.latitude - 0.003 AND f.latitude + 0.003
 ),
 measured AS MATERIALIZED (SELECT ride_id, is_end, id, {geodesic_km} AS km FROM candidates),
-nearest AS (SELECT ride_id, is_end, first(id ORDER BY round(km, 9), id) AS id FROM measured WHERE km <= 0.3 GROUP BY ALL)
+nearest AS (
+    SELECT ride_id, is_end, first(id ORDER BY round(km, 9), id) AS id FROM measured WHERE km <= 0.3 GROUP BY ALL
+)
 SELECT * FROM fixes LEFT JOIN nearest USING (ride_id, is_end)

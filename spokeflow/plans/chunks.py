@@ -7,11 +7,11 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ROWS_PER_CHUNK = 1_000_000
 
-
-def map_chunks(rows: DataFrame, transform: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``transform`` to about a million rows at a time, so a task's memory is bounded.
+def map_chunks(
+    rows: DataFrame, transform: Callable[[pa.Table], pa.Table], schema: str, chunk_rows: int = 1_000_000
+) -> DataFrame:
+    """Apply ``transform`` to about ``chunk_rows`` rows at a time, so that a task's memory is bounded.
 
     The caller's result must not depend on which rows happen to share a chunk.
     """
@@ -21,7 +21,7 @@ def map_chunks(rows: DataFrame, transform: Callable[[pa.Table], pa.Table], schem
         for batch in batches:
             held.append(batch)
             held_rows += batch.num_rows
-            if held_rows >= ROWS_PER_CHUNK:
+            if held_rows >= chunk_rows:
                 yield from transform(pa.Table.from_batches(held)).to_batches()
                 held, held_rows = [], 0
         if held_rows:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.operators.routes import route_totals
-from spokeflow.operators.stations import require_numeric_coordinates
 from spokeflow.reports import reconciliation, route_reports
+from spokeflow.reports.from_exports import summarize_exports
 from spokeflow.sources import exports
 from spokeflow.sources.locations import output_folder, unique_name
 from spokeflow.sources.readers import read_stations, read_trips
@@ -69,9 +68,7 @@ def route_summary_from_files(spark: SparkSession, data_dir: str, output_dir: str
     export = output / unique_name("export")
     exports.export_trips(read_trips(spark, data_dir), export / "trips")
     exports.export_stations(read_stations(spark, data_dir), export / "stations")
-    stations = exports.read_exported_stations(export / "stations")
-    require_numeric_coordinates(stations)
-    return store(route_totals(exports.read_exported_trips(export / "trips"), stations), output / "route_summary")
+    return store(summarize_exports(export / "trips", export / "stations"), output / "route_summary")
 
 
 def report_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

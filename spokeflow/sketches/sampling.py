@@ -1,4 +1,4 @@
-"""Repeatable samples of rentals, for surveys and audits."""
+"""Repeatable samples of rentals, for rider questionnaires and audits."""
 
 from __future__ import annotations
 

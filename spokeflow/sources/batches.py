@@ -1,14 +1,19 @@
-"""Cutting a growing table into batches by the order in which its rows arrived."""
+"""Cutting a growing table into batches by the order in which its rows arrived.
+
+A batch's id is the last arrival that it covers. The highest id applied so far thus says where to go
+on, however earlier runs cut their batches. This relies on rows being added in order of arrival.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import epoch_micros, from_epoch_micros
+from spokeflow.sources.locations import Location, scratch_folder
 
 DEFAULT_BATCH_COUNT = 3
 
@@ -24,38 +29,30 @@ class Batch:
 def pending_batches(
     rows: DataFrame, arrival: str, applied: Sequence[int] = (), count: int = DEFAULT_BATCH_COUNT
 ) -> list[Batch]:
-    """The rows that came after the ``applied`` batches, in ``count`` equal spans of the ``arrival`` column.
+    """The ``staged_batches`` as DataFrames, each of which reads its own rows and no others."""
+    spark = rows.sparkSession
+    staged = staged_batches(rows, arrival, scratch_folder(spark) / "batches", applied, count)
+    return [Batch(batch_id, spark.read.schema(rows.schema).parquet(folder.path)) for batch_id, folder in staged.items()]
+
+
+def staged_batches(
+    rows: DataFrame, arrival: str, target: Location, applied: Sequence[int], count: int
+) -> dict[int, Location]:
+    """Write the rows after the ``applied`` batches to a folder for each of ``count`` equal spans of ``arrival``.
 
-    A batch's id is the last arrival that it covers. The highest applied id thus says where to go on,
-    however earlier runs cut their batches. This relies on rows being added in order of arrival.
+    That column is a sequence number or a timestamp, which counts in microseconds. Returns the
+    folders by batch id, in order. A span without rows has none.
     """
+    is_timestamp = dict(rows.dtypes)[arrival] == "timestamp_ntz"
     if applied:
-        rows = rows.where(F.col(arrival) > _arrival_value(rows, arrival, max(applied)))
-    batches, remaining = [], rows
-    for end in span_ends(rows, arrival, count):
-        covered = F.col(arrival) <= _arrival_value(rows, arrival, end)
-        batches.append(Batch(end, remaining.where(covered)))
-        remaining = rows.where(~covered)
-    return batches
-
-
-def span_ends(rows: DataFrame, arrival: str, count: int) -> list[int]:
-    """The inclusive ends, as ``arrival_number``, of up to ``count`` equal spans that cover all rows."""
-    number = arrival_number(rows, arrival)
+        mark = F.lit(max(applied))
+        rows = rows.where(F.col(arrival) > (from_epoch_micros(mark) if is_timestamp else mark))
+    number = epoch_micros(arrival) if is_timestamp else F.col(arrival)
     first, last = rows.agg(F.min(number), F.max(number)).first()
     if first is None:
-        return []
-    return sorted({first + (last - first) * span // count for span in range(1, count + 1)})
-
-
-def arrival_number(rows: DataFrame, arrival: str) -> Column:
-    """A sequence number as it is, or a timestamp in microseconds."""
-    return epoch_micros(arrival) if _is_timestamp(rows, arrival) else F.col(arrival)
-
-
-def _arrival_value(rows: DataFrame, arrival: str, number: int) -> Column:
-    return from_epoch_micros(F.lit(number)) if _is_timestamp(rows, arrival) else F.lit(number)
-
-
-def _is_timestamp(rows: DataFrame, column: str) -> bool:
-    return dict(rows.dtypes)[column] == "timestamp_ntz"
+        return {}
+    ends = [first + (last - first) * span // count for span in range(1, count + 1)]
+    batch_id = F.coalesce(*(F.when(number <= end, end) for end in ends))
+    rows.withColumn("batch", batch_id).write.partitionBy("batch").parquet(target.path)
+    written = target.names()
+    return {end: target / f"batch={end}" for end in ends if f"batch={end}" in written}

@@ -22,7 +22,9 @@ class Location:
         return self.path
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child._fs = self._fs
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -106,12 +108,16 @@ def unique_name(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex}"
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spokeflow-"))
         folder = context.getCheckpointDir()

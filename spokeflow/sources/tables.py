@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is ever deleted, so running readers ar
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ class StoredTable:
         return self._manifest()["version"] > 0
 
     def applied_batches(self) -> list[int]:
-        return self._manifest()["batches"]
+        return _ids_in(self._manifest()["batches"])
 
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table. Like every write, this does nothing if the batch is already applied."""
@@ -58,9 +59,10 @@ class StoredTable:
         self._commit(rows, batch_id, keep=untouched)
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, to which the current table no longer refers."""
-        used = {folder.partition("/")[0] for folder in self._manifest()["folders"]}
-        return [(self._data / name).path for name in self._data.names() if name not in used]
+        """Folders of superseded or unfinished writes, which the table does not use. Ask between writes."""
+        used = set(self._manifest()["folders"])
+        written = (leaf for name in self._data.names() for leaf in self._leaves(name) or [name])
+        return [(self._data / leaf).path for leaf in written if leaf not in used]
 
     def _read(self, folders: list[str]) -> DataFrame:
         spark = self.location.spark
@@ -76,7 +78,8 @@ class StoredTable:
         self, rows: DataFrame, batch_id: int | None, keep: Callable[[list[str], list[str]], list[str]]
     ) -> None:
         before = self._manifest()
-        if batch_id in before["batches"]:
+        applied = _ids_in(before["batches"])
+        if batch_id in applied:
             return
         written = self._write(rows.select(*self._fields.names))
         after = {
@@ -84,24 +87,25 @@ class StoredTable:
             "schema": self._fields.simpleString(),
             "keyed": self.KEYED,
             "folders": keep(before["folders"], written) + written,
-            "batches": before["batches"] + ([] if batch_id is None else [batch_id]),
+            "batches": _runs_of(applied if batch_id is None else [*applied, batch_id]),
         }
         draft = self.location / "commits" / unique_name("_draft")
         draft.write_text(json.dumps(after))
-        draft.move_to(self.location / "commits" / f"{after['version']:012d}.json")
+        draft.move_to(_manifest_file(self.location, after["version"]))
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` to a new folder and return its leaf folders, relative to ``data/``."""
         if rows.schema.simpleString() != self._fields.simpleString():
             raise TypeError(f"{self.location} holds {self._fields.simpleString()}, not {rows.schema.simpleString()}")
         name = unique_name("write=data")
-        target = self._data / name
-        if not self.partition_by:
-            rows.write.parquet(target.path)
-            return [name]
-        # Rebalancing gathers each partition's rows in few files, yet splits a huge one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(target.path)
-        return [f"{name}/{partition}" for partition in target.names()]
+        if self.partition_by:
+            # Rebalancing gathers each partition's rows in few files, yet splits a huge one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        rows.write.parquet((self._data / name).path, partitionBy=self.partition_by)
+        return self._leaves(name)
+
+    def _leaves(self, name: str) -> list[str]:
+        return [f"{name}/{partition}" for partition in (self._data / name).names()] if self.partition_by else [name]
 
 
 class KeyedTable(StoredTable):
@@ -159,8 +163,34 @@ def open_table(location: Location) -> DataFrame:
 
 
 def _latest_manifest(location: Location) -> dict:
-    commits = location / "commits"
-    names = commits.names()
-    if not names:
+    """Versions have no gaps, so the last is found by bisection and a long-running stream never lists them all."""
+
+    def is_missing(version: int) -> bool:
+        return not _manifest_file(location, version).exists()
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 4
+    version = bisect_left(range(1, beyond), True, key=is_missing)
+    if not version:
         return {"version": 0, "folders": [], "batches": []}
-    return json.loads((commits / names[-1]).read_text())
+    return json.loads(_manifest_file(location, version).read_text())
+
+
+def _manifest_file(location: Location, version: int) -> Location:
+    return location / "commits" / f"{version:012d}.json"
+
+
+def _runs_of(ids: list[int]) -> list[list[int]]:
+    """Ids as [first, last] runs, which keeps a stream's manifest small."""
+    runs = []
+    for number in sorted(ids):
+        if runs and runs[-1][1] == number - 1:
+            runs[-1][1] = number
+        else:
+            runs.append([number, number])
+    return runs
+
+
+def _ids_in(runs: list[list[int]]) -> list[int]:
+    return [number for first, last in runs for number in range(first, last + 1)]

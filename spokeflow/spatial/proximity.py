@@ -36,16 +36,21 @@ def thin_stacked_sites(sites: DataFrame, count: int) -> DataFrame:
 
 
 def pairs_within(
-    queries: DataFrame, sites: DataFrame, radius_km: float, by: Sequence[str] = (), how: str = "inner"
+    queries: DataFrame,
+    sites: DataFrame,
+    radius_km: float,
+    by: Sequence[str] = (),
+    how: str = "inner",
+    only_if: str = "true",
 ) -> DataFrame:
-    """Join each query to the sites within the radius that agree with it in the ``by`` columns.
+    """Join each query to the sites within the radius that agree with it in ``by`` and satisfy ``only_if``.
 
     Cubes are twice the radius wide, so a site is filed under eight and a query looks in one.
     """
     corners = (_cube(SITE_AXES, radius_km, shifts) for shifts in product((-0.5, 0.5), repeat=3))
     filed = sites.withColumn("_site_cube", F.explode(F.array(*corners)))
     filed = filed.withColumnsRenamed({name: f"_site_{name}" for name in by})
-    condition = F.expr(" AND ".join(["_cube = _site_cube", *(f"{name} = _site_{name}" for name in by)]))
+    condition = F.expr(" AND ".join(["_cube = _site_cube", *(f"{name} = _site_{name}" for name in by), only_if]))
     return (
         queries.withColumn("_cube", _cube(AXES, radius_km))
         .join(filed, condition & (chord2_km("", "site_") <= short_chord2_km(radius_km)), how)

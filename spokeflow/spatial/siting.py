@@ -2,7 +2,7 @@
 
 Demand is counted in movements, a movement being one departure or arrival. It has two sources: dockless
 fixes beyond walking distance of any station, and the traffic by which a station exceeds what its docks
-can bear. Sites are then picked greedily for the most demand not yet covered. Each round picks, all over
+can bear. Sites are then picked greedily for the most demand not yet covered. Each pass picks, all over
 the network at once, every candidate that beats all others with which it could share demand.
 """
 
@@ -26,6 +26,7 @@ MIN_DOCKS = 10
 OVERLOAD_FACTOR = 2.0
 # Demand is gathered in cells of a third of the catchment radius, which bounds a candidate's neighbours.
 _CELLS_PER_RADIUS = 3
+_AS_SITE = [f"{axis} AS site_{axis}" for axis in AXES]
 
 
 def new_station_sites(
@@ -44,7 +45,7 @@ def new_station_sites(
     overflow = usage.select(*AXES, F.lit(0).alias("dockless"), excess.alias("relieved")).where("relieved > 0")
     unserved = unserved_fixes(rides, stations, radius_km).selectExpr(*AXES, "1 AS dockless", "0L AS relieved")
     demand = _gathered(unserved.unionByName(overflow), radius_km / _CELLS_PER_RADIUS)
-    docks = F.greatest(F.ceil(F.col("movements") / turnover), F.lit(MIN_DOCKS))
+    docks = F.greatest(F.ceil(F.col("merit.movements") / turnover), F.lit(MIN_DOCKS))
     return (
         _greedy_cover(demand, radius_km, min_movements)
         .withColumns({**surface_degrees(), "docks_count": docks})
@@ -53,9 +54,9 @@ def new_station_sites(
             "latitude",
             "longitude",
             "docks_count",
-            "dockless AS dockless_movements",
-            "relieved AS relieved_movements",
-            "if(relieved > dockless, 'relief', 'coverage') AS purpose",
+            "dockless_movements",
+            "relieved_movements",
+            "if(relieved_movements > dockless_movements, 'relief', 'coverage') AS purpose",
         )
     )
 
@@ -69,34 +70,37 @@ def _station_usage(trips: DataFrame, stations: DataFrame) -> DataFrame:
 def _gathered(demand: DataFrame, side_km: float) -> DataFrame:
     """The demand of each cell at its centre of gravity, summed as decimals so that row order leaves no trace."""
     weight = "(dockless + relieved)"
-    centre = (F.expr(f"double(sum(CAST({axis} AS DECIMAL(11, 6)) * {weight})) / sum{weight} AS {axis}") for axis in AXES)
+    centre = (f"double(sum(CAST({axis} AS DECIMAL(11, 6)) * {weight})) / sum({weight}) AS {axis}" for axis in AXES)
     return demand.groupBy(cell_number(side_km).alias("cell")).agg(
-        *centre, F.sum("dockless").alias("dockless"), F.sum("relieved").alias("relieved")
+        *map(F.expr, centre), F.sum("dockless").alias("dockless"), F.sum("relieved").alias("relieved")
     )
 
 
 def _greedy_cover(demand: DataFrame, radius_km: float, min_movements: int) -> DataFrame:
-    as_site = [f"{axis} AS site_{axis}" for axis in AXES]
+    is_candidate = F.col("merit.movements") >= min_movements
     chosen = []
     while True:
-        demand = materialize(demand)
-        catchments = (
-            pairs_within(demand.select("cell", *AXES), demand.selectExpr(*as_site, "dockless", "relieved"), radius_km)
-            .groupBy("cell", *AXES)
-            .agg(F.sum("dockless").alias("dockless"), F.sum("relieved").alias("relieved"))
-            .withColumn("movements", F.expr("dockless + relieved"))
-            .withColumn("merit", F.expr("struct(movements, xxhash64(cell) AS lot)"))
-            .where(F.col("movements") >= min_movements)
-        )
-        candidates, candidate_count = materialize_and_measure(catchments, F.count("*"))
+        cells, candidate_count = materialize_and_measure(_with_catchment(demand, radius_km), F.count_if(is_candidate))
+        candidates = cells.where(is_candidate)
         if not candidate_count:
             return reduce(DataFrame.unionByName, chosen, candidates)
+        rivals = candidates.selectExpr(*_AS_SITE, "merit AS rival")
         winners = materialize(
-            pairs_within(candidates, candidates.selectExpr(*as_site, "merit AS rival"), 2.001 * radius_km)
-            .groupBy(*candidates.columns)
-            .agg(F.expr("any(rival > merit) AS beaten"))
-            .where("NOT beaten")
-            .drop("beaten")
+            pairs_within(candidates, rivals, 2.001 * radius_km, how="left_anti", only_if="rival > merit")
         )
         chosen.append(winners)
-        demand = pairs_within(demand, winners.selectExpr(*as_site), radius_km, how="left_anti")
+        demand = pairs_within(cells.select(*demand.columns), winners.selectExpr(*_AS_SITE), radius_km, how="left_anti")
+
+
+def _with_catchment(demand: DataFrame, radius_km: float) -> DataFrame:
+    """Add the demand within reach of each cell, and its ``merit`` as a site; a hash breaks ties."""
+    nearby = demand.selectExpr(*_AS_SITE, "struct(dockless, relieved) AS nearby")
+    return (
+        pairs_within(demand, nearby, radius_km)
+        .groupBy(*demand.columns)
+        .agg(
+            F.sum("nearby.dockless").alias("dockless_movements"),
+            F.sum("nearby.relieved").alias("relieved_movements"),
+            F.expr("struct(sum(nearby.dockless + nearby.relieved) AS movements, xxhash64(cell) AS lot) AS merit"),
+        )
+    )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from spokeflow.sources.batches import DEFAULT_BATCH_COUNT, Batch, pending_batches
-from spokeflow.sources.locations import Location, staging_folder
+from spokeflow.sources.batches import DEFAULT_BATCH_COUNT, staged_batches
+from spokeflow.sources.locations import Location, is_local, staging_folder
 from spokeflow.streaming.sinks import StreamingJob
 
 STREAM_SETTINGS = {
@@ -22,6 +23,8 @@ STREAM_SETTINGS = {
     # No job waits for the watermark before it writes, so batches without data would do nothing.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Streams start one at a time, because each borrows the session's settings while it does.
+_STARTING = Lock()
 
 
 class Inbox:
@@ -38,10 +41,9 @@ class Inbox:
     def delivered(self) -> list[int]:
         return [int(name) for name in self.location.names()]
 
-    def deliver(self, batch: Batch) -> None:
-        with staging_folder(self.location) as staging:
-            batch.rows.write.parquet((staging / "rows").path)
-            (staging / "rows").move_to(self.location / str(batch.id))
+    def deliver(self, batch_id: int, files: Location) -> None:
+        """Move a finished folder of Parquet files in."""
+        files.move_to(self.location / str(batch_id))
 
 
 def replay(
@@ -57,10 +59,11 @@ def replay(
     """
     inbox = Inbox(output / "inbox", rows.schema)
     job = build_job(inbox.stream(), output)
-    batches = pending_batches(rows, arrival, inbox.delivered(), batch_count)
-    for batch in batches:
-        inbox.deliver(batch)
-        catch_up(rows.sparkSession, job)
+    with staging_folder(output) as staging:
+        batches = staged_batches(rows, arrival, staging / "batches", inbox.delivered(), batch_count)
+        for batch_id, files in batches.items():
+            inbox.deliver(batch_id, files)
+            catch_up(rows.sparkSession, job)
     if not batches:
         catch_up(rows.sparkSession, job)
     return job.result()
@@ -79,7 +82,11 @@ def catch_up(spark: SparkSession, job: StreamingJob) -> None:
 
 def start(spark: SparkSession, job: StreamingJob, **trigger: object) -> list[StreamingQuery]:
     """Start all of the job's writers, or none, with the arguments of ``DataStreamWriter.trigger``."""
-    with _settings(spark, STREAM_SETTINGS), ExitStack() as on_failure:
+    defaults = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Streams do not merge small partitions, and Spark's 200 state stores would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _STARTING, _settings(spark, defaults), ExitStack() as on_failure:
         queries = []
         for writer in job.writers:
             queries.append(writer.trigger(**trigger).start())

@@ -53,4 +53,5 @@ def merging_writer(
 
 def appending_writer(rows: DataFrame, folder: Location) -> DataStreamWriter:
     """Append the stream to a folder of Parquet files, whose own log hides the files of unfinished batches."""
-    return rows.writeStream.format("parquet").options(path=folder.path, checkpointLocation=(folder / "_checkpoint").path)
+    checkpoint = folder / "_checkpoint"
+    return rows.writeStream.format("parquet").options(path=folder.path, checkpointLocation=checkpoint.path)

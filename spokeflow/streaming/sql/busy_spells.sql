@@ -1,6 +1,6 @@
 WITH marked AS (
     SELECT *,
-           event_time > lag(event_time) OVER (PARTITION BY station_id ORDER BY event_time) + INTERVAL 600 SECONDS AS opens
+           epoch(event_time - lag(event_time) OVER (PARTITION BY station_id ORDER BY event_time)) > 600 AS opens
     FROM {timely_movements}
 )
 SELECT station_id, min(event_time) AS spell_start, max(event_time) AS spell_end,

@@ -84,6 +84,7 @@ def _timely_movements(events: DataFrame) -> DataFrame:
     movements = (
         events.where("kind IN ('undock', 'dock') AND station_id IS NOT NULL")
         .where(arrived_within("event_time", "received_at", TIMELY_HOURS))
-        .select("event_id", "station_id", F.expr("kind = 'undock' AS is_undock"), as_instant("event_time").alias("instant"))
+        .withColumn("instant", as_instant("event_time"))
+        .selectExpr("event_id", "station_id", "kind = 'undock' AS is_undock", "instant")
     )
     return first_deliveries(movements, watermark=("instant", f"{TIMELY_HOURS} hours 1 second"))

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from spokeflow.plans import joins, running
 from spokeflow.session import build_session
 from spokeflow.sources.locations import Location
 from tests.support.awkward import write_awkward_tables
-from tests.support.sessions import settings
+from tests.support.sessions import planned_as_large
 from tests.support.tables import write_tables
 
 
@@ -31,18 +30,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Plan small inputs as large ones are: nothing broadcast, no partitions merged, windows sliced."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
-    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 5)
-    monkeypatch.setattr(running, "HOT_PARTITION_SHARE", 0.05)
-    large = {
-        running.SMALL_INPUT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with settings(spark, large):
+def as_if_large(spark):
+    with planned_as_large(spark):
         yield
 
 

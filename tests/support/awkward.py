@@ -19,8 +19,10 @@ TYPED_COORDINATES = [
     *("٣", "90.0000001", "-180.5", "1e999", " 1.5 ", "+1.50", "15e-1", ".5", "5.", "-0", "0", "90", "-90", "1E+1"),
 ]
 BAD_FIELDS = [
-    *("", '""', '"7"', " 7", "+7", "7.0", "-0", "007", "٧", str(2**63), str(-(2**63)), 'a"b', '"a"b', '"open', '"a""b"'),
-    *('"x,y"', "x,y", "30/02/2024 10:00", "29/02/2024 23:59", "1/02/2024 10:00", "01/02/2024 24:00", "10/03/2024 02:30"),
+    *("", '""', '"7"', " 7", "+7", "7.0", "-0", "007", "٧", str(2**63), str(-(2**63))),
+    *('a"b', '"a"b', '"open', '"a""b"', '""""', '","', '"x,y"', "x,y"),
+    *("01/01/0000 00:00", "01/02/2024 10:60", "01/13/2024 10:00", '"01/02/2024 10:00"'),
+    *("30/02/2024 10:00", "29/02/2024 23:59", "1/02/2024 10:00", "01/02/2024 24:00", "10/03/2024 02:30"),
 ]
 
 

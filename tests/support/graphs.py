@@ -28,7 +28,8 @@ def exact_pagerank(rides):
     for a, b, count in rides:
         flow[index[b], index[a]] += count
     flow[:, flow.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow / flow.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    flow /= flow.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flow, np.full(len(nodes), 0.15 / len(nodes)))
     return dict(zip(nodes, scores))
 
 

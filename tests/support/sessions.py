@@ -1,6 +1,9 @@
 """Changing session settings for one block, and looking at plans."""
 
 from contextlib import contextmanager
+from unittest.mock import patch
+
+from spokeflow.plans import joins, running
 
 
 @contextmanager
@@ -18,6 +21,23 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def planned_as_large(spark):
+    """Plan small inputs as large ones are: no lookup broadcast, no partitions merged, and many keys hot."""
+    large = {
+        running.SMALL_INPUT_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    with (
+        settings(spark, large),
+        patch.multiple(joins, MAX_BROADCAST_ROWS=-1, MAX_ROWS_PER_KEY=5),
+        patch.object(running, "HOT_PARTITION_SHARE", 0.05),
+    ):
+        yield
+
+
 def final_plan(frame):
     """The physical plan as it was really run, after adaptive execution."""
     frame.collect()

@@ -26,7 +26,8 @@ def test_publishes_a_report(tmp_path):
 
 
 def test_a_refused_report_ends_in_an_error(capsys):
-    assert main(["report", "distance_totals_strict", "--trips", "rows:[[1, 7]]", "--stations", STATIONS, "--print"]) == 1
+    trips = "rows:[[1, 7]]"
+    assert main(["report", "distance_totals_strict", "--trips", trips, "--stations", STATIONS, "--print"]) == 1
     printed = capsys.readouterr()
     assert printed.out == "" and "(1, 7)" in printed.err
 

@@ -71,7 +71,8 @@ def test_a_point_off_the_globe_fails(spark, pair):
 
 
 def test_cartesian_points_give_the_same_short_distances_and_convert_back(spark):
-    rows = spark.createDataFrame([(0.0, 0.0, 0.02, 0.0), (60.0, 179.99, 60.01, -179.98), (89.99, 0.0, 89.99, 170.0)], ENDS)
+    pairs = [(0.0, 0.0, 0.02, 0.0), (60.0, 179.99, 60.01, -179.98), (89.99, 0.0, 89.99, 170.0)]
+    rows = spark.createDataFrame(pairs, ENDS)
     other = {f"other_{axis}": value for axis, value in cartesian_km("lat2", "lon2").items()}
     placed = rows.withColumns({**cartesian_km("lat1", "lon1"), **other})
     distances = {"short": short_geodesic_km(chord2_km("", "other_")), "exact": geodesic_km(*rows.columns)}

@@ -104,4 +104,5 @@ def test_ingest_stores_each_line_once_in_its_day_or_in_quarantine(spark, output)
 
     rows = sorted(ingest_lines(frame(spark, "trip_lines", lines), output).collect())
     assert [row.status for row in rows] == list(statuses.values())
-    assert rows[0][2:] == (1, None, -3, datetime(2024, 3, 10, 2, 30), 4, 'a "b", c', datetime(2024, 2, 1, 10), None, " d ")
+    ended, started = datetime(2024, 3, 10, 2, 30), datetime(2024, 2, 1, 10)
+    assert rows[0][2:] == (1, None, -3, ended, 4, 'a "b", c', started, None, " d ")

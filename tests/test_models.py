@@ -192,7 +192,8 @@ class TestNewRoutes:
         FROM (
             SELECT *, {geodesic_km} AS km
             FROM (
-                SELECT x.id AS a, y.id AS b, x.latitude AS lat1, x.longitude AS lon1, y.latitude AS lat2, y.longitude AS lon2
+                SELECT x.id AS a, y.id AS b, x.latitude AS lat1, x.longitude AS lon1,
+                       y.latitude AS lat2, y.longitude AS lon2
                 FROM {points} x JOIN {points} y ON x.id <> y.id AND abs(x.latitude - y.latitude) < 0.03
             )
         ) near
@@ -232,7 +233,8 @@ class TestLocations:
         for own, other in rows_of("SELECT unnest([a, b]), unnest([b, a]) FROM aged WHERE a <> b", data_dir):
             partners[own].update([other] if other in points else [])
         rows = jobs.unknown_station_locations(spark, data_dir).collect()
-        assert_same_rows([row[:3] for row in rows], [(i, i in points, len(p)) for i, p in partners.items() if len(p) >= 3])
+        expected = [(i, i in points, len(others)) for i, others in partners.items() if len(others) >= 3]
+        assert_same_rows([row[:3] for row in rows], expected)
         assert all(abs(row.estimated_latitude) <= 90 and abs(row.estimated_longitude) <= 180 for row in rows)
         known = [row for row in rows if row.known]
         if learnable:
@@ -245,7 +247,8 @@ class TestLocations:
         rides = frame(spark, "trips", [trip(0, i, duration=460) for i in range(1, 8)] + [trip(3, 0, duration=460)])
         far_away, misplaced = station(7, 50, 50), station(0, 10, 10)
         unknown, known = (
-            estimate_locations(rides, frame(spark, "stations", [*ring, far_away, *own])).first() for own in ([], [misplaced])
+            estimate_locations(rides, frame(spark, "stations", [*ring, far_away, *own])).first()
+            for own in ([], [misplaced])
         )
         assert not unknown.known and known.known and unknown[3:] == pytest.approx(known[3:])
         assert rough_km(*unknown[3:5], 0, 180) < 0.1
@@ -289,8 +292,8 @@ class TestAnomalies:
         def ride(number, seconds=600, **changes):
             began = at(days=number // 10, hours=9)
             ended = began + timedelta(seconds=seconds)
-            usual = trip(1, 2, rental_id=number, bike_id=number % 10, start_date=began, end_date=ended, duration=seconds)
-            return {**usual, **changes}
+            usual = trip(1, 2, rental_id=number, bike_id=number % 10, start_date=began, end_date=ended)
+            return {**usual, "duration": seconds, **changes}
 
         ordinary = [ride(number, 500 + number) for number in range(200)]
         planted = [

@@ -21,7 +21,8 @@ from tests.support.geodesy import exact_km
 from tests.support.graphs import exact_pagerank, louvain, modularity, reachable
 from tests.support.tables import frame, station, trip
 
-ONE_WAY_ROUTES = "SELECT start_station_id a, end_station_id b, count(*) FROM trips WHERE a <> b GROUP BY ALL ORDER BY ALL"
+ONE_WAY_ROUTES = """
+    SELECT start_station_id AS a, end_station_id AS b, count(*) FROM trips WHERE a <> b GROUP BY ALL ORDER BY ALL"""
 
 
 def trips_of(spark, routes):
@@ -77,7 +78,7 @@ def test_pagerank_with_dead_ends_a_hub_and_a_cycle(spark):
 
 def test_balancing_meets_the_arrivals(spark):
     routes = [(1, 2, 2), (1, 3, 2), (2, 3, 4), (1, None, 4), (None, 3, 2), (9, None, 50)]
-    cells = route_matrix_balancing(trips_of(spark, routes), rounds=2).collect()
+    cells = route_matrix_balancing(trips_of(spark, routes), iterations=2).collect()
     arrivals = {end: sum(cell.balanced_rides for cell in cells if cell.end_station_id == end) for end in (2, 3)}
     assert arrivals == pytest.approx({2: 2 * 1.2, 3: 8 * 1.2})
 

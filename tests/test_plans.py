@@ -6,7 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.plans import chunks, timelines
+from spokeflow.plans import timelines
+from spokeflow.plans.chunks import map_chunks
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize
 from spokeflow.plans.percentiles import exact_percentiles, frequencies
@@ -27,7 +28,7 @@ def many_slices(spark, as_if_large):
 def test_running_values_carry_across_slices(spark, many_slices):
     rng = random.Random(1)
     rows = [
-        (rng.choice([None, None, 5, rng.randrange(40)]), time, rng.randint(-5, 5), time if rng.random() < 0.01 else None)
+        (rng.choice([None, None, 5, rng.randrange(40)]), time, rng.randint(-5, 5), rng.choice([time] + [None] * 99))
         for time in range(2000)
     ]
     result = with_running(
@@ -95,7 +96,7 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
-def test_chunks_are_bounded_and_lose_no_rows(spark, monkeypatch):
-    monkeypatch.setattr(chunks, "ROWS_PER_CHUNK", 20_000)
-    sizes = chunks.map_chunks(spark.range(0, 45_000, 1, 1), lambda rows: pa.table({"n": [rows.num_rows]}), "n bigint")
+def test_chunks_are_bounded_and_lose_no_rows(spark):
+    rows = spark.range(0, 45_000, numPartitions=1)
+    sizes = map_chunks(rows, lambda chunk: pa.table({"n": [chunk.num_rows]}), "n bigint", chunk_rows=20_000)
     assert [size for (size,) in sizes.collect()] == [20_000, 20_000, 5000]

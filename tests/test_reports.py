@@ -1,6 +1,7 @@
 import math
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def test_parts_from_many_tasks_become_one_file(spark, output, monkeypatch, can_c
 def test_a_run_that_stops_midway_changes_nothing(spark, output):
     old, new = (spark.range(1).select(F.lit(text)) for text in ("old", "new"))
     publish_files({"a.txt": old, "b.txt": old}, output)
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), '')")
     with pytest.raises(Exception, match="stopped"):
-        publish_files({"a.txt": new, "b.txt": spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), '')")}, output)
+        publish_files({"a.txt": new, "b.txt": failing}, output)
     assert published(output) == {"a.txt": ["old"], "b.txt": ["old"]}
+
+
+def test_a_file_is_replaced_on_file_systems_whose_plain_rename_refuses_to(output):
+    old, new = output / "a.txt", output / "_new"
+    old.write_text("old")
+    new.write_text("new")
+    real = new._fs
+    new._fs = SimpleNamespace(
+        rename=lambda source, target: False, isDirectory=real.isDirectory, getUri=real.getUri, getConf=real.getConf
+    )
+    new.replace(old)
+    assert published(output) == {"a.txt": ["new"]}

@@ -1,5 +1,7 @@
 """Every exact job gives what its plain SQL statement gives, on real, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib.resources import files
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from spokeflow.catalog import all_jobs
 from spokeflow.sql_specs import sql_spec
 from tests.support.compare import assert_matches_sql
+from tests.support.sessions import planned_as_large
 
 # Jobs whose statement goes by another name, mostly because another job returns the same.
 SPEC_NAMES = {
@@ -30,19 +33,27 @@ def exact_jobs():
     for name, job in all_jobs().items():
         package, spec = job.__module__.split(".")[1], SPEC_NAMES.get(name, name)
         if (files("spokeflow") / package / "sql" / f"{spec}.sql").is_file():
-            yield pytest.param(job, sql_spec(package, spec), id=name)
+            yield name, (job, sql_spec(package, spec))
 
 
-pytestmark = pytest.mark.parametrize(("job", "sql"), list(exact_jobs()))
+EXACT_JOBS = dict(exact_jobs())
 
 
-def test_on_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The outcome for each selected job. Small jobs leave most cores idle, so several run at once."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(job, sql):
+        assert_matches_sql(job(spark, data_dir), sql, data_dir)
 
-def test_on_awkward_tables_planned_as_large(spark, awkward_dir, as_if_large, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+    planning = planned_as_large(spark) if request.param == "awkward_dir" else nullcontext()
+    with planning, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *EXACT_JOBS[name]) for name in reversed(names)}
 
 
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_matches_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -4,7 +4,6 @@ from pathlib import Path
 import pytest
 
 from spokeflow.sources import schemas
-from spokeflow.sources.batches import Batch
 from spokeflow.sql_specs import sql_spec
 from spokeflow.streaming import jobs, rentals, stations, trips
 from spokeflow.streaming.replay import Inbox, catch_up, replay
@@ -29,7 +28,8 @@ def event(event_id, kind, minute, delay=0):
 def results_after_each(spark, output, build_job, deliveries):
     inbox = Inbox(output / "inbox", schemas.DOCK_EVENTS)
     for number, events in enumerate(deliveries):
-        inbox.deliver(Batch(number, frame(spark, "dock_events", events)))
+        frame(spark, "dock_events", events).write.parquet(f"{output}/next")
+        inbox.deliver(number, output / "next")
         job = build_job(inbox.stream(), output)
         catch_up(spark, job)
         yield sorted(job.result().collect())
