@@ -13,6 +13,7 @@ MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
+_INSTANT_SHIFT_MICROS = 720_000 * 86_400 * MICROS_PER_SECOND
 
 
 def micros_between(earlier: str, later: str) -> Column:
@@ -31,13 +32,16 @@ def from_epoch_micros(micros: Column) -> Column:
 
 
 def as_instant(column: str) -> Column:
-    """A zone-less timestamp read as UTC, for watermarks, which need an instant."""
-    return F.timestamp_micros(epoch_micros(column))
+    """A zone-less timestamp as an instant, which watermarks need.
+
+    It is moved forward by whole days, because a stream's first watermark drops everything up to 1970.
+    """
+    return F.timestamp_micros(epoch_micros(column) + _INSTANT_SHIFT_MICROS)
 
 
 def from_instant(column: str) -> Column:
     """The inverse of ``as_instant``."""
-    return from_epoch_micros(F.unix_micros(column))
+    return from_epoch_micros(F.unix_micros(column) - _INSTANT_SHIFT_MICROS)
 
 
 def week_start(column: str) -> Column:

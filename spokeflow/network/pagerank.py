@@ -14,6 +14,8 @@ from spokeflow.plans.lineage import materialize, materialize_and_measure
 _STEPS_PER_QUERY = 8
 # Overshooting saves a third of the steps where routes are ridden both ways. It is dropped where it does not help.
 _MOMENTUM = 0.25
+# The rounding noise in a huge hub's weight never dies down, so it is not held against it.
+_MISFIT = "abs(weight - last_guess) - 1e-10 * weight"
 
 
 def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -40,7 +42,7 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
         for _ in range(_STEPS_PER_QUERY):
             state = _step(arcs, state, momentum)
         promised = misfit * damping**_STEPS_PER_QUERY
-        state, misfit = materialize_and_measure(state, F.expr("coalesce(max(abs(weight - last_guess)), 0D)"))
+        state, misfit = materialize_and_measure(state, F.expr(f"coalesce(max({_MISFIT}), 0D)"))
         if misfit > promised:
             momentum = 0
     total = state.agg(F.sum("weight")).scalar()

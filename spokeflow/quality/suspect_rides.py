@@ -74,14 +74,15 @@ def _overlapping_spans(trips: DataFrame) -> DataFrame:
     """The rides that overlap any other, with their ``rank`` and that of the last to start before they end."""
     marks = (
         trips.where("bike_id IS NOT NULL AND end_date > start_date")
-        .select(*_SPAN)
-        .distinct()
+        # Of a rental's versions with one start, the longest overlaps whatever the others do, and more.
+        .groupBy("bike_id", "rental_id", "start_date")
+        .agg(F.max("end_date").alias("end_date"))
         .selectExpr("*", "inline(array(struct(start_date AS at, 1 AS step), struct(end_date AS at, -1 AS step)))")
     )
     swept = with_running(
         marks,
         ["bike_id"],
-        ["at", "step", "rental_id", "end_date"],
+        ["at", "step", "rental_id", "start_date"],
         started=RunningSum("int(step > 0)"),
         under_way=RunningSum("step"),
     )

@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -81,6 +81,12 @@ def test_a_delayed_event_fuses_two_spells(spark, output):
     ]
 
 
+def test_a_dock_whose_clocks_were_reset_still_counts(spark, output):
+    reset = datetime(1970, 1, 1)
+    deliveries = [[{**event(number, "dock", 0), "event_time": reset, "received_at": reset}] for number in (1, 2)]
+    assert list(results_after_each(spark, output, stations.busy_spells, deliveries))[-1] == [(1, reset, reset, 0, 2)]
+
+
 def test_a_delayed_dock_withdraws_the_alerts_that_it_falls_in(spark, output):
     deliveries = [[event(1, "undock", 60), event(2, "undock", 61)], [event(3, "dock", 75, delay=200)]]
     raised, remaining = results_after_each(spark, output, stations.station_drain, deliveries)
