@@ -59,11 +59,11 @@ def _cell_links(points: DataFrame, link_km: float, side_km: float) -> DataFrame:
         judged, undecided_count = materialize_and_measure(
             possible.withColumn("linked", chord2_km("a.", "b.") <= limit), F.expr("count_if(NOT linked)")
         )
-        linked = judged.where("linked").select("src", "dst").distinct()
+        linked = judged.where("linked").select("src", "dst")
         links = links.unionByName(linked)
         if not undecided_count:
-            return links
-        undecided = judged.where("NOT linked").join(linked, ["src", "dst"], "left_anti")
+            return links.distinct()
+        undecided = judged.where("NOT linked").join(linked.distinct(), ["src", "dst"], "left_anti")
         side_km /= _SPLIT_FACTOR
         members = materialize(_split(members, undecided, side_km))
         pairs = _child_pairs(undecided, _parts(members))

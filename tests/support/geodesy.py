@@ -8,6 +8,8 @@ from spokeflow.sql_specs import expand
 
 # The semi-axes of WGS-84 in kilometres.
 A, B = 6378.137, 6378.137 * (1 - 1 / 298.257223563)
+# The length of one degree along the equator.
+DEGREE_KM = A * np.pi / 180
 
 
 def cartesian(latitude, longitude):

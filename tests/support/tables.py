@@ -29,6 +29,12 @@ def trip(start, end, **columns):
     return {"rental_id": 1, "start_station_id": start, "end_station_id": end, "loaded_at": MONDAY, **columns}
 
 
+def rental(rental_id, start, end, start_minute, end_minute, **columns):
+    """A ride of bike 1."""
+    times = {"start_date": at(minutes=start_minute), "end_date": at(minutes=end_minute)}
+    return trip(start, end, rental_id=rental_id, bike_id=1, **times, **columns)
+
+
 def station(station_id, latitude, longitude, **columns):
     return {"id": station_id, "latitude": latitude, "longitude": longitude, **columns}
 

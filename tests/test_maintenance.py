@@ -11,10 +11,9 @@ from spokeflow.sources.tables import open_table
 from spokeflow.sql_specs import sql_spec
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_at_commit
+from tests.support.geodesy import DEGREE_KM
 from tests.support.tables import at, frame, station, trip, write_tables
 
-DEGREE_KM = 111.31949079327357
-
 
 def change(change_id, station_id, day, longitude=None):
     """A put on the equator, or a delete if there is no longitude."""

@@ -9,12 +9,10 @@ from spokeflow.spatial.siting import MIN_DOCKS, new_station_sites
 from spokeflow.spatial.stations import nearest_stations
 from spokeflow.sql_specs import expand, sql_spec
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
-from tests.support.geodesy import rough_km
+from tests.support.geodesy import DEGREE_KM, rough_km
 from tests.support.graphs import reachable
 from tests.support.tables import frame, station, trip
 
-KM_PER_DEGREE = 111.319490793
-
 
 def clumps(rng, centres, size, spreads):
     """Points around each centre at each spread, as an array of latitudes and one of longitudes."""
@@ -68,7 +66,7 @@ def test_dense_rows_of_points_link_only_within_the_distance(spark):
     along = np.linspace(0, 0.05, 200)
     offsets = np.repeat([0, 0.199, 0.401], len(along))
     north, east = (np.tile(along, 3) + offsets) / np.sqrt(2), (np.tile(along, 3) - offsets) / np.sqrt(2)
-    groups = groups_of(spark, north / 110.574276, east / KM_PER_DEGREE)
+    groups = groups_of(spark, north / 110.574276, east / DEGREE_KM)
     assert groups == {frozenset(range(400)), frozenset(range(400, 600))}
 
 
