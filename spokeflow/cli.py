@@ -15,7 +15,7 @@ from spokeflow.session import build_session
 from spokeflow.sources import schemas
 from spokeflow.sources.locations import Location
 from spokeflow.sources.readers import read_source
-from spokeflow.sources.text_files import console_sink, folder_sink
+from spokeflow.sources.text_files import ReportSink, console_sink, folder_sink, parts_sink
 
 REPORTS = {
     "route_summary": route_reports.route_summary,
@@ -58,11 +58,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = [read_source(spark, args.trips, schemas.TRIP_PAIRS)]
     if _takes(report, "stations"):
         tables.append(read_source(spark, args.stations, schemas.STATION_POINTS))
-    result = report(*tables, folder_sink(Location(spark, args.output)) if args.output else console_sink)
+    result = report(*tables, _sink(spark, args))
     if args.name == "distance_totals_strict":
         route_reports.require_published(result)
 
 
+def _sink(spark: SparkSession, args: argparse.Namespace) -> ReportSink:
+    if args.output:
+        return folder_sink(Location(spark, args.output))
+    return parts_sink(Location(spark, args.parts)) if args.parts else console_sink
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: value for name, value in (("output_dir", args.output), ("strict", args.strict)) if value}
     result = all_jobs()[args.name](spark, args.data, **options)
@@ -99,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--stations", metavar="SOURCE", help=_SOURCE_HELP)
     target = report.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", metavar="FOLDER", help="where to publish the report files")
+    target.add_argument("--parts", metavar="FOLDER", help="write each report as a new folder of part files instead")
     target.add_argument("--print", action="store_true", help="print the lines instead")
 
     run = commands.add_parser("run", help="run any job on a folder of Parquet tables")

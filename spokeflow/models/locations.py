@@ -34,13 +34,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     overhead, per_km = _pace(links, points)
     links = links.withColumn("range_km", F.greatest((F.col("seconds") - overhead) / per_km, F.lit(0.0)))
 
-    busiest = F.min(F.struct(-F.col("rides"), "partner_id", *(F.col(f"partner_{axis}").alias(axis) for axis in AXES)))
-    estimates = (
-        links.groupBy("station_id")
-        .agg(F.count("*").alias("partner_count"), busiest.alias("busiest"))
-        .where(F.col("partner_count") >= min_partners)
-        .select("station_id", "partner_count", *(f"busiest.{axis}" for axis in AXES))
-    )
+    estimates = _starting_points(links).where(F.col("partner_count") >= min_partners)
     by_station = RepeatedJoin(links, "station_id")
     nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
     estimates = _moved(estimates, by_station, weight=f"if(apart_km < {TOWN_KM}, {nearness}, 0D)", reach="0D")
@@ -92,6 +86,19 @@ def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
     return (round(overhead, 3), round(per_km, 3)) if link_count >= 20 and (per_km or 0) > 1 else DEFAULT_PACE
 
 
+def _starting_points(links: DataFrame) -> DataFrame:
+    """The busiest partner in the region with most support, so that one huge but distant partner cannot mislead."""
+    region = [F.floor(F.col(f"partner_{axis}") / (4 * TOWN_KM)) for axis in AXES]
+    partner = F.struct("rides", "partner_id", *(F.col(f"partner_{axis}").alias(axis) for axis in AXES))
+    return (
+        links.groupBy("station_id", *region)
+        .agg(F.count("*").alias("partners"), F.sum(F.sqrt("rides")).alias("support"), F.max(partner).alias("busiest"))
+        .groupBy("station_id")
+        .agg(F.sum("partners").alias("partner_count"), F.max(F.struct("support", "busiest")).alias("best"))
+        .select("station_id", "partner_count", *(f"best.busiest.{axis}" for axis in AXES))
+    )
+
+
 def _moved(estimates: DataFrame, links: RepeatedJoin, weight: str, reach: str) -> DataFrame:
     """The weighted mean of one vote per partner, ``reach`` of the way from it to the present estimate."""
     votes = (f"partner_{axis} + reach * ({axis} - partner_{axis})" for axis in AXES)

@@ -22,11 +22,11 @@ def daily_summaries(trips: DataFrame) -> DataFrame:
     route = F.expr(f"if({START} IS NULL OR {END} IS NULL, NULL, xxhash64({START}, {END}))")
     partial = (
         dated_trips(trips)
-        .withColumn("task_group", task_group())
+        .withColumns({"task_group": task_group(), "route": route})
         .groupBy("ride_day", "task_group")
         .agg(
             F.count("*").alias("ride_count"),
-            F.theta_sketch_agg(route, LOG_SKETCH_SIZE).alias("routes"),
+            F.theta_sketch_agg("route", LOG_SKETCH_SIZE).alias("routes"),
             F.theta_sketch_agg("bike_id", LOG_SKETCH_SIZE).alias("bikes"),
         )
     )

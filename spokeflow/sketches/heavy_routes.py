@@ -20,10 +20,10 @@ def heavy_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     counters = math.ceil(14 / share)
     partial = (
         complete_trips(trips)
-        .withColumn("task_group", task_group())
+        .withColumns({"task_group": task_group(), "route": F.expr(f"{START} || ',' || {END}")})
         .groupBy("task_group")
         .agg(
-            F.expr(f"approx_top_k_accumulate({START} || ',' || {END}, {counters}) AS sketch"),
+            F.expr(f"approx_top_k_accumulate(route, {counters}) AS sketch"),
             F.count("*").alias("rides"),
         )
     )

@@ -61,8 +61,9 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes, which the table does not use. Ask between writes."""
         used = set(self._manifest()["folders"])
-        written = (leaf for name in self._data.names() for leaf in self._leaves(name) or [name])
-        return [(self._data / leaf).path for leaf in written if leaf not in used]
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        written = (set(self._data.names()) - partly_used).union(*map(self._partitions, partly_used))
+        return [(self._data / folder).path for folder in sorted(written - used)]
 
     def _read(self, folders: list[str]) -> DataFrame:
         spark = self.location.spark
@@ -102,10 +103,10 @@ class StoredTable:
             # Rebalancing gathers each partition's rows in few files, yet splits a huge one over many tasks.
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet((self._data / name).path, partitionBy=self.partition_by)
-        return self._leaves(name)
+        return self._partitions(name) if self.partition_by else [name]
 
-    def _leaves(self, name: str) -> list[str]:
-        return [f"{name}/{partition}" for partition in (self._data / name).names()] if self.partition_by else [name]
+    def _partitions(self, name: str) -> list[str]:
+        return [f"{name}/{partition}" for partition in (self._data / name).names()]
 
 
 class KeyedTable(StoredTable):

@@ -1,4 +1,4 @@
-"""Sinks for text reports: single named files, or the console."""
+"""Sinks for text reports: single named files, folders of parts, or the console."""
 
 from __future__ import annotations
 
@@ -19,6 +19,16 @@ def folder_sink(output: Location) -> ReportSink:
     return partial(publish_files, output=output)
 
 
+def parts_sink(output: Location) -> ReportSink:
+    """A sink for reports too large for one file. Each becomes a folder of parts, which must not exist yet."""
+
+    def write(reports: Mapping[str, DataFrame]) -> None:
+        for name, lines in reports.items():
+            lines.write.text((output / name.removesuffix(".txt")).path)
+
+    return write
+
+
 def console_sink(reports: Mapping[str, DataFrame]) -> None:
     """A sink that prints every line, fetching one partition at a time."""
     for lines in reports.values():

@@ -25,6 +25,11 @@ def test_publishes_a_report(tmp_path):
     assert (tmp_path / "easy_test.txt").read_text() == "2,None,1\n"
 
 
+def test_writes_a_report_in_parts(tmp_path):
+    assert main(["report", "ride_counts", "--trips", "rows:[[2, 3]]", "--parts", str(tmp_path)]) == 0
+    assert "".join(part.read_text() for part in tmp_path.glob("easy_test/part-*")) == "2,3,1\n"
+
+
 def test_a_refused_report_ends_in_an_error(capsys):
     trips = "rows:[[1, 7]]"
     assert main(["report", "distance_totals_strict", "--trips", trips, "--stations", STATIONS, "--print"]) == 1

@@ -242,9 +242,9 @@ class TestLocations:
             naive = [rough_km(*points[partners[row[0]].most_common(1)[0][0]], *points[row[0]]) for row in known]
             assert np.median(errors) <= 0.3 * np.median(naive)
 
-    def test_a_station_on_the_date_line_is_placed_without_its_own_entry(self, spark):
+    def test_a_station_on_the_date_line_is_misled_neither_by_its_own_entry_nor_by_a_distant_hub(self, spark):
         ring = [station(i, 0.01 * math.sin(i), (360 + 0.01 * math.cos(i)) % 360 - 180) for i in range(1, 7)]
-        rides = frame(spark, "trips", [trip(0, i, duration=460) for i in range(1, 8)] + [trip(3, 0, duration=460)])
+        rides = frame(spark, "trips", [trip(0, i, duration=460) for i in [*range(1, 7), *[7] * 9]])
         far_away, misplaced = station(7, 50, 50), station(0, 10, 10)
         unknown, known = (
             estimate_locations(rides, frame(spark, "stations", [*ring, far_away, *own])).first()

@@ -12,7 +12,7 @@ from spokeflow.sources import exports, schemas
 from spokeflow.sources.batches import pending_batches
 from spokeflow.sources.locations import shared_folder
 from spokeflow.sources.readers import read_source, read_stations, read_trips
-from spokeflow.sources.tables import KeyedTable, StoredTable
+from spokeflow.sources.tables import KeyedTable, StoredTable, open_table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import at, frame, trip
 
@@ -100,6 +100,9 @@ class TestTables:
         table.overwrite_partitions(spark.createDataFrame([(tuesday, 4)], schema))
         assert_same_rows(table.read().collect(), [(monday, 1), (tuesday, 4), (None, 3)])
         assert len(list(Path(output.path).glob("data/*/day=2024-03-04"))) == 1
+        [superseded] = StoredTable(output, schema).unused_folders()
+        assert spark.read.parquet(superseded).collect() == [(2,)]
+        assert_same_rows(open_table(output).collect(), table.read().collect())
 
     def test_small_merges_leave_a_large_table_alone_until_they_are_many(self, spark, output, monkeypatch):
         monkeypatch.setattr(KeyedTable, "MAX_PENDING_BATCHES", 2)
