@@ -19,6 +19,7 @@ from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, PAIR, START, dated_trips, one_way_trips
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.sources.locations import Location
 
 # The keys of each effect, in the order of fitting, and the number of rides at which it counts half.
 EFFECTS = {("distance_band",): 1, ("bike_model", "period"): 20, (START,): 20, (END,): 20, PAIR: 10}
@@ -26,6 +27,7 @@ EFFECTS = {("distance_band",): 1, ("bike_model", "period"): 20, (START,): 20, (E
 FALLBACK_SECONDS = 600
 
 _UNIT = 1_000_000
+_TABLE_NAMES = ("points", *("-".join(keys) for keys in EFFECTS))
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,18 @@ class DurationModel:
             cells = _with_effect(cells, effects[-1])
         return cls(points, mean, tuple(effects))
 
+    @classmethod
+    def load(cls, folder: Location) -> DurationModel:
+        """Read a model that ``save`` wrote."""
+        points, *effects = (folder.spark.read.parquet((folder / name).path) for name in _TABLE_NAMES)
+        return cls(points, int((folder / "mean.txt").read_text()), tuple(effects))
+
+    def save(self, folder: Location) -> None:
+        """Write the model to a new folder, so that it outlives the application that fitted it."""
+        for name, table in zip(_TABLE_NAMES, (self.points, *self.effects)):
+            table.write.parquet((folder / name).path)
+        (folder / "mean.txt").write_text(str(self.mean))
+
     def predict(self, rides: DataFrame) -> DataFrame:
         """The rides between known stations, with their ``predicted_seconds``."""
         scored = _with_distance_band(rides, self.points)

@@ -37,7 +37,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     estimates = _starting_points(links).where(F.col("partner_count") >= min_partners)
     by_station = RepeatedJoin(links, "station_id")
     nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
-    estimates = _moved(estimates, by_station, weight=f"if(apart_km < {TOWN_KM}, {nearness}, 0D)", reach="0D")
+    estimates = _moved(estimates, by_station, weight=f"{nearness} / (1 + pow(apart_km / {TOWN_KM}, 8))", reach="0D")
     # A range is uncertain by a seventh however often it was ridden, and by a third more if only once.
     variance = "pow(range_km + 0.2D, 2) * (0.02D + 0.12D / timed_rides)"
     for _ in range(steps):
@@ -87,16 +87,10 @@ def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
 
 
 def _starting_points(links: DataFrame) -> DataFrame:
-    """The busiest partner in the region with most support, so that one huge but distant partner cannot mislead."""
-    region = [F.floor(F.col(f"partner_{axis}") / (4 * TOWN_KM)) for axis in AXES]
-    partner = F.struct("rides", "partner_id", *(F.col(f"partner_{axis}").alias(axis) for axis in AXES))
-    return (
-        links.groupBy("station_id", *region)
-        .agg(F.count("*").alias("partners"), F.sum(F.sqrt("rides")).alias("support"), F.max(partner).alias("busiest"))
-        .groupBy("station_id")
-        .agg(F.sum("partners").alias("partner_count"), F.max(F.struct("support", "busiest")).alias("best"))
-        .select("station_id", "partner_count", *(f"best.busiest.{axis}" for axis in AXES))
-    )
+    """The partners' median along each axis. A partner has a vote per doubling of its rides, so no hub can mislead."""
+    medians = (F.percentile_approx(f"partner_{axis}", 0.5).alias(axis) for axis in AXES)
+    votes = links.withColumn("vote", F.expr("explode(sequence(0, int(log2(rides))))"))
+    return votes.groupBy("station_id").agg(F.expr("count_if(vote = 0) AS partner_count"), *medians)
 
 
 def _moved(estimates: DataFrame, links: RepeatedJoin, weight: str, reach: str) -> DataFrame:

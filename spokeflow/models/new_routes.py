@@ -62,7 +62,8 @@ def likeliest_new_routes(routes: DataFrame, points: DataFrame, count: int, radiu
     )
     excluded = routes.select(*PAIR).union(starts.select(START, START)).toDF(START, "site_id")
     by = ["appeal_level", "stack_level"]
-    candidates = nearest(queries, sites, [START, *by], radius_km, count, by, excluded).where("site_id IS NOT NULL")
+    found = nearest(queries, sites, [START, *by], radius_km, count, by, excluded=excluded)
+    candidates = found.where("site_id IS NOT NULL")
     score = F.col("appeal_level") - F.col("distance_km") / HALVING_KM
     return top_per_group(candidates, [START], [score.desc(), "site_id"], count).selectExpr(
         START, "place", f"site_id AS {END}"

@@ -15,7 +15,7 @@ from spokeflow.operators.routes import count_and_sum_per_pair
 from spokeflow.operators.stations import POINT, station_points
 from spokeflow.operators.trips import END, START
 from spokeflow.spatial.linkage import with_linked_group
-from spokeflow.spatial.proximity import as_sites, nearest, thin_stacked_sites
+from spokeflow.spatial.proximity import as_sites, nearest, out_of_reach, thin_stacked_sites
 
 WALKING_KM = 0.3
 
@@ -73,8 +73,9 @@ def rides_to_routes(rides: DataFrame, stations: DataFrame, radius_km: float = WA
     The kilometres are those between the rides' own fixes.
     """
     measured = rides.where(_has_valid_ends()).withColumn("ride_km", geodesic_km(*ENDPOINTS))
+    sites = thin_stacked_sites(as_sites(station_points(stations)), 1)
     snapped = (
-        _with_nearest_station(valid_fixes(measured, "ride_km"), stations, radius_km)
+        nearest(valid_fixes(measured, "ride_km"), sites, ["ride_id", "is_end"], radius_km)
         .groupBy("ride_id")
         .agg(
             F.expr(f"max(if(is_end, NULL, site_id)) AS {START}"),
@@ -109,8 +110,7 @@ def unserved_hotspots(
 
 def unserved_fixes(rides: DataFrame, stations: DataFrame, radius_km: float = WALKING_KM) -> DataFrame:
     """The ``valid_fixes`` that have no station within the radius."""
-    fixes = valid_fixes(rides)
-    return _with_nearest_station(fixes, stations, radius_km).where("site_id IS NULL").select(*fixes.columns)
+    return out_of_reach(valid_fixes(rides), as_sites(station_points(stations)), radius_km)
 
 
 def valid_fixes(rides: DataFrame, *further_columns: str) -> DataFrame:
@@ -122,10 +122,5 @@ def valid_fixes(rides: DataFrame, *further_columns: str) -> DataFrame:
     return fixes.withColumns(cartesian_km()).drop(*POINT)
 
 
-def _with_nearest_station(fixes: DataFrame, stations: DataFrame, radius_km: float) -> DataFrame:
-    sites = thin_stacked_sites(as_sites(station_points(stations)), 1)
-    return nearest(fixes, sites, ["ride_id", "is_end"], radius_km)
-
-
 def _has_valid_ends() -> Column:
     return is_valid_point("start_latitude", "start_longitude") & is_valid_point("end_latitude", "end_longitude")

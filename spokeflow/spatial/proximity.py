@@ -31,7 +31,7 @@ def as_sites(points: DataFrame, *further_columns: str) -> DataFrame:
 
 
 def thin_stacked_sites(sites: DataFrame, count: int) -> DataFrame:
-    """Of the sites at one and the same point, the ``count`` smallest ids. No other can be that near a winner."""
+    """Of the sites at one and the same point, the ``count`` smallest ids. The others would lose every tie."""
     return top_per_group(sites, SITE_AXES, ["site_id"], count).drop("place")
 
 
@@ -58,6 +58,14 @@ def pairs_within(
     )
 
 
+def out_of_reach(queries: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """The queries without any site within the radius. Where sites are crowded, narrow searches go first."""
+    points = sites.select(*SITE_AXES).distinct()
+    for radius in [*_narrower_radii(points, radius_km, by=()), radius_km]:
+        queries = pairs_within(queries, points, radius, how="left_anti")
+    return queries
+
+
 def nearest(
     queries: DataFrame,
     sites: DataFrame,
@@ -65,9 +73,10 @@ def nearest(
     radius_km: float,
     count: int = 1,
     by: Sequence[str] = (),
+    only_if: str = "true",
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``count`` nearest sites within the radius of each query, which ``keys`` identify.
+    """The ``count`` nearest of the ``pairs_within`` the radius for each query, which ``keys`` identify.
 
     Adds ``site_id``, ``distance_km`` and ``place``; ties go to the smaller id. A query without any
     site stays as one row with a null ``site_id``. Pairs listed in ``excluded`` are passed over.
@@ -75,33 +84,25 @@ def nearest(
     Where sites are crowded the search starts with a small radius and widens only for the queries
     that have not found enough, so the work does not grow with the square of the density.
     """
+
+    def search(pending: DataFrame, radius: float) -> DataFrame:
+        pairs = pairs_within(pending, sites, radius, by, "left", only_if)
+        if excluded is not None:
+            marked = pairs.join(excluded.withColumn("_excluded", F.lit(True)), excluded.columns, "left")
+            pairs = marked.withColumn("site_id", F.expr("if(_excluded, NULL, site_id)"))
+        distance = F.when(F.col("site_id").isNotNull(), short_geodesic_km(chord2_km("", "site_")))
+        measured = pairs.select(*pending.columns, "site_id", distance.alias("distance_km"))
+        # Distances are compared to the micrometre, so that rounding noise does not break a true tie.
+        order = [F.expr("rint(distance_km * 1e9)").asc_nulls_last(), "site_id"]
+        return top_per_group(measured, keys, order, count).where("site_id IS NOT NULL OR place = 1")
+
     settled = []
+    enough = F.count("site_id").over(Window.partitionBy(*keys)) == count
     for radius in _narrower_radii(sites, radius_km, by):
-        found = _closest(queries, sites, keys, radius, count, by, excluded)
-        found = materialize(found.withColumn("_enough", F.count("site_id").over(Window.partitionBy(*keys)) == count))
+        found = materialize(search(queries, radius).withColumn("_enough", enough))
         settled.append(found.where("_enough").drop("_enough"))
         queries = found.where("NOT _enough AND place = 1").select(*queries.columns)
-    return reduce(DataFrame.unionByName, settled, _closest(queries, sites, keys, radius_km, count, by, excluded))
-
-
-def _closest(
-    queries: DataFrame,
-    sites: DataFrame,
-    keys: Sequence[str],
-    radius_km: float,
-    count: int,
-    by: Sequence[str],
-    excluded: DataFrame | None,
-) -> DataFrame:
-    pairs = pairs_within(queries, sites, radius_km, by, "left")
-    if excluded is not None:
-        marked = pairs.join(excluded.withColumn("_excluded", F.lit(True)), excluded.columns, "left")
-        pairs = marked.withColumn("site_id", F.expr("if(_excluded, NULL, site_id)"))
-    distance = F.when(F.col("site_id").isNotNull(), short_geodesic_km(chord2_km("", "site_")))
-    measured = pairs.select(*queries.columns, "site_id", distance.alias("distance_km"))
-    # Distances are compared to the micrometre, so that rounding noise does not break a true tie.
-    order = [F.expr("rint(distance_km * 1e9)").asc_nulls_last(), "site_id"]
-    return top_per_group(measured, keys, order, count).where("site_id IS NOT NULL OR place = 1")
+    return reduce(DataFrame.unionByName, settled, search(queries, radius_km))
 
 
 def _narrower_radii(sites: DataFrame, radius_km: float, by: Sequence[str]) -> list[float]:

@@ -14,9 +14,8 @@ def nearest_stations(stations: DataFrame, count: int = 3, radius_km: float = 1.0
     points = station_points(stations)
     queries = points.withColumns(cartesian_km()).selectExpr("id AS station_id", "x", "y", "z")
     sites = thin_stacked_sites(as_sites(points), count + 1)
-    itself = points.selectExpr("id AS station_id", "id AS site_id")
     return (
-        nearest(queries, sites, ["station_id"], radius_km, count, excluded=itself)
+        nearest(queries, sites, ["station_id"], radius_km, count, only_if="site_id != station_id")
         .where("site_id IS NOT NULL")
         .selectExpr("station_id", "place", "site_id AS neighbour_id", "distance_km")
     )

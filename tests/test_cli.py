@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from spokeflow.catalog import all_jobs
@@ -14,6 +16,11 @@ def test_lists_every_job_with_its_purpose(capsys):
     assert listed == {name: job.__doc__ for name, job in all_jobs().items()}
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_prints_a_report_of_literal_rows(capsys):
     trips = "rows:[[1, 2], [1, 2], [2, null]]"
     assert main(["report", "route_summary_known", "--trips", trips, "--stations", STATIONS, "--print"]) == 0

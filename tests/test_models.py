@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from spokeflow.models import demand, jobs
 from spokeflow.models.anomalies import ride_anomaly_scores
 from spokeflow.models.destinations import destination_prediction
-from spokeflow.models.duration import FALLBACK_SECONDS, ride_duration_model
+from spokeflow.models.duration import FALLBACK_SECONDS, DurationModel, ride_duration_model
 from spokeflow.models.gravity import gravity_model
 from spokeflow.models.locations import estimate_locations
 from spokeflow.models.new_routes import new_route_prediction
 from spokeflow.models.usage import station_usage_clusters
+from spokeflow.operators.stations import station_points
 from spokeflow.sources.readers import read_stations, read_trips
 from spokeflow.sources.tables import open_table
 from spokeflow.sql_specs import expand
@@ -65,6 +66,14 @@ class TestDuration:
         )
         assert plain == blind
 
+    def test_a_saved_model_predicts_the_same(self, spark, output):
+        rides = frame(spark, "trips", [trip(1, end, start_date=at(), duration=100 * end) for end in (2, 3)] * 50)
+        model = DurationModel.fit(rides, station_points(frame(spark, "stations", [station(i, 0, i) for i in range(4)])))
+        model.save(output)
+        predictions = set(DurationModel.load(output).predict(rides).collect())
+        assert predictions == set(model.predict(rides).collect())
+        assert all(row.predicted_seconds == pytest.approx(row.duration, rel=0.02) for row in predictions)
+
     def test_falls_back_without_any_history(self, spark):
         trips = frame(spark, "trips", [trip(1, 2, start_date=at(), duration=100)])
         stations = frame(spark, "stations", [station(1, 0, 0), station(2, 0, 0.01)])

@@ -46,11 +46,10 @@ def test_nearest_stations_in_crowds_stacks_and_empty_country(spark):
     assert_same_rows(nearest_stations(registry).collect(), expected)
 
 
-def test_snapping_is_the_same_when_the_search_has_to_start_narrow(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("job", [jobs.gps_rides_to_routes, jobs.unserved_demand_hotspots])
+def test_results_are_the_same_when_the_search_has_to_start_narrow(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(proximity, "MAX_SITES_PER_CUBE", 1)
-    assert_matches_sql(
-        jobs.gps_rides_to_routes(spark, awkward_dir), sql_spec("spatial", "gps_rides_to_routes"), awkward_dir
-    )
+    assert_matches_sql(job(spark, awkward_dir), sql_spec("spatial", job.__name__), awkward_dir)
 
 
 def test_linked_groups_equal_those_from_all_pairs(spark):
