@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -44,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             if getattr(args, option) and not _takes(all_jobs()[args.name], parameter):
                 parser.error(f"{args.name} does not take --{option}")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("spokeflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
         (_report if args.command == "report" else _run)(spark, args)

@@ -6,6 +6,7 @@ hashes of the ids, and means are summed in fixed point. Only centres ever leave
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.plans.chunks import map_chunks
 
+logger = logging.getLogger(__name__)
+
 _FIXED_POINT = 2.0**40
 
 # Vectors are wide, so they are handled in chunks small enough to stay in the processor's cache.
@@ -49,6 +52,7 @@ def fit_kmeans(rows: DataFrame, key: str, k: int, restarts: int = 10, unsettled_
         totals = _cluster_totals(rows, previous, centres)
         sums, sizes, errors, changes = totals[..., :-3], totals[..., -3], totals[..., -2], totals[..., -1]
         best = errors.sum(axis=1).argmin()
+        logger.info("The best restart has a squared error of %.6g", errors[best].sum())
         if previous_sizes is not None and changes[best].sum() <= unsettled_share * sizes[best].sum():
             return Clustering(previous[best], centres[best], previous_sizes[best])
         means = np.where(sizes[..., None] > 0, sums / np.maximum(sizes[..., None], 1), centres)

@@ -8,6 +8,7 @@ ids, so the same input gives the same zones.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from spokeflow.operators.trips import END, START, both_ends, one_way_trips
 from spokeflow.plans.joins import broadcast_if_few, lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 # Moves are no longer worth making once all of them together would add less modularity than this.
 MIN_GAIN = 0.002
 _SWEEPS_PER_LEVEL = 3
@@ -78,6 +81,7 @@ def _move_nodes(graph: _Graph, members: DataFrame, sweeps: int) -> DataFrame | N
     """The ``members`` after up to so many sweeps, or None if they are best left as they are."""
     for sweep in range(sweeps):
         moved, gain = materialize_and_measure(_sweep(graph, members, sweep), F.expr("coalesce(sum(gain), 0)"))
+        logger.info("Moves along %d edges offer %.4f of modularity", graph.edge_count, 2 * gain / graph.total_degree)
         if 2 * gain < MIN_GAIN * graph.total_degree:
             return members if sweep else None
         members = moved.drop("gain")

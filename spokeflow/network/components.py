@@ -7,6 +7,8 @@ even a long chain shrinks by a constant factor each time and the passes grow wit
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from spokeflow.plans.chunks import map_chunks
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 REGULAR_RIDES = 3
 
 
@@ -45,6 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             edges = lookup_join(edges, names.toDF(end, "name"), [end]).withColumn(end, F.col("name")).drop("name")
         edges, edge_count = materialize_and_measure(edges.where("src != dst").distinct(), F.count("*"))
+        logger.info("%d edges are left after %d contractions", edge_count, len(renamings))
         if not edge_count:
             return named_components(_final_names(renamings), "depth", "name")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from spokeflow.operators.trips import END, START, both_ends, one_way_trips
 from spokeflow.plans.joins import RepeatedJoin, lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 # The steps of one query share a single shuffle of the routes; only the scores move between them.
 _STEPS_PER_QUERY = 8
 # Overshooting saves a third of the steps where routes are ridden both ways. It is dropped where it does not help.
@@ -43,6 +47,7 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
             state = _step(arcs, state, momentum)
         promised = misfit * damping**_STEPS_PER_QUERY
         state, misfit = materialize_and_measure(state, F.expr(f"coalesce(max({_MISFIT}), 0D)"))
+        logger.info("PageRank misfit is down to %.2g", misfit)
         if misfit > promised:
             momentum = 0
     total = state.agg(F.sum("weight")).scalar()

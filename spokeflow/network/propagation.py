@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,6 +16,8 @@ from spokeflow.plans.chunks import map_chunks
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize_and_measure
 
+logger = logging.getLogger(__name__)
+
 
 def least_labels(arcs: DataFrame, seeds: DataFrame, costs: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` that a seed reaches, the least (costs..., ``origin``) over all paths to it.
@@ -39,6 +42,7 @@ def least_labels(arcs: DataFrame, seeds: DataFrame, costs: Sequence[str] = ()) -
             .agg(F.min(F.struct(*label, "changed")).alias("best"))
         )
         labels, changed_count = materialize_and_measure(best.select("node", "best.*"), F.count_if("changed"))
+        logger.info("%d labels improved", changed_count)
         if not changed_count:
             return labels.drop("changed")
 

@@ -9,6 +9,7 @@ to neighbourhoods, until its cost stops falling. The plan is complete and valid
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -27,6 +28,8 @@ from spokeflow.operators.trips import both_ends, one_way_trips
 from spokeflow.plans.lineage import materialize_and_measure
 from spokeflow.plans.running import GroupSum, Previous, RunningSum, with_running
 
+logger = logging.getLogger(__name__)
+
 MOVES_PER_GROUP = 256
 # Large towns are regrouped until a full cycle of groupings saves less than this share of their cost.
 MIN_SAVING = 0.01
@@ -101,6 +104,7 @@ def _refine(moves: DataFrame, group_size: int) -> DataFrame:
                 # Shifting by the golden ratio puts each cycle's borders where no earlier cycle had them.
                 shift = int(cycle * 0.618 * group_size * stride)
                 moves, cost = materialize_and_measure(_improve(moves, group_size, end, stride, shift), F.sum("cost"))
+        logger.info("Large towns cost %.0f bike-kilometres after %d cycles", cost, cycle)
         if cost >= (1 - MIN_SAVING) * cost_before:
             return moves
 

@@ -1,3 +1,4 @@
+-- The dockless rides with two valid ends, and the km between them.
 WITH ends AS MATERIALIZED (
     SELECT ride_id, a.latitude AS lat1, a.longitude AS lon1, b.latitude AS lat2, b.longitude AS lon2
     FROM {fixes} a JOIN {fixes} b USING (ride_id)

@@ -1,3 +1,4 @@
+-- The valid first and last fixes of dockless rides.
 SELECT *
 FROM (
     SELECT ride_id, false AS is_end, start_latitude AS latitude, start_longitude AS longitude FROM gps_rides

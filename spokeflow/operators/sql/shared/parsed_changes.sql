@@ -1,3 +1,4 @@
+-- The change log with its typed-in coordinates judged and, where possible, read as numbers.
 SELECT *,
        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?' AS number_pattern,
        try_cast(trim(latitude, ' ') AS DOUBLE) AS lat,

@@ -1,3 +1,4 @@
+-- One row per id, the null id included.
 SELECT id, latitude, longitude, town, district
 FROM stations
 QUALIFY row_number() OVER (

@@ -1,3 +1,4 @@
+-- Each rental's latest version.
 SELECT *
 FROM trips
 QUALIFY row_number() OVER (

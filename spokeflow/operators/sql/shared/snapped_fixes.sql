@@ -1,3 +1,4 @@
+-- Every valid fix with the id of its nearest station within 0.3 km, if any.
 WITH fixes AS MATERIALIZED {fixes},
 candidates AS MATERIALIZED (
     SELECT ride_id, is_end, id, f.latitude AS lat1, f.longitude AS lon1, p.latitude AS lat2, p.longitude AS lon2

@@ -1,3 +1,4 @@
+-- Each station's point from each instant on, beginning with the registry's.
 SELECT id AS station_id, TIMESTAMP '-infinity' AS since, latitude, longitude FROM {points}
 UNION ALL
 SELECT station_id, changed_at, latitude, longitude

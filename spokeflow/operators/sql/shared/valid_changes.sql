@@ -1,3 +1,4 @@
+-- The changes that take effect. A delete has no point.
 SELECT change_id, station_id, changed_at, station_name,
        if(change_kind = 'put', lat, NULL) AS latitude, if(change_kind = 'put', lon, NULL) AS longitude
 FROM {parsed_changes}

@@ -10,7 +10,7 @@ from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import START
 
 
-def ride_quantiles(trips: DataFrame, stations: DataFrame, accuracy: int = 1000) -> DataFrame:
+def ride_quantiles(trips: DataFrame, stations: DataFrame, accuracy: int = 250) -> DataFrame:
     """The median and 95th percentile of distance and duration per start, off in rank by 1 / ``accuracy`` at most."""
     return (
         with_distance(trips.where("duration > 0"), station_points(stations), OnUnknown.DROP)

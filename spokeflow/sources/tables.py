@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is ever deleted, so running readers ar
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from spokeflow.sources.locations import Location, unique_name
 
+logger = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table in ``location`` with a DDL ``schema``, optionally partitioned by one of its columns."""
@@ -92,6 +95,7 @@ class StoredTable:
         }
         draft = self.location / "commits" / unique_name("_draft")
         draft.write_text(json.dumps(after))
+        logger.info("Committing version %d of %s, with batch %s", after["version"], self.location, batch_id)
         draft.move_to(_manifest_file(self.location, after["version"]))
 
     def _write(self, rows: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -45,7 +45,8 @@ def merging_writer(
             # Spark saves a batch's state only when the batch is computed, so a replay must still run.
             rows.write.format("noop").mode("append").save()
         else:
-            table.merge(finish(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            finished = finish(_in_session(table.location.spark, rows))
+            table.merge(finished.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     checkpoint = table.location / "_checkpoint"
     return changes.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint.path)
@@ -55,3 +56,11 @@ def appending_writer(rows: DataFrame, folder: Location) -> DataStreamWriter:
     """Append the stream to a folder of Parquet files, whose own log hides the files of unfinished batches."""
     checkpoint = folder / "_checkpoint"
     return rows.writeStream.format("parquet").options(path=folder.path, checkpointLocation=checkpoint.path)
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A micro-batch as a DataFrame of ``spark``, by a union with an empty one.
+
+    A stateful stream switches adaptive execution off in its own session, so joins there cannot split a hot key.
+    """
+    return spark.range(0).limit(0).select().unionByName(rows, allowMissingColumns=True)

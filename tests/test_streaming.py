@@ -7,6 +7,7 @@ from spokeflow.sources import schemas
 from spokeflow.sql_specs import sql_spec
 from spokeflow.streaming import jobs, rentals, stations, trips
 from spokeflow.streaming.replay import Inbox, catch_up, replay
+from spokeflow.streaming.sinks import StreamingJob, latest_rows_table, merging_writer
 from tests.support.compare import assert_matches_sql
 from tests.support.failures import stopped_at_commit
 from tests.support.sessions import settings
@@ -52,6 +53,21 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
     assert_matches_sql(job(spark, awkward_dir, output.path), sql_spec("streaming", spec), awkward_dir)
 
 
+def test_joins_on_a_stateful_stream_keep_adaptive_execution(spark, output):
+    plans = []
+
+    def finish(changed):
+        plans.append(changed.distinct()._jdf.queryExecution().executedPlan().toString())
+        return changed
+
+    def counting(events, folder):
+        table = latest_rows_table(folder / "kinds", "kind string, count bigint", ["kind"])
+        return StreamingJob([merging_writer(events.groupBy("kind").count(), table, finish)], table.read)
+
+    assert list(results_after_each(spark, output, counting, [[event(1, "dock", 0)]])) == [[("dock", 1, 0)]]
+    assert plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_repeat_years_later_is_dropped_but_a_correction_is_not(spark, output):
     deliveries = [trip(1, None), trip(1, None, loaded_at=at(days=900), bike_id=5), trip(1, 2, loaded_at=at(days=999))]
     for known in (1, 3, 3):
