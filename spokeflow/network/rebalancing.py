@@ -25,6 +25,7 @@ from spokeflow.operators.endpoints import with_endpoints
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import both_ends, one_way_trips
+from spokeflow.plans.concurrency import spread
 from spokeflow.plans.lineage import materialize_and_measure
 from spokeflow.plans.running import GroupSum, Previous, RunningSum, with_running
 
@@ -125,9 +126,7 @@ def _improve(moves: DataFrame, group_size: int, end: str, stride: int, shift: in
     )
     position = f"(rank - 1 + {shift})"
     group = F.expr(f"{position} div {group_size * stride} * {stride} + {position} % {stride}")
-    # An explicit partition count keeps adaptive execution from merging these small but slow groups into one task.
-    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = ranked.withColumn("group", group).repartition(tasks, "town", "group")
+    grouped = spread(ranked.withColumn("group", group), "town", "group")
     return grouped.groupBy("town", "group").applyInArrow(_solve_group, _MOVES)
 
 

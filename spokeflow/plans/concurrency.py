@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time, so that one's last tasks do not leave the cluster idle."""
+"""Keeping the cluster busy where Spark on its own would leave it idle."""
 
 from __future__ import annotations
 
@@ -7,13 +7,21 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows that are few, but each much work, over all tasks. Adaptive execution would merge them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """The results of all ``actions``, in order. They keep the caller's job group, and all end before any error."""
+    """Run independent Spark actions at once and return their results in order.
+
+    They keep the caller's job group, and all of them end before an error of one is raised.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.lineage import materialize_and_measure
 
 SMALL_INPUT_SETTING = "spark.spokeflow.smallInputBytes"
 _SMALL_INPUT_DEFAULT = 32 * 2**20
@@ -121,7 +121,10 @@ def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: _Columns) -> DataFrame:
     """For a few large groups. The carries have a row per slice of a group, so at most twice as many as slices."""
     # Range bounds are sampled anew by every query, so the slices must be stored before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced, slice_count = materialize_and_measure(
+        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
+        F.expr("coalesce(max(_slice), 0) + 1"),
+    )
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(column.of_slice(order).alias(name) for name, column in columns.items())
     )
@@ -130,7 +133,8 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
         piece.alias("_piece"), *(column.carried(name, slices).alias(f"_{name}") for name, column in columns.items())
     )
     return (
-        _in_one_piece(sliced, ["_slice", *keys], order, columns)
+        # Left to hashing, several slices would meet in one task while other tasks got none.
+        _in_one_piece(sliced.repartitionById(slice_count, "_slice"), ["_slice", *keys], order, columns)
         .join(F.broadcast(carries), piece == F.col("_piece"))
         .select(*rows.columns, *(c.joined(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items()))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.operators.endpoints import OnUnknown, with_distance
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import PAIR, complete_trips, one_way_trips
+from spokeflow.plans.concurrency import spread
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize
 from spokeflow.plans.percentiles import exact_percentiles, frequencies
@@ -34,10 +35,10 @@ def route_duration_outliers(trips: DataFrame, min_rides: int = 10, deviations: f
     durations = frequencies(rides, PAIR, "duration")
     medians = exact_percentiles(durations, PAIR, "duration", {"median_duration": 0.5})
     deviation = F.expr("abs(duration - median_duration)")
-    spread = lookup_join(durations, medians.where(F.col("value_count") >= min_rides), PAIR, "inner").select(
+    offsets = lookup_join(durations, medians.where(F.col("value_count") >= min_rides), PAIR, "inner").select(
         *PAIR, "median_duration", deviation.alias("deviation"), "frequency"
     )
-    yardsticks = exact_percentiles(spread, [*PAIR, "median_duration"], "deviation", {"median_deviation": 0.5})
+    yardsticks = exact_percentiles(offsets, [*PAIR, "median_duration"], "deviation", {"median_deviation": 0.5})
     return lookup_join(rides, yardsticks.where("median_deviation > 0").drop("value_count"), PAIR, "inner").where(
         deviation > deviations * F.col("median_deviation")
     )
@@ -57,7 +58,8 @@ def bike_overlaps(trips: DataFrame) -> DataFrame:
         "bike_id", "struct(*) AS b", f"rank div {_RANKS_PER_BLOCK} AS block"
     )
     return (
-        earlier.join(later, ["bike_id", "block"])
+        spread(earlier, "bike_id", "block")
+        .join(later, ["bike_id", "block"])
         .where("b.rank > a.rank AND b.rank <= a.last_rank AND a.rental_id != b.rental_id")
         .selectExpr(
             "bike_id",

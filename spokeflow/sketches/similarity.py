@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.operators.trips import complete_trips, trip_pairs
+from spokeflow.plans.concurrency import spread
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize
 from spokeflow.plans.running import GroupSum, RunningSum, with_running
@@ -54,11 +55,11 @@ def _candidates(small: DataFrame, large: DataFrame, threshold: float) -> DataFra
     # A hair below the threshold, so that rounding cannot cost a pair that meets it exactly.
     bound = threshold * (1 - 1e-9)
     needed = bound / (1 + bound)
-    return (
+    matches = (
         small.where(F.col("small_rest") >= 2 * needed * F.col("small_size"))
         .join(large.where(F.col("large_rest") >= bound * F.col("large_size")), "destination")
         .where("struct(small_size, small) < struct(large_size, large)")
         .where(F.least("small_rest", "large_rest") >= needed * F.expr("small_size + large_size"))
         .select("small", "large", "small_size", "large_size")
-        .distinct()
     )
+    return spread(matches, "small", "large").distinct()

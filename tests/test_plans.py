@@ -52,7 +52,7 @@ def test_running_values_carry_across_slices(spark, many_slices):
 def test_one_huge_group_is_spread_over_the_tasks(spark, many_slices):
     ranked = with_running(spark.range(50_000).withColumn("key", F.lit(1)), ["key"], ["id"], rank=RunningSum("1"))
     tasks = [task for task, _ in ranked.select(F.spark_partition_id(), "rank").collect()]
-    assert np.bincount(tasks).max() < 0.25 * len(tasks)
+    assert np.bincount(tasks).max() < 2 * len(tasks) / 24
 
 
 def test_a_timeline_finds_the_version_in_force_through_several_levels(spark, monkeypatch):
