@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows that are few, but each much work, over all tasks. Adaptive execution would merge them by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spokeflow.plans.lineage import materialize_and_measure
+from spokeflow.plans.concurrency import shuffle_partitions
+from spokeflow.plans.lineage import materialize, materialize_and_measure
 
 SMALL_INPUT_SETTING = "spark.spokeflow.smallInputBytes"
 _SMALL_INPUT_DEFAULT = 32 * 2**20
@@ -106,7 +107,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFra
 
     The sample only decides how a group is computed, never what comes out.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows)
     sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_PARTITION * partitions / max(row_count, 1)), seed=0)
     sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
     hot = sizes.where(F.col("_size") > HOT_PARTITION_SHARE * _SAMPLES_PER_PARTITION)
@@ -121,10 +122,7 @@ def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: _Columns) -> DataFrame:
     """For a few large groups. The carries have a row per slice of a group, so at most twice as many as slices."""
     # Range bounds are sampled anew by every query, so the slices must be stored before they are used twice.
-    sliced, slice_count = materialize_and_measure(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()),
-        F.expr("coalesce(max(_slice), 0) + 1"),
-    )
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     summaries = sliced.groupBy(*keys, "_slice").agg(
         *(column.of_slice(order).alias(name) for name, column in columns.items())
     )
@@ -134,7 +132,7 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
     )
     return (
         # Left to hashing, several slices would meet in one task while other tasks got none.
-        _in_one_piece(sliced.repartitionById(slice_count, "_slice"), ["_slice", *keys], order, columns)
+        _in_one_piece(sliced.repartitionById(shuffle_partitions(rows), "_slice"), ["_slice", *keys], order, columns)
         .join(F.broadcast(carries), piece == F.col("_piece"))
         .select(*rows.columns, *(c.joined(F.col(name), F.col(f"_{name}")).alias(name) for name, c in columns.items()))
     )
