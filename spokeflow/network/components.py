@@ -74,12 +74,16 @@ def _local_roots(edges: pa.Table) -> pa.Table:
     """Name each node of these edges after the least scrambled node that they connect it to."""
     ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
     names, first_seen, index = np.unique(ends, return_index=True, return_inverse=True)
-    a, b = np.split(index, 2)
-    root = np.arange(len(names))
+    root = merge_roots(np.arange(len(names)), *np.split(index, 2))
+    nodes = np.concatenate([edges["old_src"].to_numpy(), edges["old_dst"].to_numpy()])[first_seen]
+    return pa.table({"node": nodes, "name": names[root]})
+
+
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given each node's ``root``, the least node that it is connected to once the edges ``a``, ``b`` are added."""
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
-    nodes = np.concatenate([edges["old_src"].to_numpy(), edges["old_dst"].to_numpy()])[first_seen]
-    return pa.table({"node": nodes, "name": names[root]})
+    return root
