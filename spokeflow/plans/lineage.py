@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from spokeflow.sources.locations import scratch_folder
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from spokeflow.sources.locations import ScratchFolder, scratch_folder
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,8 +23,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder.path, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    with _without_leftover_shuffles(spark):
+        rows.write.parquet(folder.path, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -24,3 +35,26 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
+
+
+@contextmanager
+def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, unless the session has a setting of its own.
+
+    They are of no use once the result is stored, yet would stay until some later garbage collection.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)

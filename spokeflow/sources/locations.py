@@ -129,20 +129,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return Location(spark, output_dir) if output_dir else shared_folder(spark) / unique_name("output")
 
 
-def scratch_folder(spark: SparkSession) -> Location:
-    """A new folder for intermediate results, which is removed when the application ends."""
-    folder = shared_folder(spark) / unique_name("scratch")
-    folder.make_folder()
-    folder._fs.deleteOnExit(folder._path)
-    return folder
+class ScratchFolder(Location):
+    """A new folder of this run's own. It goes when it is discarded, or else when the application ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, parent / unique_name(label))
+        self._fs = parent._fs
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A place for intermediate results that all executors reach."""
+    return ScratchFolder(shared_folder(spark), "scratch")
 
 
 @contextmanager
 def staging_folder(parent: Location) -> Iterator[Location]:
     """A new hidden folder in ``parent`` for work in progress, which is removed when the block ends."""
-    folder = parent / unique_name("_staging")
-    folder.make_folder()
+    folder = ScratchFolder(parent, "_staging")
     try:
         yield folder
     finally:
-        folder._fs.delete(folder._path, True)
+        folder.discard()
