@@ -36,7 +36,8 @@ def per_text(
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([transform(texts[rows]) for rows in text_slices(texts, block_bytes)])
 
-    return F.arrow_udf(in_blocks, result_type)(text)
+    # Spark copies a deterministic expression into any filter on its result, which would do the work twice.
+    return F.arrow_udf(in_blocks, result_type).asNondeterministic()(text)
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

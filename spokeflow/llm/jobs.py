@@ -1,11 +1,24 @@
-"""The corpus operators as jobs over a folder of Parquet tables, each with one row of findings per document."""
+"""The corpus operators as jobs over a folder of Parquet tables, most with one row of findings per document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.llm import chat, mixing, quality_rules, simhash
+from spokeflow.llm import (
+    chat,
+    decontamination,
+    lm_scoring,
+    mixing,
+    pii,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    substring_dedup,
+    toxicity,
+)
+from spokeflow.llm.columns import text_or_empty
+from spokeflow.llm.identifiers import FORMATS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +32,31 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data, with counts and a digest of the spans that their format gives away."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORMATS),
+        F.sha2(listed(of_kinds(*FORMATS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that hold a benchmark item, and describe the closest match of each."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    flagged = decontamination.flag_contamination(docs, benchmark).withColumn("closest", F.get("leaks", 0))
+    return flagged.select("doc_id", "contaminated", F.size("leaks").cast("long").alias("n_items"), "closest.*")
+
+
 def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that no longer one continues, with the spans to train on."""
     return chat.render_conversations(read_table(spark, data_dir, "conversations"))
@@ -32,7 +70,65 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent model and a unigram baseline, both learnt from four fifths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = lm_scoring.train_language_model(docs.where(~held_out))
+    return lm_scoring.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.token_count).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose SimHash fingerprints are linked by steps of at most three bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learnt from three quarters of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, having learnt from two thirds of the labels.
+
+    The metadata are a text's size class and whether it has a rights notice. Language and source are left out, so
+    that none of them is marked down as a whole.
+    """
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    text = text_or_empty()
+    metadata = [F.floor(F.log2(F.octet_length(text) + 1)), text.contains("icense") | text.contains("ights reserved")]
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.train_quality_model(docs, labels, metadata)
+    return _predictions(quality_classifier.score_quality(docs, model), held_out, 0.5)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all 400-byte strings that occur more than once, and report what each document loses and keeps."""
+    edited = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return edited.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a row is held out from training. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

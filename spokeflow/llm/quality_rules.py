@@ -43,10 +43,11 @@ RULES = (
     Rule("length", bad=f"n_words < {MIN_WORDS}"),
     Rule("word_length", bad="word_chars NOT BETWEEN 3 * n_words AND 12 * n_words"),
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
-    Rule("letters", bad="n_non_letters > 0.09 * word_chars", good="n_non_letters < 0.07 * word_chars"),
+    Rule("signs", bad="n_signs > 0.1 * word_chars", good="n_signs BETWEEN 0.005 * word_chars AND 0.07 * word_chars"),
+    Rule("digits", bad="n_digits > 0.3 * word_chars"),
     Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
     Rule("exclamations", bad="n_exclamations > 0.2 * n_words"),
-    Rule("punctuation", bad="2 * n_prose_marks < n_non_letters", good="n_prose_marks > 0.8 * n_non_letters"),
+    Rule("punctuation", bad="n_signs - n_prose_marks > 0.2 * n_words", good="n_prose_marks > 0.8 * n_signs"),
     Rule("sentences", bad="50 * n_stops < n_words OR n_stops > 0.5 * n_words"),
     Rule("line_ends", bad="n_closed_lines < 0.7 * n_lines"),
     Rule("repeated_lines", bad="n_dup_lines > 0.3 * n_lines"),
@@ -132,7 +133,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_lines": F.size(lines),
         "n_closed_lines": F.size(F.filter(lines, lambda line: F.substring(line, -3, 3).rlike("[.!?…。]"))),
         "n_capitals": F.length(F.regexp_replace(marks, r"\P{Lu}+", "")),
-        "n_non_letters": F.length(F.regexp_replace(marks, r"\p{L}+", "")),
+        "n_digits": F.length(F.regexp_replace(marks, r"\P{N}+", "")),
+        "n_signs": F.length(F.regexp_replace(marks, r"[\p{L}\p{N}]+", "")),
         "n_prose_marks": count_matches(marks, r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}。，、]|(?<!!)!(?!!)"""),
         "n_stops": count_matches(marks, "[.!?。]"),
         "n_exclamations": count_matches(marks, "!"),

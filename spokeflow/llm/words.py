@@ -48,6 +48,16 @@ class Words:
         hashes[long] = mixed(hashes[long] + lengths[long].astype(np.uint64)) ^ eights[self.ends[long] - 8]
         return mixed(hashes)
 
+    def run_hashes(self, length: int) -> np.ndarray:
+        """A hash of the ``length`` words that end at each word, or of fewer at the start of a text."""
+        runs = own = self.hashes()
+        firsts = self.bounds[:-1][self.counts() > 0]
+        for _ in range(length - 1):
+            earlier = np.roll(runs, 1)
+            earlier[firsts] = 0
+            runs = mixed(earlier) + own
+        return runs
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
