@@ -67,29 +67,33 @@ def spelled_words(texts: pa.Array) -> Words:
 
 def learn_lexicon(examples: DataFrame, seed_terms: Sequence[str] = (), max_terms: int = MAX_TERMS) -> Lexicon:
     """The ``seed_terms``, and up to ``max_terms`` words that mark the examples whose ``label`` is 1."""
-    counts = map_blocks(examples.select("text", "label"), _document_counts, "word string, clean long, toxic long", 2**23)
+    schema = "word string, clean long, toxic long"
+    counts = map_blocks(examples.select("text", "label"), _document_counts, schema, 2**23)
     counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    toxic_share = (F.coalesce(F.sum("toxic"), F.lit(0)) + 1) / (F.coalesce(F.sum(F.expr("clean + toxic")), F.lit(0)) + 2)
+    toxic_share = F.expr("coalesce((sum(toxic) + 1) / (sum(clean + toxic) + 2), 0.5)")
     counts, (vocabulary, toxic_share) = materialize_and_measure(counts, F.array(F.count("*"), toxic_share))
 
     precision = toxic_share + _TERM_PRECISION * (1 - toxic_share)
     evidence = np.log([(1 - precision) / (1 - toxic_share), precision / toxic_share])
     prior = math.log(min(0.01, _EXPECTED_TERMS / max(vocabulary, 1)))
     log_odds = prior + F.col("clean") * float(evidence[0]) + F.col("toxic") * float(evidence[1])
-    scored = _likeliest_terms(counts, log_odds, max_terms) | {term.lower(): _SEED_LOG_ODDS for term in seed_terms}
+    # Words that one clean example keeps below the bar come along, or leaving that example out would not be fair.
+    likely = counts.where(log_odds - float(evidence[0]) >= _MIN_LOG_ODDS)
+    scored = _likeliest_terms(likely, log_odds, max_terms) | {term.lower(): _SEED_LOG_ODDS for term in seed_terms}
     terms = sorted(scored, key=lambda term: (-scored[term], term))
-    automaton = LexiconAutomaton(terms, [_edit_budget(term) for term in terms])
+    automaton = LexiconAutomaton(terms, [_edit_budget(term, scored[term]) for term in terms])
     trust, innocent = _near_misses(counts, automaton, len(terms), toxic_share)
     release(counts)
     return Lexicon(terms, np.array([scored[term] for term in terms]), evidence, trust, innocent, automaton)
 
 
-def _edit_budget(term: str) -> int:
-    return 0 if len(term) < 4 else 1
+def _edit_budget(term: str, log_odds: float) -> int:
+    """Short and doubtful terms must be spelt right; too many other words are a slip away from them."""
+    return 0 if len(term) < 4 or log_odds < 1 else 1
 
 
 def _likeliest_terms(counts: DataFrame, log_odds: Column, max_terms: int) -> dict[str, float]:
-    likely = counts.where((log_odds >= _MIN_LOG_ODDS) & (F.col("toxic") > 1) & (F.length("word") <= _MAX_TERM_LETTERS))
+    likely = counts.where((F.col("toxic") > 1) & (F.length("word") <= _MAX_TERM_LETTERS))
     return dict(likely.orderBy(log_odds.desc(), "word").select("word", log_odds).limit(max_terms).collect())
 
 

@@ -16,6 +16,7 @@ _SUM_SLICES = 256
 
 def slices_by_size(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into runs whose sizes add up to ``budget`` at most. A larger item is a run of its own."""
+    _keep_freed_memory()
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(sizes):
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + budget, "right")))
@@ -118,6 +119,14 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def _keep_freed_memory() -> None:
+    """Once a block this large has been freed, glibc reuses smaller ones instead of handing them back to the system.
+
+    Array code makes such temporaries all the time, and would otherwise spend a third of its time on page faults.
+    """
+    np.empty(30 * 2**20, np.uint8)
+
+
 def _slice_rows(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(
         [{"slice": number, "dtype": part.dtype.str, "values": part.tobytes()} for number, part in slices.items()]

@@ -36,7 +36,7 @@ _LEAK = pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.
 class Thresholds:
     """``cosine`` holds for a full passage of an item; a shorter one, being a smaller part of any match, needs less."""
 
-    cosine: float = 0.5
+    cosine: float = 0.45
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
 

@@ -20,9 +20,9 @@ from spokeflow.llm.blocks import ranges, sum_over_tasks, text_blocks
 from spokeflow.llm.words import Words, plain_words
 
 PASSAGE_WORDS = 32
-RANK = 112
+RANK = 120
 
-_TERM_BITS, _OVERSAMPLING = 14, 16
+_TERM_BITS, _OVERSAMPLING, _COMMON_SHARE = 14, 8, 1 / 16
 _TERMS = 2**_TERM_BITS
 # Fills up short passages; its weight is zero.
 _NO_TERM = _TERMS
@@ -42,7 +42,8 @@ class Passages(NamedTuple):
 class LatentSpace:
     """A term's vector is its row of the right singular vectors, scaled to the length of its IDF.
 
-    Left at their own lengths, the rows of rare words would vanish, and those are what tells passages apart.
+    Left at their own lengths, the rows of rare words would vanish, and those are what tells passages apart. The few
+    strongest directions are left out: they stand for a language or style, and make all its passages look alike.
     """
 
     singular_values: np.ndarray
@@ -71,18 +72,24 @@ def fit_latent_space(texts: DataFrame, rank: int = RANK) -> LatentSpace:
     strengths, axes = np.linalg.eigh(_random_matrix(width).T @ sketch)
     real = strengths > 1e-5 * strengths[-1]
     directions, singular_values, _ = np.linalg.svd(sketch @ (axes[:, real] / np.sqrt(strengths[real])), False)
-    term_vectors = _unit_rows(directions[:, :rank].astype(np.float32)) * idf[:, None]
+    common = int(_COMMON_SHARE * len(singular_values))
+    term_vectors = _unit_rows(directions[:, common:rank].astype(np.float32)) * idf[:, None]
     return LatentSpace(singular_values[:rank], term_vectors)
 
 
 def cut_passages(words: Words, hashes: np.ndarray, width: int = PASSAGE_WORDS) -> Passages:
-    """Each text in consecutive runs of ``width`` words, as rows of terms."""
+    """Each text in consecutive runs of ``width`` words, as sorted rows of terms.
+
+    A term's frequency saturates at two, so that one word said over and over cannot drown out its neighbours.
+    """
     counts = -(-words.counts() // width)
     owners = np.repeat(np.arange(len(counts)), counts)
     starts = words.bounds[owners] + width * ranges(np.zeros_like(counts), counts)
     lengths = np.minimum(width, words.bounds[owners + 1] - starts)
     terms = np.full((len(owners), width), _NO_TERM, np.int32)
     terms[np.arange(width) < lengths[:, None]] = hashes >> np.uint64(64 - _TERM_BITS)
+    terms.sort(axis=1)
+    terms[:, 2:][terms[:, 2:] == terms[:, :-2]] = _NO_TERM
     return Passages(owners, starts, lengths, terms)
 
 
@@ -90,7 +97,7 @@ def _sorted_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nda
     """Block by block, the passages' terms in order, and where a term differs from the one before."""
     for block in text_blocks(batches):
         words = plain_words(block["text"])
-        terms = np.sort(cut_passages(words, words.hashes()).rows, axis=1)
+        terms = cut_passages(words, words.hashes()).rows
         yield terms, np.diff(terms, axis=1, prepend=np.int32(-1)) != 0
 
 
@@ -105,11 +112,9 @@ def _term_frequencies(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
 def _gram_sketch(batches: Iterator[pa.RecordBatch], idf: np.ndarray, width: int) -> np.ndarray:
     """AᵀAΩ for a task's passages, each a row of term counts times IDF, at unit length."""
     weighted, sketch = idf[:, None] * _random_matrix(width), np.zeros((_TERMS + 1, width), np.float32)
-    places = np.arange(PASSAGE_WORDS, dtype=np.int8)
     for terms, is_new in _sorted_passages(batches):
-        # The k-th use of a term in a passage, counted from 0, adds 2k + 1 to the square of its count.
-        earlier_uses = places - np.maximum.accumulate(places * is_new, axis=1)
-        squared_norms = ((2 * earlier_uses + 1) * (idf**2).take(terms)).sum(1, keepdims=True)
+        # A second use takes the square of a term's count from 1 to 4.
+        squared_norms = (np.where(is_new, np.float32(1), np.float32(3)) * (idf**2).take(terms)).sum(1, keepdims=True)
         _add_by_term(sketch, terms, _sum_rows(weighted, terms) / squared_norms)
     return idf[:, None] * sketch
 

@@ -195,7 +195,7 @@ def _descend(
 
 def _partial_scores(texts: pa.Array, network: GatedNetwork, vocabulary: Vocabulary) -> pa.Array:
     """Score texts as if the words beyond the vocabulary's head were unseen, and list those words as ``rare``."""
-    streams, tables = zip(*(_counted(texts[rows], vocabulary) for rows in text_slices(texts, 2**22)))
+    streams, tables = zip(*(_counted(texts[rows], vocabulary) for rows in text_slices(texts, 2**23)))
     table = pa.concat_tables(tables)
     model_score = table["model_score"].to_numpy() + network.log_likelihoods(np.concatenate(streams)) / math.log(10)
     return table.set_column(3, "model_score", [model_score]).to_struct_array().combine_chunks()

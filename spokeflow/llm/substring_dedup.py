@@ -31,7 +31,7 @@ from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 MIN_BYTES = 400
-SHARD_BYTES = 2**21
+SHARD_BYTES = 2**20
 MAX_PIECES_PER_SEED = 512
 
 _FIRST_SEED_BYTES = 64
