@@ -45,6 +45,12 @@ def surface_degrees() -> dict[str, Column]:
     }
 
 
+def onto_surface() -> dict[str, Column]:
+    """Columns ``x``, ``y`` and ``z`` moved straight towards or away from the Earth's centre, onto its surface."""
+    radius = F.expr(f"greatest(sqrt(x * x + y * y + z * z / {1 - ECCENTRICITY2}D), 1e-9)")
+    return {axis: F.col(axis) * EQUATORIAL_RADIUS_KM / radius for axis in AXES}
+
+
 def chord2_km(prefix_a: str, prefix_b: str) -> Column:
     """The squared straight line through the Earth between columns ``<prefix>x``, ``<prefix>y``, ``<prefix>z``."""
     gaps = [f"({prefix_a}{axis} - {prefix_b}{axis})" for axis in AXES]

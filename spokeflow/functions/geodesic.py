@@ -42,6 +42,11 @@ def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     Longitudes wrap. A null coordinate gives null. A latitude beyond ±90 or a value that is not
     finite fails the job, so guard untrusted input with ``coordinates.is_valid_point``.
     """
+    return F.expr(geodesic_sql(lat1, lon1, lat2, lon2))
+
+
+def geodesic_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """``geodesic_km`` as SQL text, for use inside other SQL such as an array function."""
     half_gap = f"radians({lon2} % 360D - {lon1} % 360D) * 0.5D"
     east2 = f"pow(2D * sin({half_gap}), 2D)"
     north2 = f"pow(radians({lat2} - {lat1}), 2D)"
@@ -49,15 +54,13 @@ def geodesic_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     valid = f"{valid_point_sql(lat1, lon1)} AND {valid_point_sql(lat2, lon2)}"
     near = f"{valid} AND {east2} + {north2} < {math.radians(_NEAR_DEGREES) ** 2}D"
     # The series stands outside any branch, where Spark computes its repeated terms only once.
-    return F.expr(
-        f"""coalesce(
+    return f"""coalesce(
         {_near_km(east2, north2, mid_cos2)} * CASE WHEN {near} THEN 1D END,
         CASE
             WHEN {valid} THEN {_far_km(lat1, lat2, f"2D * atan(abs(tan({half_gap})))")}
             WHEN {lat1} + {lon1} + {lat2} + {lon2} IS NOT NULL
             THEN raise_error('Not on the globe: ' || string(array({lat1}, {lon1}, {lat2}, {lon2})))
         END)"""
-    )
 
 
 def valid_point_sql(latitude: str, longitude: str) -> str:

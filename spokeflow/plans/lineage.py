@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,7 @@ from spokeflow.sources.locations import ScratchFolder, scratch_folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folders: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("made_in_scope", default=None)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,6 +29,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder.path, mode="append")
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _folders[stored] = folder
+    if (made := _made_in_scope.get()) is not None:
+        made.append(stored)
     return stored
 
 
@@ -44,6 +48,24 @@ def release(*tables: DataFrame) -> None:
             folder.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[..., None]]:
+    """For loops: gives ``keep_only(*tables)``, which releases all else that the block has materialized so far."""
+    made, outer = [], _made_in_scope.get()
+
+    def keep_only(*tables: DataFrame) -> None:
+        release(*(table for table in made if table not in tables))
+        made[:] = [table for table in made if table in tables]
+
+    token = _made_in_scope.set(made)
+    try:
+        yield keep_only
+    finally:
+        _made_in_scope.reset(token)
+        if outer is not None:
+            outer += made
+
+
 @contextmanager
 def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop a write's shuffle files when it ends, unless the session has a setting of its own.

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from spokeflow.plans.concurrency import shuffle_partitions
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 
-SMALL_INPUT_SETTING = "spark.spokeflow.smallInputBytes"
-_SMALL_INPUT_DEFAULT = 32 * 2**20
 # A group is hot if it alone would fill this much of an average shuffle partition.
 HOT_PARTITION_SHARE = 1.0
 _SAMPLES_PER_PARTITION = 200
@@ -84,34 +82,29 @@ def with_running(
     """Add ``columns``, each computed per group of ``keys`` in ascending ``order``, nulls first.
 
     Without keys the whole table is one group. Rows that tie in ``order`` stay in one slice, so it
-    should tell a group's rows apart. Inputs below ``spark.spokeflow.smallInputBytes`` cannot hold a
-    burdensome group and use a plain window; all others are computed here, once, to find the hot groups.
+    should tell a group's rows apart. The rows are computed here, once, to find the hot groups.
     """
     if not keys:
         return _in_slices(rows.withColumn("_all", F.lit(True)), ["_all"], order, columns).drop("_all")
-    if _reads_little(rows):
-        return _in_one_piece(rows, keys, order, columns)
 
     stored, row_count = materialize_and_measure(rows, F.count("*"))
-    hot_groups, hot_count = materialize_and_measure(_hot_groups(stored, keys, row_count), F.count("*"))
-    if not hot_count:
+    hot_hashes = _hot_groups(stored, keys, row_count)
+    if not hot_hashes:
         return _in_one_piece(stored, keys, order, columns)
-    hot, others = (
-        stored.join(F.broadcast(hot_groups), F.struct(*keys) == F.col("_group"), how) for how in ("semi", "anti")
-    )
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    hot, others = stored.where(is_hot), stored.where(~is_hot)
     return _in_one_piece(others, keys, order, columns).unionByName(_in_slices(hot, keys, order, columns))
 
 
-def _hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """The hot groups, of which there cannot be more than shuffle partitions, so they can be broadcast.
+def _hot_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> list[int]:
+    """The hashes of the hot groups' keys. There cannot be more of them than shuffle partitions.
 
     The sample only decides how a group is computed, never what comes out.
     """
     partitions = shuffle_partitions(rows)
     sample = rows.select(*keys).sample(min(1.0, _SAMPLES_PER_PARTITION * partitions / max(row_count, 1)), seed=0)
-    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_size"))
-    hot = sizes.where(F.col("_size") > HOT_PARTITION_SHARE * _SAMPLES_PER_PARTITION)
-    return hot.select(F.struct(*keys).alias("_group"))
+    hot = sample.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > HOT_PARTITION_SHARE * _SAMPLES_PER_PARTITION)
+    return [key_hash for key_hash, _ in hot.collect()]
 
 
 def _in_one_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: _Columns) -> DataFrame:
@@ -140,10 +133,3 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], colum
 
 def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether all inputs of the plan together are small. One of unknown size counts as huge."""
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_DEFAULT)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).computeStats().sizeInBytes())) for i in range(inputs.size())) < limit

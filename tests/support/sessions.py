@@ -25,7 +25,6 @@ def settings(spark, values):
 def planned_as_large(spark):
     """Plan small inputs as large ones are: no lookup broadcast, no partitions merged, and many keys hot."""
     large = {
-        running.SMALL_INPUT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
