@@ -1,4 +1,4 @@
-"""The command line: publish a route report from any sources, or run a job on a folder of tables."""
+"""The command line: publish a route report or the ride ledger from any sources, or run a job on a folder of tables."""
 
 from __future__ import annotations
 
@@ -11,9 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from spokeflow.catalog import AREAS, all_jobs, jobs_of
+from spokeflow.maintenance.ledger import publish_ledger
 from spokeflow.reports import route_reports
 from spokeflow.session import build_session
 from spokeflow.sources import schemas
+from spokeflow.sources.batches import InputRewrittenError
 from spokeflow.sources.locations import Location
 from spokeflow.sources.readers import read_source
 from spokeflow.sources.text_files import ReportSink, console_sink, folder_sink, parts_sink
@@ -28,7 +30,17 @@ REPORTS = {
     "distance_totals_strict": route_reports.distance_totals_strict,
 }
 
-_SOURCE_HELP = "a Parquet path, or table:NAME, sql:QUERY, csv:PATH, json:PATH, orc:PATH or rows:JSON_LIST"
+LEDGER_INPUTS = {
+    "trips": schemas.TRIP_VERSIONS,
+    "dock_events": schemas.DOCK_EVENTS,
+    "trip_lines": schemas.TRIP_LINES,
+    "stations": schemas.STATION_POINTS,
+}
+
+_SOURCE_HELP = (
+    "a Parquet path, or table:NAME, sql:QUERY, csv:PATH, json:PATH, orc:PATH, rows:JSON_LIST "
+    "or connector:JSON_OBJECT with a format and its options"
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -49,8 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("spokeflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        (_report if args.command == "report" else _run)(spark, args)
-    except route_reports.UnresolvedRoutesError as refusal:
+        {"report": _report, "ledger": _ledger, "run": _run}[args.command](spark, args)
+    except (route_reports.UnresolvedRoutesError, InputRewrittenError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -66,6 +78,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         route_reports.require_published(result)
 
 
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = (read_source(spark, getattr(args, name), schema) for name, schema in LEDGER_INPUTS.items())
+    publish_ledger(*tables, Location(spark, args.output))
+
+
 def _sink(spark: SparkSession, args: argparse.Namespace) -> ReportSink:
     if args.output:
         return folder_sink(Location(spark, args.output))
@@ -108,9 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--stations", metavar="SOURCE", help=_SOURCE_HELP)
     target = report.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", metavar="FOLDER", help="where to publish the report files")
-    target.add_argument("--parts", metavar="FOLDER", help="write each report as a new folder of part files instead")
+    target.add_argument("--parts", metavar="FOLDER", help="write each report as a folder of part files instead")
     target.add_argument("--print", action="store_true", help="print the lines instead")
 
+    ledger = commands.add_parser("ledger", help="consolidate all feeds into one record per rental, with its reports")
+    for name in LEDGER_INPUTS:
+        ledger.add_argument(f"--{name.replace('_', '-')}", required=True, metavar="SOURCE", help=_SOURCE_HELP)
+    ledger.add_argument("--output", required=True, metavar="FOLDER", help="where to keep the tables and reports")
+
     run = commands.add_parser("run", help="run any job on a folder of Parquet tables")
     run.add_argument("name", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     run.add_argument("--data", required=True, metavar="FOLDER", help="holds trips.parquet, stations.parquet, ...")

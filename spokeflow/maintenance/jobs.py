@@ -1,19 +1,28 @@
 """Table maintenance, run on a folder of Parquet tables.
 
 Given the same ``output_dir`` again, a job resumes after its last committed batch and applies only
-the rows that have arrived since.
+the rows that were added since, whatever their arrival times.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.maintenance import extracts, positions, registry, rentals, route_tables
+from spokeflow.maintenance import extracts, ledger, positions, registry, rentals, route_tables
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import PAIR, VERSION_ORDER
-from spokeflow.sources.batches import pending_batches
+from spokeflow.plans.lineage import materialize
+from spokeflow.sources.batches import Inbox
 from spokeflow.sources.locations import output_folder
-from spokeflow.sources.readers import read_station_changes, read_stations, read_trip_lines, read_trips
+from spokeflow.sources.readers import (
+    read_dock_events,
+    read_station_changes,
+    read_stations,
+    read_trip_lines,
+    read_trips,
+    station_change_feed,
+    trip_feed,
+)
 from spokeflow.sources.tables import store
 
 
@@ -22,11 +31,17 @@ def trip_lines_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return extracts.ingest_lines(read_trip_lines(spark, data_dir), output_folder(spark, output_dir))
 
 
+def ride_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one record per rental from the warehouse, the docks and the extracts, and publish its route reports."""
+    tables = (read(spark, data_dir) for read in (read_trips, read_dock_events, read_trip_lines, read_stations))
+    return ledger.publish_ledger(*tables, output_folder(spark, output_dir))
+
+
 def trips_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge successive loads of trips into a table of each rental's current version."""
     table = rentals.rentals_table(output_folder(spark, output_dir) / "current_rentals")
-    trips = read_trips(spark, data_dir).select("rental_id", *VERSION_ORDER, "duration")
-    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
+    trips = trip_feed(spark, data_dir).select("rental_id", *VERSION_ORDER, "duration")
+    for batch in Inbox(table.location / "_inbox", trips).batches(table.applied_batches()):
         rentals.upsert_trips(table, batch)
     return table.read()
 
@@ -34,9 +49,9 @@ def trips_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def route_summary_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored route summary current from new loads, counting each load exactly once."""
     table = route_tables.summary_table(output_folder(spark, output_dir) / "route_totals")
-    points = station_points(read_stations(spark, data_dir))
-    trips = read_trips(spark, data_dir).select(*PAIR, "loaded_at")
-    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
+    points = materialize(station_points(read_stations(spark, data_dir)))
+    trips = trip_feed(spark, data_dir).select("rental_id", *PAIR, "loaded_at")
+    for batch in Inbox(table.location / "_inbox", trips).batches(table.applied_batches()):
         route_tables.add_to_summary(table, batch, points)
     return table.read().drop("distance_km")
 
@@ -44,9 +59,9 @@ def route_summary_incremental(spark: SparkSession, data_dir: str, output_dir: st
 def daily_routes_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep route totals partitioned by ride day, repairing past days when late rows arrive."""
     table = route_tables.daily_table(output_folder(spark, output_dir) / "daily_routes")
-    points = station_points(read_stations(spark, data_dir))
-    trips = read_trips(spark, data_dir).select(*PAIR, "start_date", "loaded_at")
-    for batch in pending_batches(trips, "loaded_at", table.applied_batches()):
+    points = materialize(station_points(read_stations(spark, data_dir)))
+    trips = trip_feed(spark, data_dir).select("rental_id", *PAIR, "start_date", "loaded_at")
+    for batch in Inbox(table.location / "_inbox", trips).batches(table.applied_batches()):
         route_tables.add_to_days(table, batch, points)
     return table.read()
 
@@ -54,12 +69,11 @@ def daily_routes_backfill(spark: SparkSession, data_dir: str, output_dir: str |
 def stations_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the change log to the stored registry, setting invalid changes aside."""
     output = output_folder(spark, output_dir)
-    changes = read_station_changes(spark, data_dir)
     quarantine = registry.quarantine_table(output / "rejected_changes")
-    for batch in pending_batches(changes, "change_id", quarantine.applied_batches(), count=1):
-        registry.quarantine_changes(quarantine, batch)
     table = registry.registry_table(output / "registry", read_stations(spark, data_dir))
-    for batch in pending_batches(changes, "change_id", table.applied_batches()):
+    inbox = Inbox(table.location / "_inbox", station_change_feed(spark, data_dir))
+    for batch in inbox.batches(table.applied_batches()):
+        registry.quarantine_changes(quarantine, batch)
         registry.apply_changes(table, batch)
     return registry.current_stations(table)
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.reports import reconciliation, route_reports
 from spokeflow.reports.from_exports import summarize_exports
 from spokeflow.sources import exports
-from spokeflow.sources.locations import output_folder, unique_name
+from spokeflow.sources.locations import output_folder
 from spokeflow.sources.readers import read_stations, read_trips
 from spokeflow.sources.tables import store
-from spokeflow.sources.text_files import folder_sink
+from spokeflow.sources.text_files import folder_sink, publish_folders
 
 
 def route_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,9 +67,12 @@ def both_reports(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def route_summary_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export trips as CSV and stations as JSON, summarise the routes from those files, and store the result."""
     output = output_folder(spark, output_dir)
-    export = output / unique_name("export")
-    exports.export_trips(read_trips(spark, data_dir), export / "trips")
-    exports.export_stations(read_stations(spark, data_dir), export / "stations")
+    export = output / "export"
+    writers = {
+        "trips": partial(exports.export_trips, read_trips(spark, data_dir)),
+        "stations": partial(exports.export_stations, read_stations(spark, data_dir)),
+    }
+    publish_folders(writers, export)
     return store(summarize_exports(export / "trips", export / "stations"), output / "route_summary")
 
 

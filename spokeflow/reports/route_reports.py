@@ -16,7 +16,7 @@ from spokeflow.operators.stations import require_numeric_coordinates, station_po
 from spokeflow.operators.trips import PAIR, complete_trips
 from spokeflow.plans.lineage import materialize, materialize_and_measure
 from spokeflow.sources.locations import Location
-from spokeflow.sources.text_files import ReportSink
+from spokeflow.sources.text_files import ReportSink, require_complete
 
 # The file names under which consumers expect the count report and the distance report.
 COUNT_FILE = "easy_test.txt"
@@ -42,20 +42,20 @@ def ride_counts(trips: DataFrame, sink: ReportSink) -> DataFrame:
 def route_summary(trips: DataFrame, stations: DataFrame, sink: ReportSink) -> DataFrame:
     """Both reports; a route with an unknown station stays in the distance report, at 0 km."""
     require_numeric_coordinates(stations)
-    return _publish_both(route_totals(trips, stations, OnUnknown.ZERO), sink)
+    return publish_both(route_totals(trips, stations, OnUnknown.ZERO), sink)
 
 
 def route_summary_known(trips: DataFrame, stations: DataFrame, sink: ReportSink) -> DataFrame:
     """Both reports; a route with an unknown station appears in the count report only."""
     require_numeric_coordinates(stations)
-    return _publish_both(route_totals(trips, stations, OnUnknown.NULL), sink)
+    return publish_both(route_totals(trips, stations, OnUnknown.NULL), sink)
 
 
 def route_summary_per_ride(trips: DataFrame, stations: DataFrame, sink: ReportSink) -> DataFrame:
     """As ``route_summary``, but measuring every ride and adding up, which cross-checks its totals."""
     require_numeric_coordinates(stations)
     measured = with_distance(complete_trips(trips), station_points(stations), OnUnknown.ZERO)
-    return _publish_both(count_and_sum_per_pair(measured), sink)
+    return publish_both(count_and_sum_per_pair(measured), sink)
 
 
 def distance_totals(trips: DataFrame, stations: DataFrame, sink: ReportSink) -> DataFrame:
@@ -98,6 +98,7 @@ def require_published(verdict: DataFrame, examples: int = 10) -> None:
 
 def read_published(output: Location) -> DataFrame:
     """The lines of both files in ``output``, as ``report`` ('easy' or 'hard') and ``value``."""
+    require_complete(output)
     easy, hard = (
         output.spark.read.text((output / file).path).select(F.lit(report).alias("report"), "value")
         for report, file in (("easy", COUNT_FILE), ("hard", DISTANCE_FILE))
@@ -110,7 +111,8 @@ def _distance_totals(trips: DataFrame, stations: DataFrame, on_unknown: OnUnknow
     return with_total_distance(count_per_pair(trips), points, on_unknown).select(*PAIR, "total_distance_km")
 
 
-def _publish_both(totals: DataFrame, sink: ReportSink) -> DataFrame:
+def publish_both(totals: DataFrame, sink: ReportSink) -> DataFrame:
+    """Both reports of finished route totals. A route whose kilometres are null appears in the count report only."""
     routes = materialize(totals)
     measured = routes.where("total_distance_km IS NOT NULL")
     sink({COUNT_FILE: COUNTS.render(routes), DISTANCE_FILE: SUMMARY.render(measured)})

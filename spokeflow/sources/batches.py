@@ -1,21 +1,36 @@
-"""Cutting a growing table into batches by the order in which its rows arrived.
+"""Taking each row of a growing table exactly once, in batches of bounded size and in order of arrival.
 
-A batch's id is the last arrival that it covers. The highest id applied so far thus says where to go
-on, however earlier runs cut their batches. This relies on rows being added in order of arrival.
+An inbox records which source files it has taken, as Spark's file source does, so a row is new or not whatever its
+arrival time, and files already taken are never read again. It also keeps a receipt, a hash, of every row. When taken
+files have been rewritten, compacted or moved, the receipts tell the old rows in the new files from the added ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
-from spokeflow.functions.times import epoch_micros, from_epoch_micros
-from spokeflow.sources.locations import Location, scratch_folder
+from spokeflow.functions.times import epoch_micros
+from spokeflow.plans.concurrency import side_by_side
+from spokeflow.plans.joins import lookup_join
+from spokeflow.sources.locations import Location, ScratchFolder, unique_name
 
-DEFAULT_BATCH_COUNT = 3
+MIN_BATCHES = 3
+BATCH_BYTES_SETTING = "spark.spokeflow.batchBytes"
+_BATCH_BYTES_DEFAULT = 128 * 2**30
+
+
+class InputRewrittenError(Exception):
+    """Rows that were already taken have been changed or removed, so the output must be rebuilt in a new folder."""
 
 
 @dataclass(frozen=True)
@@ -26,33 +41,198 @@ class Batch:
     rows: DataFrame
 
 
-def pending_batches(
-    rows: DataFrame, arrival: str, applied: Sequence[int] = (), count: int = DEFAULT_BATCH_COUNT
-) -> list[Batch]:
-    """The ``staged_batches`` as DataFrames, each of which reads its own rows and no others."""
-    spark = rows.sparkSession
-    staged = staged_batches(rows, arrival, scratch_folder(spark) / "batches", applied, count)
-    return [Batch(batch_id, spark.read.schema(rows.schema).parquet(folder.path)) for batch_id, folder in staged.items()]
-
-
-def staged_batches(
-    rows: DataFrame, arrival: str, target: Location, applied: Sequence[int], count: int
-) -> dict[int, Location]:
-    """Write the rows after the ``applied`` batches to a folder for each of ``count`` equal spans of ``arrival``.
-
-    That column is a sequence number or a timestamp, which counts in microseconds. Returns the
-    folders by batch id, in order. A span without rows has none.
-    """
-    is_timestamp = dict(rows.dtypes)[arrival] == "timestamp_ntz"
-    if applied:
-        mark = F.lit(max(applied))
-        rows = rows.where(F.col(arrival) > (from_epoch_micros(mark) if is_timestamp else mark))
-    number = epoch_micros(arrival) if is_timestamp else F.col(arrival)
-    first, last = rows.agg(F.min(number), F.max(number)).first()
-    if first is None:
-        return {}
-    ends = [first + (last - first) * span // count for span in range(1, count + 1)]
-    batch_id = F.coalesce(*(F.when(number <= end, end) for end in ends))
-    rows.withColumn("batch", batch_id).write.partitionBy("batch").parquet(target.path)
-    written = target.names()
-    return {end: target / f"batch={end}" for end in ends if f"batch={end}" in written}
+@dataclass(frozen=True)
+class Feed:
+    """The columns ``schema`` of a Parquet table. ``arrival`` is a never-null timestamp or sequence number."""
+
+    table: Location
+    schema: StructType
+    arrival: str
+
+    def select(self, *columns: str) -> Feed:
+        return Feed(self.table, StructType([self.schema[name] for name in columns]), self.arrival)
+
+    def files(self) -> dict[str, list[int]]:
+        """The size and modification time of each of the table's files, by its address."""
+        spark = self.table.spark
+        addresses = spark.read.schema(self.schema).parquet(self.table.path).inputFiles()
+        return {address: Location(spark, unquote(address)).stamp() for address in addresses}
+
+    def read(self, files: Collection[str]) -> DataFrame:
+        reader = self.table.spark.read.schema(self.schema)
+        if self.table.is_folder():
+            reader = reader.option("basePath", self.table.path)
+        return reader.parquet(*map(unquote, files))
+
+    def arrival_number(self) -> Column:
+        is_timestamp = self.schema[self.arrival].dataType == TimestampNTZType()
+        return epoch_micros(self.arrival) if is_timestamp else F.col(self.arrival)
+
+    def receipt(self) -> Column:
+        """Hashes skip nulls, so which columns are null is hashed too."""
+        content = F.xxhash64(*self.schema.names, *map(F.isnull, self.schema.names))
+        return F.struct(self.arrival_number().alias("arrival"), content.alias("content")).alias("receipt")
+
+    def batch_count(self, files: dict[str, list[int]]) -> int:
+        budget = int(self.table.spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_DEFAULT)))
+        return max(MIN_BATCHES, math.ceil(sum(size for size, _ in files.values()) / budget))
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """What one run took. ``replaces`` has the name and address of each earlier file whose rows these files hold."""
+
+    name: str
+    files: dict[str, list[int]]
+    last_arrival: int | None
+    staged: bool
+    batches: list[int] = field(default_factory=list)
+    replaces: list[list[str]] = field(default_factory=list)
+
+
+class Inbox:
+    """The record, in ``location``, of what a job has taken from a feed, and the batches that it is working on."""
+
+    def __init__(self, location: Location, feed: Feed):
+        self.location, self.feed = location, feed
+        log = location / "log"
+        self._intakes = [_Intake(**json.loads((log / name).read_text())) for name in log.names()]
+
+    def batches(self, applied: Collection[int]) -> Iterator[Batch]:
+        """Take in the new rows, and yield in order all batches that are not yet ``applied``."""
+        with self.staged() as folders:
+            for batch_id in sorted(folders.keys() - set(applied)):
+                yield Batch(batch_id, self.location.spark.read.schema(self.feed.schema).parquet(folders[batch_id].path))
+
+    @contextmanager
+    def staged(self) -> Iterator[dict[int, Location]]:
+        """Take in the new rows, and give the folders in which all batches so far were staged, in order.
+
+        This run's copies are removed if the block ends well, and otherwise stay for the run that resumes.
+        """
+        copies = ScratchFolder(self.location / "batches", "intake")
+        self._stage_new_rows(copies)
+        yield {
+            batch_id: self.location / "batches" / intake.name / "staged" / f"batch={batch_id}"
+            for intake in self._intakes
+            for batch_id in intake.batches
+        }
+        copies.discard()
+
+    def suits_reading_in_place(self) -> bool:
+        """Whether the feed's own files make enough batches. The first run decides for all later ones."""
+        return not self._intakes[0].staged if self._intakes else len(self.feed.files()) >= MIN_BATCHES
+
+    def take_in_place(self) -> dict[str, list[int]]:
+        """Record and return the new files, for a stream that reads them where they lie and so cannot skip old rows."""
+        files = self.feed.files()
+        if new := self._new(files):
+            number = self.feed.arrival_number()
+            first, last = self.feed.read(new).agg(F.min(number), F.max(number)).first()
+            if suspects := self._possibly_replaced(files, first):
+                raise InputRewrittenError(f"{suspects[0][1]} was rewritten or replaced after it had been read")
+            self._record(_Intake(unique_name("intake"), new, last, staged=False))
+        return new
+
+    def _stage_new_rows(self, copies: ScratchFolder) -> None:
+        feed, files = self.feed, self.feed.files()
+        if not (new := self._new(files)):
+            return
+        rows, count = feed.read(new), feed.batch_count(new)
+        receipts = rows.select(F.lit(copies.name).alias("intake"), F.input_file_name().alias("file"), feed.receipt())
+        (first, last, cuts), _ = side_by_side(
+            rows.sparkSession,
+            lambda: _arrival_quantiles(rows, feed.arrival_number(), count),
+            lambda: receipts.write.parquet(self._receipts_path(copies.name)),
+        )
+        if replaced := self._replaced(self._possibly_replaced(files, first), files, copies.name):
+            rows = _beyond(rows, self._receipts(replaced), feed.receipt())
+            _, _, cuts = _arrival_quantiles(rows, feed.arrival_number(), count)
+        staged = copies / "staged"
+        if cuts:
+            first_id = 1 + max((batch_id for intake in self._intakes for batch_id in intake.batches), default=0)
+            batch_ids = _batch_id(feed.arrival_number(), cuts, first_id)
+            rows.withColumn("batch", batch_ids).write.partitionBy("batch").parquet(staged.path)
+        if not new.items() <= feed.files().items():
+            raise InputRewrittenError(f"{feed.table} changed while it was being read; nothing was taken, so run again")
+        copies.keep()
+        batches = sorted(int(name.removeprefix("batch=")) for name in staged.names())
+        self._record(_Intake(copies.name, new, last, True, batches, replaced))
+
+    def _taken(self) -> list[tuple[_Intake, str]]:
+        replaced = {tuple(file) for intake in self._intakes for file in intake.replaces}
+        return [(i, address) for i in self._intakes for address in i.files if (i.name, address) not in replaced]
+
+    def _new(self, files: dict[str, list[int]]) -> dict[str, list[int]]:
+        unchanged = {address for intake, address in self._taken() if intake.files[address] == files.get(address)}
+        return {address: stamp for address, stamp in files.items() if address not in unchanged}
+
+    def _possibly_replaced(self, files: dict[str, list[int]], first_new_arrival: int | None) -> list[list[str]]:
+        """The taken files that have changed, or have gone while new files hold rows as old as theirs."""
+
+        def is_suspect(intake: _Intake, address: str) -> bool:
+            if address in files:
+                return files[address] != intake.files[address]
+            return None not in (first_new_arrival, intake.last_arrival) and first_new_arrival <= intake.last_arrival
+
+        return [[intake.name, address] for intake, address in self._taken() if is_suspect(intake, address)]
+
+    def _replaced(self, suspects: list[list[str]], files: Collection[str], new_intake: str) -> list[list[str]]:
+        """The suspects whose rows all recur in the new files. One that is gone with all its rows was just archived."""
+        if not suspects:
+            return []
+        earlier = self._receipts(suspects)
+        present = self.location.spark.read.parquet(self._receipts_path(new_intake))
+        counts = earlier.groupBy("receipt").agg(F.count("*").alias("before"))
+        counts = counts.join(present.groupBy("receipt").agg(F.count("*").alias("now")), "receipt", "left").fillna(0)
+        fates = lookup_join(earlier.distinct(), counts, ["receipt"]).groupBy("intake", "file")
+        replaced = {(name, address) for name, address in suspects}
+        for name, address, whole, traced in fates.agg(F.expr("every(now >= before)"), F.expr("any(now > 0)")).collect():
+            if not whole and (traced or address in files):
+                raise InputRewrittenError(f"Rows of {address} were changed or removed after they had been applied")
+            if not whole:
+                replaced.remove((name, address))
+        return sorted(map(list, replaced))
+
+    def _receipts(self, files: list[list[str]]) -> DataFrame:
+        spark = self.location.spark
+        receipts = spark.read.parquet(*{self._receipts_path(name) for name, _ in files})
+        return lookup_join(receipts, spark.createDataFrame(files, ["intake", "file"]), ["intake", "file"], "inner")
+
+    def _receipts_path(self, intake: str) -> str:
+        return (self.location / "receipts" / intake).path
+
+    def _record(self, intake: _Intake) -> None:
+        draft = self.location / "log" / unique_name("_draft")
+        draft.write_text(json.dumps(asdict(intake)))
+        draft.move_to(self.location / "log" / f"{len(self._intakes):012d}.json")
+        self._intakes.append(intake)
+
+
+def _arrival_quantiles(rows: DataFrame, number: Column, count: int) -> tuple[int | None, int | None, list[int] | None]:
+    """The first and last arrival, and the last of each of ``count`` equal shares of the rows."""
+    shares = [(share + 1) / count for share in range(count)]
+    return rows.agg(F.min(number), F.max(number), F.percentile_approx(number, shares, 100 * count)).first()
+
+
+def _batch_id(number: Column, cuts: Sequence[int], first_id: int) -> Column:
+    """Find each row's batch by bisection. Rows of an instant that ends several batches are dealt out among those."""
+    if cuts[0] == cuts[-1]:
+        return first_id + F.monotonically_increasing_id() % len(cuts)
+    middle = cuts[len(cuts) // 2]
+    split = bisect_left(cuts, middle) or bisect_right(cuts, middle)
+    earlier, later = _batch_id(number, cuts[:split], first_id), _batch_id(number, cuts[split:], first_id + split)
+    return F.when(number <= cuts[split - 1], earlier).otherwise(later)
+
+
+def _beyond(rows: DataFrame, receipts: DataFrame, receipt: Column) -> DataFrame:
+    """The rows that are left when each receipt has cancelled one. Copies of a row are made a thousand at a time."""
+    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")).select("*", receipt)
+    counted = lookup_join(distinct, receipts.groupBy("receipt").count(), ["receipt"])
+    return (
+        counted.withColumn("copies", F.expr("copies - coalesce(count, 0)"))
+        .where("copies > 0")
+        .withColumn("copies", F.expr("explode(sequence(copies, 1, -1000))"))
+        .withColumn("copy", F.expr("explode(sequence(1, least(copies, 1000)))"))
+        .select(*rows.columns)
+    )

@@ -26,9 +26,27 @@ class Location:
         child._fs = self._fs
         return child
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> Location:
+        """The folder above, or this one if it is the root."""
+        above = self._fs.makeQualified(self._path).getParent()
+        return self if above is None else Location(self.spark, above.toString())
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def stamp(self) -> list[int]:
+        """This file's size and modification time, which change when it is rewritten."""
+        status = self._fs.getFileStatus(self._path)
+        return [status.getLen(), status.getModificationTime()]
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; empty if there is no such folder."""
         if not self.exists():
@@ -68,7 +86,7 @@ class Location:
 
     def replace(self, target: Location) -> None:
         """Rename this file over ``target``, whose readers see either the old content or the new."""
-        if self._fs.isDirectory(target._path):
+        if target.is_folder():
             raise IsADirectoryError(target.path)
         if not self._fs.rename(self._path, target._path):
             rename = self._class("Options$Rename")
@@ -138,6 +156,10 @@ class ScratchFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application, unless it is discarded before."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def discard(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

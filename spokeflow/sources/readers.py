@@ -7,9 +7,11 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from spokeflow.sources import schemas
+from spokeflow.sources.batches import Feed
+from spokeflow.sources.locations import Location
 
 # RFC 4180: quotes are doubled, quoted fields may span lines, and spaces belong to the field.
 CSV_DIALECT = {
@@ -45,11 +47,24 @@ def read_gps_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.GPS_RIDES).parquet(f"{data_dir}/gps_rides.parquet")
 
 
+def trip_feed(spark: SparkSession, data_dir: str) -> Feed:
+    return Feed(Location(spark, data_dir) / "trips.parquet", schemas.TRIPS, "loaded_at")
+
+
+def station_change_feed(spark: SparkSession, data_dir: str) -> Feed:
+    return Feed(Location(spark, data_dir) / "station_changes.parquet", schemas.STATION_CHANGES, "change_id")
+
+
+def dock_event_feed(spark: SparkSession, data_dir: str) -> Feed:
+    return Feed(Location(spark, data_dir) / "dock_events.parquet", schemas.DOCK_EVENTS, "received_at")
+
+
 def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
     """The columns of ``schema``, picked by name from a source that may hold more.
 
     ``source`` is ``table:NAME``, ``sql:QUERY``, ``rows:JSON_LIST``, ``csv:PATH``, ``json:PATH``,
-    ``orc:PATH`` or the path of Parquet files. Warehouses are reached through ``table:`` and ``sql:``.
+    ``orc:PATH``, the path of Parquet files, or ``connector:JSON_OBJECT`` with the ``format`` and the options
+    of any Spark data source. Coordinates that come as text stay text, for ``checked_coordinates`` to judge.
     """
     kind, _, target = source.partition(":")
     match kind:
@@ -59,6 +74,9 @@ def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFra
             found = spark.table(target)
         case "sql":
             found = spark.sql(target)
+        case "connector":
+            options = json.loads(target)
+            found = spark.read.format(options.pop("format")).options(**options).load()
         case "csv":
             found = spark.read.options(**CSV_DIALECT, mode="FAILFAST").csv(target)
         case "json":
@@ -83,4 +101,10 @@ def _as_text(schema: StructType) -> StructType:
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    """Text is not cast to double, because the cast would read a number into ``51.5d`` or ``0x1p3``."""
+    picked = rows.select(*schema.names)
+    types = (
+        StringType() if (found.dataType, wanted.dataType) == (StringType(), DoubleType()) else wanted.dataType
+        for found, wanted in zip(picked.schema, schema)
+    )
+    return picked.select(*(F.col(name).cast(kind).alias(name) for name, kind in zip(schema.names, types)))

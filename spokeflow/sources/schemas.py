@@ -71,6 +71,8 @@ GPS_RIDES = (
     .add("waypoints", ArrayType(StructType().add("latitude", DoubleType()).add("longitude", DoubleType())))
 )
 
+# All that the ride ledger needs of trips.
+TRIP_VERSIONS = StructType([*TRIPS[:5], TRIPS["loaded_at"]])
 # All that the route reports need of trips and of stations.
 TRIP_PAIRS = StructType([TRIPS["start_station_id"], TRIPS["end_station_id"]])
 STATION_POINTS = StructType([STATIONS["id"], STATIONS["latitude"], STATIONS["longitude"]])

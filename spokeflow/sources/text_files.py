@@ -1,8 +1,15 @@
-"""Sinks for text reports: single named files, folders of parts, or the console."""
+"""Sinks for text reports: single named files, folders of parts, or the console.
+
+Files are built out of sight and then renamed over the earlier ones, so none is ever partial. ``_SUCCESS`` is absent
+while that goes on: a folder that has it holds the files of one run. A run that is killed may leave hidden files
+behind, but their names are fixed, so the next run takes them over and they never pile up. Nothing is deleted.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +17,9 @@ from pyspark.sql import DataFrame
 from spokeflow.plans.concurrency import side_by_side
 from spokeflow.sources.locations import Location, shared_folder, staging_folder
 
+COMPLETE_MARKER = "_SUCCESS"
+_BUSY_MARKER = "_PUBLISHING"
+
 # Takes each report's file name and its lines, a DataFrame of one string column.
 ReportSink = Callable[[Mapping[str, DataFrame]], None]
 
@@ -20,11 +30,14 @@ def folder_sink(output: Location) -> ReportSink:
 
 
 def parts_sink(output: Location) -> ReportSink:
-    """A sink for reports too large for one file. Each becomes a folder of parts, which must not exist yet."""
+    """A sink for reports too large for one file. Each becomes a folder of parts."""
+
+    def write_lines(lines: DataFrame, folder: Location) -> None:
+        lines.write.text(folder.path, compression="none")
 
     def write(reports: Mapping[str, DataFrame]) -> None:
-        for name, lines in reports.items():
-            lines.write.text((output / name.removesuffix(".txt")).path)
+        writers = {name.removesuffix(".txt"): partial(write_lines, lines) for name, lines in reports.items()}
+        publish_folders(writers, output)
 
     return write
 
@@ -37,21 +50,60 @@ def console_sink(reports: Mapping[str, DataFrame]) -> None:
 
 
 def publish_files(reports: Mapping[str, DataFrame], output: Location) -> None:
-    """Write each report as one headerless file, replacing an earlier one whole.
+    """Write each report as one headerless file, replacing an earlier one whole."""
+    with _workshop(output) as workshop:
+        builds = (partial(_build_file, lines, workshop / name) for name, lines in reports.items())
+        _switch_over(dict(zip(reports, side_by_side(output.spark, *builds))), output)
 
-    Files are built out of sight and renamed into place only when all are complete, so a run that
-    stops leaves the earlier reports as they were and never a partial one.
+
+def publish_folders(writers: Mapping[str, Callable[[Location], None]], output: Location) -> None:
+    """Replace subfolders of ``output`` by the uncompressed text, CSV or JSON parts that their writers make.
+
+    Parts are numbered, so a rerun's take the places of the earlier ones, and any left over are emptied.
     """
+    with _workshop(output) as workshop:
+        side_by_side(output.spark, *(partial(write, workshop / name) for name, write in writers.items()))
+        files = {}
+        for name in writers:
+            folder = workshop / name
+            parts = {f"part-{n:05d}.{part.rpartition('.')[2]}": folder / part for n, part in enumerate(folder.names())}
+            for earlier in (output / name).names():
+                if not re.fullmatch(r"part-\d+\.\w+", earlier):
+                    raise FileExistsError(f"{output / name} holds {earlier}, which is not a part of an earlier run")
+                if earlier not in parts:
+                    parts[earlier] = folder / f"empty-{earlier}"
+                    parts[earlier].write_text("")
+            (output / name).make_folder()
+            files |= {f"{name}/{part}": file for part, file in parts.items()}
+        _switch_over(files, output)
+
+
+def require_complete(output: Location) -> None:
+    if not (output / COMPLETE_MARKER).exists():
+        raise FileNotFoundError(f"{output} was not published completely; run its job again")
+
+
+def _workshop(output: Location) -> AbstractContextManager[Location]:
+    """A working folder outside ``output`` from which files can be moved into it."""
     shared = shared_folder(output.spark)
-    with staging_folder(shared if shared.on_same_file_system(output) else output) as workshop:
-        builds = (partial(_build_file, lines, workshop / name) for name, lines in reports.items())
-        built = dict(zip(reports, side_by_side(output.spark, *builds)))
-        # A move between local disks is a copy, so the last step must start beside its target.
-        with staging_folder(output) as doorstep:
-            for name, file in built.items():
-                file.move_to(doorstep / name)
-            for name in built:
-                (doorstep / name).replace(output / name)
+    return staging_folder(shared if shared.on_same_file_system(output) else output.parent)
+
+
+def _switch_over(files: Mapping[str, Location], output: Location) -> None:
+    """Move finished files to their paths in ``output``."""
+    output.make_folder()
+    # A move between local disks is a copy, so the last step must start beside its target.
+    waiting = {path: output / f"_next.{path.replace('/', '.')}" for path in files}
+    for path, file in files.items():
+        file.replace(waiting[path])
+    complete, busy = output / COMPLETE_MARKER, output / _BUSY_MARKER
+    if complete.exists():
+        complete.replace(busy)
+    elif not busy.exists():
+        busy.write_text("")
+    for path, file in waiting.items():
+        file.replace(output / path)
+    busy.replace(complete)
 
 
 def _build_file(lines: DataFrame, folder: Location) -> Location:

@@ -11,50 +11,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.operators.trips import PAIR
 from spokeflow.sources.locations import output_folder
-from spokeflow.sources.readers import read_dock_events, read_stations, read_trips
+from spokeflow.sources.readers import dock_event_feed, read_stations, trip_feed
 from spokeflow.streaming import rentals, stations, trips
 from spokeflow.streaming.replay import replay
 
 
 def stream_route_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep rides and kilometres per route up to date as trips stream in."""
-    rows = read_trips(spark, data_dir).select(*PAIR, "loaded_at")
+    feed = trip_feed(spark, data_dir).select("rental_id", *PAIR, "loaded_at")
     job = partial(trips.route_summary, stations=read_stations(spark, data_dir))
-    return replay(rows, "loaded_at", output_folder(spark, output_dir) / "stream_route_summary", job)
+    return replay(feed, output_folder(spark, output_dir) / "stream_route_summary", job, in_order=False)
 
 
 def stream_hourly_routes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count rides per hour and route from the trip stream, diverting rows that arrive too late."""
     output = output_folder(spark, output_dir) / "stream_hourly_routes"
-    return replay(read_trips(spark, data_dir), "loaded_at", output, trips.hourly_routes)
+    return replay(trip_feed(spark, data_dir), output, trips.hourly_routes)
 
 
 def stream_trip_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on each version of a rental exactly once, dropping redeliveries but keeping corrections."""
-    rows = read_trips(spark, data_dir).select(*trips.VERSION_COLUMNS, "loaded_at")
-    return replay(rows, "loaded_at", output_folder(spark, output_dir) / "stream_trip_dedup", trips.trip_dedup)
+    feed = trip_feed(spark, data_dir).select(*trips.VERSION_COLUMNS, "loaded_at")
+    return replay(feed, output_folder(spark, output_dir) / "stream_trip_dedup", trips.trip_dedup, in_order=False)
 
 
 def stream_ride_matching(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assemble rides from live undock and dock messages, exposing open, overdue and orphaned rentals."""
     output = output_folder(spark, output_dir) / "stream_ride_matching"
     job = partial(rentals.ride_matching, stations=read_stations(spark, data_dir))
-    return replay(read_dock_events(spark, data_dir), "received_at", output, job)
+    return replay(dock_event_feed(spark, data_dir), output, job, in_order=False)
 
 
 def stream_bike_status(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track where every bike is now and whether it has a fresh fault report."""
     output = output_folder(spark, output_dir) / "stream_bike_status"
-    return replay(read_dock_events(spark, data_dir), "received_at", output, rentals.bike_status)
+    return replay(dock_event_feed(spark, data_dir), output, rentals.bike_status, in_order=False)
 
 
 def stream_station_drain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on stations that lose bikes quickly, over a sliding hour of dock messages."""
     output = output_folder(spark, output_dir) / "stream_station_drain"
-    return replay(read_dock_events(spark, data_dir), "received_at", output, stations.station_drain)
+    return replay(dock_event_feed(spark, data_dir), output, stations.station_drain)
 
 
 def stream_station_busy_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Detect unbroken spells of activity at each station from the live dock messages."""
     output = output_folder(spark, output_dir) / "stream_station_busy_spells"
-    return replay(read_dock_events(spark, data_dir), "received_at", output, stations.busy_spells)
+    return replay(dock_event_feed(spark, data_dir), output, stations.busy_spells)

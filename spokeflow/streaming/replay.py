@@ -1,4 +1,4 @@
-"""Feeding a stored table to a streaming job in the order in which its rows arrived."""
+"""Feeding a stored table to a streaming job, each row once however often the job is stopped and resumed."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from spokeflow.sources.batches import DEFAULT_BATCH_COUNT, staged_batches
-from spokeflow.sources.locations import Location, is_local, staging_folder
+from spokeflow.sources.batches import Feed, Inbox
+from spokeflow.sources.locations import Location, is_local
 from spokeflow.streaming.sinks import StreamingJob
 
 STREAM_SETTINGS = {
@@ -26,55 +25,64 @@ STREAM_SETTINGS = {
 # Streams start one at a time, because each borrows the session's settings while it does.
 _STARTING = Lock()
 
+_JobBuilder = Callable[[DataFrame, Location], StreamingJob]
 
-class Inbox:
-    """A folder into which batches of rows are delivered whole, and which a stream watches."""
 
-    def __init__(self, location: Location, schema: StructType):
-        self.location = location
-        self.schema = schema
-        location.make_folder()
+def replay(feed: Feed, output: Location, build_job: _JobBuilder, in_order: bool = True) -> DataFrame:
+    """Stream the feed's new rows through a job, in batches of bounded size, and return the job's result.
 
-    def stream(self) -> DataFrame:
-        return self.location.spark.readStream.schema(self.schema).parquet(self.location.path, recursiveFileLookup=True)
-
-    def delivered(self) -> list[int]:
-        return [int(name) for name in self.location.names()]
-
-    def deliver(self, batch_id: int, files: Location) -> None:
-        """Move a finished folder of Parquet files in."""
-        files.move_to(self.location / str(batch_id))
-
-
-def replay(
-    rows: DataFrame,
-    arrival: str,
-    output: Location,
-    build_job: Callable[[DataFrame, Location], StreamingJob],
-    batch_count: int = DEFAULT_BATCH_COUNT,
-) -> DataFrame:
-    """Stream ``rows`` through a job in several batches, ordered by ``arrival``, and return its result.
-
-    Run again on the same ``output``, it finishes what was interrupted and goes on with the newer rows.
+    Run again on the same ``output``, it finishes what was interrupted and goes on with the rows added since. Unless
+    the job needs them ``in_order`` of arrival, a table of several files is read where it lies. Otherwise the rows
+    are staged in batches, which are removed once the job has had them.
     """
-    inbox = Inbox(output / "inbox", rows.schema)
-    job = build_job(inbox.stream(), output)
-    with staging_folder(output) as staging:
-        batches = staged_batches(rows, arrival, staging / "batches", inbox.delivered(), batch_count)
-        for batch_id, files in batches.items():
-            inbox.deliver(batch_id, files)
-            catch_up(rows.sparkSession, job)
-    if not batches:
-        catch_up(rows.sparkSession, job)
-    return job.result()
+    inbox = Inbox(output / "inbox", feed)
+    run = _read_in_place if not in_order and inbox.suits_reading_in_place() else _read_staged
+    return run(inbox, lambda stream: build_job(stream, output)).result()
+
+
+def _read_in_place(inbox: Inbox, job_on: Callable[[DataFrame], StreamingJob]) -> StreamingJob:
+    feed, spark = inbox.feed, inbox.location.spark
+    files = inbox.take_in_place() or feed.files()
+    batch_bytes = max(1, sum(size for size, _ in files.values()) // feed.batch_count(files))
+    reader = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", batch_bytes)
+    job = job_on(reader.parquet(feed.table.path))
+    catch_up(spark, job)
+    return job
+
+
+def _read_staged(inbox: Inbox, job_on: Callable[[DataFrame], StreamingJob]) -> StreamingJob:
+    """The stream starts once, and sees a batch when its folder is renamed."""
+    spark = inbox.location.spark
+    due = inbox.location / "batches" / "*" / "staged" / "due-*"
+    job = job_on(spark.readStream.schema(inbox.feed.schema).parquet(due.path, recursiveFileLookup=True))
+    with inbox.staged() as folders, _running(spark, job, processingTime="0 seconds") as queries:
+        for batch_id, folder in folders.items():
+            if folder.exists():
+                _wait_until_idle(queries)
+                folder.move_to(folder.parent / f"due-{batch_id}")
+        _wait_until_idle(queries)
+    return job
+
+
+def _wait_until_idle(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
+        if not query.isActive:
+            raise query.exception() or InterruptedError("The stream was stopped before it had read all its input")
 
 
 def catch_up(spark: SparkSession, job: StreamingJob) -> None:
     """Start the job from its checkpoints, process all input that has arrived, and stop."""
-    queries = start(spark, job, availableNow=True)
-    try:
+    with _running(spark, job, availableNow=True) as queries:
         for query in queries:
             query.awaitTermination()
+
+
+@contextmanager
+def _running(spark: SparkSession, job: StreamingJob, **trigger: object) -> Iterator[list[StreamingQuery]]:
+    queries = start(spark, job, **trigger)
+    try:
+        yield queries
     finally:
         for query in queries:
             query.stop()

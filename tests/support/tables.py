@@ -40,16 +40,16 @@ def station(station_id, latitude, longitude, **columns):
 
 
 def frame(spark, table, rows):
-    return spark.createDataFrame(_arrow(table, rows), SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
 
 
 def write_tables(folder, **rows_by_table):
     """Write all tables to ``folder`` as Parquet, those not given as empty ones, and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
-        pq.write_table(_arrow(table, rows_by_table.get(table, [])), folder / f"{table}.parquet")
+        pq.write_table(arrow_table(table, rows_by_table.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 
 
-def _arrow(table, rows):
+def arrow_table(table, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))

@@ -37,6 +37,15 @@ def test_writes_a_report_in_parts(tmp_path):
     assert "".join(part.read_text() for part in tmp_path.glob("easy_test/part-*")) == "2,3,1\n"
 
 
+@pytest.mark.parametrize("latitude", ["51.5d", "0x1p3"])
+def test_coordinates_that_only_a_cast_would_take_for_numbers_fail_from_every_text_source(tmp_path, latitude):
+    (tmp_path / "s.csv").write_text(f"id,latitude,longitude\n9,{latitude},0\n")
+    (tmp_path / "s.json").write_text(f'{{"id": 9, "latitude": "{latitude}", "longitude": 0}}\n')
+    for source in (f'rows:[[9, "{latitude}", 0]]', f"csv:{tmp_path}/s.csv", f"json:{tmp_path}/s.json"):
+        with pytest.raises(Exception, match="Station 9 has no numeric coordinates"):
+            main(["report", "route_summary", "--trips", "rows:[[1, 2]]", "--stations", source, "--print"])
+
+
 def test_a_refused_report_ends_in_an_error(capsys):
     trips = "rows:[[1, 7]]"
     assert main(["report", "distance_totals_strict", "--trips", trips, "--stations", STATIONS, "--print"]) == 1

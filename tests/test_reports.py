@@ -1,11 +1,15 @@
 import math
 import os
+import signal
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from spokeflow.cli import main
 from spokeflow.operators.endpoints import with_distance
 from spokeflow.operators.routes import route_totals
 from spokeflow.operators.stations import station_points
@@ -14,7 +18,7 @@ from spokeflow.reports.route_reports import COUNT_FILE, DISTANCE_FILE
 from spokeflow.sources import schemas
 from spokeflow.sources.locations import Location
 from spokeflow.sources.readers import from_rows, read_stations, read_trips
-from spokeflow.sources.text_files import folder_sink, publish_files
+from spokeflow.sources.text_files import COMPLETE_MARKER, folder_sink, parts_sink, publish_files
 from tests.support.sessions import final_plan
 
 STATIONS = [(1, 51.5, -0.1), (2, 51.52, -0.12), (3, 51.49, -0.11)]
@@ -39,9 +43,11 @@ def run(spark, output):
 
 
 def published(output):
-    """Everything in the folder, hidden files included, with its sorted lines."""
+    """Everything in a completely published folder, hidden files included, with its sorted lines."""
     folder = Path(output.path)
-    return {name: sorted((folder / name).read_text().splitlines()) for name in os.listdir(folder)}
+    files = {name: sorted((folder / name).read_text().splitlines()) for name in os.listdir(folder)}
+    assert files.pop(COMPLETE_MARKER) == []
+    return files
 
 
 @pytest.mark.parametrize(
@@ -106,7 +112,7 @@ def test_a_rerun_replaces_the_reports_even_with_empty_ones(run, output):
 
 @pytest.mark.parametrize("unused", [(9, None, 0), (None, 0, None), (9, math.nan, 0), (9, "north", 0)])
 def test_a_bad_coordinate_fails_the_job_even_if_no_ride_uses_it(run, output, unused):
-    with pytest.raises(Exception, match="no numeric coordinates|CAST_INVALID_INPUT"):
+    with pytest.raises(Exception, match="no numeric coordinates"):
         run(route_reports.route_summary, [], [*STATIONS, unused])
     assert not output.exists()
 
@@ -150,6 +156,37 @@ def test_a_run_that_stops_midway_changes_nothing(spark, output):
     assert published(output) == {"a.txt": ["old"], "b.txt": ["old"]}
 
 
+def test_a_killed_run_shows_as_incomplete_and_a_rerun_leaves_no_trace_of_it(spark, tmp_path, output):
+    def report(rides):
+        inputs = ["--trips", f"rows:{[[1, 1]] * rides}", "--stations", "rows:[]"]
+        return ["report", "route_summary", *inputs, "--output", output.path]
+
+    main(report(3))
+    command = [sys.executable, "-m", "tests.support.killed_publisher", str(tmp_path / "shared"), *report(4)]
+    killed = subprocess.run(command, cwd=Path(__file__).parents[1], start_new_session=True, timeout=600)
+    assert killed.returncode == -signal.SIGKILL and (output / COUNT_FILE).read_text() == "1,1,4\n"
+    with pytest.raises(FileNotFoundError, match="not published completely"):
+        route_reports.read_published(output)
+    main(report(5))
+    assert published(output) == {COUNT_FILE: ["1,1,5"], DISTANCE_FILE: ["1,1,5,0.00"]}
+
+
+def test_nothing_is_built_inside_an_output_on_another_file_system(spark, output, monkeypatch):
+    monkeypatch.setattr(Location, "on_same_file_system", lambda self, other: False)
+    with pytest.raises(Exception, match="stopped"):
+        publish_files({"a.txt": spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), '')")}, output)
+    assert not output.exists()
+    publish_files({"a.txt": spark.range(1).selectExpr("string(id)")}, output)
+    assert published(output) == {"a.txt": ["0"]}
+
+
+def test_a_rerun_with_fewer_parts_replaces_them_all(spark, output):
+    for count in (5, 2):
+        parts_sink(output)({"a.txt": spark.range(count, numPartitions=count).selectExpr(f"'{count}'")})
+    assert [row.value for row in spark.read.text(f"{output}/a").collect()] == ["2", "2"]
+    assert sorted(os.listdir(output.path)) == [COMPLETE_MARKER, "a"]
+
+
 def test_a_file_is_replaced_on_file_systems_whose_plain_rename_refuses_to(output):
     old, new = output / "a.txt", output / "_new"
     old.write_text("old")
@@ -159,4 +196,4 @@ def test_a_file_is_replaced_on_file_systems_whose_plain_rename_refuses_to(output
         rename=lambda source, target: False, isDirectory=real.isDirectory, getUri=real.getUri, getConf=real.getConf
     )
     new.replace(old)
-    assert published(output) == {"a.txt": ["new"]}
+    assert os.listdir(output.path) == ["a.txt"] and old.read_text() == "new"

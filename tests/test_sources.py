@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from spokeflow.operators.stations import checked_coordinates
 from spokeflow.operators.trips import complete_trips, trip_pairs
+from spokeflow.reports.jobs import route_summary_from_files
 from spokeflow.sources import exports, schemas
-from spokeflow.sources.batches import pending_batches
 from spokeflow.sources.locations import shared_folder
 from spokeflow.sources.readers import read_source, read_stations, read_trips
 from spokeflow.sources.tables import KeyedTable, StoredTable, open_table
 from tests.support.compare import assert_same_rows
-from tests.support.tables import at, frame, trip
+from tests.support.tables import frame, trip
 
 
 def test_every_kind_of_source_gives_the_declared_columns(spark, output):
@@ -40,6 +40,12 @@ def test_exports_lose_nothing(spark, awkward_dir, output):
     assert sorted(map(repr, read_back.collect())) == sorted(map(repr, stations.collect()))
 
 
+def test_a_rerun_replaces_its_exports(spark, awkward_dir, empty_dir, output):
+    assert route_summary_from_files(spark, awkward_dir, output.path).count() > 0
+    assert route_summary_from_files(spark, empty_dir, output.path).count() == 0
+    assert sum(file.stat().st_size for file in Path(output.path).rglob("*.csv")) < 200
+
+
 # The malformed records are made up for these tests.
 @pytest.mark.parametrize("record", ["1,1,2,,,soon,,,,,", "1,,2,,,soon,,,,,", "1,1,2", "1,1,2,,,,,,,,,extra"])
 def test_a_malformed_trip_fails_even_a_query_that_does_not_need_it(spark, tmp_path, output, record):
@@ -56,15 +62,6 @@ def test_a_malformed_station_fails(spark, output):
         exports.read_exported_stations(output).select("id").collect()
 
 
-def test_batches_cover_the_new_rows_once_and_in_order(spark):
-    trips = frame(spark, "trips", [trip(1, 2, rental_id=n, loaded_at=at(microseconds=n)) for n in range(10)])
-    batches = pending_batches(trips, "loaded_at")
-    assert [sorted(row.rental_id for row in b.rows.collect()) for b in batches] == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]
-    [rest] = pending_batches(trips, "loaded_at", applied=[batches[0].id], count=1)
-    assert rest.id == batches[-1].id and rest.rows.count() == 6
-    assert pending_batches(trips, "loaded_at", applied=[rest.id]) == []
-
-
 def test_a_cluster_must_name_its_shared_folder():
     def session(folder):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

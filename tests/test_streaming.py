@@ -5,13 +5,13 @@ import pytest
 
 from spokeflow.sources import schemas
 from spokeflow.sql_specs import sql_spec
-from spokeflow.streaming import jobs, rentals, stations, trips
-from spokeflow.streaming.replay import Inbox, catch_up, replay
+from spokeflow.streaming import jobs, rentals, stations
+from spokeflow.streaming.replay import catch_up
 from spokeflow.streaming.sinks import StreamingJob, latest_rows_table, merging_writer
 from tests.support.compare import assert_matches_sql
 from tests.support.failures import stopped_at_commit
 from tests.support.sessions import settings
-from tests.support.tables import at, frame, station, trip
+from tests.support.tables import at, frame, station, trip, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -27,11 +27,9 @@ def event(event_id, kind, minute, delay=0):
 
 
 def results_after_each(spark, output, build_job, deliveries):
-    inbox = Inbox(output / "inbox", schemas.DOCK_EVENTS)
-    for number, events in enumerate(deliveries):
-        frame(spark, "dock_events", events).write.parquet(f"{output}/next")
-        inbox.deliver(number, output / "next")
-        job = build_job(inbox.stream(), output)
+    for events in deliveries:
+        frame(spark, "dock_events", events).write.parquet(f"{output}/inbox", mode="append")
+        job = build_job(spark.readStream.schema(schemas.DOCK_EVENTS).parquet(f"{output}/inbox"), output)
         catch_up(spark, job)
         yield sorted(job.result().collect())
 
@@ -68,15 +66,15 @@ def test_joins_on_a_stateful_stream_keep_adaptive_execution(spark, output):
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
-def test_a_repeat_years_later_is_dropped_but_a_correction_is_not(spark, output):
+def test_a_repeat_years_later_is_dropped_but_a_correction_is_not(spark, tmp_path, output):
     deliveries = [trip(1, None), trip(1, None, loaded_at=at(days=900), bike_id=5), trip(1, 2, loaded_at=at(days=999))]
     for known in (1, 3, 3):
-        versions = replay(frame(spark, "trips", deliveries[:known]), "loaded_at", output, trips.trip_dedup)
+        versions = jobs.stream_trip_dedup(spark, write_tables(tmp_path / "in", trips=deliveries[:known]), output.path)
     assert {row.end_station_id for row in versions.collect()} == {None, 2} and versions.count() == 2
-    assert len(list(Path(output.path).glob("versions/_checkpoint/commits/[0-9]*"))) >= 3
+    assert len(list(Path(output.path).glob("*/versions/_checkpoint/commits/[0-9]*"))) >= 3
 
 
-def test_untimely_trips_are_diverted_and_the_last_timely_one_counts(spark, output):
+def test_untimely_trips_are_diverted_and_the_last_timely_one_counts(spark, tmp_path, output):
     rows = [
         trip(1, 2, rental_id=1, start_date=at(hours=24), loaded_at=at(hours=24)),
         trip(1, 2, rental_id=2, start_date=at(microseconds=3), loaded_at=at(hours=24, microseconds=3)),
@@ -84,9 +82,10 @@ def test_untimely_trips_are_diverted_and_the_last_timely_one_counts(spark, outpu
         trip(1, 2, rental_id=4, start_date=at(days=900), loaded_at=at(hours=24)),
         trip(None, 2, rental_id=5, loaded_at=at(hours=24)),
     ]
-    counts = replay(frame(spark, "trips", rows), "loaded_at", output, trips.hourly_routes)
+    counts = jobs.stream_hourly_routes(spark, write_tables(tmp_path / "in", trips=rows), output.path)
     assert sorted(counts.collect()) == [(at(), 1, 2, 1), (at(hours=24), 1, 2, 1)]
-    assert sorted(row.rental_id for row in spark.read.parquet(f"{output}/diverted").collect()) == [3, 4, 5]
+    diverted = spark.read.parquet(f"{output}/stream_hourly_routes/diverted")
+    assert sorted(row.rental_id for row in diverted.collect()) == [3, 4, 5]
 
 
 def test_a_delayed_event_fuses_two_spells(spark, output):
