@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, PAIR, START, complete_trips
 from spokeflow.plans.joins import RepeatedJoin, lookup_join
-from spokeflow.plans.lineage import materialize
+from spokeflow.plans.lineage import materialize, release
 
 # The iterations of one query share the shuffles of the matrix; only the factors move between them.
 _ITERATIONS_PER_QUERY = 4
@@ -30,10 +30,12 @@ def route_matrix_balancing(trips: DataFrame, iterations: int = 20) -> DataFrame:
     cells = materialize(cells)
     by_start, by_end = RepeatedJoin(cells, START), RepeatedJoin(cells, END)
 
-    end_factors = cells.select(END).distinct().withColumn("end_factor", F.lit(1.0))
+    stored = end_factors = cells.select(END).distinct().withColumn("end_factor", F.lit(1.0))
     for remaining in range(iterations, 0, -1):
         if remaining % _ITERATIONS_PER_QUERY == 1 and remaining < iterations:
             end_factors = materialize(end_factors)
+            release(stored)
+            stored = end_factors
         start_factors = (
             by_end.to(end_factors)
             .groupBy(START)

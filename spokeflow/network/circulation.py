@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.network.components import REGULAR_RIDES, named_components
-from spokeflow.network.propagation import least_labels
+from spokeflow.network.propagation import least_labels, with_regions
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import PAIR, both_ends, complete_trips
 from spokeflow.plans.concurrency import side_by_side
 from spokeflow.plans.joins import lookup_join
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.lineage import materialize, materialize_and_measure, release, scratch_scope
 
 
 def route_network_strong_components(trips: DataFrame, min_rides: int = REGULAR_RIDES) -> DataFrame:
@@ -40,19 +40,32 @@ def strong_components(nodes: DataFrame, arcs: DataFrame) -> DataFrame:
     Where the two agree, it lies in that lot's component. Nodes that differ in either cannot share a
     component, so the arcs between them go, and the search repeats on the pieces that are left.
     """
-    lots = nodes.selectExpr("node", "xxhash64(node) AS lot")
-    while True:
-        arcs, arc_count = materialize_and_measure(_without_loose_ends(arcs), F.count("*"))
-        if not arc_count:
-            return named_components(lots.groupBy("node").agg(F.min("lot").alias("lot")), "lot")
-        seeds = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("origin", F.xxhash64("node"))
-        ancestors, descendants = side_by_side(
-            arcs.sparkSession, partial(least_labels, arcs, seeds), partial(least_labels, arcs.toDF("dst", "src"), seeds)
-        )
-        labels = ancestors.toDF("node", "ancestor").join(descendants.toDF("node", "descendant"), "node")
-        lots = lots.unionByName(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS lot"))
-        pieces = labels.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS piece")
-        arcs = _with_both(arcs, pieces).where("src_piece = dst_piece").select("src", "dst")
+    own_lots = nodes.selectExpr("node", "xxhash64(node) AS lot")
+    settled, labels = own_lots.limit(0), None
+    with scratch_scope() as keep_only:
+        while True:
+            arcs, arc_count = materialize_and_measure(_without_loose_ends(arcs), F.count("*"))
+            keep_only(arcs, labels)
+            if not arc_count:
+                return named_components(own_lots.union(settled).groupBy("node").agg(F.min("lot").alias("lot")), "lot")
+            labels = _least_relatives(arcs, settled)
+            settled = labels.where("ancestor = descendant").selectExpr("node", "ancestor AS lot")
+            pieces = labels.where("ancestor != descendant").selectExpr("node", "struct(ancestor, descendant) AS piece")
+            arcs = _with_both(arcs, pieces).where("src_piece = dst_piece").select("src", "dst")
+
+
+def _least_relatives(arcs: DataFrame, settled: DataFrame) -> DataFrame:
+    """A stored table of each node's least ``ancestor`` and ``descendant``. Settled nodes have their lot as both."""
+    seeds = arcs.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("origin", F.xxhash64("node"))
+    forward = with_regions(arcs)
+    searches = (partial(least_labels, way, seeds) for way in (forward, forward.toDF("dst", "src", "network")))
+    ancestors, descendants = side_by_side(arcs.sparkSession, *searches)
+    both = ancestors.selectExpr("node", "origin AS ancestor").join(
+        descendants.selectExpr("node", "origin AS descendant"), "node"
+    )
+    labels = materialize(both.union(settled.select("node", "lot", "lot")))
+    release(ancestors, descendants)
+    return labels
 
 
 def _without_loose_ends(arcs: DataFrame) -> DataFrame:

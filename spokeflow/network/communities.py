@@ -1,7 +1,7 @@
 """Service zones within which most rides stay, by a parallel form of the Louvain method.
 
-In a sweep every node looks for the neighbouring community that raises modularity most. After a few
-sweeps the communities become the nodes of a smaller graph, until no move is worth making. Single
+In a sweep every node looks for the neighbouring community that raises modularity most. Once sweeps stop
+paying, the communities become the nodes of a smaller graph, until no move is worth making. Single
 stations then get a last chance to change zone. Choices depend only on ride counts and on hashes of
 ids, so the same input gives the same zones.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,12 @@ from spokeflow.network.components import connected_components
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
 from spokeflow.plans.joins import broadcast_if_few, lookup_join
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.lineage import materialize, materialize_and_measure, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# Moves are no longer worth making once all of them together would add less modularity than this.
-MIN_GAIN = 0.002
-_SWEEPS_PER_LEVEL = 3
-_FINAL_SWEEPS = 8
+# Sweeping ends once the moves on offer, or those of two sweeps in a row, add less modularity than this.
+MIN_GAIN = 0.001
 
 
 @dataclass(frozen=True)
@@ -61,15 +60,15 @@ def station_communities(trips: DataFrame) -> DataFrame:
     ends = both_ends(count_per_pair(one_way_trips(trips)), neighbour=(END, START), weight=("ride_count",) * 2)
     stations = graph = _Graph.stored(ends.withColumnRenamed("station_id", "node"))
     zones = stations.singletons()
-    while (moved := _move_nodes(graph, graph.singletons(), _SWEEPS_PER_LEVEL)) is not None:
-        merged = stations.look_up(zones, moved.selectExpr("node AS community", "community AS merged"))
-        zones = merged.selectExpr("node", "degree", "merged AS community")
-        graph, finer = _Graph.stored(graph.between(moved).selectExpr("a AS node", "b AS neighbour", "weight")), graph
-        if graph.edge_count == finer.edge_count:
-            break
-    zones = materialize(zones)
-    if (refined := _move_nodes(stations, zones, _FINAL_SWEEPS)) is not None:
-        zones = refined
+    with scratch_scope() as keep_only:
+        while (moved := _move_nodes(graph, graph.singletons())) is not None:
+            merged = stations.look_up(zones, moved.selectExpr("node AS community", "community AS merged"))
+            zones = materialize(merged.selectExpr("node", "degree", "merged AS community"))
+            graph = _Graph.stored(graph.between(moved).selectExpr("a AS node", "b AS neighbour", "weight"))
+            keep_only(zones, graph.edges)
+        if (refined := _move_nodes(stations, zones)) is not None:
+            zones = refined
+        keep_only(zones)
 
     # Moves can leave a zone in pieces. Splitting it into its connected parts only raises modularity.
     inside = stations.between(zones).selectExpr("node AS src", "if(a = b, neighbour, node) AS dst")
@@ -77,23 +76,38 @@ def station_communities(trips: DataFrame) -> DataFrame:
     return parts.join(zones, "node").selectExpr("node AS station_id", "degree", "component_id AS community_id")
 
 
-def _move_nodes(graph: _Graph, members: DataFrame, sweeps: int) -> DataFrame | None:
-    """The ``members`` after up to so many sweeps, or None if they are best left as they are."""
-    for sweep in range(sweeps):
-        moved, gain = materialize_and_measure(_sweep(graph, members, sweep), F.expr("coalesce(sum(gain), 0)"))
-        logger.info("Moves along %d edges offer %.4f of modularity", graph.edge_count, 2 * gain / graph.total_degree)
-        if 2 * gain < MIN_GAIN * graph.total_degree:
-            return members if sweep else None
-        members = moved.drop("gain")
-    return members
+def _move_nodes(graph: _Graph, members: DataFrame) -> DataFrame | None:
+    """The best division that sweeps from ``members`` lead to, or None if they are best left as they are.
+
+    Simultaneous moves can undo each other, so each sweep also measures what the one before has really gained.
+    """
+    tolerance = MIN_GAIN * graph.total_degree
+    totals = F.expr("struct(double(coalesce(sum(fit), 0)), double(coalesce(2 * sum(gain), 0)))")
+    best, best_fit, idle_sweeps = None, 0.0, 0
+    with scratch_scope() as keep_only:
+        for sweep in count():
+            moved, (fit, on_offer) = materialize_and_measure(_sweep(graph, members, sweep), totals)
+            logger.info("Moves on %d edges offer %.4f of modularity", graph.edge_count, on_offer / graph.total_degree)
+            if not sweep or fit >= best_fit + tolerance:
+                best, best_fit, idle_sweeps = members if sweep else None, fit, 0
+            else:
+                idle_sweeps += 1
+            if on_offer < tolerance or idle_sweeps == 2:
+                keep_only(best)
+                return best
+            members = moved
+            keep_only(best, members)
 
 
 def _sweep(graph: _Graph, members: DataFrame, seed: int) -> DataFrame:
-    """Every node's next ``community``, and the ``gain`` in rides of its best move, whether made or not.
+    """Every node's next ``community``, its ``fit`` in its present one, and the ``gain`` of its best move, in rides.
+
+    The fits add up to the present modularity times the total degree, but for a constant.
 
     All nodes move at once, so neighbours could swap places for ever. A move to a larger community is
     therefore always made, but any other only on the toss of a coin, and never by a node on its own.
     """
+    members = members.select("node", "degree", "community")
     volumes = members.groupBy("community").agg(F.sum("degree").alias("volume"))
     sized = graph.look_up(members, volumes)
     neighbours = sized.selectExpr("node AS neighbour", "community", "volume")
@@ -119,5 +133,6 @@ def _sweep(graph: _Graph, members: DataFrame, seed: int) -> DataFrame:
         "node",
         "degree",
         f"if({grows} OR ({heads} AND home.volume > degree), best.community, home.community) AS community",
+        "CAST(home.pull AS DECIMAL(28, 6)) AS fit",
         "CAST(best.pull - home.pull AS DECIMAL(28, 6)) AS gain",
     )

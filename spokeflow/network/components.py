@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spokeflow.operators.trips import PAIR, complete_trips
 from spokeflow.plans.chunks import map_chunks
 from spokeflow.plans.joins import lookup_join
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ def route_network_components(trips: DataFrame, min_rides: int = REGULAR_RIDES) -
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of undirected bigint edges ``src``, ``dst``, with its component's smallest node and size."""
-    renamings = []
+    renamings, contracted = [], []
     while True:
         # xxhash64 maps 64-bit integers one to one, so scrambling never confuses two nodes.
         scrambled = edges.selectExpr("xxhash64(src) AS src", "xxhash64(dst) AS dst", "src AS old_src", "dst AS old_dst")
@@ -49,9 +49,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("src", "dst"):
             edges = lookup_join(edges, names.toDF(end, "name"), [end]).withColumn(end, F.col("name")).drop("name")
         edges, edge_count = materialize_and_measure(edges.where("src != dst").distinct(), F.count("*"))
+        release(*contracted)
+        contracted = [edges]
         logger.info("%d edges are left after %d contractions", edge_count, len(renamings))
         if not edge_count:
-            return named_components(_final_names(renamings), "depth", "name")
+            break
+    members = materialize(_final_names(renamings))
+    release(*renamings, edges)
+    return named_components(members, "depth", "name")
 
 
 def named_components(members: DataFrame, *label: str) -> DataFrame:

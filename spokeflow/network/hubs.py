@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.network.components import REGULAR_RIDES
-from spokeflow.network.propagation import least_labels
+from spokeflow.network.propagation import least_labels, with_regions
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, PAIR, START, one_way_trips
 from spokeflow.plans.lineage import materialize
@@ -31,5 +31,6 @@ def travel_times_from_hubs(trips: DataFrame, stations: DataFrame, min_rides: int
     legs = routes.where(F.col("value_count") >= min_rides).selectExpr(
         f"{START} AS src", f"{END} AS dst", "travel_seconds", "1L AS leg_count"
     )
-    reached = least_labels(legs, hubs.selectExpr("node", "node AS origin"), costs=["travel_seconds", "leg_count"])
+    seeds = hubs.selectExpr("node", "node AS origin")
+    reached = least_labels(with_regions(legs), seeds, costs=["travel_seconds", "leg_count"])
     return reached.selectExpr("node AS station_id", "origin AS hub_id", "travel_seconds", "int(leg_count) AS leg_count")

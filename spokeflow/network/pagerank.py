@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
 from spokeflow.plans.joins import RepeatedJoin, lookup_join
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 logger = logging.getLogger(__name__)
 
@@ -43,10 +43,12 @@ def station_pagerank(trips: DataFrame, damping: float = 0.85, tolerance: float =
     state = stored.where("share = 0").select(START, guess.alias("guess"), guess.alias("last_guess"))
     momentum, misfit = _MOMENTUM, float("inf")
     while misfit > tolerance / (2 + tolerance):
+        earlier = state
         for _ in range(_STEPS_PER_QUERY):
             state = _step(arcs, state, momentum)
         promised = misfit * damping**_STEPS_PER_QUERY
         state, misfit = materialize_and_measure(state, F.expr(f"coalesce(max({_MISFIT}), 0D)"))
+        release(earlier)
         logger.info("PageRank misfit is down to %.2g", misfit)
         if misfit > promised:
             momentum = 0

@@ -1,8 +1,12 @@
-"""Spreading the least label along the arcs of a directed graph until nothing changes."""
+"""Spreading the least label along the arcs of a directed graph until nothing changes.
+
+A pass handles only the regions in which a label has just changed. A separate network that fits a task is one region,
+and is finished in one pass however long its paths are. In a larger network the arcs out of each node are a region of
+their own, so a pass relaxes just the frontier, and no task gets a whole network or a whole hub.
+"""
 
 from __future__ import annotations
 
-import heapq
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -12,63 +16,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.network.components import connected_components
 from spokeflow.plans.chunks import map_chunks
-from spokeflow.plans.joins import lookup_join
-from spokeflow.plans.lineage import materialize_and_measure
+from spokeflow.plans.joins import broadcast_if_few, lookup_join
+from spokeflow.plans.lineage import materialize, materialize_and_measure, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+MAX_REGION_ARCS = 500_000
+
+
+def with_regions(arcs: DataFrame) -> DataFrame:
+    """Stored arcs ``src``, ``dst`` with their connected ``network``, which is null if it is too large for a task."""
+    with scratch_scope() as keep_only:
+        networks = connected_components(arcs.select("src", "dst")).selectExpr("node AS src", "component_id AS network")
+        placed = lookup_join(arcs, networks, ["src"])
+        sized = lookup_join(placed, placed.groupBy("network").count(), ["network"])
+        network = F.when(F.col("count") <= MAX_REGION_ARCS, F.col("network"))
+        stored = materialize(sized.select(*arcs.columns, network.alias("network")))
+        keep_only(stored)
+    return stored
+
 
 def least_labels(arcs: DataFrame, seeds: DataFrame, costs: Sequence[str] = ()) -> DataFrame:
     """For each ``node`` that a seed reaches, the least (costs..., ``origin``) over all paths to it.
 
-    ``arcs`` has ``src``, ``dst`` and the non-negative ``costs``, which add up along a path. ``seeds`` has
-    ``node`` and ``origin``. All are bigint.
-
-    In each pass a task follows paths as far as its own arcs allow. Arcs are grouped by the origin
-    that has reached them, which brings a neighbourhood into one task, so a pass covers many hops.
+    ``arcs`` come from ``with_regions`` and have the non-negative ``costs``, which add up along a path. ``seeds`` has
+    ``node`` and ``origin``. All are bigint. The result is a stored table, with a further column ``changed``.
     """
     label = [*costs, "origin"]
     schema = ", ".join(f"{name} bigint" for name in ("node", *label))
-    labels = seeds.selectExpr("node", *(f"0L AS {cost}" for cost in costs), "origin", "true AS changed")
-    steps = arcs.selectExpr("src", "dst", *(f"{cost} AS step_{cost}" for cost in costs), "0L AS step_origin")
-    while True:
-        labelled = lookup_join(steps, labels.withColumnRenamed("node", "src"), ["src"]).hint("rebalance", "origin")
-        offers = map_chunks(labelled, partial(_follow_paths, label), schema).withColumn("changed", F.lit(True))
-        best = (
-            labels.withColumn("changed", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min(F.struct(*label, "changed")).alias("best"))
-        )
-        labels, changed_count = materialize_and_measure(best.select("node", "best.*"), F.count_if("changed"))
-        logger.info("%d labels improved", changed_count)
-        if not changed_count:
-            return labels.drop("changed")
-
-
-def _follow_paths(label: Sequence[str], arcs: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm over these arcs, from the nodes whose label has just changed."""
+    steps = arcs.selectExpr("src", "dst", "network", *(f"{c} AS step_{c}" for c in costs), "0L AS step_origin")
+    with scratch_scope() as keep_only:
+        labels = seeds.selectExpr("node", *(f"0L AS {cost}" for cost in costs), "origin", "true AS changed")
+        while True:
+            labels, changed_count = materialize_and_measure(labels, F.count_if("changed"))
+            keep_only(labels)
+            if not changed_count:
+                return labels
+            frontier = broadcast_if_few(labels.where("changed").selectExpr("node AS src", *label), changed_count)
+            active, arc_count = materialize_and_measure(_in_changed_regions(steps, frontier), F.count("*"))
+            logger.info("%d changed labels send %d arcs to be relaxed", changed_count, arc_count)
+            task_key = F.coalesce("network", F.xxhash64("src", "dst"))
+            together = active.repartition(task_key).sortWithinPartitions("network")
+            offers = map_chunks(together, partial(_relax, label), schema).withColumn("changed", F.lit(True))
+            both = labels.withColumn("changed", F.lit(False)).unionByName(offers)
+            labels = both.groupBy("node").agg(F.min(F.struct(*label, "changed")).alias("best")).select("node", "best.*")
+
+
+def _in_changed_regions(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The arcs out of the frontier, with its labels, and all other arcs of the small networks that it touches."""
+    labelled = lookup_join(arcs, frontier, ["src"])
+    started = labelled.where("origin IS NOT NULL")
+    return started.unionByName(labelled.where("origin IS NULL").join(started.select("network").distinct(), "network"))
+
+
+def _relax(label: Sequence[str], arcs: pa.Table) -> pa.Table:
+    """The Bellman-Ford algorithm over these arcs. Each step relaxes at once all arcs out of the improved nodes."""
     arcs = arcs.sort_by("src")
-    sources, firsts, degrees = np.unique(arcs["src"].to_numpy(), return_index=True, return_counts=True)
-    outgoing = dict(zip(sources.tolist(), map(slice, firsts, firsts + degrees)))
-    targets = arcs["dst"].to_numpy()
-    steps = np.column_stack([arcs[f"step_{name}"].to_numpy() for name in label])
-
-    reached = arcs.take(firsts).drop_null().to_pydict()
-    best = dict(zip(reached["src"], zip(*(reached[name] for name in label))))
-    queue = sorted((best[node], node) for node, changed in zip(reached["src"], reached["changed"]) if changed)
-    improved = {}
-    while queue:
-        value, node = heapq.heappop(queue)
-        if value > best[node] or node not in outgoing:
-            continue
-        span = outgoing[node]
-        for target, offer in zip(targets[span].tolist(), map(tuple, (steps[span] + value).tolist())):
-            if offer < value:
-                raise OverflowError(f"The cost of a path through node {node} does not fit 64 bits")
-            if target not in best or offer < best[target]:
-                best[target] = improved[target] = offer
-                heapq.heappush(queue, (offer, target))
-    rows = np.array([(node, *value) for node, value in improved.items()], np.int64).reshape(-1, len(label) + 1)
-    return pa.table(list(rows.T), names=["node", *label])
+    nodes, ends = np.unique(np.append(arcs["src"], arcs["dst"]), return_inverse=True)
+    src, dst = np.split(ends, 2)
+    first_arc = np.searchsorted(src, np.arange(len(nodes) + 1))
+    steps = np.column_stack([arcs[f"step_{name}"] for name in label])
+
+    best, reached = np.zeros((len(nodes), len(label)), np.int64), np.zeros(len(nodes), bool)
+    best[src] = np.column_stack([arcs[name].fill_null(0) for name in label])
+    reached[src] = arcs["origin"].is_valid()
+    frontier, improved = np.flatnonzero(reached), np.zeros(len(nodes), bool)
+    while len(frontier):
+        degrees = first_arc[frontier + 1] - first_arc[frontier]
+        out = np.repeat(first_arc[frontier + 1] - np.cumsum(degrees), degrees) + np.arange(degrees.sum())
+        offers = best[src[out]] + steps[out]
+        if (offers[:, :-1] < 0).any():
+            raise OverflowError("The cost of a path does not fit 64 bits")
+        # The present labels stand first, so that the stable sort lets them win ties against the offers.
+        holders = np.unique(dst[out][reached[dst[out]]])
+        targets, values = np.append(holders, dst[out]), np.vstack([best[holders], offers])
+        order = np.lexsort([*values.T[::-1], targets])
+        winners = order[np.diff(targets[order], prepend=-1) != 0]
+        winners = winners[winners >= len(holders)]
+        frontier = targets[winners]
+        best[frontier], reached[frontier], improved[frontier] = values[winners], True, True
+    return pa.table([nodes[improved], *best[improved].T], names=["node", *label])

@@ -2,16 +2,18 @@
 
 This is a transportation problem for each town, and one town may be too large for a task. A first
 plan pairs surpluses with shortages in their order along a space-filling curve. Its moves are then
-dealt into small groups, and each group is replaced by the cheapest moves with the same effect. A town
-that fits one group is thereby solved exactly. A larger one is regrouped, from town-wide samples down
-to neighbourhoods, until its cost stops falling. The plan is complete and valid after every step.
+dealt into small groups, from town-wide samples down to neighbourhoods, and each group is replaced by
+the cheapest moves with the same effect. The plan is complete and valid after every step.
+
+Every town is held to one rule. Linear programming duality gives a lower bound on its cost, and the town
+is finished when it comes within ``MAX_EXCESS`` of that, or when regrouping has stopped lowering its cost.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from itertools import count
+import math
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,19 @@ from spokeflow.operators.routes import count_per_pair
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import both_ends, one_way_trips
 from spokeflow.plans.concurrency import spread
-from spokeflow.plans.lineage import materialize_and_measure
+from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.lineage import materialize, materialize_and_measure, scratch_scope
 from spokeflow.plans.running import GroupSum, Previous, RunningSum, with_running
 
 logger = logging.getLogger(__name__)
 
 MOVES_PER_GROUP = 256
-# Large towns are regrouped until a full cycle of groupings saves less than this share of their cost.
-MIN_SAVING = 0.01
+MAX_EXCESS = 0.1
+# A town has converged when a full cycle of groupings saves less than this share of its cost.
+MIN_SAVING = 0.002
 
 _STATION = "struct<curve: bigint, id: bigint, latitude: double, longitude: double>"
-_MOVES = f"town string, source {_STATION}, sink {_STATION}, bikes bigint, cost double, exact boolean"
+_MOVES = f"town string, source {_STATION}, sink {_STATION}, bikes bigint, cost double, group bigint, price double"
 # The Z-order curve: the bits of the three axes, in steps of 8 metres, interleaved.
 _CURVE = """aggregate(sequence(20, 0), 0L, (code, place) -> code * 8
     + getbit(floor(x * 128) + 1048576, place) * 4
@@ -46,12 +50,7 @@ _CURVE = """aggregate(sequence(20, 0), 0L, (code, place) -> code * 8
 
 def rebalancing_plan(trips: DataFrame, stations: DataFrame, moves_per_group: int = MOVES_PER_GROUP) -> DataFrame:
     """Moves within each town that bring every station's surplus to exactly 0, at few bike-kilometres."""
-    first_plan = _pair_along_curve(_surpluses(trips, stations))
-    moves, open_count = materialize_and_measure(
-        _improve(first_plan, moves_per_group, "source", stride=1, shift=0), F.expr("count_if(NOT exact)")
-    )
-    if open_count:
-        moves = moves.where("exact").unionByName(_refine(moves.where("NOT exact"), moves_per_group))
+    moves = _optimised(_pair_along_curve(_surpluses(trips, stations)), moves_per_group)
     distance = geodesic_km("source.latitude", "source.longitude", "sink.latitude", "sink.longitude")
     return (
         moves.groupBy("source", "sink", "town")
@@ -95,37 +94,71 @@ def _pair_along_curve(surpluses: DataFrame) -> DataFrame:
     ).where("bikes > 0")
 
 
-def _refine(moves: DataFrame, group_size: int) -> DataFrame:
-    town_totals = moves.groupBy("town").agg(F.count("*").alias("move_count"), F.sum("cost").alias("cost"))
-    largest_town, cost = town_totals.agg(F.max("move_count"), F.sum("cost")).first()
-    for cycle in count(1):
-        cost_before = cost
-        for stride in _strides(largest_town, group_size):
-            for end in ("sink", "source"):
-                # Shifting by the golden ratio puts each cycle's borders where no earlier cycle had them.
-                shift = int(cycle * 0.618 * group_size * stride)
-                moves, cost = materialize_and_measure(_improve(moves, group_size, end, stride, shift), F.sum("cost"))
-        logger.info("Large towns cost %.0f bike-kilometres after %d cycles", cost, cycle)
-        if cost >= (1 - MIN_SAVING) * cost_before:
-            return moves
+def _optimised(moves: DataFrame, group_size: int) -> DataFrame:
+    finished, towns = None, moves.selectExpr("town", "0D AS cost", "0D AS bound").limit(0)
+    with scratch_scope() as keep_only:
+        for cycle in count():
+            moves = materialize(_improve(moves, group_size, "source", level=0, cycle=cycle))
+            towns, (largest_open, cost, bound) = materialize_and_measure(
+                _judged(moves, towns), F.expr("struct(max(if(done, NULL, move_count)), sum(cost), sum(bound))")
+            )
+            logger.info("After %d cycles, towns that need at least %s bike-kilometres cost %s", cycle, bound, cost)
+            done, moves = (
+                lookup_join(moves, towns.where(condition).select("town"), ["town"], "inner")
+                for condition in ("done", "NOT done")
+            )
+            finished = done if finished is None else finished.union(done)
+            if not largest_open:
+                return finished
+            finished = materialize(finished)
+            levels = range(1 + math.ceil(math.log(math.ceil(largest_open / group_size), 4)))
+            for level, end in list(product(levels, ("source", "sink")))[1:]:
+                moves = materialize(_improve(moves, group_size, end, level, cycle))
+                keep_only(moves, finished, towns)
+
+
+def _judged(moves: DataFrame, before: DataFrame) -> DataFrame:
+    """Each town's ``cost``, the best lower ``bound`` so far, and whether it is ``done``.
+
+    Price a bike anywhere at the cheapest offer, delivery included, of the sources in one town-wide group. Prices then
+    differ by no more than the distance, so no plan costs less than the rise in the value of the bikes that it moves.
+    """
+    offers = moves.where("group = 0").groupBy("town").agg(F.expr("collect_set(struct(source, price)) AS offers"))
+
+    def value(station: str) -> str:
+        return f"array_min(transform(offers, offer -> offer.price + {_great_circle_km('offer.source', station)}))"
+
+    towns = (
+        lookup_join(moves, offers, ["town"])
+        .withColumn("rise", F.expr(f"bikes * ({value('sink')} - {value('source')})"))
+        .groupBy("town")
+        .agg(F.count("*").alias("move_count"), F.sum("cost").alias("cost"), F.sum("rise").alias("rise"))
+        .join(before.selectExpr("town", "cost AS last_cost", "bound AS last_bound"), "town", "left")
+        .withColumn("bound", F.greatest("rise", "last_bound"))
+    )
+    done = f"cost <= {1 + MAX_EXCESS}D * bound OR coalesce(cost >= {1 - MIN_SAVING}D * last_cost, false)"
+    return towns.selectExpr("town", "move_count", "cost", "bound", f"{done} AS done")
+
 
+def _great_circle_km(a: str, b: str) -> str:
+    north, east = (f"pow(sin(radians({b}.{name} - {a}.{name}) / 2), 2)" for name in ("latitude", "longitude"))
+    haversine = f"{north} + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * {east}"
+    return f"{2 * MEAN_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))"
 
-def _strides(move_count: int, group_size: int) -> Iterator[int]:
-    stride = -(-move_count // group_size)
-    while stride > 1:
-        yield stride
-        stride //= 4
-    yield 1
 
+def _improve(moves: DataFrame, group_size: int, end: str, level: int, cycle: int) -> DataFrame:
+    """Solve groups of evenly spaced moves, in the order in which the curve passes their ``end``.
 
-def _improve(moves: DataFrame, group_size: int, end: str, stride: int, shift: int) -> DataFrame:
-    """Solve groups of every ``stride``-th move, in the order in which the curve passes their ``end``."""
+    At level 0 a group spans its whole town, and at each further level a quarter as much.
+    """
     order = ["source", "sink"] if end == "source" else ["sink", "source"]
     ranked = with_running(
         moves.select("town", "source", "sink", "bikes"), ["town"], order, rank=RunningSum("1"), in_town=GroupSum("1")
     )
-    position = f"(rank - 1 + {shift})"
-    group = F.expr(f"{position} div {group_size * stride} * {stride} + {position} % {stride}")
+    ranked = ranked.withColumn("stride", F.ceil(F.col("in_town") / (group_size * 4**level)))
+    # Shifting by the golden ratio puts each cycle's borders where no earlier cycle had them.
+    position = f"((rank + floor({cycle * 0.618 * group_size}D * stride)) % in_town)"
+    group = F.expr(f"{position} div ({group_size} * stride) * stride + {position} % stride")
     grouped = spread(ranked.withColumn("group", group), "town", "group")
     return grouped.groupBy("town", "group").applyInArrow(_solve_group, _MOVES)
 
@@ -136,7 +169,7 @@ def _solve_group(moves: pa.Table) -> pa.Table:
     sinks, demand, sink_vectors = _stations_at(moves, "sink")
     chords = np.linalg.norm(source_vectors[:, None] - sink_vectors[None], axis=2)
     km = 2 * MEAN_RADIUS_KM * np.arcsin(np.minimum(chords / 2, 1))
-    bikes = cheapest_transport(supply, demand, km)
+    bikes, prices = cheapest_transport(supply, demand, km)
     used = np.nonzero(bikes)
     return pa.table(
         {
@@ -145,7 +178,8 @@ def _solve_group(moves: pa.Table) -> pa.Table:
             "sink": sinks.take(used[1]),
             "bikes": bikes[used],
             "cost": bikes[used] * km[used],
-            "exact": pa.repeat(moves["in_town"][0].as_py() == moves.num_rows, len(used[0])),
+            "group": pa.repeat(moves["group"][0], len(used[0])),
+            "price": prices[used[0]],
         }
     )
 

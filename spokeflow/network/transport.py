@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 
-def cheapest_transport(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Whole amounts from each source to each sink at the least total cost, by successive shortest paths.
+def cheapest_transport(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whole amounts from each source to each sink at the least total cost, and the sources' prices.
 
-    Supply and demand must have the same total. Prices on both keep every reduced cost non-negative.
+    Supply and demand must have the same total. The method is successive shortest paths. At the final prices, every
+    sink is served only by the sources for which price plus cost is least.
     """
     wanted = demand.copy()
     flow = np.zeros(cost.shape, np.int64)
@@ -25,7 +26,7 @@ def cheapest_transport(supply: np.ndarray, demand: np.ndarray, cost: np.ndarray)
                 flow[arc] -= amount
             spare -= amount
             wanted[goal] -= amount
-    return flow
+    return flow, source_price
 
 
 def _cheapest_path(

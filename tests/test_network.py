@@ -1,11 +1,12 @@
 import itertools
+import logging
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from spokeflow.network import jobs
+from spokeflow.network import jobs, propagation
 from spokeflow.network.balancing import route_matrix_balancing
 from spokeflow.network.circulation import route_network_strong_components, strong_components
 from spokeflow.network.communities import station_communities
@@ -14,6 +15,7 @@ from spokeflow.network.hubs import travel_times_from_hubs
 from spokeflow.network.pagerank import station_pagerank
 from spokeflow.network.rebalancing import rebalancing_plan
 from spokeflow.network.transport import cheapest_transport
+from spokeflow.sources.locations import shared_folder
 from spokeflow.sources.readers import read_trips
 from spokeflow.sql_specs import expand
 from tests.support.compare import assert_same_rows, run_sql, tuples
@@ -65,6 +67,23 @@ def test_travel_times_follow_long_chains_and_prefer_fewer_legs(spark):
     assert_same_rows(found.collect(), [(i, 0, 10 * i, i - (i >= 2)) for i in range(501)])
 
 
+def test_later_passes_handle_only_changed_regions_and_keep_no_more_tables(spark, caplog, monkeypatch):
+    caplog.set_level(logging.INFO, propagation.__name__)
+    monkeypatch.setattr(propagation, "MAX_REGION_ARCS", 60)
+    small_chain, large_star = [(n, n + 1) for n in range(50)], [(100, 100 + n) for n in range(1, 100)]
+    tail = [(n, n + 1) for n in range(199, 204)]
+    arcs = spark.createDataFrame(small_chain + large_star + tail, "src bigint, dst bigint")
+    arcs = propagation.with_regions(arcs.selectExpr("*", "1L AS legs"))
+    tables_before = len(shared_folder(spark).names())
+
+    found = propagation.least_labels(arcs, spark.range(0, 101, 100).selectExpr("id AS node", "id AS origin"), ["legs"])
+    legs = {n: n for n in range(51)} | {100: 0} | {n: max(1, n - 198) for n in range(101, 205)}
+    assert dict(found["node", "legs"].collect()) == legs
+    passes = [record.args[1] for record in caplog.records if record.name == propagation.__name__]
+    assert passes == [50 + 99, 50 + 1, 1, 1, 1, 1, 0]
+    assert len(shared_folder(spark).names()) == tables_before + 1
+
+
 def test_pagerank_on_sample_tables(spark, sample_dir):
     expected = exact_pagerank(tuples(run_sql(ONE_WAY_ROUTES, sample_dir)))
     assert dict(jobs.station_pagerank(spark, sample_dir).collect()) == pytest.approx(expected, rel=1e-3)
@@ -115,7 +134,9 @@ def test_transport_is_as_cheap_as_the_best_of_all_assignments(seed):
     givers, takers = rng.integers(0, 4, 7), rng.integers(0, 3, 7)
     supply, demand = np.bincount(givers, minlength=4), np.bincount(takers, minlength=3)
     cost = rng.integers(0, 6, (4, 3)).astype(float)
-    flow = cheapest_transport(supply, demand, cost)
+    flow, prices = cheapest_transport(supply, demand, cost)
+    offers = prices[:, None] + cost
+    assert (offers == offers[supply > 0].min(axis=0))[flow > 0].all()
     assert (flow >= 0).all() and (flow.sum(axis=1) == supply).all() and (flow.sum(axis=0) == demand).all()
     assert (flow * cost).sum() == min(cost[givers, order].sum() for order in set(itertools.permutations(takers)))
 
@@ -127,7 +148,7 @@ def assert_plan_settles(moves, stations, max_excess):
         givers, takers = ([i for i, s in stations.items() if s[0] == town and sign * s[3] > 0] for sign in (1, -1))
         gives, takes = (np.array([stations[i][1:] for i in ids], float) for ids in (givers, takers))
         km = exact_km(gives[:, :1], gives[:, 1:2], takes[:, 0], takes[:, 1])
-        least += (cheapest_transport(gives[:, 2].astype(int), -takes[:, 2].astype(int), km) * km).sum()
+        least += (cheapest_transport(gives[:, 2].astype(int), -takes[:, 2].astype(int), km)[0] * km).sum()
         allowed.update(zip(itertools.product(givers, takers, [town]), km.ravel()))
 
     left = {station_id: surplus for station_id, (_, _, _, surplus) in stations.items()}
@@ -137,6 +158,7 @@ def assert_plan_settles(moves, stations, max_excess):
         left[move.to_station_id] += move.bikes
     assert not any(left.values())
     assert sum(move.bike_km for move in moves) <= (1 + max_excess) * least
+    return least
 
 
 def test_rebalancing_on_sample_tables(spark, sample_dir):
@@ -152,7 +174,8 @@ def test_rebalancing_on_sample_tables(spark, sample_dir):
     assert_plan_settles(jobs.rebalancing_plan(spark, sample_dir).collect(), stations, max_excess=0.01)
 
 
-def test_rebalancing_a_town_much_larger_than_one_group(spark):
+def test_rebalancing_a_town_much_larger_than_one_group(spark, caplog):
+    caplog.set_level(logging.INFO, "spokeflow.network.rebalancing")
     rng = np.random.default_rng(3)
     latitudes, longitudes = rng.normal(-17, 0.03, 600), (rng.normal(180, 0.03, 600) + 180) % 360 - 180
     starts = np.where(rng.random(6000) < 1 / 3, 0, rng.integers(0, 600, 6000))
@@ -162,7 +185,9 @@ def test_rebalancing_a_town_much_larger_than_one_group(spark):
     registry = [station(i, latitudes[i], longitudes[i], town="Big") for i in range(600)] + [station(600, 0, 0)]
     rides = [trip(a, b) for a, b in zip(starts, ends)] + [trip(1, 600), trip(None, 2), trip(3, 999)]
     plan = rebalancing_plan(frame(spark, "trips", rides), frame(spark, "stations", registry), moves_per_group=64)
-    assert_plan_settles(plan.collect(), stations, max_excess=0.15)
+    least = assert_plan_settles(plan.collect(), stations, max_excess=0.15)
+    _, lower_bound, _ = caplog.records[-1].args
+    assert 0.5 * least < lower_bound < 1.006 * least
 
 
 @pytest.mark.parametrize("job", [jobs.station_pagerank, jobs.station_communities, jobs.rebalancing_plan])
