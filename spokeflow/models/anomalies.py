@@ -1,7 +1,9 @@
 """Scoring rentals for signs of theft, misuse or dock faults, without labels.
 
 Each rental is checked for a number of warning signs. A sign scores by how rare it is in the data
-itself: one that a thousandth of all rentals show is worth about ten bits. The score is their sum.
+itself: one that a thousandth of all rentals show is worth about ten bits. Small terms for an
+unusual pace and an unusual hour are added, which rank the rentals that show the same signs or none.
+Every rental counts once, in its latest version, so redeliveries change no score.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from spokeflow.operators.endpoints import with_distance
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, PAIR, START, current_rentals
 from spokeflow.plans.joins import lookup_join
-from spokeflow.plans.lineage import materialize_and_measure
+from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.percentiles import exact_percentiles, frequencies
 from spokeflow.plans.running import GroupSum, Previous, RunningSum, with_running
 from spokeflow.quality.audit import ROW_DEFECTS
 
@@ -51,18 +54,30 @@ SIGNS = (
 # Until a route has many rides, its spread in the logarithm of duration is taken to be near this.
 TYPICAL_SPREAD = 0.35
 _PRIOR_RIDES = 10
+# The width of the middle half of a normal distribution, in standard deviations.
+_QUARTILE_RANGE = 1.349
+_PACE_WEIGHT, _HOUR_WEIGHT = 0.5, 0.25
 
 
 def ride_anomaly_scores(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Every rental's ``score``, its ``signs`` from rarest to commonest, and the ``suspicion`` of the rarest."""
     tests = (f"coalesce({sign.test}, false) AS {sign.name}" for sign in SIGNS)
+    sign_counts = (F.count_if(sign.name).alias(sign.name) for sign in SIGNS)
+    hour_counts = F.array(*(F.expr(f"count_if(hour(start_date) = {hour})") for hour in range(24))).alias("hours")
     checked, counts = materialize_and_measure(
-        _in_context(trips, stations).selectExpr("rental_id", "bike_id", *PAIR, "start_date", *tests),
-        F.struct(F.count("*").alias("rentals"), *(F.count_if(sign.name).alias(sign.name) for sign in SIGNS)),
+        _in_context(trips, stations).selectExpr("rental_id", "bike_id", *PAIR, "start_date", "slowness", *tests),
+        F.struct(F.count("*").alias("rentals"), hour_counts, *sign_counts),
     )
     rarest_first = sorted(SIGNS, key=lambda sign: counts[sign.name])
     bits = {sign: math.log2((counts["rentals"] + 2) / (counts[sign.name] + 1)) for sign in SIGNS}
-    score = " + ".join(f"if({sign.name}, {bits[sign]}D, 0D)" for sign in SIGNS)
+    hour_bits = ", ".join(f"{math.log2((counts['rentals'] + 2) / (count + 1))}D" for count in counts["hours"])
+    score = " + ".join(
+        [
+            *(f"if({sign.name}, {bits[sign]}D, 0D)" for sign in SIGNS),
+            f"{_PACE_WEIGHT}D * coalesce(log2(1 + slowness * slowness), 0D)",
+            f"{_HOUR_WEIGHT}D * coalesce(get(array({hour_bits}), hour(start_date)), 0D)",
+        ]
+    )
     suspicions = ", ".join(f"if({sign.name}, '{sign.suspicion}', NULL)" for sign in rarest_first)
     names = ", ".join(f"if({sign.name}, '{sign.name}', NULL)" for sign in rarest_first)
     return checked.selectExpr(
@@ -78,29 +93,29 @@ def ride_anomaly_scores(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _in_context(trips: DataFrame, stations: DataFrame) -> DataFrame:
     """Each rental with its route's distance, its ``slowness`` in standard deviations, and its bike's history."""
+    rentals = materialize(current_rentals(trips, "duration"))
     # A rental without a bike or a start has no history, and forms a group of its own.
-    rentals = current_rentals(trips, "duration").withColumn(
-        "loner", F.expr("if(bike_id IS NULL OR start_date IS NULL, rental_id, NULL)")
-    )
     followed = with_running(
-        rentals,
+        rentals.withColumn("loner", F.expr("if(bike_id IS NULL OR start_date IS NULL, rental_id, NULL)")),
         ["bike_id", "loner"],
         ["start_date", "rental_id"],
         before=Previous(f"struct({END}, end_date)"),
         position=RunningSum("1"),
         bike_rentals=GroupSum("1"),
     )
-    return lookup_join(followed, _route_norms(trips, stations), PAIR).selectExpr(
+    measured = with_distance(followed, station_points(stations))
+    return lookup_join(measured, _route_norms(rentals), PAIR).selectExpr(
         "*",
         "(ln(duration) - usual_log) / log_spread AS slowness",
         "loner IS NULL AND position = bike_rentals AS is_last_of_bike",
     )
 
 
-def _route_norms(trips: DataFrame, stations: DataFrame) -> DataFrame:
-    log = "if(duration BETWEEN 60 AND 7200, ln(duration), NULL)"
-    squares = f"count({log}) * var_pop({log}) + {_PRIOR_RIDES * TYPICAL_SPREAD**2}D"
-    norms = trips.groupBy(*PAIR).agg(
-        F.expr(f"avg({log}) AS usual_log"), F.expr(f"sqrt(({squares}) / (count({log}) + {_PRIOR_RIDES})) AS log_spread")
+def _route_norms(rentals: DataFrame) -> DataFrame:
+    """Each route's median and spread, from quartiles so that an extreme ride cannot make itself look usual."""
+    durations = frequencies(rentals.where("duration >= 60"), PAIR, "duration")
+    quartiles = {"low": 0.25, "median": 0.5, "high": 0.75}
+    squares = f"value_count * pow(ln(high / low) / {_QUARTILE_RANGE}D, 2) + {_PRIOR_RIDES * TYPICAL_SPREAD**2}D"
+    return exact_percentiles(durations, PAIR, "duration", quartiles, interpolate=False).selectExpr(
+        *PAIR, "ln(median) AS usual_log", f"sqrt(({squares}) / (value_count + {_PRIOR_RIDES})) AS log_spread"
     )
-    return with_distance(norms, station_points(stations)).select(*norms.columns, "distance_km")

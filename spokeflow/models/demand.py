@@ -1,14 +1,16 @@
 """Each station's daily departures a week ahead.
 
-The network's total for a weekday is extrapolated from recent weeks. A station gets its share of that,
-learnt separately for weekdays and weekends. Recent days weigh more in both.
+The network's total for a weekday is extrapolated from all earlier weeks. A station gets its share of
+that, learnt separately for weekdays and weekends. Recent days weigh more in both.
 """
 
 from __future__ import annotations
 
+import math
 import statistics
 from collections.abc import Mapping
 from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +21,8 @@ from spokeflow.operators.trips import START, dated_trips
 from spokeflow.plans.lineage import materialize
 
 HALF_LIFE_DAYS = 21
-TREND_WEEKS = 8
-MAX_WEEKLY_GROWTH = 1.1
+# Today's growth is taken to have held this much less with each week back, so it never compounds without limit.
+TREND_DAMPING = 0.9
 
 _WEEK = timedelta(7)
 
@@ -79,14 +81,30 @@ def _rides_per_weight(history: DataFrame, cutoff: date) -> Column:
 
 
 def _network_forecast(totals: Mapping[date, int], day: date) -> float:
-    """The weighted mean of the same weekday in recent weeks, each grown at the median weekly rate."""
-    recent = {past: rides for past, rides in totals.items() if past >= day - TREND_WEEKS * _WEEK}
-    rates = [rides / recent[past - _WEEK] for past, rides in recent.items() if past - _WEEK in recent]
-    growth = min(max(statistics.median(rates or [1]), 1 / MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH)
-    weeks_back = [weeks for weeks in range(1, TREND_WEEKS + 1) if day - weeks * _WEEK >= min(totals)]
+    """The weighted mean of the same weekday in all earlier weeks, each grown to the present."""
+    weeks_back = range(1, (day - min(totals)) // _WEEK + 1)
     if not weeks_back:
         return statistics.fmean(totals.values())
+    growth = _weekly_log_growth(totals)
+    grown = accumulate(growth * TREND_DAMPING ** (weeks - 1) for weeks in weeks_back)
     return statistics.fmean(
-        [totals.get(day - weeks * _WEEK, 0) * growth**weeks for weeks in weeks_back],
-        [0.5 ** (7 * weeks / HALF_LIFE_DAYS) for weeks in weeks_back],
+        [totals.get(day - weeks * _WEEK, 0) * math.exp(log) for weeks, log in zip(weeks_back, grown)],
+        [_recency(weeks * _WEEK) for weeks in weeks_back],
     )
+
+
+def _weekly_log_growth(totals: Mapping[date, int]) -> float:
+    """The weighted median of every day's change on the week before. No change has one vote, which steadies few days."""
+    last = max(totals)
+    changes = [(0.0, 1.0)] + [
+        (math.log(rides / totals[day - _WEEK]), _recency(last - day))
+        for day, rides in totals.items()
+        if day - _WEEK in totals
+    ]
+    changes.sort()
+    votes = list(accumulate(weight for _, weight in changes))
+    return next(change for (change, _), so_far in zip(changes, votes) if 2 * so_far >= votes[-1])
+
+
+def _recency(age: timedelta) -> float:
+    return 0.5 ** (age.days / HALF_LIFE_DAYS)

@@ -1,7 +1,7 @@
 """Where a station stands, judging only by its rides to and from registered stations.
 
 Ride times say roughly how far away each partner is. The estimate starts among the nearest partners
-and moves, step by step, to the point that best agrees with all those distances. Partners that
+and moves, until it settles, to the point that best agrees with all those distances. Partners that
 disagree strongly, such as those reached by a wrong id, lose their say.
 """
 
@@ -10,20 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.coordinates import AXES, cartesian_km, chord2_km, surface_degrees
+from spokeflow.functions.coordinates import AXES, cartesian_km, chord2_km, onto_surface, surface_degrees
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
 from spokeflow.plans.joins import RepeatedJoin, lookup_join
-from spokeflow.plans.lineage import materialize
+from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 # Rides outside these limits say nothing about distance, nor do partners farther off than a town is wide.
 PLAUSIBLE_DURATION = "duration BETWEEN 30 AND 7200"
 TOWN_KM = 15
-# Seconds for docking and per kilometre, for a network with too few rides to learn its own.
-DEFAULT_PACE = (60.0, 360.0)
+# Two imagined links, as kilometres and seconds, which set the pace as far as the real ones leave it open.
+PRIOR_LINKS = ((0.5, 240.0), (3.0, 1140.0))
+# An estimate has settled when a step moves it by less than this.
+TOLERANCE_KM = 0.005
 
+# About a tenth of what one real ride weighs.
+_PRIOR_WEIGHT = 0.1
+_FASTEST_SECONDS_PER_KM = 60.0
+# The steps of one query share a single shuffle of the links.
+_STEPS_PER_QUERY = 6
 
-def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int = 3, steps: int = 4) -> DataFrame:
+
+def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int = 3) -> DataFrame:
     """An estimated point for every id with enough registered partners. Those ``known`` show how good it is.
 
     ``local_share`` is the share of the id's rides whose partner is within a town's width of the estimate.
@@ -38,15 +46,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     by_station = RepeatedJoin(links, "station_id")
     nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
     estimates = _moved(estimates, by_station, weight=f"{nearness} / (1 + pow(apart_km / {TOWN_KM}, 8))", reach="0D")
-    # A range is uncertain by a seventh however often it was ridden, and by a third more if only once.
-    variance = "pow(range_km + 0.2D, 2) * (0.02D + 0.12D / timed_rides)"
-    for _ in range(steps):
-        estimates = _moved(
-            estimates,
-            by_station,
-            weight=f"if(timed_rides > 0, 1 / ({variance} + pow(apart_km - range_km, 2)), 1e-3)",
-            reach="if(timed_rides > 0 AND apart_km > 1e-6, range_km / apart_km, 1D)",
-        )
+    estimates = _settled(estimates, by_station)
     registered = points.selectExpr("id AS station_id", "true AS known")
     return estimates.join(registered, "station_id", "left").select(
         "station_id",
@@ -73,17 +73,43 @@ def _links(trips: DataFrame, points: DataFrame) -> DataFrame:
     return lookup_join(links, points.toDF(*(f"partner_{name}" for name in points.columns)), ["partner_id"], "inner")
 
 
+def _range_variance(km: str) -> str:
+    """A range is uncertain by a seventh however often it was ridden, and by a third more if only once."""
+    return f"(pow({km} + 0.2D, 2) * (0.02D + 0.12D / timed_rides))"
+
+
 def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
-    """The network's seconds for docking and per kilometre: a line through its well-ridden, registered links."""
-    measured = (
-        lookup_join(links.where("timed_rides >= 5"), points.withColumnRenamed("id", "station_id"), ["station_id"])
+    """The network's seconds for docking and per kilometre: a line through all timed links and ``PRIOR_LINKS``.
+
+    A link weighs by the precision of its range, and fades out where it is longer than a town is wide.
+    """
+    sums = (
+        lookup_join(links.where("timed_rides > 0"), points.withColumnRenamed("id", "station_id"), ["station_id"])
         .withColumn("km", F.sqrt(chord2_km("", "partner_")))
-        .where(F.col("km") < TOWN_KM)
+        .withColumn("weight", F.expr(f"1 / {_range_variance('km')} / (1 + pow(km / {TOWN_KM}, 8))"))
+        .selectExpr(*(f"coalesce(sum(weight * {x}), 0D)" for x in ("1", "km", "km * km", "seconds", "km * seconds")))
+        .first()
     )
-    link_count, overhead, per_km = measured.agg(
-        F.count("*"), F.regr_intercept("seconds", "km"), F.regr_slope("seconds", "km")
-    ).first()
-    return (round(overhead, 3), round(per_km, 3)) if link_count >= 20 and (per_km or 0) > 1 else DEFAULT_PACE
+    imagined = ([_PRIOR_WEIGHT * x for x in (1, km, km * km, seconds, km * seconds)] for km, seconds in PRIOR_LINKS)
+    weight, km, km2, seconds, km_seconds = map(sum, zip(sums, *imagined))
+    per_km = max((weight * km_seconds - km * seconds) / (weight * km2 - km * km), _FASTEST_SECONDS_PER_KM)
+    return round((seconds - per_km * km) / weight, 3), round(per_km, 3)
+
+
+def _settled(estimates: DataFrame, links: RepeatedJoin) -> DataFrame:
+    """Step each estimate until it stops moving. No step raises its robust misfit, so every one does stop."""
+    weight = f"if(timed_rides > 0, 1 / ({_range_variance('range_km')} + pow(apart_km - range_km, 2)), 1e-3)"
+    reach = "if(timed_rides > 0 AND apart_km > 1e-6, range_km / apart_km, 1D)"
+    is_moving = F.col("step_km") >= TOLERANCE_KM
+    estimates, moving_count = estimates.withColumn("step_km", F.lit(float("inf"))), 1
+    while moving_count:
+        earlier, moving = estimates, estimates.where(is_moving)
+        for _ in range(_STEPS_PER_QUERY):
+            moving = _moved(moving, links, weight, reach)
+        estimates = earlier.where(~is_moving).union(moving)
+        estimates, moving_count = materialize_and_measure(estimates, F.count_if(is_moving))
+        release(earlier)
+    return estimates
 
 
 def _starting_points(links: DataFrame) -> DataFrame:
@@ -104,5 +130,9 @@ def _moved(estimates: DataFrame, links: RepeatedJoin, weight: str, reach: str) -
         .agg(
             *(F.expr(f"sum(weight * ({vote})) / sum(weight) AS {axis}") for axis, vote in zip(AXES, votes)),
             F.expr(f"sum(if(apart_km < {TOWN_KM}, rides, 0)) / sum(rides) AS local_share"),
+            *(F.max(axis).alias(f"last_{axis}") for axis in AXES),
         )
+        .withColumns(onto_surface())
+        .withColumn("step_km", F.sqrt(chord2_km("", "last_")))
+        .drop(*(f"last_{axis}" for axis in AXES))
     )

@@ -125,6 +125,20 @@ class TestDemand:
         [errors] = open_table(output / "forecast_errors").collect()
         assert 0 < errors.forecast_error < errors.baseline_error
 
+    def monday_forecast(self, spark, weekly_rides):
+        trips = [trip(1, 2, start_date=at(weeks=week)) for week, count in enumerate(weekly_rides) for _ in range(count)]
+        last_sunday = trip(2, 1, start_date=at(weeks=len(weekly_rides), days=6))
+        return min(demand.backtest(frame(spark, "trips", [*trips, last_sunday])).collect()).predicted_departures
+
+    def test_weeks_long_past_still_count_with_their_faded_weight(self, spark):
+        weights = [0.5 ** (weeks_back / 3) for weeks_back in range(20, 0, -1)]
+        rides = [1000] + [10] * 19
+        assert self.monday_forecast(spark, rides) == pytest.approx(np.average(rides, weights=weights))
+
+    def test_fast_growth_is_followed(self, spark):
+        rides = [round(20 * 1.3**week) for week in range(13)]
+        assert self.monday_forecast(spark, rides[:-1]) == pytest.approx(rides[-1], rel=0.2)
+
 
 class TestGravity:
     def test_equals_least_squares(self, spark, data_dir):
@@ -262,6 +276,14 @@ class TestLocations:
         assert not unknown.known and known.known and unknown[3:] == pytest.approx(known[3:])
         assert rough_km(*unknown[3:5], 0, 180) < 0.1
 
+    def test_a_handful_of_rides_set_the_pace_and_a_station_outside_them_is_found(self, spark):
+        points = {1: (0, 0), 2: (0.02, 0), 3: (0, 0.02), 4: (0.02, 0.02), 5: (0.01, 0.01), 9: (0.01, 0.05)}
+        km = {(a, b): rough_km(*points[a], *points[b]) for a in points for b in points}
+        rides = [trip(*pair, duration=round(30 + 150 * km[pair])) for pair in km]
+        registry = frame(spark, "stations", [station(i, *point) for i, point in points.items() if i != 9])
+        found = estimate_locations(frame(spark, "trips", rides), registry).where("NOT known").first()
+        assert rough_km(found.estimated_latitude, found.estimated_longitude, *points[9]) < 0.3
+
 
 class TestRegistryRepair:
     @pytest.fixture
@@ -295,7 +317,14 @@ class TestAnomalies:
     def test_every_rental_gets_one_finite_score(self, spark, data_dir):
         rows = jobs.ride_anomaly_scores(spark, data_dir).collect()
         assert_same_rows([row[:1] for row in rows], rows_of("SELECT DISTINCT rental_id FROM trips", data_dir))
-        assert all(0 <= row.score < math.inf and (row.score > 0) == bool(row.signs) for row in rows)
+        assert all(0 <= row.score < math.inf and (row.suspicion != "none") == bool(row.signs) for row in rows)
+
+    def test_repeated_rows_change_no_score_and_few_rentals_tie(self, spark, sample_dir):
+        trips, stations = read_trips(spark, sample_dir), read_stations(spark, sample_dir)
+        repeats = trips.where("duration > 3000").withColumn("copy", F.expr("explode(sequence(1, 4))")).drop("copy")
+        once, repeated = (ride_anomaly_scores(rows, stations).collect() for rows in (trips, trips.union(repeats)))
+        assert_same_rows(once, repeated)
+        assert max(Counter(row.score for row in once).values()) < 0.05 * len(once)
 
     def test_planted_incidents_score_highest_and_are_explained(self, spark):
         def ride(number, seconds=600, **changes):
@@ -311,5 +340,6 @@ class TestAnomalies:
             ride(202, seconds=20, end_station_id=1),
         ]
         registry = frame(spark, "stations", [station(1, 0, 0), station(2, 0, 0.01)])
-        rows = ride_anomaly_scores(frame(spark, "trips", ordinary + planted), registry).where("score > 0").collect()
-        assert {row.rental_id: row.suspicion for row in rows} == {200: "theft", 201: "misuse", 202: "dock_fault"}
+        rows = ride_anomaly_scores(frame(spark, "trips", ordinary + planted), registry).orderBy("score").collect()
+        assert {row.rental_id: row.suspicion for row in rows[-3:]} == {200: "theft", 201: "misuse", 202: "dock_fault"}
+        assert not any(row.signs for row in rows[:-3]) and rows[-4].score < 0.2 * rows[-3].score
