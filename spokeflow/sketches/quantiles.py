@@ -11,14 +11,16 @@ from spokeflow.operators.trips import START
 
 
 def ride_quantiles(trips: DataFrame, stations: DataFrame, accuracy: int = 250) -> DataFrame:
-    """The median and 95th percentile of distance and duration per start, off in rank by 1 / ``accuracy`` at most."""
+    """The median and 95th percentile of distance and duration per start, off in rank by about 1 / ``accuracy``."""
+    # percentile_approx passes its values through doubles, which would turn a huge duration into one that never was.
+    durations = f"kll_sketch_agg_bigint(duration, {4 * accuracy})"
     return (
         with_distance(trips.where("duration > 0"), station_points(stations), OnUnknown.DROP)
         .groupBy(START)
         .agg(
             F.count("*").alias("ride_count"),
             F.percentile_approx("distance_km", [0.5, 0.95], accuracy).alias("km"),
-            F.percentile_approx("duration", [0.5, 0.95], accuracy).alias("seconds"),
+            F.expr(f"kll_sketch_get_quantile_bigint({durations}, array(0.5D, 0.95D)) AS seconds"),
         )
         .selectExpr(
             START,

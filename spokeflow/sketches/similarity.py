@@ -1,12 +1,14 @@
-"""Stations that serve nearly the same destinations, found by prefix filtering.
+"""Stations that serve nearly the same destinations, found by banded MinHash and then checked exactly.
 
-Order all destinations from rare to common. Two sets can only be similar enough if they share one of
-their first few, so only those are joined. The hubs that every station reaches come last and pair
-nobody. See Xiao and others, "Efficient similarity joins for near duplicate detection" (2008).
+Two stations become candidates if all the least hashes of some band of hash functions agree on their destinations.
+That is rare unless they really are alike, so the work does not grow with the square of a dense town. The bands are so
+many that a pair right at the threshold is missed once in 10,000 times, and a closer one less often still.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,52 +16,60 @@ from spokeflow.operators.trips import complete_trips, trip_pairs
 from spokeflow.plans.concurrency import spread
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize
-from spokeflow.plans.running import GroupSum, RunningSum, with_running
+
+MISS_CHANCE = 1e-4
+# A bucket with more stations than this is cut into blocks, and each two blocks are paired in a task of their own.
+BLOCK_STATIONS = 512
+
+_BAND_MATCH_CHANCE = 0.08
+_DESTINATIONS_PER_TASK = 100_000
 
 
 def similar_stations(trips: DataFrame, threshold: float = 0.7, min_destinations: int = 10) -> DataFrame:
-    """All pairs of stations whose destinations have at least this Jaccard ``similarity``. None is missed."""
+    """The pairs of stations whose destinations have at least this Jaccard ``similarity``. The figures are exact."""
     reached = trip_pairs(complete_trips(trips)).distinct().toDF("station", "destination")
-    popularity = reached.groupBy("destination").agg(F.count("*").alias("popularity"))
-    ranked = with_running(
-        lookup_join(reached, popularity, ["destination"]),
-        ["station"],
-        ["popularity", "destination"],
-        rank=RunningSum("1"),
-        size=GroupSum("1"),
-    )
-    members = materialize(
-        ranked.where(F.col("size") >= min_destinations).selectExpr(
-            "destination", "station", "size", "size - rank + 1 AS rest"
-        )
-    )
-    small = members.toDF("destination", "small", "small_size", "small_rest")
-    large = members.toDF("destination", "large", "large_size", "large_rest")
+    sizes = reached.groupBy("station").agg(F.count("*").alias("size")).where(F.col("size") >= min_destinations)
+    members = materialize(lookup_join(reached, sizes, ["station"], "inner"))
     shared = (
-        _candidates(small, large, threshold)
-        .join(small.select("small", "destination"), "small")
-        .join(large.select("large", "destination"), ["large", "destination"])
-        .groupBy("small", "large", "small_size", "large_size")
+        candidate_pairs(members, threshold)
+        .join(members.selectExpr("station AS station_a", "destination"), "station_a")
+        .join(members.selectExpr("station AS station_b", "destination"), ["station_b", "destination"])
+        .groupBy("station_a", "station_b", "size_sum")
         .agg(F.count("*").alias("shared_count"))
     )
-    return shared.selectExpr(
-        "least(small, large) AS station_a",
-        "greatest(small, large) AS station_b",
-        "shared_count",
-        "shared_count / (small_size + large_size - shared_count) AS similarity",
-    ).where(F.col("similarity") >= threshold)
+    similarity = F.expr("shared_count / (size_sum - shared_count)")
+    return shared.withColumn("similarity", similarity).drop("size_sum").where(F.col("similarity") >= threshold)
+
+
+def candidate_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """From distinct ``station``, ``destination`` and ``size``, the pairs that share a bucket and are close in size."""
+    filed = materialize(_buckets(members, threshold))
+    crowds = filed.groupBy("bucket").count().where("count > 1")
+    blocked = lookup_join(filed, crowds, ["bucket"], "inner").selectExpr(
+        "*", f"ceil(count / {BLOCK_STATIONS}) AS blocks", "pmod(xxhash64(station), blocks) AS own"
+    )
+    blocked = blocked.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+    a, b = (
+        spread(blocked.selectExpr(f"{cell} AS cell", f"station AS station_{side}", f"size AS size_{side}"), "cell")
+        for side, cell in (("a", "xxhash64(bucket, own, other)"), ("b", "xxhash64(bucket, other, own)"))
+    )
+    matches = a.join(b, "cell").where("station_a < station_b")
+    matches = matches.where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
+    return matches.selectExpr("station_a", "station_b", "size_a + size_b AS size_sum").distinct()
 
 
-def _candidates(small: DataFrame, large: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that share a destination early enough for the ``rest`` of both sets to hold the overlap needed."""
-    # A hair below the threshold, so that rounding cannot cost a pair that meets it exactly.
-    bound = threshold * (1 - 1e-9)
-    needed = bound / (1 + bound)
-    matches = (
-        small.where(F.col("small_rest") >= 2 * needed * F.col("small_size"))
-        .join(large.where(F.col("large_rest") >= bound * F.col("large_size")), "destination")
-        .where("struct(small_size, small) < struct(large_size, large)")
-        .where(F.least("small_rest", "large_rest") >= needed * F.expr("small_size + large_size"))
-        .select("small", "large", "small_size", "large_size")
+def _buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """Each station's bucket in every band. Its destinations are brought together first, so that few rows leave."""
+    likeness = min(threshold, 0.9)
+    band_width = max(1, int(math.log(_BAND_MATCH_CHANCE, likeness)))
+    band_count = math.ceil(math.log(MISS_CHANCE, 1 - likeness**band_width))
+    part = F.pmod(F.xxhash64("destination"), F.ceil(F.col("size") / _DESTINATIONS_PER_TASK))
+    least_hashes = (F.min(F.xxhash64("banded", F.lit(row))) for row in range(band_width))
+    return (
+        spread(members.withColumn("part", part), "station", "part")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count))))
+        .withColumn("banded", F.xxhash64("destination", "band"))
+        .groupBy("station", "size", "band")
+        .agg(F.xxhash64(*least_hashes).alias("bucket"))
+        .drop("band")
     )
-    return spread(matches, "small", "large").distinct()

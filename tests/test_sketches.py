@@ -6,14 +6,15 @@ from datetime import date
 import numpy as np
 import pytest
 
-from spokeflow.sketches import activity, jobs, merging
+from spokeflow.sketches import activity, jobs, merging, similarity
 from spokeflow.sketches.heavy_routes import heavy_routes
+from spokeflow.sketches.quantiles import ride_quantiles
 from spokeflow.sketches.sampling import sample_by_station
 from spokeflow.sketches.similarity import similar_stations
 from spokeflow.sources.readers import read_trips
 from spokeflow.sql_specs import expand
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.tables import frame, trip
+from tests.support.tables import frame, station, trip
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -87,6 +88,11 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
                 assert 100 * (gaps < -1e-6).mean() <= percent + 1 and 100 * (gaps < 1e-6).mean() >= percent - 1
 
 
+def test_a_duration_too_large_for_a_double_comes_back_as_it_was(spark):
+    trips = frame(spark, "trips", [trip(1, 1, duration=2**53 + 1)])
+    assert ride_quantiles(trips, frame(spark, "stations", [station(1, 0, 0)])).first()[-2:] == (2**53 + 1, 2**53 + 1)
+
+
 def test_sample_is_complete_and_unbiased(spark, data_dir):
     population = defaultdict(list)
     rentals = "SELECT DISTINCT start_station_id s, rental_id FROM trips WHERE s IS NOT NULL ORDER BY ALL"
@@ -109,7 +115,16 @@ def test_sample_depends_on_the_seed_alone(spark, sample_dir):
     assert set(sample_by_station(trips, seed=2).collect()) != sample
 
 
-def test_no_similar_pair_is_missed_at_the_threshold(spark):
+def test_a_dense_town_of_unlike_stations_gives_few_candidates(spark):
+    rng = random.Random(5)
+    rows = [(start, end, 12) for start in range(2000) for end in rng.sample(range(60), 12)]
+    members = spark.createDataFrame(rows, "station bigint, destination bigint, size bigint")
+    assert similarity.candidate_pairs(members, 0.7).count() < 5000
+
+
+@pytest.mark.parametrize("block_stations", [similarity.BLOCK_STATIONS, 4])
+def test_no_similar_pair_is_missed_at_the_threshold(spark, monkeypatch, block_stations):
+    monkeypatch.setattr(similarity, "BLOCK_STATIONS", block_stations)
     rng = random.Random(4)
     sets = {start: set(rng.sample(range(22), rng.randint(9, 20))) for start in range(120)}
     found = similar_stations(frame(spark, "trips", [trip(a, b) for a, ends in sets.items() for b in ends]))
