@@ -21,9 +21,9 @@ _RANKS_PER_BLOCK = 64
 def implausible_speed_rides(trips: DataFrame, stations: DataFrame, limit_kmh: float = 40) -> DataFrame:
     """The rides whose straight-line speed exceeds the limit, which points to a wrong id or coordinate."""
     measured = with_distance(one_way_trips(trips).where("duration > 0"), station_points(stations), OnUnknown.DROP)
-    return measured.selectExpr(
-        "rental_id", *PAIR, "duration", "distance_km", "3600 * distance_km / duration AS speed_kmh"
-    ).where(F.col("speed_kmh") > limit_kmh)
+    # No filter is pushed through explode. Pushed into the join, it would have the geodesic computed a second time.
+    rides = measured.selectExpr("rental_id", *PAIR, "duration", "explode(array(distance_km)) AS distance_km")
+    return rides.withColumn("speed_kmh", F.expr("3600 * distance_km / duration")).where(F.col("speed_kmh") > limit_kmh)
 
 
 def route_duration_outliers(trips: DataFrame, min_rides: int = 10, deviations: float = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from spokeflow.operators.routes import count_and_sum_per_pair
 from spokeflow.operators.stations import POINT, station_points
 from spokeflow.operators.trips import END, START
 from spokeflow.spatial.linkage import with_linked_group
-from spokeflow.spatial.proximity import as_sites, nearest, out_of_reach, thin_stacked_sites
+from spokeflow.spatial.proximity import CLOSENESS, as_sites, nearest, out_of_reach, thin_stacked_sites
 
 WALKING_KM = 0.3
 
@@ -75,11 +75,12 @@ def rides_to_routes(rides: DataFrame, stations: DataFrame, radius_km: float = WA
     measured = rides.where(_has_valid_ends()).withColumn("ride_km", geodesic_km(*ENDPOINTS))
     sites = thin_stacked_sites(as_sites(station_points(stations)), 1)
     snapped = (
-        nearest(valid_fixes(measured, "ride_km"), sites, ["ride_id", "is_end"], radius_km)
+        nearest(valid_fixes(measured, "ride_km"), sites, ["ride_id", "is_end"], radius_km, ranked=False)
+        .withColumn("offer", F.expr(f"struct({CLOSENESS}, site_id)"))
         .groupBy("ride_id")
         .agg(
-            F.expr(f"max(if(is_end, NULL, site_id)) AS {START}"),
-            F.expr(f"max(if(is_end, site_id, NULL)) AS {END}"),
+            F.expr(f"min_by(site_id, if(is_end, NULL, offer)) AS {START}"),
+            F.expr(f"min_by(site_id, if(is_end, offer, NULL)) AS {END}"),
             F.max("ride_km").alias("distance_km"),
         )
     )

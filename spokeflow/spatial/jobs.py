@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.readers import read_gps_rides, read_stations, read_trips
-from spokeflow.spatial import dockless, siting, stations
+from spokeflow.spatial import dockless, siting, stations, traffic
 
 
 def geodesic_distances(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -23,6 +23,11 @@ def gps_rides_to_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return dockless.rides_to_routes(read_gps_rides(spark, data_dir), read_stations(spark, data_dir))
 
 
+def ride_traffic_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dockless rides through each map tile at zooms 10 to 18, to show where cycle lanes are needed."""
+    return traffic.traffic_map(read_gps_rides(spark, data_dir))
+
+
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each station's three nearest alternatives within a kilometre."""
     return stations.nearest_stations(read_stations(spark, data_dir))

@@ -19,6 +19,9 @@ from spokeflow.plans.ranking import top_per_group
 
 SITE_AXES = tuple(f"site_{axis}" for axis in AXES)
 
+# Distances are compared to the micrometre, so that rounding noise does not break a true tie.
+CLOSENESS = "rint(distance_km * 1e9)"
+
 MAX_SITES_PER_CUBE = 256
 _RADIUS_STEP = 4
 _SMALLEST_RADIUS_KM = 1e-6
@@ -47,8 +50,7 @@ def pairs_within(
 
     Cubes are twice the radius wide, so a site is filed under eight and a query looks in one.
     """
-    corners = (_cube(SITE_AXES, radius_km, shifts) for shifts in product((-0.5, 0.5), repeat=3))
-    filed = sites.withColumn("_site_cube", F.explode(F.array(*corners)))
+    filed = sites.withColumn("_site_cube", F.explode(_cubes_around_site(radius_km)))
     filed = filed.withColumnsRenamed({name: f"_site_{name}" for name in by})
     condition = F.expr(" AND ".join(["_cube = _site_cube", *(f"{name} = _site_{name}" for name in by), only_if]))
     return (
@@ -75,34 +77,53 @@ def nearest(
     by: Sequence[str] = (),
     only_if: str = "true",
     excluded: DataFrame | None = None,
+    ranked: bool = True,
 ) -> DataFrame:
     """The ``count`` nearest of the ``pairs_within`` the radius for each query, which ``keys`` identify.
 
-    Adds ``site_id``, ``distance_km`` and ``place``; ties go to the smaller id. A query without any
-    site stays as one row with a null ``site_id``. Pairs listed in ``excluded`` are passed over.
+    Adds ``site_id``, ``distance_km`` and ``place``; ties in ``CLOSENESS`` go to the smaller id. A query without any
+    site stays as one row with a null ``site_id``. Pairs listed in ``excluded`` are passed over. A caller that picks
+    the nearest in an aggregation of its own saves a shuffle by asking for them not ``ranked``, among farther ones.
 
     Where sites are crowded the search starts with a small radius and widens only for the queries
     that have not found enough, so the work does not grow with the square of the density.
     """
 
-    def search(pending: DataFrame, radius: float) -> DataFrame:
+    def within(pending: DataFrame, radius: float) -> DataFrame:
         pairs = pairs_within(pending, sites, radius, by, "left", only_if)
         if excluded is not None:
             marked = pairs.join(excluded.withColumn("_excluded", F.lit(True)), excluded.columns, "left")
             pairs = marked.withColumn("site_id", F.expr("if(_excluded, NULL, site_id)"))
         distance = F.when(F.col("site_id").isNotNull(), short_geodesic_km(chord2_km("", "site_")))
-        measured = pairs.select(*pending.columns, "site_id", distance.alias("distance_km"))
-        # Distances are compared to the micrometre, so that rounding noise does not break a true tie.
-        order = [F.expr("rint(distance_km * 1e9)").asc_nulls_last(), "site_id"]
-        return top_per_group(measured, keys, order, count).where("site_id IS NOT NULL OR place = 1")
+        return pairs.select(*pending.columns, "site_id", distance.alias("distance_km"))
+
+    def best(pairs: DataFrame) -> DataFrame:
+        order = [F.expr(CLOSENESS).asc_nulls_last(), "site_id"]
+        return top_per_group(pairs, keys, order, count).where("site_id IS NOT NULL OR place = 1")
 
     settled = []
-    enough = F.count("site_id").over(Window.partitionBy(*keys)) == count
-    for radius in _narrower_radii(sites, radius_km, by):
-        found = materialize(search(queries, radius).withColumn("_enough", enough))
-        settled.append(found.where("_enough").drop("_enough"))
-        queries = found.where("NOT _enough AND place = 1").select(*queries.columns)
-    return reduce(DataFrame.unionByName, settled, search(queries, radius_km))
+    if radii := _narrower_radii(sites, radius_km, by):
+        # Only the queries that would meet a crowd take the narrow searches.
+        crowds, looks_there = _crowded_searches(sites, radius_km), _cube(AXES, radius_km) == F.col("_cube")
+        pending, queries = queries.join(crowds, looks_there, "semi"), queries.join(crowds, looks_there, "anti")
+        enough = F.count("site_id").over(Window.partitionBy(*keys)) == count
+        for radius in radii:
+            found = materialize(best(within(pending, radius)).withColumn("_enough", enough))
+            settled.append(found.where("_enough"))
+            pending = found.where("NOT _enough AND place = 1").select(*queries.columns)
+        queries = queries.union(pending)
+    rest = best(within(queries, radius_km)) if ranked else within(queries, radius_km)
+    return reduce(DataFrame.union, (found.select(*rest.columns) for found in settled), rest)
+
+
+def _crowded_searches(sites: DataFrame, radius_km: float) -> DataFrame:
+    """The cubes under which too many sites are filed."""
+    filed = sites.select(F.explode(_cubes_around_site(radius_km)).alias("_cube"))
+    return filed.groupBy("_cube").count().where(F.col("count") > MAX_SITES_PER_CUBE).select("_cube")
+
+
+def _cubes_around_site(radius_km: float) -> Column:
+    return F.array(*(_cube(SITE_AXES, radius_km, shifts) for shifts in product((-0.5, 0.5), repeat=3)))
 
 
 def _narrower_radii(sites: DataFrame, radius_km: float, by: Sequence[str]) -> list[float]:

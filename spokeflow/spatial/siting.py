@@ -2,31 +2,39 @@
 
 Demand is counted in movements, a movement being one departure or arrival. It has two sources: dockless
 fixes beyond walking distance of any station, and the traffic by which a station exceeds what its docks
-can bear. Sites are then picked greedily for the most demand not yet covered. Each pass picks, all over
-the network at once, every candidate that beats all others with which it could share demand.
+can bear. Centres of demand are then picked greedily for the most demand not yet covered. Each pass picks,
+all over the network at once, every candidate that beats all others with which it could share demand. A
+centre's demand is shared among as many sites of buildable size as it needs, on the nearest free plots.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.coordinates import AXES, cartesian_km, surface_degrees
+from spokeflow.functions.coordinates import AXES, cartesian_km, onto_surface, surface_degrees
 from spokeflow.operators.stations import dock_counts, station_points
 from spokeflow.operators.trips import both_ends
-from spokeflow.plans.lineage import materialize, materialize_and_measure
+from spokeflow.plans.joins import lookup_join
+from spokeflow.plans.lineage import materialize, materialize_and_measure, scratch_scope
+from spokeflow.plans.ranking import top_per_group
 from spokeflow.spatial.dockless import WALKING_KM, unserved_fixes
 from spokeflow.spatial.linkage import cell_number
-from spokeflow.spatial.proximity import pairs_within
+from spokeflow.spatial.proximity import as_sites, pairs_within
 
-MIN_DOCKS = 10
+MIN_DOCKS, MAX_DOCKS = 10, 60
+# No site is closer than this to a station or to another site.
+SPACING_KM = 0.1
 # A station is overloaded beyond this multiple of the network's movements per dock.
 OVERLOAD_FACTOR = 2.0
 # Demand is gathered in cells of a third of the catchment radius, which bounds a candidate's neighbours.
 _CELLS_PER_RADIUS = 3
 _AS_SITE = [f"{axis} AS site_{axis}" for axis in AXES]
+_GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
+_MAX_PLOTS_PER_PASS = 100_000
+_PLOTS_TO_TRY = f"least(4 * (site_count - placed) + tried + 16, {_MAX_PLOTS_PER_PASS})"
 
 
 def new_station_sites(
@@ -35,7 +43,8 @@ def new_station_sites(
     """One row per proposed site: its point, the demand of each kind that it captures, and its docks.
 
     No demand is counted for two sites, and no candidate with ``min_movements`` in reach is left over.
-    Sites are sized to run at the network's present movements per dock.
+    Sites are sized to run at the network's present movements per dock. ``walk_km`` is how far a site
+    had to be put from the centre of its demand.
     """
     usage, movements_per_dock = materialize_and_measure(
         _station_usage(trips, stations), F.expr("try_divide(sum(movements), sum(double(docks_count)))")
@@ -45,22 +54,75 @@ def new_station_sites(
     overflow = usage.select(*AXES, F.lit(0).alias("dockless"), excess.alias("relieved")).where("relieved > 0")
     unserved = unserved_fixes(rides, stations, radius_km).selectExpr(*AXES, "1 AS dockless", "0L AS relieved")
     demand = _gathered(unserved.unionByName(overflow), radius_km / _CELLS_PER_RADIUS)
-    docks = F.greatest(F.ceil(F.col("merit.movements") / turnover), F.lit(MIN_DOCKS))
+    site_count = F.coalesce(F.ceil(F.col("merit.movements") / (turnover * MAX_DOCKS)), F.lit(1))
+    centres = _greedy_cover(demand, radius_km, min_movements).withColumn("site_count", site_count)
+
+    # Movements are dealt out to a centre's sites in turn, the dockless ones first.
+    dockless, both = (f"({n} + site_count - turn) div site_count" for n in ("dockless_movements", "merit.movements"))
+    docks = F.least(F.greatest(F.ceil(F.expr(both) / turnover), F.lit(MIN_DOCKS)), F.lit(MAX_DOCKS))
     return (
-        _greedy_cover(demand, radius_km, min_movements)
+        lookup_join(_plots(centres, stations), centres.drop(*AXES), ["cell"])
         .withColumns({**surface_degrees(), "docks_count": docks})
+        .withColumns({"dockless_movements": F.expr(dockless), "relieved_movements": F.expr(f"{both} - {dockless}")})
         .selectExpr(
-            "cell AS site_id",
+            "xxhash64(cell, plot) AS site_id",
             "latitude",
             "longitude",
             "docks_count",
             "dockless_movements",
             "relieved_movements",
             "if(relieved_movements > dockless_movements, 'relief', 'coverage') AS purpose",
+            "walk_km",
         )
     )
 
 
+def _plots(centres: DataFrame, stations: DataFrame) -> DataFrame:
+    """A free plot for each ``turn`` from 1 to a centre's ``site_count``, searched outwards until all have one."""
+    built = materialize(as_sites(station_points(stations)).drop("site_id").distinct())
+    waiting = centres.selectExpr("cell", *AXES, "merit", "site_count", "0L AS placed", "0L AS tried")
+    sites = _spiral(waiting).selectExpr("cell", *AXES, "plot", "walk_km", "0L AS turn").limit(0)
+    with scratch_scope() as keep_only:
+        while not waiting.isEmpty():
+            free = pairs_within(_spiral(waiting), built.union(sites.select(*AXES)), SPACING_KM, how="left_anti")
+            bids = top_per_group(free, ["cell"], ["plot"], _MAX_PLOTS_PER_PASS).where("place <= site_count - placed")
+            bids = materialize(bids.withColumn("claim", F.expr("struct(-plot, merit)")))
+            rivals = bids.selectExpr(*_AS_SITE, "claim AS rival")
+            won = pairs_within(bids, rivals, SPACING_KM, how="left_anti", only_if="rival > claim")
+            turn = F.col("placed") + F.row_number().over(Window.partitionBy("cell").orderBy("plot"))
+            sites = materialize(sites.union(won.withColumn("turn", turn).select(*sites.columns)))
+
+            # A centre goes on after its last bid, or after all the plots just tried if none of them was free.
+            progress = bids.groupBy("cell").agg((F.max("plot") + 1).alias("next_plot"))
+            waiting = materialize(
+                waiting.join(progress, "cell", "left")
+                .withColumn("tried", F.coalesce("next_plot", F.expr(f"tried + {_PLOTS_TO_TRY}")))
+                .join(sites.groupBy("cell").count(), "cell", "left")
+                .withColumn("placed", F.expr("coalesce(count, 0)"))
+                .where("placed < site_count")
+                .select(*waiting.columns)
+            )
+            keep_only(sites, waiting)
+    return sites
+
+
+def _spiral(centres: DataFrame) -> DataFrame:
+    """Each centre's next plots. They lie like the seeds of a sunflower, a little over ``SPACING_KM`` apart."""
+    lat, lon = "radians(latitude)", "radians(longitude)"
+    east, north = (f"walk_km * {part}(plot * {_GOLDEN_ANGLE}D)" for part in ("sin", "cos"))
+    moved = {
+        "x": F.expr(f"x - {east} * sin({lon}) - {north} * sin({lat}) * cos({lon})"),
+        "y": F.expr(f"y + {east} * cos({lon}) - {north} * sin({lat}) * sin({lon})"),
+        "z": F.expr(f"z + {north} * cos({lat})"),
+    }
+    return (
+        centres.withColumn("plot", F.expr(f"explode(sequence(tried, tried + {_PLOTS_TO_TRY} - 1))"))
+        .withColumns({**surface_degrees(), "walk_km": F.expr(f"{SPACING_KM / 1.5}D * sqrt(plot + 2 * sign(plot))")})
+        .withColumns(moved)
+        .withColumns(onto_surface())
+    )
+
+
 def _station_usage(trips: DataFrame, stations: DataFrame) -> DataFrame:
     movements = both_ends(trips).groupBy("station_id").agg(F.count("*").alias("movements"))
     points = station_points(stations).withColumns(cartesian_km()).withColumnRenamed("id", "station_id")
@@ -78,18 +140,20 @@ def _gathered(demand: DataFrame, side_km: float) -> DataFrame:
 
 def _greedy_cover(demand: DataFrame, radius_km: float, min_movements: int) -> DataFrame:
     is_candidate = F.col("merit.movements") >= min_movements
-    chosen = []
-    while True:
-        cells, candidate_count = materialize_and_measure(_with_catchment(demand, radius_km), F.count_if(is_candidate))
-        candidates = cells.where(is_candidate)
-        if not candidate_count:
-            return reduce(DataFrame.unionByName, chosen, candidates)
-        rivals = candidates.selectExpr(*_AS_SITE, "merit AS rival")
-        winners = materialize(
-            pairs_within(candidates, rivals, 2.001 * radius_km, how="left_anti", only_if="rival > merit")
-        )
-        chosen.append(winners)
-        demand = pairs_within(cells.select(*demand.columns), winners.selectExpr(*_AS_SITE), radius_km, how="left_anti")
+    chosen = _with_catchment(demand, radius_km).limit(0)
+    with scratch_scope() as keep_only:
+        while True:
+            cells = _with_catchment(demand, radius_km)
+            cells, candidate_count = materialize_and_measure(cells, F.count_if(is_candidate))
+            keep_only(cells, chosen)
+            if not candidate_count:
+                return chosen
+            candidates = cells.where(is_candidate)
+            rivals = candidates.selectExpr(*_AS_SITE, "merit AS rival")
+            winners = pairs_within(candidates, rivals, 2.001 * radius_km, how="left_anti", only_if="rival > merit")
+            chosen = materialize(chosen.union(winners))
+            taken = chosen.selectExpr(*_AS_SITE)
+            demand = pairs_within(cells.select(*demand.columns), taken, radius_km, how="left_anti")
 
 
 def _with_catchment(demand: DataFrame, radius_km: float) -> DataFrame:

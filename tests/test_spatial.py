@@ -5,8 +5,9 @@ import pytest
 
 from spokeflow.functions.coordinates import cartesian_km
 from spokeflow.spatial import jobs, linkage, proximity
-from spokeflow.spatial.siting import MIN_DOCKS, new_station_sites
+from spokeflow.spatial.siting import MAX_DOCKS, MIN_DOCKS, SPACING_KM, new_station_sites
 from spokeflow.spatial.stations import nearest_stations
+from spokeflow.spatial.traffic import traffic_map
 from spokeflow.sql_specs import expand, sql_spec
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.geodesy import DEGREE_KM, rough_km
@@ -69,6 +70,30 @@ def test_dense_rows_of_points_link_only_within_the_distance(spark):
     assert groups == {frozenset(range(400)), frozenset(range(400, 600))}
 
 
+@pytest.mark.parametrize(
+    ("path", "tiles"),
+    [
+        ([(0.5, 0.5), (2.5, 1.1)], {(0, 0): 1, (1, 0): 0, (2, 0): 0, (2, 1): 1}),
+        ([(-0.5, -0.5), (0.5, 0.5)], {(-1, -1): 1, (0, 0): 1}),
+        ([(-0.5, 0.5), (0.5, -0.5)], {(-1, 0): 1, (0, 0): 0, (0, -1): 1}),
+        ([(0, 0), (0, -2.5), (0, 0)], {(0, 0): 2, (0, -1): 0, (0, -2): 0, (0, -3): 1}),
+        ([(0.5, 0), (0, 99_000), (20.5, 0)], {(0, 0): 1, (20, 0): 1}),
+        ([(2**17 - 1.5, 0), (2**17, 0)], {(2**17 - 2, 0): 1, (2**17 - 1, 0): 0, (-(2**17), 0): 1}),
+    ],
+    ids=["sloping", "past a corner", "through a corner", "along an edge", "gap", "date line"],
+)
+def test_a_ride_touches_the_tiles_along_its_path_in_either_direction(spark, path, tiles):
+    """Positions are in the finest tiles, east and south of the map's centre, where tiles are as good as square."""
+    fixes = [{"latitude": -y * 360 / 2**18, "longitude": x * 360 / 2**18} for x, y in path]
+    rides = [{"ride_id": 1, "waypoints": fixes}, {"ride_id": 2, "waypoints": [None, *reversed(fixes)]}]
+    rows = traffic_map(frame(spark, "gps_rides", rides)).collect()
+    for zoom in range(10, 19):
+        expected = defaultdict(int)
+        for (x, y), fix_count in tiles.items():
+            expected[x + 2**17 >> 18 - zoom, y + 2**17 >> 18 - zoom, 2] += 2 * fix_count
+        assert {row[1:4]: row.fix_count for row in rows if row.zoom == zoom} == expected
+
+
 def test_sites_go_to_unserved_crowds_and_overloaded_stations(spark):
     def rides(longitude, count):
         return [{"start_latitude": 0.0, "start_longitude": longitude + n * 1e-6} for n in range(count)]
@@ -80,8 +105,28 @@ def test_sites_go_to_unserved_crowds_and_overloaded_stations(spark):
         frame(spark, "stations", [station(i, 0, i, docks_count=10) for i in range(10)]),
     )
     coverage, relief = sorted(sites.collect(), key=lambda site: site.purpose)
-    assert rough_km(coverage.latitude, coverage.longitude, 0, 180) < 0.05 and coverage[3:] == (34, 300, 0, "coverage")
-    assert rough_km(relief.latitude, relief.longitude, 0, 0) < 0.05 and relief[3:] == (30, 0, 270, "relief")
+    assert rough_km(coverage.latitude, coverage.longitude, 0, 180) < 0.05 and coverage[3:6] == (34, 300, 0)
+    assert SPACING_KM < rough_km(relief.latitude, relief.longitude, 0, 0) < 0.15 and relief[3:6] == (30, 0, 270)
+    assert (coverage.purpose, relief.purpose) == ("coverage", "relief")
+
+
+def assert_buildable_and_apart(sites, station_points):
+    latitudes, longitudes = np.array([site[1:3] for site in sites] + station_points).reshape(-1, 2).T
+    km = distance_matrix(latitudes, longitudes) + np.eye(len(latitudes))
+    assert (km[: len(sites)] > 0.999 * SPACING_KM).all()
+    assert all(MIN_DOCKS <= site.docks_count <= MAX_DOCKS for site in sites)
+
+
+def test_two_swamped_neighbours_share_all_their_excess_among_buildable_sites(spark):
+    points = [(0, 0), (0, 0.002), *((1, n) for n in range(2, 100))]
+    sites = new_station_sites(
+        frame(spark, "gps_rides", []),
+        frame(spark, "trips", [trip(0, 1)] * 4902 + [trip(n, n) for n in range(2, 100)]),
+        frame(spark, "stations", [station(n, *point, docks_count=10) for n, point in enumerate(points)]),
+    ).collect()
+    assert len(sites) == 16 and sum(site.relieved_movements for site in sites) == 2 * (4902 - 200)
+    assert_buildable_and_apart(sites, points)
+    assert max(site.walk_km for site in sites) < 0.5
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -90,6 +135,7 @@ def test_sites_capture_real_demand_without_counting_it_twice(spark, request, tab
     unserved = tuples(run_sql(expand("SELECT latitude, longitude FROM {snapped_fixes} WHERE id IS NULL"), data_dir))
     sites = jobs.new_station_sites(spark, data_dir).collect()
     assert len({site.site_id for site in sites}) == len(sites)
+    assert_buildable_and_apart(sites, tuples(run_sql(expand("SELECT latitude, longitude FROM {points}"), data_dir)))
     assert 0.5 * len(unserved) <= sum(site.dockless_movements for site in sites) <= len(unserved)
     for site in sites:
         nearby = rough_km(*np.array(unserved).T, np.array([site.latitude]), np.array([site.longitude])) <= 0.48
