@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.analytics import fleet, routes, stations, trends
+from spokeflow.analytics import fleet, outages, routes, stations, trends
 from spokeflow.sources.readers import read_stations, read_trips
 
 
@@ -58,6 +58,11 @@ def station_stock_swing(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_stock_swing(read_trips(spark, data_dir), read_stations(spark, data_dir))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches in which a station hired out no bikes despite demand, and estimate the rides lost."""
+    return outages.station_outages(read_trips(spark, data_dir))
+
+
 def weekly_route_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each route's rides with the week before, including routes that appear or fall silent."""
     return trends.weekly_route_trend(read_trips(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from spokeflow.analytics import fleet, routes, stations, trends
+from spokeflow.analytics import fleet, outages, routes, stations, trends
 from tests.support.compare import assert_same_rows
 from tests.support.geodesy import DEGREE_KM
 from tests.support.tables import at, frame, rental, station, trip
@@ -79,3 +79,17 @@ def test_a_day_can_peak_at_midnight_and_touching_rides_do_not_add_up(spark):
         (date(2024, 3, 4), 2, 2, at(minutes=1410)),
         (date(2024, 3, 5), 2, 2, at(days=1)),
     ]
+
+
+def test_an_outage_costs_the_stations_usual_share_of_the_networks_departures(spark):
+    """At 9 on weekdays station 1 has a third of all departures. Station 2 is silent only in idle hours."""
+    departures = [(1, 0, 9, 30), (2, 0, 9, 15), (2, 1, 9, 15), (1, 1, 10, 1), (2, 2, 9, 30), (2, 5, 9, 99)]
+    starts = [(start, at(days=day, hours=hour, minutes=30)) for start, day, hour, n in departures for _ in range(n)]
+    trips = [trip(start, None, rental_id=number, start_date=time) for number, (start, time) in enumerate(starts)]
+    assert_same_rows(
+        outages.station_outages(frame(spark, "trips", trips + trips[:40])).collect(),
+        [
+            (1, at(hours=10), at(days=1, hours=10), 5.0, False),
+            (1, at(days=1, hours=11), at(days=5, hours=10), 10.0, True),
+        ],
+    )
