@@ -34,7 +34,7 @@ def lower_ascii(text):
 def documents(spark, texts, ids=None, sources=None, partitions=3):
     """Texts as documents, numbered from 0 unless ``ids`` are given."""
     ids, sources = ids or range(len(texts)), sources or ["web"] * len(texts)
-    rows = [(i, text, "xx", source, None if text is None else len(text)) for i, text, source in zip(ids, texts, sources)]
+    rows = [(i, text, "xx", source, len(text or "")) for i, text, source in zip(ids, texts, sources)]
     return spark.createDataFrame(rows, DOCUMENTS).coalesce(partitions)
 
 

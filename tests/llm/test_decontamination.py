@@ -49,7 +49,7 @@ def test_copies_and_rewordings_are_found_and_clean_texts_are_not(spark, monkeypa
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
     verbatim = [planted(n, item) for n, item in enumerate(ITEMS)]
     restyled = [planted(n, [f"“{word.upper()}”," for word in item]) for n, item in enumerate(ITEMS)]
-    reworded = [planted(n, ["other" if at % 5 == 2 else w for at, w in enumerate(item)]) for n, item in enumerate(ITEMS)]
+    reworded = [planted(n, ["new" if at % 5 == 2 else w for at, w in enumerate(item)]) for n, item in enumerate(ITEMS)]
     shuffled = [planted(n, random.Random(n).sample(item, len(item))) for n, item in enumerate(ITEMS)]
     clean = [*shuffled, *(prose(n, 300) for n in range(200)), *ODD_TEXTS]
     flags = by_id(flag_contamination(documents(spark, verbatim + restyled + reworded + clean), benchmark(spark)))

@@ -41,7 +41,7 @@ def test_the_job_meets_exactly_shared_targets(spark, sample_dir):
 
 
 @pytest.mark.parametrize("broadcast_limit", [mixing.MAX_BROADCAST_BYTES, -1])
-def test_sources_go_by_code_point_with_null_last_and_empty_ones_pass_their_share_on(spark, monkeypatch, broadcast_limit):
+def test_sources_go_by_code_point_with_null_last_and_empty_ones_get_nothing(spark, monkeypatch, broadcast_limit):
     monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", broadcast_limit)
     sizes = {None: 40, "é": 7, "a": 300, "Z": 0, "": 11, "😀": 90, "Ａ": 25}
     docs = documents(spark, ["w " * size or None for size in sizes.values()], sources=list(sizes))
@@ -55,7 +55,8 @@ def test_the_mix_follows_its_plan_however_it_is_partitioned(spark):
     recipe = Recipe({"big": 1, "small": 3}, budget=1.0, max_repeats=4)
     mix = mix_documents(docs.repartition(5), recipe)
     rows = mix.collect()
-    assert Counter(row.doc_id for row in rows) == +Counter(dict(mixing_plan(docs, recipe)["doc_id", "copies"].collect()))
+    planned = mixing_plan(docs, recipe).where("copies > 0")
+    assert Counter(row.doc_id for row in rows) == dict(planned["doc_id", "copies"].collect())
     assert Counter(row.source for row in rows) == pytest.approx({"big": 750, "small": 2250}, abs=70)
     assert {row["copy"] for row in rows if row.source == "small"} == {1, 2, 3}
     assert "Python" not in final_plan(mix) and "Arrow" not in final_plan(mix)

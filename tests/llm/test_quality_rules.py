@@ -25,8 +25,8 @@ def base_counts(text):
 def test_the_base_counts_match_a_plain_count(spark):
     chance = random.Random(2)
     noise = ["".join(chance.choices(["a ", "a ", "ab\t", "b", "\n", "\r\n", "|"], k=n * 5)) for n in range(60)]
-    edges = ["a " * 8, "a " * 9, "a b c d e f g h x a b c d e f g h", "ab c d e f g h i a bc d e f g h i", prose(1, 90_000)]
-    texts = [*ODD_TEXTS, *noise, *edges]
+    edges = ["a " * 8, "a " * 9, "a b c d e f g h x a b c d e f g h", "ab c d e f g h i a bc d e f g h i"]
+    texts = [*ODD_TEXTS, *noise, *edges, prose(1, 90_000)]
     for doc_id, row in by_id(judge_quality(documents(spark, texts))).items():
         assert [row[name] for name in BASE_COLUMNS] == base_counts(texts[doc_id])
         assert not (row.base_failed and row.kept)
@@ -45,7 +45,7 @@ def test_accuracies_are_recovered_without_labels(spark):
 
 def test_one_failed_rule_is_outvoted_but_junk_goes(spark):
     # The junk is made up by corrupting prose.
-    junk = [" ".join(word.upper() + sign for word in prose(n).split()) for n in range(10) for sign in ("!!", "###", " |")]
+    junk = [" ".join(w.upper() + sign for w in prose(n).split()) for n in range(10) for sign in ("!!", "###", " |")]
     unclosed_lines = prose("wrapped").replace(".\n", "\n")
     verdicts = by_id(judge_quality(documents(spark, [unclosed_lines, *junk, *map(prose, range(100, 200))])))
     assert -1 in verdicts[0].votes

@@ -84,7 +84,8 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_job_matches_a_comparison_of_all_pairs(spark, sample_dir):
-    prints = {i: plain_fingerprint(doc.text) for i, doc in by_id(jobs.read_table(spark, sample_dir, "documents")).items()}
+    docs = jobs.read_table(spark, sample_dir, "documents").collect()
+    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     expected = [(i, f"{prints[i]:016x}", least) for i, least in least_connected(prints, close).items()]
     assert sorted(jobs.simhash_groups(spark, sample_dir).collect()) == sorted(expected)
