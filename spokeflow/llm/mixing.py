@@ -2,7 +2,7 @@
 
 The words of each source are added up, the word budget is shared out by weight, and a source's target over its size
 is its repetition rate. A document is emitted floor(rate) times, and once more if a hash of it, read as a number
-between 0 and 1, falls below the fraction. No document is ever grouped with others, so a huge source costs no more
+between 0 and 1, falls below the fraction. Only sums are ever grouped by source, so a huge source costs no more
 than many small ones.
 """
 
@@ -28,17 +28,21 @@ class Recipe:
     ``weights`` maps sources to weights, others getting none, or is a sequence that is dealt out again and again to the
     sources in code point order, null last. The mix has ``budget`` times the corpus's words. A source gives at most
     ``max_repeats`` times its own words; what it cannot give is shared among the others by weight.
+
+    The luck of a few long documents can take a small source far from its target. So the draws are made under
+    ``seed_trials`` seeds, and each source keeps the seed that comes nearest. With 1, all draws are independent.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
     budget: float = 1.5
     max_repeats: float = 2.0
     seed: int = 0
+    seed_trials: int = 16
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_repeats) < 0:
-            raise ValueError("A recipe needs weights, and none of its numbers may be negative")
+        if not weights or min(*weights, self.budget, self.max_repeats, self.seed_trials - 1) < 0:
+            raise ValueError("A recipe needs weights and a seed trial, and none of its numbers may be negative")
 
 
 def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -47,17 +51,17 @@ def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     Null is a source like any other. A source without words has rate 0. Rows with the same id draw alike; rows
     without an id draw by their text. The result does not depend on order or partitioning.
     """
-    sized = materialize(docs.select("doc_id", _source(), _size(), _draw(recipe).alias("draw")))
-    rated = _with_rates(sized, source_rates(sized, recipe), "rates").select("*", "rates.*")
-    copies = _copies(F.col("rate"), F.col("draw")).alias("copies")
+    sized = _sized(docs, recipe)
+    rated = _with_rates(sized, _seeded_rates(sized, recipe), "rates").select("*", "rates.*")
+    copies = _copies(F.col("rate"), F.col("lot"), F.col("trial")).alias("copies")
     return rated.select("doc_id", "source", "size", "source_size", "target", "rate", copies)
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row as often as ``mixing_plan`` says, numbered from 1 in ``copy``, which is replaced."""
     rates = unused_name(docs, "rates")
-    rated = _with_rates(docs, source_rates(docs.select(_source(), _size()), recipe), rates)
-    copies = _copies(F.col(rates)["rate"], _draw(recipe))
+    rated = _with_rates(docs, _seeded_rates(_sized(docs, recipe), recipe), rates)
+    copies = _copies(F.col(rates)["rate"], _lot(recipe), F.col(rates)["trial"])
     return rated.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).drop(rates)
 
 
@@ -72,6 +76,21 @@ def source_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def _seeded_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """``source_rates``, and the ``trial`` whose draws bring each source nearest to its target."""
+    trial = F.explode(F.sequence(F.lit(1), F.lit(recipe.seed_trials))).alias("trial")
+    taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("lot"), F.col("trial")))
+    rates = source_rates(sized, recipe)
+    return (
+        _with_rates(sized, rates, "rates")
+        .select("source", "size", "lot", "rates.*", trial)
+        .groupBy(*rates.columns, "trial")
+        .agg(F.abs(taken - F.col("target")).alias("miss"))
+        .groupBy(*rates.columns)
+        .agg(F.min_by("trial", F.struct("miss", "trial")).alias("trial"))
+    )
+
+
 def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         cases = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
@@ -96,7 +115,7 @@ def _with_rates(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     """Add each row's rates as a struct. Too many sources to broadcast are shuffled, salted against a hot source."""
     rates, size = materialize_and_measure(rates, F.sum(64 + F.octet_length(text_or_empty("source"))))
     source, salt = unused_name(rows, "rated_source"), unused_name(rows, "salt")
-    rates = rates.select(F.col("source").alias(source), F.struct("source_size", "target", "rate").alias(name))
+    rates = rates.select(F.col("source").alias(source), F.struct(*rates.columns[1:]).alias(name))
     matches = F.col("source").cast("string").eqNullSafe(F.col(source))
     if (size or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(rates), matches).drop(source)
@@ -105,18 +124,15 @@ def _with_rates(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
     return rows.join(salted, matches & (F.pmod(F.hash("doc_id"), F.lit(salts)) == F.col(salt))).drop(source, salt)
 
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
-
-
-def _size() -> Column:
-    return count_matches(text_or_empty(), WORD).alias("size")
+def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    columns = {"source": F.col("source").cast("string"), "size": count_matches(text_or_empty(), WORD)}
+    return materialize(docs.select("doc_id", *(value.alias(name) for name, value in columns.items()), _lot(recipe)))
 
 
-def _draw(recipe: Recipe) -> Column:
-    bits = F.xxhash64(F.lit(recipe.seed), "doc_id", F.when(F.isnull("doc_id"), text_or_empty()))
-    return F.shiftrightunsigned(bits, 11) / float(2**53)
+def _lot(recipe: Recipe) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", F.when(F.isnull("doc_id"), text_or_empty())).alias("lot")
 
 
-def _copies(rate: Column, draw: Column) -> Column:
+def _copies(rate: Column, lot: Column, trial: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(lot, trial), 11) / float(2**53)
     return F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")

@@ -37,7 +37,7 @@ def test_the_job_meets_exactly_shared_targets(spark, sample_dir):
     targets = shared_out(sizes)
     for row in plan.values():
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(float(targets[row.source])))
-        assert abs(taken[row.source] - row.target) <= 4 * variance[row.source] ** 0.5
+        assert abs(taken[row.source] - row.target) <= 0.5 * variance[row.source] ** 0.5
 
 
 @pytest.mark.parametrize("broadcast_limit", [mixing.MAX_BROADCAST_BYTES, -1])
