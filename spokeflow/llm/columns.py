@@ -21,7 +21,9 @@ def count_matches(text: Column, pattern: str) -> Column:
 def row_key() -> Column:
     """A never-null join key that tells documents apart even where their ids are null or repeated."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64(doc_id, text_or_empty()).alias("content"))
+    key = F.struct(F.coalesce(doc_id, F.lit(0)), F.xxhash64(doc_id, text_or_empty()))
+    # With the very type that a stored key has, joins need no cast and their partitioning can be used again.
+    return key.cast("struct<id: bigint, content: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

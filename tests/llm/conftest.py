@@ -2,12 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokeflow.llm.jobs import read_table
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_TEXTS, prose
-
-# Names that the operators use for working and result columns.
-CLASHING_COLUMNS = (
-    "key spans score size rates rate salt draw copies fingerprint label votes words count row item_id rated_source"
-).split()
+from tests.llm.corpus import CLASHING_COLUMNS, DOCUMENTS, LABELS, ODD_TEXTS, prose
 
 
 @pytest.fixture(scope="session")

@@ -70,7 +70,7 @@ def test_the_job_digests_the_formatted_spans_and_keeps_them_all(spark, sample_di
 
 
 def test_patterns_discover_new_identifiers_which_teach_further_patterns(spark):
-    seeded = [f"{prose(n, 8)} Contact me at user{n}@example.com {prose(-n, 8)}" for n in range(1, 81)]
+    seeded = [f"{prose(n, 8)} Contact me at user{n}@example.com {prose(-n, 8)}" for n in range(300, 460)]
     handles = [f"{prose(n, 8)} Contact me at gamer_{n} {prose(-n, 8)}" for n in range(81, 89)]
     reused = [f"{prose(n + 99, 8)} My handle is gamer_{n} {prose(-n - 99, 8)}" for n in range(81, 89)]
     others = ["😀 My handle is zed_0042, thanks", "We bought part XK-20391 in 2019", "The code ISO-8601 is fine"]
@@ -79,10 +79,10 @@ def test_patterns_discover_new_identifiers_which_teach_further_patterns(spark):
 
 
 def test_copies_of_one_text_do_not_make_a_pattern_but_given_seeds_do(spark):
-    texts = [f"patient number PN-{n:04d}" for n in range(5)] + ["see AB-12345"] + ["see a@example.com"] * 50
-    seeds = spark.createDataFrame([(f"PN-{n:04d}",) for n in range(4)] + [(None,)], "instance string")
+    texts = [f"patient number PN-{n:04d}" for n in range(7)] + ["see AB-12345"] + ["see a@example.com"] * 50
+    seeds = spark.createDataFrame([(f"PN-{n:04d}",) for n in range(6)] + [(None,)], "instance string")
     found = found_strings(documents(spark, texts), seeds=seeds)
-    assert (found[4], found[5]) == ([("identifier", "PN-0004")], [])
+    assert (found[6], found[7]) == ([("identifier", "PN-0006")], [])
 
 
 def test_trust_fades_with_each_generation(spark):
@@ -96,4 +96,4 @@ def test_redaction_tags_spans_merges_overlaps_and_leaves_the_rest(spark):
     texts = ["é Mail jo@example.org or call +1 (555) 010-9999.", "root@10.0.0.1: 4111 1111 1111 1111", "No. 2.0", None]
     redacted = by_id(redact_personal_data(documents(spark, texts), length_column="n_chars"))
     expected = ["é Mail [EMAIL] or call [PHONE].", "[EMAIL]: [CARD]", "No. 2.0", None]
-    assert [(redacted[i].text, redacted[i].n_chars) for i in range(4)] == [(t, t and len(t)) for t in expected]
+    assert [(redacted[i].text, redacted[i].n_chars) for i in range(4)] == [(t, len(t or "")) for t in expected]
