@@ -14,8 +14,8 @@ from spokeflow.plans.lineage import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn abusive terms from the labelled documents, and drop every document that scores as toxic."""
-    model = toxicity.train_toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    """Learn abusive terms from the folder's labelled documents, and drop every document that scores as toxic."""
+    model = toxicity.train_toxicity_model(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
     return toxicity.drop_toxic(docs, model)
 
 
