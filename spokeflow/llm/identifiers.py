@@ -99,11 +99,15 @@ def _candidates(text: str) -> Iterator[_Span]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The last one, two and three tokens before a span, the two after it, and one on either side."""
+    """The last one, two and three tokens before a span, the two after it, and one on either side.
+
+    A pattern without a word, such as the end of the text, says nothing about what it surrounds and is left out.
+    """
     before = ["^"] * 3 + _tokens(text[max(0, start - _CONTEXT_CHARS) : start])
     after = _tokens(text[end : end + _CONTEXT_CHARS]) + ["$"] * 2
     widths = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
-    return [" ".join([*before[len(before) - left :], "<>", *after[:right]]) for left, right in widths]
+    patterns = (" ".join([*before[len(before) - left :], "<>", *after[:right]]) for left, right in widths)
+    return [pattern for pattern in patterns if any(map(str.isalpha, pattern))]
 
 
 def _tokens(context: str) -> list[str]:
