@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.blocks import per_text
+from spokeflow.llm.blocks import per_text, run_starts
 from spokeflow.llm.columns import row_key, text_or_empty, unused_name
 from spokeflow.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from spokeflow.llm.words import Words, plain_words
@@ -112,9 +112,8 @@ class _BenchmarkBlock:
         hashes = words.hashes()
         best = [{} for _ in range(len(texts))]
         for owner, item, start, end, cosine in self._candidates(words, self._space.embed(words, hashes)):
-            known = best[owner].get(item, (0.0, False, 0.0))
-            if known[:2] != (1.0, True) and (verdict := self._verified(item, hashes[start:end])):
-                best[owner][item] = max(known, (*verdict, round(cosine, 3)))
+            if verdict := self._verified(item, hashes[start:end]):
+                best[owner][item] = max(best[owner].get(item, ()), (*verdict, round(cosine, 3)))
         leaks = [
             [(self._ids[item], cosine, overlap, answered) for item, (overlap, answered, cosine) in found.items()]
             for found in best
@@ -122,17 +121,25 @@ class _BenchmarkBlock:
         return pa.array(leaks, pa.list_(_LEAK))
 
     def _candidates(self, words: Words, passages: Passages) -> Iterator[tuple[int, int, int, int, float]]:
-        """The text and item of each close pair, the words among which the whole item would lie, and their cosine."""
-        queries = self._queries
+        """Each text and item with a close pair, the words among which the whole item would lie, and the best cosine.
+
+        Pairs that put an item in nearly the same place are one candidate, so a long item is not checked per passage.
+        """
+        lengths, closest = np.diff(self._bounds), {}
+        steps = PASSAGE_WORDS // 4 + lengths // 4
         for passage, query, cosines in self._close_pairs(passages.rows):
-            owners, items = passages.owners[passage], queries.owners[query]
-            lengths = np.diff(self._bounds)[items]
-            aligned = passages.starts[passage] - (queries.starts[query] - self._bounds[items])
-            slack = PASSAGE_WORDS + lengths // 4
-            starts = np.maximum(aligned - slack, words.bounds[owners])
-            ends = np.minimum(aligned + lengths + slack, words.bounds[owners + 1])
-            closest_first = np.argsort(-cosines, kind="stable")
-            yield from zip(*(column[closest_first].tolist() for column in (owners, items, starts, ends, cosines)))
+            owners, items = passages.owners[passage], self._queries.owners[query]
+            into_text = passages.starts[passage] - words.bounds[owners]
+            places = (into_text - self._queries.starts[query] + self._bounds[items]) // steps[items]
+            order = np.lexsort([-cosines, places, items, owners])
+            best = order[run_starts(owners[order], items[order], places[order])]
+            for *candidate, cosine in zip(*(column[best].tolist() for column in (owners, items, places, cosines))):
+                closest[*candidate] = max(cosine, closest.get(tuple(candidate), cosine))
+        for (owner, item, place), cosine in closest.items():
+            first, last = words.bounds[owner : owner + 2]
+            start = first + (place - 1) * steps[item] - PASSAGE_WORDS // 2
+            end = start + lengths[item] + 3 * steps[item] + PASSAGE_WORDS
+            yield owner, item, max(start, first), min(end, last), cosine
 
     def _close_pairs(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for query in range(0, len(self._min_cosines), _TILE):

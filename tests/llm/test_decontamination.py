@@ -74,6 +74,13 @@ def test_an_item_at_the_end_of_a_very_long_text_is_found_and_an_empty_benchmark_
     assert drop_contaminated(docs.where("doc_id = 1"), benchmark(spark).limit(0)).count() == 1
 
 
+def test_a_long_repetitive_item_is_not_checked_for_each_pair_of_passages(spark):
+    refrain = "round and round it goes "
+    docs = documents(spark, [refrain * 2000, refrain * 600, *map(prose, range(20))])
+    flags = flag_contamination(docs, benchmark(spark, [(1, refrain * 2000, None)]))
+    assert [row.doc_id for row in flags.where("contaminated").collect()] == [0]
+
+
 def test_the_job_flags_just_the_documents_that_a_search_for_every_item_does(spark, sample_dir):
     def plain(texts):
         block = plain_words(pa.array(texts))
