@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokeflow.sketches.merging import task_group
+
 BLOCK_BYTES = 2**21
 _SUM_SLICES = 256
 
@@ -80,7 +82,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the fixed-size arrays that ``partial`` makes of each task's rows.
 
-    The arrays are added up slice by slice across the cluster, so only the total is collected.
+    The arrays are added up slice by slice, first within groups of tasks, so only the total is collected.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,9 @@ def sum_over_tasks(
             yield _slice_rows(totals)
 
     schema = "slice bigint, dtype string, values binary"
-    slices = sorted(rows.mapInArrow(cut, schema).repartition("slice").mapInArrow(add, schema).collect())
+    parts = rows.mapInArrow(cut, schema).withColumn("group", task_group())
+    subtotals = parts.repartition("slice", "group").drop("group").mapInArrow(add, schema)
+    slices = sorted(subtotals.repartition("slice").mapInArrow(add, schema).collect())
     if not slices:
         return np.zeros(shape)
     return np.concatenate([np.frombuffer(row["values"]) for row in slices]).reshape(shape)

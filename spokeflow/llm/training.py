@@ -27,8 +27,7 @@ def labelled_examples(texts: DataFrame, labels: DataFrame, label: str, max_examp
     evidence: a text labelled a hundred times would make each of its rare words look like a sign of its class.
     """
     usable = labels.select("doc_id", (F.col(label).cast("double") > 0).cast("int").alias("label")).dropna()
-    sample = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
-    sample = sample.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    sample = _least_hashes(usable.groupBy("doc_id").agg(F.max("label").alias("label")), max_examples)
     signatures = per_text(F.col("text"), _min_hashes, "array<bigint>")
     examples = texts.join(F.broadcast(sample), "doc_id").withColumns({"key": row_key(), "signatures": signatures})
     examples = materialize(examples)
@@ -78,6 +77,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def _least_hashes(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows whose ids hash lowest. All that cannot be among them go before the rest meet in one task."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)
+    return rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
+
+
 def _min_hashes(texts: pa.Array) -> pa.Array:
     """The least of each text's word triples under several hash functions. Near copies share most of them."""
     words = spaced_words(texts)
