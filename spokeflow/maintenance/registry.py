@@ -26,7 +26,7 @@ def registry_table(location: Location, stations: DataFrame) -> KeyedTable:
 
     A deleted station stays as a row without a point, so that a backdated put cannot revive it.
     """
-    table = KeyedTable(location, _REGISTRY_SCHEMA, _deciding_rows)
+    table = KeyedTable(location, _REGISTRY_SCHEMA, ["id"], _deciding_rows)
     if not table.exists():
         unchanged = ("bigint(NULL) AS last_change_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at")
         table.overwrite(station_points(stations, "station_name").selectExpr("*", *unchanged))

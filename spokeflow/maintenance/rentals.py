@@ -19,7 +19,7 @@ _SCHEMA = """
 
 def rentals_table(location: Location) -> KeyedTable:
     """One row per rental. Versions compete by their values, so an old one never overwrites a newer."""
-    return KeyedTable(location, _SCHEMA, _latest_versions)
+    return KeyedTable(location, _SCHEMA, ["rental_id"], _latest_versions)
 
 
 def upsert_trips(table: KeyedTable, batch: Batch) -> None:

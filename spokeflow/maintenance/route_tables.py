@@ -26,7 +26,7 @@ _DAILY_SCHEMA = """
 
 def summary_table(location: Location) -> KeyedTable:
     """One row per route, with its rides and kilometres so far."""
-    return KeyedTable(location, _SUMMARY_SCHEMA, _added_up)
+    return KeyedTable(location, _SUMMARY_SCHEMA, PAIR, _added_up)
 
 
 def add_to_summary(table: KeyedTable, batch: Batch, points: DataFrame) -> None:

@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spokeflow.plans.joins import lookup_join
 from spokeflow.sources.locations import Location, unique_name
 
 logger = logging.getLogger(__name__)
@@ -119,21 +120,26 @@ class KeyedTable(StoredTable):
     ``combine`` reduces rows of the table's schema to one per key, and must give the same result
     however the rows are split into batches. A batch is normally just appended and combined on
     reading, so that it costs its own size rather than the table's. Once the appended changes are
-    large or many, the next merge rewrites the table with them folded in.
+    large or many, the next merge rewrites the table with them folded in. A read combines only
+    the rows whose ``keys`` the changes touch.
     """
 
     KEYED = True
     MAX_PENDING_BATCHES = 64
     MAX_PENDING_SHARE = 0.5
 
-    def __init__(self, location: Location, schema: str, combine: Callable[[DataFrame], DataFrame]):
+    def __init__(self, location: Location, schema: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]):
         super().__init__(location, schema)
-        self._combine = combine
+        self._combine, self._keys = combine, keys
 
     def read(self) -> DataFrame:
         folders = self._manifest()["folders"]
-        stored = self._read(folders)
-        return self._combine(stored).select(*self._fields.names) if len(folders) > 1 else stored
+        if len(folders) <= 1:
+            return self._read(folders)
+        base, changes = self._read(folders[:1]), self._read(folders[1:])
+        changed = changes.select(*self._keys).distinct()
+        touched, untouched = (lookup_join(base, changed, self._keys, how) for how in ("semi", "anti"))
+        return untouched.unionByName(self._combine(touched.union(changes)).select(*self._fields.names))
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert new keys and update stored ones, unless the batch is already applied."""

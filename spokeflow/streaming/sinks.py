@@ -29,7 +29,7 @@ def latest_rows_table(location: Location, schema: str, keys: Sequence[str], keep
         values = rows.drop(*keys, "batch_id").columns
         return greatest_row(rows, keys, ["batch_id", *values]).where(keep)
 
-    return KeyedTable(location, f"{schema}, batch_id bigint", latest)
+    return KeyedTable(location, f"{schema}, batch_id bigint", keys, latest)
 
 
 def merging_writer(

@@ -57,7 +57,8 @@ def busy_spells(events: DataFrame, output: Location, max_gap_seconds: int = 600)
             )
         )
 
-    table = KeyedTable(output / "spells", _SPELLS, partial(fuse_spells, max_gap_seconds=max_gap_seconds))
+    fuse = partial(fuse_spells, max_gap_seconds=max_gap_seconds)
+    table = KeyedTable(output / "spells", _SPELLS, ["station_id"], fuse)
     return StreamingJob([merging_writer(_timely_movements(events), table, fragments)], table.read)
 
 

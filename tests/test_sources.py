@@ -103,7 +103,8 @@ class TestTables:
 
     def test_small_merges_leave_a_large_table_alone_until_they_are_many(self, spark, output, monkeypatch):
         monkeypatch.setattr(KeyedTable, "MAX_PENDING_BATCHES", 2)
-        table = KeyedTable(output, "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        added_up = F.sum("n").alias("n")
+        table = KeyedTable(output, "id bigint, n bigint", ["id"], lambda rows: rows.groupBy("id").agg(added_up))
         table.merge(spark.range(50_000).selectExpr("id", "1L AS n"), batch_id=0)
         base = set(table.read().inputFiles())
         for batch_id, total, base_kept in [(5, 2, True), (5, 2, True), (3, 3, True), (4, 4, False)]:
