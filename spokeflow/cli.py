@@ -19,6 +19,7 @@ from spokeflow.sources.batches import InputRewrittenError
 from spokeflow.sources.locations import Location
 from spokeflow.sources.readers import read_source
 from spokeflow.sources.text_files import ReportSink, console_sink, folder_sink, parts_sink
+from spokeflow.streaming.replay import LateInputError
 
 REPORTS = {
     "route_summary": route_reports.route_summary,
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         {"report": _report, "ledger": _ledger, "run": _run}[args.command](spark, args)
-    except (route_reports.UnresolvedRoutesError, InputRewrittenError) as refusal:
+    except (route_reports.UnresolvedRoutesError, InputRewrittenError, LateInputError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -110,7 +110,7 @@ class Inbox:
 
         This run's copies are removed if the block ends well, and otherwise stay for the run that resumes.
         """
-        copies = ScratchFolder(self.location / "batches", "intake")
+        copies = ScratchFolder(self.location / "batches", unique_name("intake"))
         self._stage_new_rows(copies)
         yield {
             batch_id: self.location / "batches" / intake.name / "staged" / f"batch={batch_id}"
@@ -140,10 +140,11 @@ class Inbox:
             return
         rows, count = feed.read(new), feed.batch_count(new)
         receipts = rows.select(F.lit(copies.name).alias("intake"), F.input_file_name().alias("file"), feed.receipt())
+        receipts_folder = ScratchFolder(self.location / "receipts", copies.name)
         (first, last, cuts), _ = side_by_side(
             rows.sparkSession,
             lambda: _arrival_quantiles(rows, feed.arrival_number(), count),
-            lambda: receipts.write.parquet(self._receipts_path(copies.name)),
+            lambda: receipts.write.parquet(receipts_folder.path, mode="append"),
         )
         if replaced := self._replaced(self._possibly_replaced(files, first), files, copies.name):
             rows = _beyond(rows, self._receipts(replaced), feed.receipt())
@@ -156,6 +157,7 @@ class Inbox:
         if not new.items() <= feed.files().items():
             raise InputRewrittenError(f"{feed.table} changed while it was being read; nothing was taken, so run again")
         copies.keep()
+        receipts_folder.keep()
         batches = sorted(int(name.removeprefix("batch=")) for name in staged.names())
         self._record(_Intake(copies.name, new, last, True, batches, replaced))
 

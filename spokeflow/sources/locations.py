@@ -150,9 +150,11 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 class ScratchFolder(Location):
     """A new folder of this run's own. It goes when it is discarded, or else when the application ends."""
 
-    def __init__(self, parent: Location, label: str):
-        super().__init__(parent.spark, parent / unique_name(label))
+    def __init__(self, parent: Location, name: str):
+        super().__init__(parent.spark, parent / name)
         self._fs = parent._fs
+        if self.exists():
+            raise FileExistsError(self.path)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
@@ -167,13 +169,13 @@ class ScratchFolder(Location):
 
 def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """A place for intermediate results that all executors reach."""
-    return ScratchFolder(shared_folder(spark), "scratch")
+    return ScratchFolder(shared_folder(spark), unique_name("scratch"))
 
 
 @contextmanager
 def staging_folder(parent: Location) -> Iterator[Location]:
     """A new hidden folder in ``parent`` for work in progress, which is removed when the block ends."""
-    folder = ScratchFolder(parent, "_staging")
+    folder = ScratchFolder(parent, unique_name("_staging"))
     try:
         yield folder
     finally:

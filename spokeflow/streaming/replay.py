@@ -28,6 +28,10 @@ _STARTING = Lock()
 _JobBuilder = Callable[[DataFrame, Location], StreamingJob]
 
 
+class LateInputError(Exception):
+    """Rows were added so far out of order that a watermark dropped them, so the output must be rebuilt."""
+
+
 def replay(feed: Feed, output: Location, build_job: _JobBuilder, in_order: bool = True) -> DataFrame:
     """Stream the feed's new rows through a job, in batches of bounded size, and return the job's result.
 
@@ -44,7 +48,8 @@ def _read_in_place(inbox: Inbox, job_on: Callable[[DataFrame], StreamingJob]) ->
     feed, spark = inbox.feed, inbox.location.spark
     files = inbox.take_in_place() or feed.files()
     batch_bytes = max(1, sum(size for size, _ in files.values()) // feed.batch_count(files))
-    reader = spark.readStream.schema(feed.schema).option("maxBytesPerTrigger", batch_bytes)
+    # By default, Spark passes over a file that is a week older than the newest one.
+    reader = spark.readStream.schema(feed.schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
     job = job_on(reader.parquet(feed.table.path))
     catch_up(spark, job)
     return job
@@ -55,20 +60,27 @@ def _read_staged(inbox: Inbox, job_on: Callable[[DataFrame], StreamingJob]) -> S
     spark = inbox.location.spark
     due = inbox.location / "batches" / "*" / "staged" / "due-*"
     job = job_on(spark.readStream.schema(inbox.feed.schema).parquet(due.path, recursiveFileLookup=True))
+    spoilt = inbox.location / "_ROWS_DROPPED"
     with inbox.staged() as folders, _running(spark, job, processingTime="0 seconds") as queries:
         for batch_id, folder in folders.items():
             if folder.exists():
-                _wait_until_idle(queries)
+                _wait_until_idle(queries, spoilt)
                 folder.move_to(folder.parent / f"due-{batch_id}")
-        _wait_until_idle(queries)
+        _wait_until_idle(queries, spoilt)
     return job
 
 
-def _wait_until_idle(queries: list[StreamingQuery]) -> None:
+def _wait_until_idle(queries: list[StreamingQuery], spoilt: Location) -> None:
+    """Spark drops late rows silently. Here they leave the marker ``spoilt``, which fails this and all later runs."""
     for query in queries:
         query.processAllAvailable()
         if not query.isActive:
             raise query.exception() or InterruptedError("The stream was stopped before it had read all its input")
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if any(state.numRowsDroppedByWatermark for state in states) and not spoilt.exists():
+            spoilt.write_text("")
+    if spoilt.exists():
+        raise LateInputError(f"Rows arrived behind the watermark (see {spoilt}); rebuild the output in a new folder")
 
 
 def catch_up(spark: SparkSession, job: StreamingJob) -> None:

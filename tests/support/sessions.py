@@ -1,5 +1,6 @@
-"""Changing session settings for one block, and looking at plans."""
+"""Changing session settings for one block, sharing the session among cases, and looking at plans."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -37,6 +38,13 @@ def planned_as_large(spark):
         yield
 
 
+def checked_at_once(request, check):
+    """For a fixture: the outcome of ``check(name)`` for each selected case. Small jobs leave most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def final_plan(frame):
     """The physical plan as it was really run, after adaptive execution."""
     frame.collect()

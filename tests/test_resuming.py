@@ -1,7 +1,6 @@
 """A job that is run again after its input has grown gives what one run over all of it gives."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +12,7 @@ from spokeflow.sources.readers import trip_feed
 from spokeflow.streaming import jobs as streaming
 from spokeflow.streaming import replay
 from tests.support.compare import assert_matches_sql
-from tests.support.sessions import settings
+from tests.support.sessions import checked_at_once, settings
 from tests.support.tables import arrow_table, at, station, trip, write_tables
 from tests.test_sql_specs import EXACT_JOBS
 
@@ -42,17 +41,17 @@ def arrivals(folder, minutes):
 
 @pytest.fixture(scope="module")
 def reruns(request, spark, tmp_path_factory):
-    """The outcome for each selected job. Small jobs leave most cores idle, so several run at once."""
+    root = tmp_path_factory.mktemp("reruns")
 
-    def rerun(name, folder):
+    def rerun(name):
+        folder = root / name
         job, output = all_jobs()[name], str(folder / "out")
         job(spark, arrivals(folder / "in", [0, 1, 2]), output)
         grown = arrivals(folder / "in", [0, 1, 2, 2] + [-100_000] * (name not in WITH_LATENESS_LIMIT))
         assert_matches_sql(job(spark, grown, output), EXACT_JOBS[name][1], grown)
 
-    names = [item.callspec.params["name"] for item in request.session.items if "reruns" in item.fixturenames]
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(rerun, name, tmp_path_factory.mktemp(name)) for name in names}
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        return checked_at_once(request, rerun)
 
 
 @pytest.mark.parametrize("name", RESUMABLE)
@@ -60,6 +59,14 @@ def test_rows_added_at_or_before_the_last_arrival_count(reruns, name):
     reruns[name].result()
 
 
+def test_rows_added_behind_a_watermark_fail_the_job_from_then_on(spark, tmp_path, output):
+    streaming.stream_station_drain(spark, arrivals(tmp_path / "in", [0, 1, 2]), output.path)
+    grown = arrivals(tmp_path / "in", [0, 1, 2, -100_000])
+    for _ in range(2):
+        with pytest.raises(replay.LateInputError):
+            streaming.stream_station_drain(spark, grown, output.path)
+
+
 @pytest.fixture
 def table(tmp_path):
     folder = tmp_path / "a folder" / "trips.parquet"
@@ -129,6 +136,7 @@ def test_a_stream_starts_once_runs_several_batches_and_keeps_no_copy(spark, tabl
     assert not list(folder.glob("inbox/batches/*")) and (folder / "inbox/receipts").exists() == (file_count == 1)
 
     load(table / "late.parquet", [50], lambda n: at(days=-400))
+    os.utime(table / "late.parquet", (10**9, 10**9))
     assert streaming.stream_trip_dedup(spark, table.parent, output.path).count() == 13
     load(table / "late.parquet", [51, 52])
     with pytest.raises(InputRewrittenError, match="late.parquet"):
