@@ -19,10 +19,7 @@ from spokeflow.llm import (
 )
 from spokeflow.llm.columns import text_or_empty
 from spokeflow.llm.identifiers import FORMATS
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+from spokeflow.llm.tables import read_table
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.llm.jobs import read_table
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import CLASHING_COLUMNS, DOCUMENTS, LABELS, ODD_TEXTS, prose
 
 
@@ -27,6 +27,6 @@ def odd_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def odd_tables(spark, odd_dir):
     return [read_table(spark, odd_dir, name) for name in ("documents", "labels", "benchmark")]

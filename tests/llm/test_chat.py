@@ -3,8 +3,9 @@
 import random
 from collections import defaultdict
 
-from spokeflow.llm import jobs
+from spokeflow.llm.__main__ import main
 from spokeflow.llm.chat import Template, maximal_conversations, render_conversations
+from spokeflow.llm.tables import read_table
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -70,9 +71,10 @@ def test_odd_rows_have_their_defined_results(spark):
     assert nothing.collect() == [] and nothing.columns == rendered.columns
 
 
-def test_the_job_renders_the_maximal_conversations_as_chatml(spark, sample_dir):
+def test_the_job_renders_the_maximal_conversations_as_chatml(spark, sample_dir, output):
     conversations = defaultdict(list)
-    for row in sorted(jobs.read_table(spark, sample_dir, "conversations").collect()):
+    for row in sorted(read_table(spark, sample_dir, "conversations").collect()):
         conversations[row.conv_id].append(f"<|im_start|>{row.role}\n{row.text}<|im_end|>\n")
     expected = {conv_id: "".join(conversations[conv_id]) for conv_id in maximal(conversations)}
-    assert dict(jobs.chat_formatting(spark, sample_dir)["conv_id", "text"].collect()) == expected
+    main(["chat_formatting", "--data", sample_dir, "--save", output.path])
+    assert dict(spark.read.parquet(output.path)["conv_id", "text"].collect()) == expected

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from spokeflow.llm import decontamination, jobs
 from spokeflow.llm.decontamination import common_subsequence_length, drop_contaminated, flag_contamination
 from spokeflow.llm.latent_space import cut_passages, fit_latent_space
+from spokeflow.llm.tables import read_table
 from spokeflow.llm.words import plain_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 
@@ -90,7 +91,7 @@ def test_the_job_flags_just_the_documents_that_a_search_for_every_item_does(spar
     def runs(text):
         return set(zip(text, text[1:], text[2:], text[3:]))
 
-    docs, items = (jobs.read_table(spark, sample_dir, name).toArrow() for name in ("documents", "benchmark"))
+    docs, items = (read_table(spark, sample_dir, name).toArrow() for name in ("documents", "benchmark"))
     items = [runs(item) for item in plain(items["text"].to_pylist())]
     shares = [max(len(item & own) / len(item) for item in items) for own in map(runs, plain(docs["text"].to_pylist()))]
     expected = {doc_id: share > 0.5 for doc_id, share in zip(docs["doc_id"].to_pylist(), shares)}

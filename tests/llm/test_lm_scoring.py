@@ -9,6 +9,7 @@ import pytest
 from spokeflow.llm import gru, jobs
 from spokeflow.llm.gru import CLASS_SIZE, END, SYMBOLS, GatedNetwork
 from spokeflow.llm.lm_scoring import score_documents, train_language_model
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split_words
 
 
@@ -102,7 +103,7 @@ def test_a_model_of_nothing_still_scores(spark):
 
 
 def test_the_job_beats_its_exact_baseline_on_held_out_texts(spark, sample_dir):
-    docs = by_id(jobs.read_table(spark, sample_dir, "documents"))
+    docs = by_id(read_table(spark, sample_dir, "documents"))
     held_out = {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     counts = Counter(token for doc_id in docs.keys() - held_out for token in tokens(docs[doc_id].text))
     scores = by_id(jobs.language_model_scores(spark, sample_dir))

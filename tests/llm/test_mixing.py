@@ -5,6 +5,7 @@ import pytest
 
 from spokeflow.llm import jobs, mixing
 from spokeflow.llm.mixing import Recipe, mix_documents, mixing_plan
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, split_words
 from tests.support.sessions import final_plan
 
@@ -26,7 +27,7 @@ def shared_out(sizes):
 
 
 def test_the_job_meets_exactly_shared_targets(spark, sample_dir):
-    docs, plan = by_id(jobs.read_table(spark, sample_dir, "documents")), by_id(jobs.source_mixing(spark, sample_dir))
+    docs, plan = by_id(read_table(spark, sample_dir, "documents")), by_id(jobs.source_mixing(spark, sample_dir))
     sizes, taken, variance = Counter(), Counter(), Counter()
     for doc_id, doc in docs.items():
         row = plan[doc_id]

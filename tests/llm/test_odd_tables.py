@@ -17,6 +17,7 @@ from spokeflow.llm import (
     toxicity,
 )
 from tests.llm.corpus import prose
+from tests.support.sessions import checked_at_once
 
 OPERATORS = {
     "mixing": lambda docs, labels, items: mixing.mixing_plan(docs),
@@ -33,9 +34,7 @@ OPERATORS = {
 }
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_each_row_gets_one_result_and_repeated_rows_the_same(odd_tables, name):
-    docs, labels, items = odd_tables
+def check_odd_and_empty_tables(name, docs, labels, items):
     result = OPERATORS[name](docs, labels, items)
     rows = result.collect()
     assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in docs.select("doc_id").collect())
@@ -46,6 +45,16 @@ def test_each_row_gets_one_result_and_repeated_rows_the_same(odd_tables, name):
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, odd_tables):
+    return checked_at_once(request, lambda name: check_odd_and_empty_tables(name, *odd_tables))
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_each_row_gets_one_result_and_repeated_rows_the_same(outcomes, name):
+    outcomes[name].result()
+
+
 @pytest.mark.parametrize("name", ["pii", "decontamination", "toxicity", "lm_scoring"])
 def test_bytes_that_are_not_utf8_stop_nothing(spark, odd_tables, name):
     # The broken text is made up for this test.

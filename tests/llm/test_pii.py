@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from spokeflow.llm import identifiers, jobs
 from spokeflow.llm.pii import bootstrap_instances, find_personal_data, redact_personal_data
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, prose
 
 
@@ -59,7 +60,7 @@ def test_long_runs_take_no_quadratic_time():
 
 
 def test_the_job_digests_the_formatted_spans_and_keeps_them_all(spark, sample_dir):
-    docs, found = by_id(jobs.read_table(spark, sample_dir, "documents")), by_id(jobs.personal_data(spark, sample_dir))
+    docs, found = by_id(read_table(spark, sample_dir, "documents")), by_id(jobs.personal_data(spark, sample_dir))
     assert found.keys() == docs.keys()
     for doc_id, row in found.items():
         spans = plain_spans(docs[doc_id].text)

@@ -3,29 +3,30 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from spokeflow.llm import jobs
 from spokeflow.llm.identifiers import formatted_spans
 from spokeflow.llm.simhash import near_duplicate_groups
+from spokeflow.llm.tables import read_table
 from spokeflow.plans.lineage import materialize
 from tests.llm.corpus import CLASHING_COLUMNS, by_id, split_words
+from tests.support.sessions import checked_at_once
 
 STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    frames = [jobs.read_table(spark, sample_dir, "documents")]
+    frames = [read_table(spark, sample_dir, "documents")]
     for stage in STAGES.values():
         frames.append(materialize(stage(spark, frames[-1], sample_dir)))
     assert all(frame.dtypes == frames[0].dtypes for frame in frames[:-1])
     raw, polite, unique, clean, redacted = map(by_id, frames[:-1])
 
-    labels = jobs.read_table(spark, sample_dir, "labels").collect()
+    labels = read_table(spark, sample_dir, "labels").collect()
     outcomes = Counter((label.toxic, label.doc_id in polite) for label in labels)
     assert outcomes[1, False] > 4 * outcomes[1, True] and outcomes[0, True] > 50 * outcomes[0, False]
 
     assert unique.keys() == {row.component_id for row in near_duplicate_groups(frames[1]).collect()} != polite.keys()
 
-    items = [" ".join(split_words(item.text)) for item in jobs.read_table(spark, sample_dir, "benchmark").collect()]
+    items = [" ".join(split_words(item.text)) for item in read_table(spark, sample_dir, "benchmark").collect()]
     leaks = {i for i, doc in unique.items() if any(item in " ".join(split_words(doc.text)) for item in items)}
     assert leaks and not leaks & clean.keys() and len(unique) - len(clean) < 1.3 * len(leaks)
     assert all(doc == raw[doc_id] for doc_id, doc in clean.items())
@@ -40,23 +41,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert sorted(corpus_pipeline.run(spark, sample_dir).collect()) == sorted(mix)
 
 
-@pytest.mark.parametrize(
-    ("name", "dropped"),
-    [
-        ("toxicity", []),
-        ("simhash_near_dedup", [1, 2, 20, None]),
-        ("benchmark_decontamination", [9]),
-        ("pii", []),
-        ("source_mixing", []),
-    ],
-)
-def test_a_stage_keeps_odd_rows_and_extra_columns_and_takes_an_empty_table(spark, odd_dir, odd_tables, name, dropped):
-    docs = odd_tables[0]
+def check_odd_and_empty_tables(name, spark, odd_dir, docs):
     result = STAGES[name](spark, docs, odd_dir)
     rows = result.collect()
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
     assert {row[column] for row in rows for column in CLASHING_COLUMNS} == {"extra"}
+    dropped = {"simhash_near_dedup": [1, 2, 20, None], "benchmark_decontamination": [9]}.get(name, [])
     assert Counter(row.doc_id for row in docs.collect()) - Counter(row.doc_id for row in rows) == Counter(dropped)
 
     nothing = STAGES[name](spark, docs.where("doc_id = -1"), odd_dir)
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
+
+
+@pytest.fixture(scope="module")
+def stage_outcomes(request, spark, odd_dir, odd_tables):
+    return checked_at_once(request, lambda name: check_odd_and_empty_tables(name, spark, odd_dir, odd_tables[0]))
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_a_stage_keeps_odd_rows_and_extra_columns_and_takes_an_empty_table(stage_outcomes, name):
+    stage_outcomes[name].result()

@@ -7,6 +7,7 @@ import pytest
 from spokeflow.llm import jobs
 from spokeflow.llm.factorization_machine import FactorizationMachine, SparseRows
 from spokeflow.llm.quality_classifier import score_quality, train_quality_model
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import LABELS, ODD_TEXTS, by_id, documents, prose
 
 ROWS = SparseRows(np.array([0, 1, 4, 8]), np.array([2, 0, 3, 5, 1, 2, 3, 4]), np.linspace(-1, 2, 8))
@@ -51,7 +52,7 @@ def test_without_labels_everything_scores_about_a_half(spark):
 
 
 def test_the_job_is_accurate_on_held_out_labels_and_scores_equal_texts_alike(spark, sample_dir):
-    docs, labels = (by_id(jobs.read_table(spark, sample_dir, name)) for name in ("documents", "labels"))
+    docs, labels = (by_id(read_table(spark, sample_dir, name)) for name in ("documents", "labels"))
     found, by_text = by_id(jobs.quality_scores(spark, sample_dir)), {}
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) and row.predicted == (row.score >= 0.5)

@@ -5,6 +5,7 @@ import pytest
 
 from spokeflow.llm import jobs
 from spokeflow.llm.quality_rules import fit_label_model, judge_quality, text_statistics
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, split_words
 from tests.support.sessions import final_plan
 
@@ -53,12 +54,12 @@ def test_one_failed_rule_is_outvoted_but_junk_goes(spark):
 
 
 def test_the_statistics_need_neither_python_nor_a_shuffle(spark, sample_dir):
-    plan = final_plan(text_statistics(jobs.read_table(spark, sample_dir, "documents")))
+    plan = final_plan(text_statistics(read_table(spark, sample_dir, "documents")))
     assert not any(node in plan for node in ("Python", "Arrow", "Exchange"))
 
 
 def test_the_job_agrees_with_labels_that_it_never_saw(spark, sample_dir):
-    docs, labels = (by_id(jobs.read_table(spark, sample_dir, name)) for name in ("documents", "labels"))
+    docs, labels = (by_id(read_table(spark, sample_dir, name)) for name in ("documents", "labels"))
     verdicts = by_id(jobs.quality_verdicts(spark, sample_dir))
     assert all([verdicts[i][name] for name in BASE_COLUMNS] == base_counts(doc.text) for i, doc in docs.items())
     agreed = [verdicts[i].kept == label.quality for i, label in labels.items() if not verdicts[i].base_failed]

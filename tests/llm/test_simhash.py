@@ -7,6 +7,7 @@ import xxhash
 
 from spokeflow.llm import jobs, simhash
 from spokeflow.llm.simhash import close_links, drop_near_duplicates, near_duplicate_groups
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, split_words
 
 
@@ -84,7 +85,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_job_matches_a_comparison_of_all_pairs(spark, sample_dir):
-    docs = jobs.read_table(spark, sample_dir, "documents").collect()
+    docs = read_table(spark, sample_dir, "documents").collect()
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
     close = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     expected = [(i, f"{prints[i]:016x}", least) for i, least in least_connected(prints, close).items()]

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from spokeflow.llm import jobs, substring_dedup
 from spokeflow.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from spokeflow.llm.substring_dedup import remove_repeats
+from spokeflow.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support.sessions import settings as session_settings
 
@@ -94,7 +95,7 @@ def test_boilerplate_in_most_texts_is_split_by_longer_seeds(spark, as_if_large,
 
 def test_the_job_matches_a_count_of_all_windows(spark, data_root):
     data_dir = str(data_root / "sf0.001")
-    docs = jobs.read_table(spark, data_dir, "documents").collect()
+    docs = read_table(spark, data_dir, "documents").collect()
     expected = [
         (doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc, (size, spans, kept) in zip(docs, by_counting_windows([doc.text for doc in docs], 400))

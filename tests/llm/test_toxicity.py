@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from spokeflow.llm import jobs
 from spokeflow.llm.levenshtein import NO_TERM, LexiconAutomaton
+from spokeflow.llm.tables import read_table
 from spokeflow.llm.toxicity import context_factor, drop_toxic, score_toxicity, train_toxicity_model
 from spokeflow.llm.training import labelled_examples
 from tests.llm.corpus import LABELS, ODD_TEXTS, by_id, documents, prose
@@ -108,7 +109,7 @@ def test_the_number_of_examples_is_bounded(spark):
 
 def test_the_job_is_accurate_on_held_out_labels(spark, data_root):
     data_dir = str(data_root / "sf0.1")
-    found, labels = by_id(jobs.toxicity_scores(spark, data_dir)), by_id(jobs.read_table(spark, data_dir, "labels"))
+    found, labels = by_id(jobs.toxicity_scores(spark, data_dir)), by_id(read_table(spark, data_dir, "labels"))
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) and row.predicted == (row.score >= 0.3)
     outcomes = [(label.toxic, found[doc_id].predicted) for doc_id, label in labels.items() if found[doc_id].held_out]
