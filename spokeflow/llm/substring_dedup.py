@@ -51,16 +51,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     texts = docs.select("doc_id", row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
     seeds_per_window = min_bytes + 1 - min(_FIRST_SEED_BYTES, max(1, min_bytes // 4))
     repeats = _repeated_ranges(texts.withColumn("copies", F.lit(1)), min_bytes, seeds_per_window)
-    per_document = repeats.groupBy("key").agg(
-        let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merged).alias("removed")
-    )
-    edited = texts.join(per_document, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    edited = texts.join(repeats, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
     kept = _without(F.col("text"), F.col("removed"))
     return edited.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
 
 
 def _repeated_ranges(texts: DataFrame, min_bytes: int, seeds_per_window: int) -> DataFrame:
-    """From ``key``, ``text`` and its ``copies``, the ranges ``start``, ``end`` that runs of repeated windows cover."""
+    """From ``key``, ``text`` and its ``copies``, the maximal ranges ``removed`` of each text that has a repeat."""
     cut = partial(_cut, min_bytes=min_bytes, seeds_per_window=seeds_per_window)
     cuts = materialize(texts.select("key", "copies", F.inline(per_text(F.col("text"), cut, _CUTS, _CUT_BLOCK_BYTES))))
     seeds = cuts.groupBy("seed").agg(F.sum(F.col("uses") * F.col("copies")).alias("uses"))
@@ -70,12 +67,14 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seeds_per_window: int) ->
     pieces = _distinct_pieces(texts, suspects, MAX_PIECES_PER_SEED if seeds_per_window > 1 else math.inf)
     pieces, crowded_count = materialize_and_measure(pieces, F.count_if("crowded"))
     search = partial(_search_shards, min_bytes=min_bytes, shard_bytes=SHARD_BYTES)
-    found = map_groups(pieces.where("NOT crowded"), ["seed"], search, "digest binary, first bigint, after bigint")
+    found = map_groups(pieces.where("NOT crowded"), ["seed"], search, "digest binary, first int, after int")
     if crowded_count:
         crowded = pieces.where("crowded").withColumnRenamed("digest", "key")
-        found = found.union(_repeated_ranges(crowded, min_bytes, max(1, seeds_per_window // 16)))
-    placed = lookup_join(suspects, found, ["digest"], "inner")
-    repeats = materialize(placed.selectExpr("key", "int(start + first) AS start", "int(start + after) AS end"))
+        within = _repeated_ranges(crowded, min_bytes, max(1, seeds_per_window // 16))
+        found = found.union(within.select("key", F.inline("removed")))
+    placed = lookup_join(suspects, found, ["digest"], "inner").groupBy("key")
+    spans = F.expr("sort_array(collect_set(struct(start + first AS start, start + after AS end)))")
+    repeats = materialize(placed.agg(let(spans, _merged).alias("removed")))
     release(suspects, pieces)
     return repeats
 
@@ -169,7 +168,7 @@ def _search_shard(pieces: pa.Table, min_bytes: int) -> pa.Table:
     piece = np.searchsorted(starts, windows[runs], "right") - 1
     first = windows[runs] - starts[piece]
     after = first + np.diff(runs, append=len(windows)) + min_bytes - 1
-    return pa.table({"digest": pieces["digest"].take(piece), "first": first, "after": after})
+    return pa.table({"digest": pieces["digest"].take(piece), "first": np.int32(first), "after": np.int32(after)})
 
 
 def _merged(spans: Column) -> Column:
