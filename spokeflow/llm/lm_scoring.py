@@ -36,6 +36,8 @@ _SPELLINGS, _END_SPELLING = 2**16, -1
 # Each training text belongs to one stage, by its hash in eighths. The tasks' models are averaged after every stage.
 _STAGES = (((0,), 0.02), ((1, 2, 3), 0.01), ((4, 5, 6, 7), 0.004))
 _WINDOW_STEPS, _MAX_LANES, _MIN_UPDATES = 16, 256, 64
+# The text taken at once. Encoding needs some twenty times its size in memory, and the network runs best on many lanes.
+_ENCODE_BYTES, _COUNT_BYTES, _SCORE_BYTES = 2**22, 2**24, 2**25
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, count_score double, model_score double, "
     "rare array<struct<word: binary, uses: bigint>>"
@@ -82,7 +84,7 @@ def train_language_model(docs: DataFrame, width: int = WIDTH, head_words: int =
     The network depends a little on how the rows are partitioned; the counts do not.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    counts = map_blocks(texts.select("text"), _token_counts, "word binary, spelling int, count long", 2**25)
+    counts = map_blocks(texts.select("text"), _token_counts, "word binary, spelling int, count long", _COUNT_BYTES)
     counts = materialize(counts.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
     spellings = np.array(counts.groupBy("spelling").agg(F.sum("count"), F.count("*")).collect(), int).reshape(-1, 3)
     vocabulary = _vocabulary(_commonest(counts, max(head_words, _WORD_SYMBOLS)), spellings)
@@ -103,7 +105,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     training texts. A null or empty text is one end mark. A model trained on nothing still gives finite scores.
     """
     score = partial(_partial_scores, network=model.network, vocabulary=model.vocabulary)
-    scored = docs.select("doc_id", per_text(text_or_empty(), score, _PARTIAL_SCORES, 2**25).alias("partial"))
+    scored = docs.select("doc_id", per_text(text_or_empty(), score, _PARTIAL_SCORES, _SCORE_BYTES).alias("partial"))
     # The numbers are fixed once they are stored, and so tell even repeated rows apart.
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "partial.*"))
 
@@ -178,7 +180,7 @@ def _descend(
 ) -> int:
     """Truncated backpropagation: a block's tokens are dealt into lanes, whose states outlive each window."""
     network, optimizer, seen = GatedNetwork(parameters, width), Adam(parameters, rate), 0
-    for block in text_blocks(batches, 2**22):
+    for block in text_blocks(batches, _ENCODE_BYTES):
         words = spaced_words(block["text"])
         symbols = np.insert(encoder.encode(words)[1], words.bounds[1:], END)
         lanes = int(np.clip(len(symbols) // (_WINDOW_STEPS * _MIN_UPDATES), 1, _MAX_LANES))
@@ -195,7 +197,7 @@ def _descend(
 
 def _partial_scores(texts: pa.Array, network: GatedNetwork, vocabulary: Vocabulary) -> pa.Array:
     """Score texts as if the words beyond the vocabulary's head were unseen, and list those words as ``rare``."""
-    streams, tables = zip(*(_counted(texts[rows], vocabulary) for rows in text_slices(texts, 2**23)))
+    streams, tables = zip(*(_counted(texts[rows], vocabulary) for rows in text_slices(texts, _ENCODE_BYTES)))
     table = pa.concat_tables(tables)
     model_score = table["model_score"].to_numpy() + network.log_likelihoods(np.concatenate(streams)) / math.log(10)
     return table.set_column(3, "model_score", [model_score]).to_struct_array().combine_chunks()
