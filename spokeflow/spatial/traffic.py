@@ -29,28 +29,33 @@ def traffic_map(rides: DataFrame, min_zoom: int = 10, max_zoom: int = 18, max_le
     A ride touches the tiles of its fixes and of the straight lines between them. A tile owns its west and north edges.
     """
     size = 2**max_zoom
-    # Positions count from the map's centre, where the equator and the prime meridian are exact.
-    coarser = ", ".join(
-        f"shiftright(pmod(floor(tile.{axis}) + {size // 2}, {size}), {max_zoom} - zoom) AS tile_{axis}" for axis in "xy"
-    )
+    # A tile is one number, its column above its row. Clearing the low bits of both gives the tile at a coarser zoom.
+    number = f"pmod(floor(at.x) + {size // 2}, {size}) * {size} + floor(at.y) + {size // 2}"
     traced = (
         rides.selectExpr(f"explode(array(transform({_PATH}, fix -> {_projected(size)}))) AS fixes")
         .selectExpr("fixes", f"flatten(transform({_legs(size, max_leg_km)}, leg -> {_crossed_tiles()})) AS crossed")
-        .selectExpr("fixes", "crossed", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
+        .selectExpr(*(f"transform({places}, at -> {number}) AS {places}" for places in ("fixes", "crossed")))
+        .selectExpr("fixes", "array_union(fixes, crossed) AS touched")
     )
     return (
-        traced.selectExpr("zoom", *(f"transform({c}, tile -> struct({coarser})) AS {c}" for c in ("fixes", "crossed")))
-        .selectExpr("zoom", "fixes", "sort_array(concat(fixes, crossed)) AS touched")
-        .selectExpr("zoom", "fixes", "filter(touched, (tile, i) -> NOT tile <=> get(touched, i - 1)) AS touched")
-        .selectExpr("zoom", "explode(map(true, fixes, false, touched)) AS (is_fix, tiles)")
-        .selectExpr("zoom", "is_fix", "inline(tiles)")
-        .groupBy("zoom", "tile_x", "tile_y")
-        .agg(F.expr("count_if(NOT is_fix) AS ride_count"), F.expr("count_if(is_fix) AS fix_count"))
+        traced.withColumn("zoom", F.expr(f"explode(sequence({min_zoom}, {max_zoom}))"))
+        .withColumn("mask", F.expr(f"~((shiftleft(1L, {max_zoom} - zoom) - 1) * {size + 1})"))
+        .withColumn("touched", F.expr("array_distinct(transform(touched, tile -> tile & mask))"))
+        .selectExpr("zoom", "mask", "size(fixes) AS fix_count", "posexplode(concat(fixes, touched)) AS (place, tile)")
+        .groupBy("zoom", F.expr("tile & mask AS tile"))
+        .agg(F.expr("count_if(place >= fix_count) AS ride_count"), F.expr("count_if(place < fix_count) AS fix_count"))
+        .selectExpr(
+            "zoom",
+            f"shiftright(tile div {size}, {max_zoom} - zoom) AS tile_x",
+            f"shiftright(tile % {size}, {max_zoom} - zoom) AS tile_y",
+            "ride_count",
+            "fix_count",
+        )
     )
 
 
 def _projected(size: int) -> str:
-    """A fix with its ``x`` eastwards and ``y`` southwards, in finest tiles."""
+    """A fix with its ``x`` eastwards and ``y`` southwards, in finest tiles from the map's centre."""
     turn = "(fix.longitude % 360D)"
     longitude = f"CASE WHEN {turn} >= 180 THEN {turn} - 360 WHEN {turn} < -180 THEN {turn} + 360 ELSE {turn} END"
     return f"""struct(
