@@ -47,6 +47,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, thresholds: Thresh
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``; where there is none, the last four
     words of the text serve. Case and punctuation are ignored. Items and documents without a word match nothing,
     repeated items are reported once, and repeated documents all get the same result.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     leak = F.struct("overlap", "item_id", "cosine", "answer_found")
     found = _leaks(docs, benchmark, thresholds).groupBy("key")

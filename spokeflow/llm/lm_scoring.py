@@ -103,6 +103,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The latter adds a half to every count and allows for one unseen word. ``n_known`` of the ``n_tokens`` occur in the
     training texts. A null or empty text is one end mark. A model trained on nothing still gives finite scores.
+    Long texts are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     score = partial(_partial_scores, network=model.network, vocabulary=model.vocabulary)
     scored = docs.select("doc_id", per_text(text_or_empty(), score, _PARTIAL_SCORES, _SCORE_BYTES).alias("partial"))

@@ -48,8 +48,9 @@ class Recipe:
 def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each row, its ``size`` in words, its source's size, ``target`` and ``rate``, and its number of ``copies``.
 
-    Null is a source like any other. A source without words has rate 0. Rows with the same id draw alike; rows
-    without an id draw by their text. The result does not depend on order or partitioning.
+    A null text has size 0, and null is a source like any other. A source without words has rate 0. Rows with the
+    same id draw alike; rows without an id draw by their text. The result does not depend on order or partitioning.
+    Long texts are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(docs, recipe)
     rated = _with_rates(sized, _seeded_rates(sized, recipe), "rates").select("*", "rates.*")

@@ -57,6 +57,7 @@ def find_personal_data(
     Spans come by kind (email, ip, card, phone, then the discovered "identifier") and within a kind by start. Those of
     different formats may overlap; a discovered one overlaps no other. Null and empty texts have none, and repeated
     rows get the same spans. ``seeds`` may list further known identifiers in a column ``instance``.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_spans(docs, seeds, settings).select("doc_id", "spans")
 

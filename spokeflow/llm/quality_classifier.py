@@ -73,7 +73,10 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Each row's ``score``. Null and empty texts are scored on their metadata and on statistics of zero."""
+    """Each row's ``score``. Null and empty texts are scored on their metadata and on statistics of zero.
+
+    Repeated rows score alike. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 

@@ -75,6 +75,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 
     A text that is too short or mostly repetition is ``base_failed`` and goes whatever the rules say; that includes
     null and empty texts. A probability of exactly ``min_probability`` keeps the text. Repeated rows all count.
+    Long texts are judged whole, other columns are ignored, and an empty table gives no rows.
     """
     votes = F.array(*(rule.vote() for rule in rules))
     voted = materialize(text_statistics(docs)).withColumn("votes", votes)

@@ -45,6 +45,7 @@ def near_duplicate_groups(
     """Each row's ``fingerprint`` and ``component_id``: the least id that chains of close fingerprints lead to.
 
     Null and wordless texts have fingerprint 0 and link like any other. A group in which no row has an id gets null.
+    Long texts are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")

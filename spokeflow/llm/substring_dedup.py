@@ -45,6 +45,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts anywhere else in the input, in the same
     text or overlapping too. No occurrence is spared, so repeated rows empty each other. Strings never span two
     texts; null, empty and short texts lose nothing. A cut may fall inside a character, hence the binary result.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
