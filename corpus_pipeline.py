@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of Parquet tables. Its result
 is written as Parquet to the shared folder and read back, so a lost executor repeats part of one stage at most.
+Every stage reads long texts whole, passes further columns through, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -14,28 +15,43 @@ from spokeflow.plans.lineage import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn abusive terms from the folder's labelled documents, and drop every document that scores as toxic."""
+    """Learn abusive terms from the folder's labelled documents, and drop every document that scores as toxic.
+
+    Null and empty texts score like any text without such terms. Repeated rows stay or go together.
+    """
     model = toxicity.train_toxicity_model(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of close SimHash fingerprints."""
+    """Keep the document with the least id of each group of close SimHash fingerprints.
+
+    Null and wordless texts form one group. Of repeated rows one stays, and a null id loses against any other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item, word for word or reworded."""
+    """Drop every document that holds a benchmark item, word for word or reworded.
+
+    Null and empty texts stay. Repeated rows stay or go together, also without an id.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by tags. No document goes, and ``n_chars`` follows any text that changes."""
+    """Replace personal data by tags. No document goes, and ``n_chars`` follows any text that changes.
+
+    Null and empty texts stay as they are. Repeated rows are all redacted, also without an id.
+    """
     return pii.redact_personal_data(docs, length_column="n_chars")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat and thin the documents to the sources' target weights, numbering each one's rows in ``copy``."""
+    """Repeat and thin the documents to the sources' target weights, numbering each one's rows in ``copy``.
+
+    Null is a source of its own, and null and empty texts have no size. Repeated rows each get their copies.
+    """
     return mixing.mix_documents(docs)
 
 
