@@ -67,8 +67,7 @@ def spelled_words(texts: pa.Array) -> Words:
 
 def learn_lexicon(examples: DataFrame, seed_terms: Sequence[str] = (), max_terms: int = MAX_TERMS) -> Lexicon:
     """The ``seed_terms``, and up to ``max_terms`` words that mark the examples whose ``label`` is 1."""
-    schema = "word string, clean long, toxic long"
-    counts = map_blocks(examples.select("text", "label"), _document_counts, schema, 2**23)
+    counts = map_blocks(examples.select("text", "label"), _document_counts, "word string, clean long, toxic long")
     counts = counts.groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     toxic_share = F.expr("coalesce((sum(toxic) + 1) / (sum(clean + toxic) + 2), 0.5)")
     counts, (vocabulary, toxic_share) = materialize_and_measure(counts, F.array(F.count("*"), toxic_share))

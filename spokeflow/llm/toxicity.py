@@ -53,7 +53,7 @@ class ToxicityModel:
             signals, hit_counts = _signals(texts, self.lexicon)
             return pa.StructArray.from_arrays([sigmoid((signals * self.curve).sum(1)), hit_counts], ["score", "n_hits"])
 
-        return per_text(F.make_valid_utf8(text_or_empty(text)), assessed, "score double, n_hits long", 2**22)
+        return per_text(F.make_valid_utf8(text_or_empty(text)), assessed, "score double, n_hits long")
 
 
 def train_toxicity_model(
@@ -72,7 +72,7 @@ def train_toxicity_model(
         return pa.record_batch([*signals.round(2).T, block["label"]], ["one", "total", "burst", "density", "label"])
 
     schema = "one double, total double, burst double, density double, label int"
-    cases = map_blocks(examples.select("text", "label"), unseen_signals, schema, 2**22)
+    cases = map_blocks(examples.select("text", "label"), unseen_signals, schema)
     cases = np.array(sorted(cases.groupBy(*cases.columns).count().collect())).reshape(-1, 6)
     return ToxicityModel(lexicon, _fit_curve(cases[:, :4], cases[:, 4], cases[:, 5]))
 
