@@ -78,7 +78,10 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``score`` and ``n_hits``. Null and empty texts score like any other without a hit."""
+    """Each row's ``score`` and ``n_hits``. Null and empty texts score like any other without a hit.
+
+    Repeated rows score alike. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.assess().alias("assessment")).select("doc_id", "assessment.*")
 
 
