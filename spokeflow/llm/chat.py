@@ -2,7 +2,7 @@
 
 A chat service that logs the whole history with each request stores one dialogue many times, a little longer each
 time. A rolling hash names every prefix of every conversation; an anti-join keeps the conversations whose own hash is
-no proper prefix of another, and only those are rendered. Texts are not shuffled until then.
+no proper prefix of another, and only those are rendered. The texts are shuffled once, for rendering.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.columns import text_or_empty
 from spokeflow.plans.joins import lookup_join
-from spokeflow.plans.lineage import materialize
+from spokeflow.plans.lineage import materialize, scratch_scope
 from spokeflow.plans.running import GroupSum, RunningSum, with_running
 
 PART_TURNS = 512
@@ -39,14 +39,20 @@ def render_conversations(turns: DataFrame, template: Template = Template(), part
     A conversation of more than ``part_turns`` turns continues in further rows, numbered from 0 in ``part``, so no
     row or task has to hold a huge one. See ``maximal_conversations`` for what is kept and for odd rows.
     """
-    kept = maximal_conversations(turns)
+    turns = _with_digests(turns)
+    prefixes = _prefix_hashes(turns)
+    # Few turns lie beyond a first part, so Spark can usually look them up without a shuffle.
+    part = F.expr(f"(position - 1) div {part_turns} AS part")
+    parted = lookup_join(turns, materialize(prefixes.select(*_TURN, part).where("part > 0")), _TURN)
+    last_part = F.expr(f"(n_turns - 1) div {part_turns}")
+    kept = _maximal(prefixes).withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+
     head = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     body = F.concat("text", F.lit(template.after_text))
     trained = F.col("role") == template.trained_role
-    piece = F.struct("position", head.alias("head"), body.alias("body"), trained.alias("trained"))
-    parts = kept.groupBy("conv_id", F.expr(f"(position - 1) div {part_turns}").alias("part"), "n_copies").agg(
-        F.sort_array(F.collect_set(piece)).alias("pieces")
-    )
+    piece = F.struct("turn", "digest", head.alias("head"), body.alias("body"), trained.alias("trained"))
+    parts = parted.groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+    parts = parts.agg(F.sort_array(F.collect_set(piece)).alias("pieces")).join(kept, ["conv_id", "part"])
     return parts.select(
         "conv_id",
         "part",
@@ -58,33 +64,40 @@ def render_conversations(turns: DataFrame, template: Template = Template(), part
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
-    """The rows (``conv_id``, ``turn``, ``role``, ``text``) of the conversations that no other one continues.
+    """The ``conv_id`` and ``n_turns`` of each conversation that no other one continues.
 
-    Conversations are compared by their roles and texts in order, whatever the turns' numbers; ``position`` counts
-    them from 1. Of equal conversations the least id stays, with their number in ``n_copies``. A null role or text is
-    empty, null turn numbers come first, and turns with one number are ordered by their SHA-256. Repeated rows are one
-    turn and share a position. Rows without a ``conv_id`` belong to no conversation and are left out.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Conversations are compared by their roles and texts in
+    order, whatever the turns' numbers. Of equal ones the least id stays, with their number in ``n_copies``. A null
+    role or text is empty, null turn numbers come first, and turns with one number are ordered by their SHA-256.
+    Repeated rows are one turn. Rows without a ``conv_id`` belong to no conversation and are left out.
     """
+    return _maximal(_prefix_hashes(_with_digests(turns)))
+
+
+def _with_digests(turns: DataFrame) -> DataFrame:
     role, text = text_or_empty("role"), text_or_empty()
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
-    turns = turns.where(F.isnotnull("conv_id")).select(
+    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, 16)
+    return turns.where(F.isnotnull("conv_id")).select(
         "conv_id", "turn", role.alias("role"), text.alias("text"), digest.alias("digest")
     )
-    prefixes = materialize(_prefix_hashes(turns.select(*_TURN).distinct()))
-    whole = prefixes.where("position = length").groupBy(*_PREFIX)
-    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    continued = prefixes.where("position < length").select(*_PREFIX).distinct()
-    maximal = whole.join(continued, _PREFIX, "anti").select("conv_id", "n_copies")
-    places = lookup_join(prefixes.select(*_TURN, "position"), maximal, ["conv_id"], "inner")
-    return lookup_join(turns, places, _TURN, "inner").drop("digest")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """A 128-bit hash of each conversation up to each turn: two running sums of hashes of turns at their positions."""
-    order = ["turn", "digest"]
-    numbered = with_running(turns, ["conv_id"], order, position=RunningSum("1"), length=GroupSum("1"))
     low, high = (RunningSum(f"CAST(xxhash64({lane}, position, digest) AS DECIMAL(20))") for lane in (0, 1))
-    return with_running(numbered, ["conv_id"], ["position"], low_hash=low, high_hash=high)
+    with scratch_scope() as keep_only:
+        distinct = turns.select(*_TURN).distinct()
+        numbered = with_running(distinct, ["conv_id"], _TURN[1:], position=RunningSum("1"), length=GroupSum("1"))
+        prefixes = materialize(with_running(numbered, ["conv_id"], ["position"], low_hash=low, high_hash=high))
+        keep_only(prefixes)
+    return prefixes
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    whole = prefixes.where("position = length").groupBy(*_PREFIX)
+    whole = whole.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    continued = prefixes.where("position < length").select(*_PREFIX).distinct()
+    return materialize(whole.join(continued, _PREFIX, "anti").selectExpr("conv_id", "position AS n_turns", "n_copies"))
 
 
 def _loss_spans(pieces: Column) -> Column:

@@ -38,7 +38,7 @@ def test_only_conversations_that_no_other_continues_are_kept(spark, as_if_large)
     kept = maximal_conversations(logged(spark, conversations)).collect()
     assert {row.conv_id for row in kept} == maximal(conversations)
     for row in kept:
-        assert conversations[row.conv_id][row.position - 1] == row.text
+        assert row.n_turns == len(conversations[row.conv_id])
         assert row.n_copies == list(conversations.values()).count(conversations[row.conv_id])
 
 
