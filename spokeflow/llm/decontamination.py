@@ -2,7 +2,7 @@
 
 Passages of the documents and of the benchmark are compared by cosine in the corpus's latent semantic space. A close
 pair is only a candidate. It is confirmed if the longest common subsequence of the item and the words around the
-passage covers most of the item, or half of it while the item's answer is there too.
+passage covers most of the item, or half of it while the item's answer is there too, or includes a long excerpt.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +35,15 @@ _LEAK = pa.struct({"item_id": pa.int64(), "cosine": pa.float64(), "overlap": pa.
 
 @dataclass(frozen=True)
 class Thresholds:
-    """``cosine`` holds for a full passage of an item; a shorter one, being a smaller part of any match, needs less."""
+    """``cosine`` holds for a full passage of an item; a shorter one, being a smaller part of any match, needs less.
+
+    ``excerpt_words`` consecutive words of an item confirm a candidate, however small a share of the item they are.
+    """
 
     cosine: float = 0.45
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
+    excerpt_words: int = 24
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -75,6 +80,16 @@ def common_subsequence_length(item: list[int], region: list[int]) -> int:
     return len(item) - unmatched.bit_count()
 
 
+def shares_excerpt(item: list[int], region: list[int], length: int) -> bool:
+    """Whether both have the same ``length`` words in a row, over half of them different: a refrain proves nothing."""
+
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(islice(words, start, None) for start in range(length)))
+
+    in_item = set(map(hash, runs(item)))
+    return any(hash(run) in in_item and 2 * len(set(run)) > length for run in runs(region))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, thresholds: Thresholds) -> DataFrame:
     texts = docs.select(row_key().alias("key"), F.make_valid_utf8(text_or_empty()).alias("text"))
     space = fit_latent_space(texts)
@@ -152,10 +167,15 @@ class _BenchmarkBlock:
 
     def _verified(self, item: int, region: np.ndarray) -> tuple[float, bool] | None:
         """The share of the item that the region has in order and whether it has the answer, if that is enough."""
-        wanted = self._words[self._bounds[item] : self._bounds[item + 1]]
-        overlap = common_subsequence_length(wanted.tolist(), region.tolist()) / len(wanted)
-        if overlap < min(self._thresholds.overlap, self._thresholds.overlap_with_answer):
+        wanted, needed = self._words[self._bounds[item] : self._bounds[item + 1]], self._thresholds
+        both = wanted.tolist(), region.tolist()
+        common = common_subsequence_length(*both)
+        overlap = common / len(wanted)
+        certain = overlap >= needed.overlap or (
+            common >= needed.excerpt_words and shares_excerpt(*both, needed.excerpt_words)
+        )
+        if not certain and overlap < needed.overlap_with_answer:
             return None
         answer = self._answer_words[self._answer_bounds[item] : self._answer_bounds[item + 1]]
         answered = (answer if len(answer) else wanted[-_CLOSING_WORDS:]).tobytes() in region.tobytes()
-        return (overlap, answered) if answered or overlap >= self._thresholds.overlap else None
+        return (overlap, answered) if certain or answered else None

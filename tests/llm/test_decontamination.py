@@ -69,6 +69,16 @@ def test_a_loose_rewording_counts_only_together_with_the_answer(spark):
     assert [n for n, row in flags.items() if row.contaminated] == [0]
 
 
+def test_an_excerpt_of_a_long_item_is_found_but_a_shared_phrase_is_not(spark):
+    story = words("story", 600)
+    excerpts = [planted(n, story[27 * n : 27 * n + 40]) for n in range(20)]
+    phrases = [planted(n, story[27 * n : 27 * n + 10]) for n in range(20)]
+    docs = documents(spark, [*excerpts, *phrases, *(prose(n, 300) for n in range(100))])
+    flags = by_id(flag_contamination(docs, benchmark(spark, [(1, " ".join(story), None)])))
+    assert [n for n, row in sorted(flags.items()) if row.contaminated] == list(range(20))
+    assert all(flags[n].leaks[0].overlap < 0.2 for n in range(20))
+
+
 def test_an_item_at_the_end_of_a_very_long_text_is_found_and_an_empty_benchmark_finds_nothing(spark):
     docs = documents(spark, [f"{prose(1, 400_000)} {' '.join(ITEMS[0])}", prose(2)])
     assert [row.doc_id for row in drop_contaminated(docs, benchmark(spark)).select("doc_id").collect()] == [1]
