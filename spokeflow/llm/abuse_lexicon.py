@@ -80,7 +80,7 @@ def learn_lexicon(examples: DataFrame, seed_terms: Sequence[str] = (), max_terms
     likely = counts.where(log_odds - float(evidence[0]) >= _MIN_LOG_ODDS)
     scored = _likeliest_terms(likely, log_odds, max_terms) | {term.lower(): _SEED_LOG_ODDS for term in seed_terms}
     terms = sorted(scored, key=lambda term: (-scored[term], term))
-    automaton = LexiconAutomaton(terms, [_edit_budget(term, scored[term]) for term in terms])
+    automaton = LexiconAutomaton(terms, [_edit_budget(term, scored[term]) for term in terms], swaps=True)
     trust, innocent = _near_misses(counts, automaton, len(terms), toxic_share)
     release(counts)
     return Lexicon(terms, np.array([scored[term] for term in terms]), evidence, trust, innocent, automaton)

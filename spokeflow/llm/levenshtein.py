@@ -25,10 +25,13 @@ class LexiconAutomaton:
 
     A state is the set of trie nodes that the letters read so far can reach within their terms' edit budgets (Schulz
     and Mihov 2002). It has a transition for each letter that continues one of those nodes, and one for all others.
+    With ``swaps``, two neighbouring letters in the wrong order are one edit instead of two.
     """
 
-    def __init__(self, terms: Sequence[str], max_edits: Sequence[int]):
+    def __init__(self, terms: Sequence[str], max_edits: Sequence[int], swaps: bool = False):
         trie = _Trie(terms, max_edits)
+        if swaps:
+            trie.add_swaps()
         states = [frozenset(), trie.closure([(0, 0)])]
         numbers = {state: number for number, state in enumerate(states)}
 
@@ -68,6 +71,7 @@ class _Trie:
 
     def __init__(self, terms: Sequence[str], max_edits: Sequence[int]):
         self.children, self.budget, self.ending = [{}], [max(max_edits, default=0)], {}
+        self.detours, self.awaited = defaultdict(list), {}
         for number, (term, budget) in enumerate(zip(terms, max_edits)):
             node = 0
             for letter in term:
@@ -78,13 +82,29 @@ class _Trie:
                 self.budget[node] = max(self.budget[node], budget)
             self.ending.setdefault(node, (number, budget))
 
+    def add_swaps(self) -> None:
+        """Give every path of two letters a detour that reads the second first, over a node that awaits the other."""
+        for node, children in list(enumerate(self.children)):
+            for first, child in children.items():
+                for second, grandchild in self.children[child].items():
+                    if first != second and self.budget[grandchild]:
+                        self.detours[node].append((second, len(self.children)))
+                        self.awaited[len(self.children)] = first, grandchild
+                        self.children.append({})
+                        self.budget.append(self.budget[grandchild])
+
     def moves(self, state: Iterable[_Position]) -> tuple[list[_Position], dict[str, list[_Position]]]:
-        """Where any letter leads as an insertion or a substitution, and where particular letters lead for free."""
+        """Where any letter leads as an insertion or a substitution, and where particular letters lead besides."""
         edited, matched = [], defaultdict(list)
         for node, edits in state:
             for letter, child in self.children[node].items():
                 matched[letter].append((child, edits))
-            if edits < self.budget[node]:
+            for letter, halfway in self.detours[node]:
+                matched[letter].append((halfway, edits + 1))
+            if node in self.awaited:
+                letter, target = self.awaited[node]
+                matched[letter].append((target, edits))
+            elif edits < self.budget[node]:
                 edited += [(target, edits + 1) for target in (node, *self.children[node].values())]
         return edited, matched
 

@@ -1,6 +1,8 @@
 """The insults here are invented words, and the texts around them are made up for the tests."""
 
 import zlib
+from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -27,6 +29,14 @@ def edit_distance(a, b):
     return row[-1]
 
 
+@cache
+def distance_with_swaps(a, b):
+    if not a or not b:
+        return len(a + b)
+    steps = [(1, 0, 1), (0, 1, 1), (1, 1, a[0] != b[0])] + [(2, 2, 1)] * (len(a) > 1 and a[:2] == b[1::-1])
+    return min(cost + distance_with_swaps(a[i:], b[j:]) for i, j, cost in steps)
+
+
 def with_terms(seed, terms):
     return " ".join(f"{prose(f'{seed} {place}', 30)} {term}" for place, term in enumerate(terms))
 
@@ -54,6 +64,15 @@ def test_the_automaton_finds_the_nearest_term_within_its_budget(lexicon, words):
         assert (edits, term) == min(((d, n) for d, n, budget in distances if d <= budget), default=(0, NO_TERM))
 
 
+def test_with_swaps_the_automaton_agrees_with_brute_force_on_every_short_word():
+    budgets = {"abéab": 2, "ébaa": 1, "abba": 1, "éa": 1, "béb": 0, "aaébéb": 2}
+    words = ["".join(letters) for length in range(8) for letters in product("abé", repeat=length)]
+    automaton = LexiconAutomaton(list(budgets), list(budgets.values()), swaps=True)
+    for word, term, edits in zip(words, *automaton.match(pa.array(words))):
+        distances = ((distance_with_swaps(word, term), number, budgets[term]) for number, term in enumerate(budgets))
+        assert (edits, term) == min(((d, n) for d, n, budget in distances if d <= budget), default=(0, NO_TERM))
+
+
 def test_the_lexicon_holds_the_insults_but_not_the_words_of_a_much_copied_text(model):
     confident = [term for term, log_odds in zip(model.lexicon.terms, model.lexicon.log_odds) if log_odds > 10]
     assert sorted(confident) == sorted(INSULTS)
@@ -65,6 +84,10 @@ def test_misspelt_insults_are_caught_but_an_ordinary_neighbour_is_not(spark, mod
     assert min(found[:3]) > 0.8 and found[3] < 0.1
 
 
+def test_insults_with_two_letters_swapped_are_caught(spark, model):
+    assert scores(spark, model, [with_terms("new", ["snargel", "lborptish", "quxäwit"])])[0] > 0.8
+
+
 def test_quoting_an_insult_scores_far_below_aiming_it(spark, model):
     aimed = [f"You are such a {term}." for term in INSULTS]
     quoted = [f'The sign read "what a {INSULTS[0]}" there.', f"They wrote “{INSULTS[1]}”.", f"\n> a {INSULTS[2]}\n"]
