@@ -48,12 +48,12 @@ class Recipe:
 def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """For each row, its ``size`` in words, its source's size, ``target`` and ``rate``, and its number of ``copies``.
 
-    A null text has size 0, and null is a source like any other. A source without words has rate 0. Rows with the
-    same id draw alike; rows without an id draw by their text. The result does not depend on order or partitioning.
+    A null text has size 0, and null is a source like any other. A source without words has rate 0. A row draws by
+    its id, null or not, and its text, so only repeated rows draw alike. Order and partitioning change nothing.
     Long texts are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     sized = _sized(docs, recipe)
-    rated = _with_rates(sized, _seeded_rates(sized, recipe), "rates").select("*", "rates.*")
+    rated = _with_rates(sized, F.col("lot"), _seeded_rates(sized, recipe), "rates").select("*", "rates.*")
     copies = _copies(F.col("rate"), F.col("lot"), F.col("trial")).alias("copies")
     return rated.select("doc_id", "source", "size", "source_size", "target", "rate", copies)
 
@@ -61,7 +61,7 @@ def mixing_plan(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix itself: each row as often as ``mixing_plan`` says, numbered from 1 in ``copy``, which is replaced."""
     rates = unused_name(docs, "rates")
-    rated = _with_rates(docs, _seeded_rates(_sized(docs, recipe), recipe), rates)
+    rated = _with_rates(docs, _lot(recipe), _seeded_rates(_sized(docs, recipe), recipe), rates)
     copies = _copies(F.col(rates)["rate"], _lot(recipe), F.col(rates)["trial"])
     return rated.withColumn("copy", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).drop(rates)
 
@@ -83,7 +83,7 @@ def _seeded_rates(sized: DataFrame, recipe: Recipe) -> DataFrame:
     taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("lot"), F.col("trial")))
     rates = source_rates(sized, recipe)
     return (
-        _with_rates(sized, rates, "rates")
+        _with_rates(sized, F.col("lot"), rates, "rates")
         .select("source", "size", "lot", "rates.*", trial)
         .groupBy(*rates.columns, "trial")
         .agg(F.abs(taken - F.col("target")).alias("miss"))
@@ -112,7 +112,7 @@ def _words_per_weight(sources: DataFrame, most: Column, budget: float) -> float:
         level = raised
 
 
-def _with_rates(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
+def _with_rates(rows: DataFrame, lot: Column, rates: DataFrame, name: str) -> DataFrame:
     """Add each row's rates as a struct. Too many sources to broadcast are shuffled, salted against a hot source."""
     rates, size = materialize_and_measure(rates, F.sum(64 + F.octet_length(text_or_empty("source"))))
     source, salt = unused_name(rows, "rated_source"), unused_name(rows, "salt")
@@ -122,7 +122,7 @@ def _with_rates(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
         return rows.join(F.broadcast(rates), matches).drop(source)
     salts = 64
     salted = rates.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return rows.join(salted, matches & (F.pmod(F.hash("doc_id"), F.lit(salts)) == F.col(salt))).drop(source, salt)
+    return rows.join(salted, matches & (F.pmod(lot, F.lit(salts)) == F.col(salt))).drop(source, salt)
 
 
 def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -131,7 +131,7 @@ def _sized(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _lot(recipe: Recipe) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), "doc_id", F.when(F.isnull("doc_id"), text_or_empty())).alias("lot")
+    return F.xxhash64(F.lit(recipe.seed), "doc_id", text_or_empty()).alias("lot")
 
 
 def _copies(rate: Column, lot: Column, trial: Column) -> Column:

@@ -63,6 +63,14 @@ def test_the_mix_follows_its_plan_however_it_is_partitioned(spark):
     assert "Python" not in final_plan(mix) and "Arrow" not in final_plan(mix)
 
 
+@pytest.mark.parametrize("broadcast_limit", [mixing.MAX_BROADCAST_BYTES, -1])
+def test_different_texts_under_one_id_or_none_still_meet_their_target(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", broadcast_limit)
+    docs = documents(spark, [f"text {n}" for n in range(2000)], ids=[7, None] * 1000, sources=["a", "b"] * 1000)
+    mix = mix_documents(docs, Recipe({"a": 1, "b": 1}))
+    assert Counter(row.source for row in mix.collect()) == pytest.approx({"a": 1500, "b": 1500}, abs=20)
+
+
 def test_a_budget_beyond_all_limits_takes_every_source_to_its_limit(spark):
     plan = mixing_plan(documents(spark, ["a", "b c"], sources=["x", "y"]), Recipe(budget=9))
     assert sorted(plan["target", "copies"].collect()) == [(2.0, 2), (4.0, 2)]
