@@ -119,9 +119,10 @@ class KeyedTable(StoredTable):
 
     ``combine`` reduces rows of the table's schema to one per key, and must give the same result
     however the rows are split into batches. A batch is normally just appended and combined on
-    reading, so that it costs its own size rather than the table's. Once the appended changes are
-    large or many, the next merge rewrites the table with them folded in. A read combines only
-    the rows whose ``keys`` the changes touch.
+    reading, so that it costs its own size rather than the table's. Many small batches are packed
+    together. Only once the changes amount to half of the table is it rewritten with them folded in,
+    so rewriting stays in proportion to what arrives. A read combines only the rows whose ``keys``
+    the changes touch.
     """
 
     KEYED = True
@@ -144,16 +145,17 @@ class KeyedTable(StoredTable):
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Insert new keys and update stored ones, unless the batch is already applied."""
         folders = self._manifest()["folders"]
-        if folders and not self._is_due_for_folding(folders[0], folders[1:]):
+        pending = {folder: (self._data / folder).size() for folder in folders[1:]}
+        changes = changes.select(*self._fields.names)
+        if not folders or sum(pending.values()) >= self.MAX_PENDING_SHARE * (self._data / folders[0]).size():
+            self.overwrite(self._combine(self._read(folders).union(changes)), batch_id)
+        elif len(pending) < self.MAX_PENDING_BATCHES:
             self.append(changes, batch_id)
         else:
-            both = self._read(folders).unionByName(changes.select(*self._fields.names))
-            self.overwrite(self._combine(both), batch_id)
-
-    def _is_due_for_folding(self, base: str, pending: list[str]) -> bool:
-        pending_bytes = sum((self._data / folder).size() for folder in pending)
-        too_large = pending_bytes >= self.MAX_PENDING_SHARE * (self._data / base).size()
-        return too_large or len(pending) >= self.MAX_PENDING_BATCHES
+            # These rows are not combined: without the stored row, a change that removes its key would be lost.
+            smallest = sorted(pending, key=pending.get)[: len(pending) // 2 + 1]
+            packed = self._read(smallest).union(changes).hint("rebalance")
+            self._commit(packed, batch_id, keep=lambda old, new: [folder for folder in old if folder not in smallest])
 
 
 def store(rows: DataFrame, location: Location, partition_by: str | None = None) -> DataFrame:

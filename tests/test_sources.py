@@ -13,6 +13,7 @@ from spokeflow.sources import exports, schemas
 from spokeflow.sources.locations import shared_folder
 from spokeflow.sources.readers import read_source, read_stations, read_trips
 from spokeflow.sources.tables import KeyedTable, StoredTable, open_table
+from spokeflow.streaming.sinks import latest_rows_table
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame, trip
 
@@ -101,13 +102,26 @@ class TestTables:
         assert spark.read.parquet(superseded).collect() == [(2,)]
         assert_same_rows(open_table(output).collect(), table.read().collect())
 
-    def test_small_merges_leave_a_large_table_alone_until_they_are_many(self, spark, output, monkeypatch):
+    def test_small_merges_leave_a_large_table_alone_however_many_they_are(self, spark, output, monkeypatch):
         monkeypatch.setattr(KeyedTable, "MAX_PENDING_BATCHES", 2)
         added_up = F.sum("n").alias("n")
         table = KeyedTable(output, "id bigint, n bigint", ["id"], lambda rows: rows.groupBy("id").agg(added_up))
         table.merge(spark.range(50_000).selectExpr("id", "1L AS n"), batch_id=0)
         base = set(table.read().inputFiles())
-        for batch_id, total, base_kept in [(5, 2, True), (5, 2, True), (3, 3, True), (4, 4, False)]:
+        for batch_id, total in [(5, 2), (5, 2), (3, 3), (4, 4), (4, 4), (6, 5), (7, 6)]:
             table.merge(spark.range(1).selectExpr("id", "1L AS n"), batch_id)
             assert table.read().where("id = 0").collect() == [(0, total)]
-            assert (base <= set(table.read().inputFiles())) == base_kept
+            files = set(table.read().inputFiles())
+            assert base <= files and len({Path(file).parent for file in files - base}) <= 2
+        for batch_id in (8, 9):
+            table.merge(spark.range(50_000).selectExpr("id", "1L AS n"), batch_id)
+        assert table.read().where("id < 2").orderBy("id").collect() == [(0, 8), (1, 3)]
+        assert base.isdisjoint(table.read().inputFiles())
+
+    def test_a_removal_survives_the_packing_of_small_batches(self, spark, output, monkeypatch):
+        monkeypatch.setattr(KeyedTable, "MAX_PENDING_BATCHES", 1)
+        table = latest_rows_table(output, "id bigint, alive boolean", ["id"], keep="alive")
+        for batch_id, (first, after, alive) in enumerate([(0, 50_000, True), (0, 1, False), (1, 2, False)]):
+            rows = spark.range(first, after).selectExpr("id", f"{alive} AS alive", f"{batch_id}L AS batch_id")
+            table.merge(rows, batch_id)
+        assert table.read().selectExpr("min(id)", "count(*)").first() == (2, 49_998)
