@@ -63,13 +63,22 @@ def busy_spells(events: DataFrame, output: Location, max_gap_seconds: int = 600)
 
 
 def fuse_spells(fragments: DataFrame, max_gap_seconds: int) -> DataFrame:
-    """Join a station's fragments wherever they overlap or lie at most the gap apart."""
-    in_order = Window.partitionBy("station_id").orderBy("spell_start", "spell_end")
+    """Join a station's fragments wherever they overlap or lie at most the gap apart.
+
+    Each day is fused on its own first. That spreads a busy station over many tasks, and leaves it at most one spell
+    for each gap's length of the day, however many fragments it had.
+    """
+    days = _fused(fragments.withColumn("day", F.to_date("spell_start")), ["station_id", "day"], max_gap_seconds)
+    return _fused(days, ["station_id"], max_gap_seconds)
+
+
+def _fused(fragments: DataFrame, keys: list[str], max_gap_seconds: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("spell_start", "spell_end")
     pause = F.col("spell_start") - F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         fragments.withColumn("opens_spell", pause > F.expr(f"INTERVAL {max_gap_seconds} SECONDS"))
         .withColumn("spell", F.count_if("opens_spell").over(in_order))
-        .groupBy("station_id", "spell")
+        .groupBy(*keys, "spell")
         .agg(
             F.min("spell_start").alias("spell_start"),
             F.max("spell_end").alias("spell_end"),

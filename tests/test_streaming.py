@@ -96,6 +96,15 @@ def test_a_delayed_event_fuses_two_spells(spark, output):
     ]
 
 
+def test_a_spell_of_several_days_takes_in_the_fragments_of_later_days(spark):
+    day = 24 * 60
+    spans = [(0, 3 * day), (day, day), (3 * day + 10, 3 * day + 15), (3 * day + 26, 3 * day + 26)]
+    rows = [(1, at(minutes=start), at(minutes=end), 1, 0) for start, end in spans]
+    schema = "station_id long, spell_start timestamp_ntz, spell_end timestamp_ntz, undocks long, docks long"
+    fused = stations.fuse_spells(spark.createDataFrame(rows, schema), max_gap_seconds=600)
+    assert sorted(fused.collect()) == [(1, at(), at(minutes=3 * day + 15), 3, 0), rows[-1]]
+
+
 def test_a_dock_whose_clocks_were_reset_still_counts(spark, output):
     reset = datetime(1970, 1, 1)
     deliveries = [[{**event(number, "dock", 0), "event_time": reset, "received_at": reset}] for number in (1, 2)]
