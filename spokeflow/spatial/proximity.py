@@ -48,14 +48,15 @@ def pairs_within(
 ) -> DataFrame:
     """Join each query to the sites within the radius that agree with it in ``by`` and satisfy ``only_if``.
 
-    Cubes are twice the radius wide, so a site is filed under eight and a query looks in one.
+    Cubes are twice the radius wide, so a site is filed under eight and a query looks in one. The join is always
+    shuffled: Spark sizes the sites before they are filed, and would broadcast many times what its threshold allows.
     """
     filed = sites.withColumn("_site_cube", F.explode(_cubes_around_site(radius_km)))
     filed = filed.withColumnsRenamed({name: f"_site_{name}" for name in by})
     condition = F.expr(" AND ".join(["_cube = _site_cube", *(f"{name} = _site_{name}" for name in by), only_if]))
     return (
         queries.withColumn("_cube", _cube(AXES, radius_km))
-        .join(filed, condition & (chord2_km("", "site_") <= short_chord2_km(radius_km)), how)
+        .join(filed.hint("merge"), condition & (chord2_km("", "site_") <= short_chord2_km(radius_km)), how)
         .drop("_cube", "_site_cube", *(f"_site_{name}" for name in by))
     )
 

@@ -94,10 +94,11 @@ def _plots(centres: DataFrame, stations: DataFrame) -> DataFrame:
 
             # A centre goes on after its last bid, or after all the plots just tried if none of them was free.
             progress = bids.groupBy("cell").agg((F.max("plot") + 1).alias("next_plot"))
+            # Both lookups have a row per centre, and would otherwise be broadcast anew in every pass.
             waiting = materialize(
-                waiting.join(progress, "cell", "left")
+                waiting.join(progress.hint("merge"), "cell", "left")
                 .withColumn("tried", F.coalesce("next_plot", F.expr(f"tried + {_PLOTS_TO_TRY}")))
-                .join(sites.groupBy("cell").count(), "cell", "left")
+                .join(sites.groupBy("cell").count().hint("merge"), "cell", "left")
                 .withColumn("placed", F.expr("coalesce(count, 0)"))
                 .where("placed < site_count")
                 .select(*waiting.columns)
@@ -152,8 +153,10 @@ def _greedy_cover(demand: DataFrame, radius_km: float, min_movements: int) -> Da
             rivals = candidates.selectExpr(*_AS_SITE, "merit AS rival")
             winners = pairs_within(candidates, rivals, 2.001 * radius_km, how="left_anti", only_if="rival > merit")
             chosen = materialize(chosen.union(winners))
+            # Merits only fall, so demand that no candidate reaches now plays no part in later passes.
+            in_play = pairs_within(cells, candidates.selectExpr(*_AS_SITE), radius_km, how="left_semi")
             taken = chosen.selectExpr(*_AS_SITE)
-            demand = pairs_within(cells.select(*demand.columns), taken, radius_km, how="left_anti")
+            demand = pairs_within(in_play.select(*demand.columns), taken, radius_km, how="left_anti")
 
 
 def _with_catchment(demand: DataFrame, radius_km: float) -> DataFrame:

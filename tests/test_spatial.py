@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from spokeflow.functions.coordinates import cartesian_km
-from spokeflow.spatial import jobs, linkage, proximity
+from spokeflow.plans.lineage import materialize
+from spokeflow.spatial import jobs, linkage, proximity, siting
 from spokeflow.spatial.siting import MAX_DOCKS, MIN_DOCKS, SPACING_KM, new_station_sites
 from spokeflow.spatial.stations import nearest_stations
 from spokeflow.spatial.traffic import traffic_map
@@ -12,6 +13,7 @@ from spokeflow.sql_specs import expand, sql_spec
 from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.support.geodesy import DEGREE_KM, rough_km
 from tests.support.graphs import reachable
+from tests.support.sessions import final_plan
 from tests.support.tables import frame, station, trip
 
 
@@ -110,6 +112,24 @@ def test_sites_go_to_unserved_crowds_and_overloaded_stations(spark):
     assert (coverage.purpose, relief.purpose) == ("coverage", "relief")
 
 
+def test_no_pass_of_the_search_for_sites_broadcasts_a_table(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(siting, "materialize", recorded)
+    rides = [{"ride_id": n, "start_latitude": 0.0, "start_longitude": 5.0} for n in range(8)]
+    [site] = new_station_sites(
+        frame(spark, "gps_rides", rides),
+        frame(spark, "trips", [trip(0, 1)] * 10),
+        frame(spark, "stations", [station(i, 0, i, docks_count=10) for i in range(2)]),
+    ).collect()
+    assert site.dockless_movements == 8
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def assert_buildable_and_apart(sites, station_points):
     latitudes, longitudes = np.array([site[1:3] for site in sites] + station_points).reshape(-1, 2).T
     km = distance_matrix(latitudes, longitudes) + np.eye(len(latitudes))
