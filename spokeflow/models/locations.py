@@ -3,17 +3,23 @@
 Ride times say roughly how far away each partner is. The estimate starts among the nearest partners
 and moves, until it settles, to the point that best agrees with all those distances. Partners that
 disagree strongly, such as those reached by a wrong id, lose their say.
+
+No estimate depends on another, so the links are dealt out once and each id takes all its steps inside one task.
+Only a hub, an id with too many partners for a task, takes the same steps as Spark aggregations over its own links.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.coordinates import AXES, cartesian_km, chord2_km, onto_surface, surface_degrees
+from spokeflow.functions.geodesic import ECCENTRICITY2, EQUATORIAL_RADIUS_KM
 from spokeflow.operators.stations import station_points
 from spokeflow.operators.trips import END, START, both_ends, one_way_trips
-from spokeflow.plans.joins import RepeatedJoin, lookup_join
+from spokeflow.plans.joins import MAX_ROWS_PER_KEY, lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 # Rides outside these limits say nothing about distance, nor do partners farther off than a town is wide.
@@ -27,8 +33,10 @@ TOLERANCE_KM = 0.005
 # About a tenth of what one real ride weighs.
 _PRIOR_WEIGHT = 0.1
 _FASTEST_SECONDS_PER_KM = 60.0
-# The steps of one query share a single shuffle of the links.
-_STEPS_PER_QUERY = 6
+# An estimate is tested for having settled once in so many steps.
+_STEPS_PER_TEST = 6
+_LINKS_PER_BUCKET = 50_000
+_LINK_MEASURES = ("rides", "timed_rides", "range_km", *(f"partner_{axis}" for axis in AXES))
 
 
 def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int = 3) -> DataFrame:
@@ -42,11 +50,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     overhead, per_km = _pace(links, points)
     links = links.withColumn("range_km", F.greatest((F.col("seconds") - overhead) / per_km, F.lit(0.0)))
 
-    estimates = _starting_points(links).where(F.col("partner_count") >= min_partners)
-    by_station = RepeatedJoin(links, "station_id")
-    nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
-    estimates = _moved(estimates, by_station, weight=f"{nearness} / (1 + pow(apart_km / {TOWN_KM}, 8))", reach="0D")
-    estimates = _settled(estimates, by_station)
+    estimates = _settled(_starting_points(links).where(F.col("partner_count") >= min_partners), links)
     registered = points.selectExpr("id AS station_id", "true AS known")
     return estimates.join(registered, "station_id", "left").select(
         "station_id",
@@ -96,15 +100,81 @@ def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
     return round((seconds - per_km * km) / weight, 3), round(per_km, 3)
 
 
-def _settled(estimates: DataFrame, links: RepeatedJoin) -> DataFrame:
+def _settled(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Step each estimate until it stops moving. No step raises its robust misfit, so every one does stop."""
+    is_hub = F.col("partner_count") > MAX_ROWS_PER_KEY
+    starts, hub_count = materialize_and_measure(starts, F.count_if(is_hub))
+    if not hub_count:
+        return _settled_in_tasks(starts, links)
+    hubs = F.broadcast(starts.where(is_hub).select("station_id"))
+    hub_links = materialize(links.join(hubs, "station_id", "semi"))
+    of_hubs = _settled_across_tasks(starts.where(is_hub), hub_links)
+    release(hub_links)
+    others = _settled_in_tasks(starts.where(~is_hub), links.join(hubs, "station_id", "anti"))
+    return others.union(of_hubs.select(*others.columns))
+
+
+def _settled_in_tasks(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Settle the ids bucket by bucket. There are more buckets for more links, so a task's memory is bounded."""
+    bucket = F.pmod(F.xxhash64("station_id"), F.lit(links.count() // _LINKS_PER_BUCKET + 1))
+    dealt_links = links.select("station_id", "partner_id", *_LINK_MEASURES).groupBy(bucket)
+    schema = starts.withColumn("local_share", F.lit(0.0)).schema
+    return materialize(starts.groupBy(bucket).cogroup(dealt_links).applyInArrow(_settle_bucket, schema))
+
+
+def _settle_bucket(starts: pa.Table, links: pa.Table) -> pa.Table:
+    """Step a bucket's estimates side by side. One that has settled leaves, and takes its links with it."""
+    starts = starts.sort_by("station_id")
+    links = links.join(starts, "station_id", join_type="left semi", use_threads=False)
+    links = links.sort_by([("station_id", "ascending"), ("partner_id", "ascending")])
+    measures = np.array([links[name].to_numpy() for name in _LINK_MEASURES], float)
+    counts = starts["partner_count"].to_numpy()
+    points, local_share = _step(np.array([starts[axis].to_numpy() for axis in AXES]), measures, counts, first=True)
+    moving = np.arange(len(starts))
+    while len(moving):
+        for _ in range(_STEPS_PER_TEST):
+            last = points[:, moving]
+            points[:, moving], local_share[moving] = _step(last, measures, counts[moving])
+        goes_on = np.linalg.norm(points[:, moving] - last, axis=0) >= TOLERANCE_KM
+        measures, moving = measures.compress(goes_on.repeat(counts[moving]), axis=1), moving[goes_on]
+    unchanged = {name: starts[name] for name in ("station_id", "partner_count")}
+    return pa.table({**unchanged, **dict(zip(AXES, points)), "local_share": local_share})
+
+
+def _step(
+    points: np.ndarray, measures: np.ndarray, counts: np.ndarray, first: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_moved`` on arrays: the next points and local shares of ids that have ``counts`` consecutive links each."""
+    (rides, timed_rides, range_km), partners = measures[:3], measures[3:]
+    gaps = points.repeat(counts, axis=1) - partners
+    apart_km, is_timed = np.linalg.norm(gaps, axis=0), timed_rides > 0
+    if first:
+        nearness = np.where(is_timed, np.sqrt(timed_rides) / (range_km + 0.3) ** 3, 1e-6 * rides)
+        weight, reach = nearness / (1 + (apart_km / TOWN_KM) ** 8), 0.0
+    else:
+        variance = (range_km + 0.2) ** 2 * (0.02 + 0.12 / np.maximum(timed_rides, 1))
+        weight = np.where(is_timed, 1 / (variance + (apart_km - range_km) ** 2), 1e-3)
+        reach = np.divide(range_km, apart_km, out=np.ones_like(apart_km), where=is_timed & (apart_km > 1e-6))
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.cumsum(counts) - counts, axis=-1)
+
+    x, y, z = means = total(weight * (partners + reach * gaps)) / total(weight)
+    radius = np.maximum(np.sqrt(x * x + y * y + z * z / (1 - ECCENTRICITY2)), 1e-9)
+    return means * EQUATORIAL_RADIUS_KM / radius, total(rides * (apart_km < TOWN_KM)) / total(rides)
+
+
+def _settled_across_tasks(hubs: DataFrame, links: DataFrame) -> DataFrame:
+    """Settle the hubs. They are few, so their estimates are broadcast and their links are never shuffled."""
+    nearness = "if(timed_rides > 0, sqrt(timed_rides) / pow(range_km + 0.3D, 3), 1e-6 * rides)"
+    estimates = _moved(hubs, links, weight=f"{nearness} / (1 + pow(apart_km / {TOWN_KM}, 8))", reach="0D")
     weight = f"if(timed_rides > 0, 1 / ({_range_variance('range_km')} + pow(apart_km - range_km, 2)), 1e-3)"
     reach = "if(timed_rides > 0 AND apart_km > 1e-6, range_km / apart_km, 1D)"
     is_moving = F.col("step_km") >= TOLERANCE_KM
     estimates, moving_count = estimates.withColumn("step_km", F.lit(float("inf"))), 1
     while moving_count:
         earlier, moving = estimates, estimates.where(is_moving)
-        for _ in range(_STEPS_PER_QUERY):
+        for _ in range(_STEPS_PER_TEST):
             moving = _moved(moving, links, weight, reach)
         estimates = earlier.where(~is_moving).union(moving)
         estimates, moving_count = materialize_and_measure(estimates, F.count_if(is_moving))
@@ -119,11 +189,11 @@ def _starting_points(links: DataFrame) -> DataFrame:
     return votes.groupBy("station_id").agg(F.expr("count_if(vote = 0) AS partner_count"), *medians)
 
 
-def _moved(estimates: DataFrame, links: RepeatedJoin, weight: str, reach: str) -> DataFrame:
+def _moved(estimates: DataFrame, links: DataFrame, weight: str, reach: str) -> DataFrame:
     """The weighted mean of one vote per partner, ``reach`` of the way from it to the present estimate."""
     votes = (f"partner_{axis} + reach * ({axis} - partner_{axis})" for axis in AXES)
     return (
-        links.to(estimates)
+        links.join(F.broadcast(estimates), "station_id")
         .withColumn("apart_km", F.sqrt(chord2_km("", "partner_")))
         .withColumns({"weight": F.expr(weight), "reach": F.expr(reach)})
         .groupBy("station_id", "partner_count")

@@ -1,12 +1,13 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.models import demand, jobs
+from spokeflow.models import demand, jobs, locations
 from spokeflow.models.anomalies import ride_anomaly_scores
 from spokeflow.models.destinations import destination_prediction
 from spokeflow.models.duration import FALLBACK_SECONDS, DurationModel, ride_duration_model
@@ -15,6 +16,7 @@ from spokeflow.models.locations import estimate_locations
 from spokeflow.models.new_routes import new_route_prediction
 from spokeflow.models.usage import station_usage_clusters
 from spokeflow.operators.stations import station_points
+from spokeflow.plans import lineage
 from spokeflow.sources.readers import read_stations, read_trips
 from spokeflow.sources.tables import open_table
 from spokeflow.sql_specs import expand
@@ -284,6 +286,35 @@ class TestLocations:
         found = estimate_locations(frame(spark, "trips", rides), registry).where("NOT known").first()
         assert rough_km(found.estimated_latitude, found.estimated_longitude, *points[9]) < 0.3
 
+    @pytest.mark.parametrize("job", ["route_summary_estimated"])
+    def test_an_estimate_that_settles_slowly_costs_no_further_pass(self, spark, tmp_path, job):
+        points = {1: (0, 0), 2: (0.02, 0), 3: (0, 0.01), 4: (0.02, 0.01)}
+        registry = [station(i, *point) for i, point in points.items()]
+
+        def stored_tables(name, unregistered):
+            rides = [trip(9, i, duration=round(60 + 360 * rough_km(*unregistered, *points[i]))) for i in points]
+            with patch.object(lineage, "scratch_folder", wraps=lineage.scratch_folder) as store:
+                getattr(jobs, job)(spark, write_tables(tmp_path / name, trips=rides, stations=registry))
+            return store.call_count
+
+        assert stored_tables("far_outside", (0.03, 0.05)) == stored_tables("in_the_middle", (0.01, 0.005))
+
+    def test_hubs_and_small_buckets_change_no_estimate(self, spark):
+        points = {i: (45 + 0.01 * math.sin(i), 0.004 * i) for i in range(8)}
+        pairs = [(a, b) for a in points for b in points if a < b and (a == 0 or b - a <= 3)]
+        rides = [trip(a, b, duration=round(60 + 9 * a + 300 * rough_km(*points[a], *points[b]))) for a, b in pairs]
+        untimed, too_few = [trip(1, 7), *(trip(20, i) for i in range(3))], [trip(i, 0) for i in range(30, 40)]
+        tables = (
+            frame(spark, "trips", rides + untimed + too_few),
+            frame(spark, "stations", [station(i, *point) for i, point in points.items()]),
+        )
+        plain = sorted(estimate_locations(*tables).collect())
+        with patch.multiple(locations, MAX_ROWS_PER_KEY=5, _LINKS_PER_BUCKET=4):
+            divided = sorted(estimate_locations(*tables).collect())
+        assert [row.station_id for row in plain] == [*points, 20]
+        assert {row.partner_count > 5 for row in plain} == {False, True}
+        assert np.array(divided) == pytest.approx(np.array(plain), abs=1e-9)
+
 
 class TestRegistryRepair:
     @pytest.fixture
