@@ -286,7 +286,7 @@ class TestLocations:
         found = estimate_locations(frame(spark, "trips", rides), registry).where("NOT known").first()
         assert rough_km(found.estimated_latitude, found.estimated_longitude, *points[9]) < 0.3
 
-    @pytest.mark.parametrize("job", ["route_summary_estimated", "misplaced_stations"])
+    @pytest.mark.parametrize("job", ["route_summary_estimated", "misplaced_stations", "unknown_station_locations"])
     def test_an_estimate_that_settles_slowly_costs_no_further_pass(self, spark, tmp_path, job):
         points = {1: (0, 0), 2: (0.02, 0), 3: (0, 0.01), 4: (0.02, 0.01)}
         registry = [station(i, *point) for i, point in points.items()]
