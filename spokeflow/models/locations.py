@@ -4,7 +4,7 @@ Ride times say roughly how far away each partner is. The estimate starts among t
 and moves, until it settles, to the point that best agrees with all those distances. Partners that
 disagree strongly, such as those reached by a wrong id, lose their say.
 
-No estimate depends on another, so the links are dealt out once and each id takes all its steps inside one task.
+No estimate depends on another, so the links are dealt out once and each id starts and settles inside one task.
 Only a hub, an id with too many partners for a task, takes the same steps as Spark aggregations over its own links.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,7 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     overhead, per_km = _pace(links, points)
     links = links.withColumn("range_km", F.greatest((F.col("seconds") - overhead) / per_km, F.lit(0.0)))
 
-    estimates = _settled(_starting_points(links).where(F.col("partner_count") >= min_partners), links)
+    estimates = _settled(links, min_partners)
     registered = points.selectExpr("id AS station_id", "true AS known")
     return estimates.join(registered, "station_id", "left").select(
         "station_id",
@@ -100,45 +101,60 @@ def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
     return round((seconds - per_km * km) / weight, 3), round(per_km, 3)
 
 
-def _settled(starts: DataFrame, links: DataFrame) -> DataFrame:
+def _settled(links: DataFrame, min_partners: int) -> DataFrame:
     """Step each estimate until it stops moving. No step raises its robust misfit, so every one does stop."""
-    is_hub = F.col("partner_count") > MAX_ROWS_PER_KEY
-    starts, hub_count = materialize_and_measure(starts, F.count_if(is_hub))
-    if not hub_count:
-        return _settled_in_tasks(starts, links)
-    hubs = F.broadcast(starts.where(is_hub).select("station_id"))
-    hub_links = materialize(links.join(hubs, "station_id", "semi"))
-    of_hubs = _settled_across_tasks(starts.where(is_hub), hub_links)
+    hubs = materialize(links.groupBy("station_id").count().where(F.col("count") > MAX_ROWS_PER_KEY))
+    if hubs.isEmpty():
+        return _settled_in_tasks(links, min_partners)
+    hub_links = materialize(links.join(F.broadcast(hubs), "station_id", "semi"))
+    starts = _starting_points(hub_links).where(F.col("partner_count") >= min_partners)
+    of_hubs = _settled_across_tasks(starts, hub_links)
     release(hub_links)
-    others = _settled_in_tasks(starts.where(~is_hub), links.join(hubs, "station_id", "anti"))
+    others = _settled_in_tasks(links.join(F.broadcast(hubs), "station_id", "anti"), min_partners)
     return others.union(of_hubs.select(*others.columns))
 
 
-def _settled_in_tasks(starts: DataFrame, links: DataFrame) -> DataFrame:
+def _settled_in_tasks(links: DataFrame, min_partners: int) -> DataFrame:
     """Settle the ids bucket by bucket. There are more buckets for more links, so a task's memory is bounded."""
     bucket = F.pmod(F.xxhash64("station_id"), F.lit(links.count() // _LINKS_PER_BUCKET + 1))
-    dealt_links = links.select("station_id", "partner_id", *_LINK_MEASURES).groupBy(bucket)
-    schema = starts.withColumn("local_share", F.lit(0.0)).schema
-    return materialize(starts.groupBy(bucket).cogroup(dealt_links).applyInArrow(_settle_bucket, schema))
+    buckets = links.select("station_id", "partner_id", *_LINK_MEASURES).groupBy(bucket)
+    doubles = (f"0D AS {name}" for name in (*AXES, "local_share"))
+    schema = links.selectExpr("station_id", "0L AS partner_count", *doubles).schema
+    return materialize(buckets.applyInArrow(lambda dealt: _settle_bucket(dealt, min_partners), schema))
 
 
-def _settle_bucket(starts: pa.Table, links: pa.Table) -> pa.Table:
+def _settle_bucket(links: pa.Table, min_partners: int) -> pa.Table:
     """Step a bucket's estimates side by side. One that has settled leaves, and takes its links with it."""
-    starts = starts.sort_by("station_id")
-    links = links.join(starts, "station_id", join_type="left semi", use_threads=False)
+    ids = links.group_by("station_id", use_threads=False).aggregate([([], "count_all")])
+    ids = ids.filter(pc.greater_equal(ids["count_all"], min_partners)).sort_by("station_id")
+    links = links.join(ids, "station_id", join_type="left semi", use_threads=False)
     links = links.sort_by([("station_id", "ascending"), ("partner_id", "ascending")])
     measures = np.array([links[name].to_numpy() for name in _LINK_MEASURES], float)
-    counts = starts["partner_count"].to_numpy()
-    points, local_share = _step(np.array([starts[axis].to_numpy() for axis in AXES]), measures, counts, first=True)
-    moving = np.arange(len(starts))
+    counts = ids["count_all"].to_numpy()
+    points, local_share = _step(_medians(measures, counts), measures, counts, first=True)
+    moving = np.arange(len(ids))
     while len(moving):
         for _ in range(_STEPS_PER_TEST):
             last = points[:, moving]
             points[:, moving], local_share[moving] = _step(last, measures, counts[moving])
         goes_on = np.linalg.norm(points[:, moving] - last, axis=0) >= TOLERANCE_KM
         measures, moving = measures.compress(goes_on.repeat(counts[moving]), axis=1), moving[goes_on]
-    unchanged = {name: starts[name] for name in ("station_id", "partner_count")}
-    return pa.table({**unchanged, **dict(zip(AXES, points)), "local_share": local_share})
+    counted = {"station_id": ids["station_id"], "partner_count": counts}
+    return pa.table({**counted, **dict(zip(AXES, points)), "local_share": local_share})
+
+
+def _medians(measures: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``_starting_points`` on arrays, for ids that have ``counts`` consecutive links each."""
+    votes, partners = np.log2(measures[0]).astype(int) + 1, measures[3:]
+    owners = np.arange(len(counts)).repeat(counts)
+    last_votes = np.cumsum(votes)[np.cumsum(counts) - 1]
+    middle_votes = last_votes - np.diff(last_votes, prepend=0) // 2
+
+    def median(values: np.ndarray) -> np.ndarray:
+        order = np.lexsort((values, owners))
+        return values[order[np.searchsorted(np.cumsum(votes[order]), middle_votes)]]
+
+    return np.array([median(values) for values in partners])
 
 
 def _step(

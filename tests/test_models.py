@@ -299,6 +299,25 @@ class TestLocations:
 
         assert stored_tables("far_outside", (0.03, 0.05)) == stored_tables("in_the_middle", (0.01, 0.005))
 
+    def test_no_sketch_is_shuffled_for_ids_that_fit_a_task(self, spark):
+        rides = frame(spark, "trips", [trip(a, b, duration=300) for a in range(6) for b in range(a)])
+        registry = frame(spark, "stations", [station(i, 0, i / 100) for i in range(6)])
+        with (
+            patch.object(lineage, "materialize", wraps=lineage.materialize) as store,
+            patch.object(locations, "materialize", store),
+        ):
+            assert estimate_locations(rides, registry).count() == 6
+        plans = [call.args[0]._jdf.queryExecution().optimizedPlan().toString() for call in store.call_args_list]
+        assert plans and not any("percentile_approx" in plan for plan in plans)
+
+    def test_ids_in_a_task_start_where_they_would_as_hubs(self, spark):
+        chance, counts = np.random.default_rng(0), np.arange(1, 30)
+        rides = chance.choice([1, 2, 3, 4, 7, 8, 1024], counts.sum())
+        measures = np.array([rides, rides, rides, *chance.integers(-20, 20, (3, counts.sum()))], float)
+        rows = zip(counts.repeat(counts).tolist(), *measures.tolist())
+        as_hubs = locations._starting_points(spark.createDataFrame(rows, ["station_id", *locations._LINK_MEASURES]))
+        assert locations._medians(measures, counts).T.tolist() == [list(row[2:]) for row in sorted(as_hubs.collect())]
+
     def test_hubs_and_small_buckets_change_no_estimate(self, spark):
         points = {i: (45 + 0.01 * math.sin(i), 0.004 * i) for i in range(8)}
         pairs = [(a, b) for a in points for b in points if a < b and (a == 0 or b - a <= 3)]
