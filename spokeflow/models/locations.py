@@ -47,11 +47,12 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     It is low for a placeholder id that terminals everywhere send.
     """
     points = station_points(stations).withColumns(cartesian_km()).select("id", *AXES)
-    links = materialize(_links(trips, points))
-    overhead, per_km = _pace(links, points)
-    links = links.withColumn("range_km", F.greatest((F.col("seconds") - overhead) / per_km, F.lit(0.0)))
+    pairs = materialize(_pairs(trips, points))
+    overhead, per_km = _pace(pairs)
+    links = _links(pairs).withColumn("range_km", F.greatest((F.col("seconds") - overhead) / per_km, F.lit(0.0)))
 
     estimates = _settled(links, min_partners)
+    release(pairs)
     registered = points.selectExpr("id AS station_id", "true AS known")
     return estimates.join(registered, "station_id", "left").select(
         "station_id",
@@ -62,8 +63,8 @@ def estimate_locations(trips: DataFrame, stations: DataFrame, min_partners: int
     )
 
 
-def _links(trips: DataFrame, points: DataFrame) -> DataFrame:
-    """Each id's registered partners, with their point, the rides either way, and those rides' typical seconds."""
+def _pairs(trips: DataFrame, points: DataFrame) -> DataFrame:
+    """One row for any two ids that share a ride: the rides either way, their typical seconds, and known points."""
     log_duration = f"if({PLAUSIBLE_DURATION}, ln(duration), NULL)"
     pairs = (
         one_way_trips(trips)
@@ -74,8 +75,16 @@ def _links(trips: DataFrame, points: DataFrame) -> DataFrame:
             F.expr(f"exp(avg({log_duration})) AS seconds"),
         )
     )
-    links = both_ends(pairs, "rides", "timed_rides", "seconds", partner_id=(END, START))
-    return lookup_join(links, points.toDF(*(f"partner_{name}" for name in points.columns)), ["partner_id"], "inner")
+    for end, key in (("start", START), ("end", END)):
+        pairs = lookup_join(pairs, points.toDF(key, *(f"{end}_{axis}" for axis in AXES)), [key])
+    return pairs
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """Each id's registered partners, with their point, the rides either way, and those rides' typical seconds."""
+    point = {f"partner_{axis}": (f"end_{axis}", f"start_{axis}") for axis in AXES}
+    links = both_ends(pairs, "rides", "timed_rides", "seconds", partner_id=(END, START), **point)
+    return links.where("partner_x IS NOT NULL")
 
 
 def _range_variance(km: str) -> str:
@@ -83,15 +92,16 @@ def _range_variance(km: str) -> str:
     return f"(pow({km} + 0.2D, 2) * (0.02D + 0.12D / timed_rides))"
 
 
-def _pace(links: DataFrame, points: DataFrame) -> tuple[float, float]:
+def _pace(pairs: DataFrame) -> tuple[float, float]:
     """The network's seconds for docking and per kilometre: a line through all timed links and ``PRIOR_LINKS``.
 
     A link weighs by the precision of its range, and fades out where it is longer than a town is wide.
+    A pair of registered stations is two links, one for each of them.
     """
     sums = (
-        lookup_join(links.where("timed_rides > 0"), points.withColumnRenamed("id", "station_id"), ["station_id"])
-        .withColumn("km", F.sqrt(chord2_km("", "partner_")))
-        .withColumn("weight", F.expr(f"1 / {_range_variance('km')} / (1 + pow(km / {TOWN_KM}, 8))"))
+        pairs.where("timed_rides > 0")
+        .withColumn("km", F.sqrt(chord2_km("start_", "end_")))
+        .withColumn("weight", F.expr(f"2 / {_range_variance('km')} / (1 + pow(km / {TOWN_KM}, 8))"))
         .selectExpr(*(f"coalesce(sum(weight * {x}), 0D)" for x in ("1", "km", "km * km", "seconds", "km * seconds")))
         .first()
     )

@@ -354,6 +354,24 @@ class TestRegistryRepair:
         [row] = jobs.misplaced_stations(spark, data_dir).collect()
         assert row.station_id == 4 and rough_km(row.estimated_latitude, row.estimated_longitude, *grid[4]) < 0.05
 
+    def test_a_pair_is_stored_once_and_freed_when_the_estimates_stand(self, spark, two_towns):
+        _, data_dir = two_towns
+        row_counts = {}
+
+        def counted(rows):
+            stored = lineage.materialize(rows)
+            row_counts[stored] = stored.count()
+            return stored
+
+        with (
+            patch.object(locations, "materialize", counted),
+            patch.object(locations, "release", wraps=lineage.release) as release,
+        ):
+            assert [row.station_id for row in jobs.misplaced_stations(spark, data_dir).collect()] == [4]
+        largest = max(row_counts, key=row_counts.get)
+        assert row_counts[largest] == 2 * math.comb(9, 2) + 18
+        release.assert_any_call(largest)
+
     def test_summary_comes_close_to_the_true_kilometres(self, spark, two_towns):
         grid, data_dir = two_towns
         rows = jobs.route_summary_estimated(spark, data_dir).collect()
