@@ -110,14 +110,21 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all 400-byte strings that occur more than once, and report what each document loses and keeps."""
-    edited = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    """Remove all 400-byte strings that occur more than once, and report what each document loses and keeps.
+
+    Repeated passages of over 50 words are counted as well, also those that have under 400 bytes and therefore stay.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    edited = substring_dedup.remove_repeats(docs, passage_words=substring_dedup.PASSAGE_WORDS)
+    passage_words = F.aggregate("passages", F.lit(0).cast("long"), lambda total, p: total + p["end"] - p["start"])
     return edited.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_repeated_passages"),
+        passage_words.alias("n_repeated_words"),
     )
 
 

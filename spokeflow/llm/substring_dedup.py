@@ -9,11 +9,12 @@ have equal seeds, so sharding by seed keeps them together however large the corp
    suffix shares ``min_bytes`` with a neighbour.
 4. A seed with too many different pieces, as in boilerplate, is not given to one shard. Its pieces are treated as
    texts and go through the same steps with longer seeds, until a seed is a whole window.
+
+With words as the units in place of bytes, the same steps find the passages that are long in words.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 from functools import partial
 
@@ -23,43 +24,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.blocks import map_groups, per_text, ranges, run_starts, slices_by_size
+from spokeflow.llm.blocks import bounds_of, map_groups, per_text, ranges, run_starts, slices_by_size
 from spokeflow.llm.columns import let, row_key, text_or_empty
 from spokeflow.llm.induced_sorting import permuted_common_prefixes, suffix_array
-from spokeflow.llm.words import eight_bytes_at, mixed, text_bytes
+from spokeflow.llm.text_units import ByteUnits, Units, WordUnits
 from spokeflow.plans.joins import lookup_join
 from spokeflow.plans.lineage import materialize, materialize_and_measure, release
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
 SHARD_BYTES = 2**20
 MAX_PIECES_PER_SEED = 512
 
-_FIRST_SEED_BYTES = 64
+_FIRST_SEED_UNITS = 64
 _CUT_BLOCK_BYTES = 2**17
-_CUTS = "array<struct<start: int, length: int, seed: bigint, uses: int, digest: binary>>"
+_CUTS = "array<struct<start: int, offset: int, length: int, seed: bigint, uses: int, digest: binary>>"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, passage_words: int | None = None) -> DataFrame:
     """For each row, the UTF-8 bytes ``kept`` and the maximal byte ranges ``removed``, out of ``n_bytes``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts anywhere else in the input, in the same
     text or overlapping too. No occurrence is spared, so repeated rows empty each other. Strings never span two
     texts; null, empty and short texts lose nothing. A cut may fall inside a character, hence the binary result.
     Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
+
+    A passage of many words can be too short in bytes to go. With ``passage_words``, a second search adds ``passages``:
+    the maximal ranges of the input's words, counted from 0, that lie in a run of that many words which also starts
+    anywhere else. Case matters and the white space between words does not. They are reported only and remove nothing.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     texts = docs.select("doc_id", row_key().alias("key"), text_or_empty().cast("binary").alias("text"))
-    seeds_per_window = min_bytes + 1 - min(_FIRST_SEED_BYTES, max(1, min_bytes // 4))
-    repeats = _repeated_ranges(texts.withColumn("copies", F.lit(1)), min_bytes, seeds_per_window)
-    edited = texts.join(repeats, "key", "left").withColumn("removed", F.coalesce("removed", F.array()))
+
+    def with_ranges(rows: DataFrame, name: str, units: Units, width: int) -> DataFrame:
+        seeds_per_window = width + 1 - min(_FIRST_SEED_UNITS, max(1, width // 4))
+        repeats = _repeated_ranges(texts.withColumn("copies", F.lit(1)), units, width, seeds_per_window)
+        return rows.join(repeats, "key", "left").withColumn(name, F.coalesce("ranges", F.array())).drop("ranges")
+
+    edited = with_ranges(texts, "removed", ByteUnits, min_bytes)
     kept = _without(F.col("text"), F.col("removed"))
-    return edited.select("doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", kept.alias("kept"))
+    columns = ["doc_id", F.length("text").cast("long").alias("n_bytes"), "removed", kept.alias("kept")]
+    if passage_words is None:
+        return edited.select(*columns)
+    return with_ranges(edited, "passages", WordUnits, passage_words).select(*columns, "passages")
 
 
-def _repeated_ranges(texts: DataFrame, min_bytes: int, seeds_per_window: int) -> DataFrame:
-    """From ``key``, ``text`` and its ``copies``, the maximal ranges ``removed`` of each text that has a repeat."""
-    cut = partial(_cut, min_bytes=min_bytes, seeds_per_window=seeds_per_window)
+def _repeated_ranges(texts: DataFrame, units: Units, width: int, seeds_per_window: int) -> DataFrame:
+    """From ``key``, ``text`` and its ``copies``, the maximal ``ranges`` of units of each text that has a repeat."""
+    cut = partial(_cut, units=units, width=width, seeds_per_window=seeds_per_window)
     cuts = materialize(texts.select("key", "copies", F.inline(per_text(F.col("text"), cut, _CUTS, _CUT_BLOCK_BYTES))))
     seeds = cuts.groupBy("seed").agg(F.sum(F.col("uses") * F.col("copies")).alias("uses"))
     suspects = materialize(lookup_join(cuts, seeds.where("uses > 1").select("seed"), ["seed"], "inner"))
@@ -67,15 +82,15 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seeds_per_window: int) ->
 
     pieces = _distinct_pieces(texts, suspects, MAX_PIECES_PER_SEED if seeds_per_window > 1 else math.inf)
     pieces, crowded_count = materialize_and_measure(pieces, F.count_if("crowded"))
-    search = partial(_search_shards, min_bytes=min_bytes, shard_bytes=SHARD_BYTES)
+    search = partial(_search_shards, units=units, width=width, shard_bytes=SHARD_BYTES)
     found = map_groups(pieces.where("NOT crowded"), ["seed"], search, "digest binary, first int, after int")
     if crowded_count:
         crowded = pieces.where("crowded").withColumnRenamed("digest", "key")
-        within = _repeated_ranges(crowded, min_bytes, max(1, seeds_per_window // 16))
-        found = found.union(within.select("key", F.inline("removed")))
+        within = _repeated_ranges(crowded, units, width, max(1, seeds_per_window // 16))
+        found = found.union(within.select("key", F.inline("ranges")))
     placed = lookup_join(suspects, found, ["digest"], "inner").groupBy("key")
     spans = F.expr("sort_array(collect_set(struct(start + first AS start, start + after AS end)))")
-    repeats = materialize(placed.agg(let(spans, _merged).alias("removed")))
+    repeats = materialize(placed.agg(let(spans, _merged).alias("ranges")))
     release(suspects, pieces)
     return repeats
 
@@ -83,26 +98,26 @@ def _repeated_ranges(texts: DataFrame, min_bytes: int, seeds_per_window: int) ->
 def _distinct_pieces(texts: DataFrame, suspects: DataFrame, max_per_seed: float) -> DataFrame:
     """The bytes of each different piece, taken from one of the texts that have it."""
     variants = suspects.groupBy("seed", "digest").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "length")).alias("place")
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "offset", "length")).alias("place")
     )
     crowds = variants.groupBy("seed").count().where(F.col("count") > max_per_seed)
-    order = F.struct("seed", "digest", "copies", F.isnotnull("count").alias("crowded"), "place.start", "place.length")
+    order = F.struct("seed", "digest", "copies", F.isnotnull("count").alias("crowded"), "place.offset", "place.length")
     wanted = lookup_join(variants, crowds, ["seed"]).groupBy("place.key").agg(F.collect_list(order).alias("orders"))
     fetched = texts.join(wanted, "key").select("text", F.inline("orders"))
-    return fetched.selectExpr("seed", "digest", "copies", "crowded", "substring(text, start + 1, length) AS text")
+    return fetched.selectExpr("seed", "digest", "copies", "crowded", "substring(text, `offset` + 1, length) AS text")
 
 
-def _cut(texts: pa.Array, min_bytes: int, seeds_per_window: int) -> pa.Array:
+def _cut(texts: pa.Array, units: Units, width: int, seeds_per_window: int) -> pa.Array:
     """Each text's pieces. The windows of one, under twice ``seeds_per_window``, find its seed at ``uses`` places."""
-    data, offsets = text_bytes(texts)
-    hashes = _string_hashes(np.append(data, np.zeros(min_bytes, np.uint8)), min_bytes + 1 - seeds_per_window)
+    block = units(texts)
+    offsets, hashes = block.bounds, block.run_hashes(width + 1 - seeds_per_window, padding=width)
     # The position in the low bits makes the leftmost of equal seeds win.
     ranks = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
     least = _sliding_minimum(ranks, seeds_per_window)
 
     # Stretches of windows that lie in one text and take their seed from one place.
-    window_ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    edges = np.unique(np.concatenate([run_starts(least[: len(data)]), offsets, window_ends]))
+    window_ends = np.maximum(offsets[1:] - width + 1, offsets[:-1])
+    edges = np.unique(np.concatenate([run_starts(least[: offsets[-1]]), offsets, window_ends]))
     owner = np.searchsorted(offsets, edges[:-1], "right") - 1
     whole = edges[:-1] < window_ends[owner]
     starts, ends, owner = edges[:-1][whole], edges[1:][whole], owner[whole]
@@ -113,30 +128,21 @@ def _cut(texts: pa.Array, min_bytes: int, seeds_per_window: int) -> pa.Array:
     into_run = starts - np.repeat(starts[runs], np.diff(runs, append=len(starts)))
     first = run_starts(owner, seeds, into_run // seeds_per_window)
     uses = np.diff(first, append=len(starts))
-    starts, ends, owner = starts[first], ends[first + uses - 1] + min_bytes - 1, owner[first]
+    starts, ends, owner = starts[first], ends[first + uses - 1] + width - 1, owner[first]
 
-    view = memoryview(data)
-    digests = [hashlib.sha256(view[start:end]).digest()[:16] for start, end in zip(starts.tolist(), ends.tolist())]
+    byte_offsets, byte_lengths = block.byte_ranges(owner, starts, ends)
     columns = {
         "start": pa.array(starts - offsets[owner], pa.int32()),
-        "length": pa.array(ends - starts, pa.int32()),
+        "offset": pa.array(byte_offsets, pa.int32()),
+        "length": pa.array(byte_lengths, pa.int32()),
         "seed": pa.array(seeds[first].view(np.int64)),
         "uses": pa.array(uses, pa.int32()),
-        "digest": pa.array(digests, pa.binary()),
+        "digest": block.digests(starts, ends),
     }
     bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns.values(), list(columns)))
 
 
-def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every string of ``length`` bytes, built from the hashes of two shorter strings that cover it."""
-    hashes, covered = (mixed(eight_bytes_at(data)), 8) if length >= 8 else (mixed(data.astype(np.uint64)), 1)
-    while step := min(covered, length - covered):
-        hashes = mixed(hashes[:-step]) + hashes[step:]
-        covered += step
-    return hashes
-
-
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while step := min(covered, width - covered):
@@ -145,30 +151,40 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _search_shards(pieces: pa.Table, bounds: np.ndarray, min_bytes: int, shard_bytes: int) -> pa.Table:
+def _search_shards(pieces: pa.Table, bounds: np.ndarray, units: Units, width: int, shard_bytes: int) -> pa.Table:
+    """A piece with copies is repeated whole, so it is sorted only if a piece without any shares its seed."""
+    sizes = np.diff(bounds)
+    in_doubt = np.minimum.reduceat(pieces["copies"].to_numpy(), bounds[:-1]) == 1
+    copied, pieces = (pieces.filter(np.repeat(seeds, sizes)) for seeds in (~in_doubt, in_doubt))
+    bounds = bounds_of(sizes[in_doubt])
     seed_bytes = np.add.reduceat(pc.binary_length(pieces["text"]).to_numpy(), bounds[:-1])
     shards = (pieces[bounds[seeds.start] : bounds[seeds.stop]] for seeds in slices_by_size(seed_bytes, shard_bytes))
-    return pa.concat_tables(_search_shard(shard, min_bytes) for shard in shards)
+    return pa.concat_tables([_whole_ranges(copied, units), *(_search_shard(shard, units, width) for shard in shards)])
+
+
+def _whole_ranges(pieces: pa.Table, units: Units) -> pa.Table:
+    after = np.diff(units(pieces["text"].combine_chunks()).bounds).astype(np.int32)
+    return pa.table({"digest": pieces["digest"], "first": np.zeros_like(after), "after": after})
 
 
-def _search_shard(pieces: pa.Table, min_bytes: int) -> pa.Table:
-    """The byte ranges ``first``, ``after`` that the runs of repeated windows cover in each piece."""
-    data, offsets = text_bytes(pieces["text"].combine_chunks())
-    # Symbol 1 ends a piece and symbol 0 the shard; the bytes in use are numbered from 2.
-    numbers = 1 + np.cumsum(np.bincount(data) > 0)
-    symbols = np.insert(numbers.astype(np.min_scalar_type(numbers[-1])).take(data), offsets[1:], 1)
+def _search_shard(pieces: pa.Table, units: Units, width: int) -> pa.Table:
+    """The ranges of units ``first``, ``after`` that the runs of repeated windows cover in each piece."""
+    block = units(pieces["text"].combine_chunks())
+    offsets = block.bounds
+    # Symbol 1 ends a piece and symbol 0 the shard.
+    symbols = np.insert(block.symbols(), offsets[1:], 1)
     symbols = np.append(symbols, symbols.dtype.type(0))
     previous, common = permuted_common_prefixes(symbols, suffix_array(symbols))
-    repeated = common >= min_bytes
+    repeated = common >= width
     repeated[previous[repeated]] = True
 
-    starts, window_counts = offsets[:-1] + np.arange(len(pieces)), np.diff(offsets) - min_bytes + 1
+    starts, window_counts = offsets[:-1] + np.arange(len(pieces)), np.diff(offsets) - width + 1
     windows = ranges(starts, window_counts)
     windows = windows[repeated[windows] | np.repeat(pieces["copies"].to_numpy() > 1, window_counts)]
     runs = run_starts(windows - np.arange(len(windows)))
     piece = np.searchsorted(starts, windows[runs], "right") - 1
     first = windows[runs] - starts[piece]
-    after = first + np.diff(runs, append=len(windows)) + min_bytes - 1
+    after = first + np.diff(runs, append=len(windows)) + width - 1
     return pa.table({"digest": pieces["digest"].take(piece), "first": np.int32(first), "after": np.int32(after)})
 
 

@@ -61,7 +61,12 @@ class Words:
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
-    data, offsets = _padded_bytes(pc.ascii_lower(texts))
+    return written_words(pc.ascii_lower(texts))
+
+
+def written_words(texts: pa.Array) -> Words:
+    """The runs between ASCII white space, as they are written."""
+    data, offsets = _padded_bytes(texts)
     return _split(data, offsets, (data != _SPACE) & (data - np.uint8(0x09) > 4))
 
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,8 @@ from spokeflow.llm import jobs, substring_dedup
 from spokeflow.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from spokeflow.llm.substring_dedup import remove_repeats
 from spokeflow.llm.tables import read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from spokeflow.llm.text_units import WordUnits
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, split_words, words
 from tests.support.sessions import settings as session_settings
 
 
@@ -29,6 +31,24 @@ def by_counting_windows(texts, width):
         yield len(text), list(zip(edges[::2], edges[1::2])), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def by_counting_word_runs(texts, width):
+    """For each text the ranges of its words that lie in a repeated run."""
+    texts = [tuple(split_words(text)) for text in texts]
+    seen = Counter(text[at : at + width] for text in texts for at in range(len(text) - width + 1))
+    for text in texts:
+        repeated = np.zeros(len(text), bool)
+        for at in (at for at in range(len(text) - width + 1) if seen[text[at : at + width]] > 1):
+            repeated[at : at + width] = True
+        edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).tolist()
+        yield list(zip(edges[::2], edges[1::2]))
+
+
+def assert_exact_passages(spark, texts, width):
+    found = by_id(remove_repeats(documents(spark, texts), passage_words=width))
+    assert [found[doc_id].passages for doc_id in range(len(texts))] == list(by_counting_word_runs(texts, width))
+    assert [found[doc_id][1:-1] for doc_id in range(len(texts))] == list(by_counting_windows(texts, 400))
+
+
 def assert_exact(spark, texts, width):
     found = by_id(remove_repeats(documents(spark, texts), width))
     assert [found[doc_id][1:] for doc_id in range(len(texts))] == list(by_counting_windows(texts, width))
@@ -96,8 +116,59 @@ def test_boilerplate_in_most_texts_is_split_by_longer_seeds(spark, as_if_large,
 def test_the_job_matches_a_count_of_all_windows(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     docs = read_table(spark, data_dir, "documents").collect()
+    texts = [doc.text for doc in docs]
+    passages = [(len(runs), sum(end - start for start, end in runs)) for runs in by_counting_word_runs(texts, 51)]
     expected = [
-        (doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc, (size, spans, kept) in zip(docs, by_counting_windows([doc.text for doc in docs], 400))
+        (doc.doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *counts)
+        for doc, (size, spans, kept), counts in zip(docs, by_counting_windows(texts, 400), passages)
     ]
     assert sorted(jobs.repeated_passages(spark, data_dir).collect()) == sorted(expected)
+
+
+def test_the_job_reports_a_passage_of_over_50_words_that_is_too_short_to_go(spark, tmp_path):
+    over, under = (" ".join(f"{letter}{n}" for n in range(count)) for letter, count in [("a", 51), ("b", 50)])
+    texts = [f"{prose(n)} <{n} {part} {n}> {prose(n + 10)}" for n, part in enumerate([over, over, under, under, ""])]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.repeated_passages(spark, str(tmp_path)).collect())
+    assert [(row.n_repeated_passages, row.n_repeated_words) for row in found] == [(1, 51)] * 2 + [(0, 0)] * 3
+    assert [row.kept_sha256 for row in found] == [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+
+
+def test_the_boundary_cases_of_word_passages(spark):
+    texts = [
+        *ODD_TEXTS,
+        *(gap + gap.join(words(1, 51)) for gap in (" ", "\r\n\t")),
+        *(prose(2, 60), prose(2, 60).upper()),
+        f"{prose(3, 51)} - {prose(3, 51)}",
+        *(" ".join(words(4, 60)[part]) for part in (slice(60), slice(30), slice(30, 60))),
+        *(f"{prose(5, 51)} {prose(6, 51)}", prose(5, 51), prose(6, 51)),
+        *(f"{prose(7, 30)} {middle} {prose(8, 30)}" for middle in ("a", "a\x00", "ab c", "a bc")),
+        *("y " * 51, "z " * 52, "a b c " * 17, "d e f " * 18),
+        *[prose(9, 200)] * 30,
+        f"{prose(10, 30_000)} {prose(9, 200)}",
+    ]
+    assert_exact_passages(spark, texts, 51)
+
+
+@pytest.mark.parametrize("width", [1, 51])
+def test_crowded_seeds_and_small_shards_lose_no_word_passage(spark, as_if_large, monkeypatch, width):
+    monkeypatch.setattr(substring_dedup, "MAX_PIECES_PER_SEED", 3)
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 3000)
+    passages = [prose("long", 55), prose("short", 45)]
+    assert_exact_passages(spark, [f"{prose(n, 40)} {passages[n % 2]} {prose(n + 99, 40)}" for n in range(40)], width)
+
+
+def test_long_words_that_differ_in_the_middle_do_not_share_a_seed():
+    # The addresses are made up for this test.
+    texts = pa.array([f"https://example.org/{n:03}/index.html" for n in range(200)], pa.binary())
+    assert len(set(WordUnits(texts).run_hashes(1, padding=0))) == 200
+
+
+def test_pieces_with_copies_are_sorted_only_beside_one_without(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda row: sizes.append(len(row)) or suffix_array(row))
+    texts = [b"p q r s", b"w x y z", b"v x y z"]
+    pieces = pa.table({"digest": [b"1", b"2", b"3"], "copies": [2, 2, 1], "text": texts})
+    found = substring_dedup._search_shards(pieces, np.array([0, 1, 3]), WordUnits, width=3, shard_bytes=100)
+    assert sorted(zip(*found.to_pydict().values())) == [(b"1", 0, 4), (b"2", 0, 4), (b"3", 1, 4)]
+    assert sizes == [11]
