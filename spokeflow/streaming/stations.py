Let neighbouring windows of stream_station_drain share their state

Symptom: stream_station_drain took 22.5 CPU seconds for 409,000 dock messages, over half of them in the stages that count windows.
Evidence: each movement was copied into four windows, each with its own row in the state store: 746,296 rows written and 431,972 expired, for 54,298 alerts.
Fix: the eight windows that start in the same two hours share one row of counters and are unpivoted on the way out. The alerts are the same, but the state's layout is new, so an existing stream needs a new output folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 735 s, shuffle 0.36 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 135 MB; at 6 GB of input CPU 2293 -> 1386 s, shuffle 1.85 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 954 -> 803 s, shuffle 0.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 135 MB.

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import arrived_within, as_instant, from_instant
+from spokeflow.functions.times import MICROS_PER_SECOND, arrived_within, as_instant, from_instant
 from spokeflow.sources.locations import Location
 from spokeflow.sources.tables import KeyedTable
 from spokeflow.streaming.deduplication import first_deliveries
@@ -16,6 +16,11 @@ from spokeflow.streaming.sinks import StreamingJob, latest_rows_table, merging_w
 # A message counts if it was received at most this long after its event.
 TIMELY_HOURS = 6
 
+_WINDOW_MINUTES = 60
+_STEP_MINUTES = 15
+# Short enough that even lone movements take less state, on average, than with a row for each of their windows.
+_BLOCK_MINUTES = 120
+
 _ALERTS = "station_id bigint, window_start timestamp_ntz, undocks bigint, docks bigint, net_loss bigint"
 _SPELLS = "station_id bigint, spell_start timestamp_ntz, spell_end timestamp_ntz, undocks bigint, docks bigint"
 
@@ -26,12 +31,10 @@ def station_drain(events: DataFrame, output: Location, min_loss: int = 2) -> Str
     An alert appears as soon as it is due, and is withdrawn if delayed docks make up the loss.
     """
     windows = (
-        _timely_movements(events)
-        .groupBy("station_id", F.window("instant", "60 minutes", "15 minutes"))
-        .agg(F.expr("count_if(is_undock) AS undocks"), F.expr("count_if(NOT is_undock) AS docks"))
+        _sliding_counts(_timely_movements(events))
         # A window with fewer undocks has never been an alert, so there is nothing to write or to withdraw.
         .where(F.col("undocks") >= min_loss)
-        .withColumns({"window_start": from_instant("window.start"), "net_loss": F.expr("undocks - docks")})
+        .withColumn("net_loss", F.expr("undocks - docks"))
     )
     table = latest_rows_table(output / "alerts", _ALERTS, ["station_id", "window_start"], f"net_loss >= {min_loss}")
     return StreamingJob([merging_writer(windows, table)], lambda: table.read().drop("batch_id"))
@@ -89,6 +92,31 @@ def _fused(fragments: DataFrame, keys: list[str], max_gap_seconds: int) -> DataF
     )
 
 
+def _sliding_counts(movements: DataFrame) -> DataFrame:
+    """Each station's ``undocks`` and ``docks`` in the sliding hour from each ``window_start``.
+
+    A stream pays for every row of state that it reads, writes and expires. The windows that start in the same block
+    of time therefore share one row, with two counters each, and become rows of their own only on the way out.
+    """
+    offsets = range(0, _BLOCK_MINUTES, _STEP_MINUTES)
+    block = F.window("instant", f"{offsets[-1] + _WINDOW_MINUTES} minutes", f"{_BLOCK_MINUTES} minutes")
+    minute = F.expr(f"(unix_micros(instant) - unix_micros(block.start)) div {60 * MICROS_PER_SECOND}")
+    counters = (
+        F.expr(f"count_if({kind} AND minute >= {offset} AND minute < {offset + _WINDOW_MINUTES}) AS {name}_{offset}")
+        for offset in offsets
+        for name, kind in (("undocks", "is_undock"), ("docks", "NOT is_undock"))
+    )
+    windows = ", ".join(f"start + INTERVAL {offset} MINUTES, undocks_{offset}, docks_{offset}" for offset in offsets)
+    return (
+        movements.select("*", block.alias("block"))
+        .withColumn("minute", minute)
+        .groupBy("station_id", "block")
+        .agg(*counters)
+        .withColumn("start", from_instant("block.start"))
+        .selectExpr("station_id", f"stack({len(offsets)}, {windows}) AS (window_start, undocks, docks)")
+    )
+
+
 def _timely_movements(events: DataFrame) -> DataFrame:
     """The timely undocks and docks, each once. The extra second keeps the watermark behind the latest of them."""
     movements = (

@@ -6,7 +6,7 @@ import pytest
 from spokeflow.sources import schemas
 from spokeflow.sql_specs import sql_spec
 from spokeflow.streaming import jobs, rentals, stations
-from spokeflow.streaming.replay import catch_up
+from spokeflow.streaming.replay import catch_up, start
 from spokeflow.streaming.sinks import StreamingJob, latest_rows_table, merging_writer
 from tests.support.compare import assert_matches_sql
 from tests.support.failures import stopped_at_commit
@@ -34,6 +34,17 @@ def results_after_each(spark, output, build_job, deliveries):
         yield sorted(job.result().collect())
 
 
+def states_after_each(spark, output, build_job, table, deliveries):
+    """What each of the job's stateful operators did with each delivery, by the operator's name."""
+    for rows in deliveries:
+        delivery = frame(spark, table, rows)
+        delivery.write.parquet(f"{output}/inbox", mode="append")
+        job = build_job(spark.readStream.schema(delivery.schema).parquet(f"{output}/inbox"), output)
+        [query] = start(spark, job, availableNow=True)
+        query.awaitTermination()
+        yield {state.operatorName: state for state in query.lastProgress.stateOperators}
+
+
 @pytest.mark.parametrize(
     ("job", "spec"),
     [
@@ -118,6 +129,30 @@ def test_a_delayed_dock_withdraws_the_alerts_that_it_falls_in(spark, output):
     assert remaining == raised[:1]
 
 
+def test_neighbouring_windows_share_a_row_of_state_until_the_watermark_passes(spark, output):
+    two_hours = [event(minute, "undock", minute) for minute in range(120)]
+    deliveries = [two_hours, [event(200, "dock", 3000)], [event(201, "dock", 3001)]]
+    first, _, last = states_after_each(spark, output, stations.station_drain, "dock_events", deliveries)
+    assert first["stateStoreSave"].numRowsUpdated == last["stateStoreSave"].numRowsRemoved == 2
+
+
+def test_alerts_are_right_at_every_window_edge_and_ignore_repeated_and_incomplete_messages(spark, tmp_path, output):
+    origins = (datetime(1969, 12, 31, 22), at(days=6))
+    edges = [origin + timedelta(minutes=15 * quarter) for origin in origins for quarter in range(18)]
+    messages = [
+        {"station_id": number % 3, "kind": kind, "event_time": time, "received_at": time + timedelta(hours=number % 7)}
+        for number, edge in enumerate(edges)
+        for time in (edge, edge - timedelta(microseconds=1))
+        for kind in ["undock"] * (1 + number % 4) + ["dock"]
+    ]
+    messages += [{**messages[0], column: None} for column in ("station_id", "kind", "event_time")] * 2
+    events = [{"event_id": number, **message} for number, message in enumerate(messages)]
+    data_dir = write_tables(tmp_path / "in", dock_events=events + events[::3])
+    alerts = jobs.stream_station_drain(spark, data_dir, output.path)
+    assert not alerts.isEmpty()
+    assert_matches_sql(alerts, sql_spec("streaming", "station_drain"), data_dir)
+
+
 def test_a_rental_is_updated_as_its_messages_arrive(spark, output):
     def matching(events, folder):
         return rentals.ride_matching(events, folder, frame(spark, "stations", [station(1, 0, 0)]))
