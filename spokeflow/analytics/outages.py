Keep the hourly totals of station_outages out of the shuffle

Symptom: station_outages wrote and read 235 MB of shuffle for 63 MB of trips.
Evidence: 104 MB of that was one exchange, in which 1,049,514 silences each carried two arrays of 48 network totals to the join by station.
Fix: the bare silences join their station's shares first and get the totals afterwards, by broadcast. The totals have one row per clock hour whatever the number of rides; beyond five years of hours the joins stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 705 -> 630 s, shuffle 2.51 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 587 -> 403 MB; at 6 GB of input CPU 2226 -> 2241 s, shuffle 15.36 -> 9.54 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 5.90 GB, longest task 28 -> 52 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 688 -> 638 s, shuffle 2.36 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 554 -> 369 MB.

@@ -18,6 +18,8 @@ from spokeflow.plans.lineage import materialize, materialize_and_measure
 from spokeflow.plans.running import Previous, RunningSum, with_running
 
 MIN_LOST_RIDES = 5
+# The network's totals take under a kilobyte per clock hour, however many rides and stations there are.
+MAX_BROADCAST_HOURS = 5 * 366 * 24
 
 _SLOTS = range(48)
 # Hours count from the start of 1970, which was a Thursday.
@@ -43,12 +45,11 @@ def station_outages(trips: DataFrame, min_lost_rides: float = MIN_LOST_RIDES) ->
     silences = with_running(hours.select("station_id", "hour"), ["station_id"], ["hour"], last=Previous("hour"))
 
     network = _running_departures(hours)
-    silences = lookup_join(silences.where("hour > last + 1"), network.select("hour", "before"), ["hour"])
-    silences = lookup_join(silences, network.selectExpr("hour AS last", "through"), ["last"])
-    totals = network.agg(F.max_by("through", "hour")).first()[0] or [0 for _ in _SLOTS]
+    totals, hour_count = network.agg(F.max_by("through", "hour"), F.count("*")).first()
+    shares = _shares(hours, totals or [0 for _ in _SLOTS])
     expected = "aggregate(shares, 0D, (rides, s) -> rides + s.share * (before[s.slot] - through[s.slot]))"
     return (
-        lookup_join(silences, _shares(hours, totals), ["station_id"])
+        _with_demand(silences.where("hour > last + 1"), shares, network, hour_count)
         .withColumn("lost_rides", F.expr(expected))
         .where(F.round("lost_rides", 6) >= min_lost_rides)
         .select(
@@ -61,6 +62,22 @@ def station_outages(trips: DataFrame, min_lost_rides: float = MIN_LOST_RIDES) ->
     )
 
 
+def _with_demand(silences: DataFrame, shares: DataFrame, network: DataFrame, hour_count: int) -> DataFrame:
+    """Give each silence its station's ``shares``, and the network's totals at both of its ends.
+
+    The totals are many times wider than a silence, so where they can be broadcast they come after the shuffle by
+    station. Otherwise they come first, because carrying the shares through two more shuffles would cost even more.
+    """
+
+    def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+        rows = lookup_join(rows, totals.select("hour", "before"), ["hour"])
+        return lookup_join(rows, totals.selectExpr("hour AS last", "through"), ["last"])
+
+    if hour_count <= MAX_BROADCAST_HOURS:
+        return with_totals(lookup_join(silences, shares, ["station_id"]), F.broadcast(network))
+    return lookup_join(with_totals(silences, network), shares, ["station_id"])
+
+
 def _running_departures(hours: DataFrame) -> DataFrame:
     """For each hour that occurs, the network's departures per slot ``before`` it and ``through`` it."""
     network = hours.groupBy("hour", "slot").agg(F.sum("rides").alias("rides"))

@@ -1,11 +1,17 @@
 """Small cases worked out by hand."""
 
+import re
 from datetime import date
 
+import pytest
+
 from spokeflow.analytics import fleet, outages, routes, stations, trends
-from tests.support.compare import assert_same_rows
+from spokeflow.sources.readers import read_trips
+from spokeflow.sql_specs import sql_spec
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.geodesy import DEGREE_KM
-from tests.support.tables import at, frame, rental, station, trip
+from tests.support.sessions import final_plan
+from tests.support.tables import at, frame, rental, station, trip, write_tables
 
 
 def test_destination_shares_count_all_one_way_rides_and_ties_go_to_the_smaller_id(spark):
@@ -93,3 +99,24 @@ def test_an_outage_costs_the_stations_usual_share_of_the_networks_departures(spa
             (1, at(days=1, hours=11), at(days=5, hours=10), 10.0, True),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("max_hours", "joins"),
+    [
+        (1000, [("SortMerge", "station_id"), ("BroadcastHash", "hour"), ("BroadcastHash", "last")]),
+        (2, [("SortMerge", "hour"), ("SortMerge", "last"), ("SortMerge", "station_id")]),
+    ],
+)
+def test_outages_shuffle_the_hourly_totals_only_for_a_long_history_and_withstand_odd_rows(
+    spark, as_if_large, tmp_path, monkeypatch, max_hours, joins
+):
+    monkeypatch.setattr(outages, "MAX_BROADCAST_HOURS", max_hours)
+    starts = [(start, at(days=day, hours=9)) for start, day in [(1, 0), (2, 0), (2, 1), (1, 2), (2, 3)]] * 20
+    trips = [trip(start, None, rental_id=number, start_date=time) for number, (start, time) in enumerate(starts)]
+    corrections = [{"start_station_id": None}, {"start_date": None}, {"start_station_id": 0}]
+    corrected = [{**row, **correction, "loaded_at": at(days=9)} for row, correction in zip(trips, corrections)]
+    data_dir = write_tables(tmp_path, trips=trips + trips[::3] + corrected)
+    found = outages.station_outages(read_trips(spark, data_dir))
+    assert_matches_sql(found, sql_spec("analytics", "station_outages"), data_dir)
+    assert re.findall(r"(\w+)Join \[coalesce\((\w+)#", final_plan(found))[::-1] == joins
