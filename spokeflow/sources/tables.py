Add up the rides of stream_route_summary in its table alone

Symptom: stream_route_summary took 20.4 CPU seconds for 2.54 million trips, two thirds of them in the stages that update its state store.
Evidence: every route's count was held twice, in the state store and in the output table; keeping the first copy took 864,599 state updates in four batches.
Fix: each batch counts its own rides and the table adds them up, once per batch as before. Kilometres are still the count times the latest distance, which the table now stores, so an output folder of the earlier layout is refused and must be rebuilt.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 737 -> 386 s, shuffle 0.33 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 211 -> 155 MB; at 6 GB of input CPU 1424 -> 933 s, shuffle 1.69 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.19 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 663 -> 334 s, shuffle 0.26 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.34 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 211 -> 151 MB.

@@ -46,6 +46,12 @@ class StoredTable:
     def applied_batches(self) -> list[int]:
         return _ids_in(self._manifest()["batches"])
 
+    def require_same_schema(self) -> None:
+        """Fail if the stored rows have other columns than this table. Reading alone would fill in nulls."""
+        expected = self._fields.simpleString()
+        if (stored := self._manifest().get("schema", expected)) != expected:
+            raise TypeError(f"{self.location} holds {stored}, not {expected}; rebuild the output in a new folder")
+
     def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table. Like every write, this does nothing if the batch is already applied."""
         self._commit(rows, batch_id, keep=lambda old, new: [])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,12 +22,18 @@ class StreamingJob:
     result: Callable[[], DataFrame]
 
 
-def latest_rows_table(location: Location, schema: str, keys: Sequence[str], keep: str = "true") -> KeyedTable:
-    """A table in which each key's row of the latest ``batch_id`` counts, as long as it satisfies ``keep``."""
+def latest_rows_table(
+    location: Location, schema: str, keys: Sequence[str], keep: str = "true", **totals: Column
+) -> KeyedTable:
+    """A table in which each key's row of the latest ``batch_id`` counts, as long as it satisfies ``keep``.
+
+    A column named in ``totals`` is instead that aggregate over all the key's rows, so a batch can bring just its share.
+    """
 
     def latest(rows: DataFrame) -> DataFrame:
-        values = rows.drop(*keys, "batch_id").columns
-        return greatest_row(rows, keys, ["batch_id", *values]).where(keep)
+        values = rows.drop(*keys, "batch_id", *totals).columns
+        measures = (total.alias(name) for name, total in totals.items())
+        return greatest_row(rows, keys, ["batch_id", *values], *measures).where(keep)
 
     return KeyedTable(location, f"{schema}, batch_id bigint", keys, latest)
 

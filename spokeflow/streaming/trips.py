@@ -21,12 +21,27 @@ _COUNTED_PAIR = "start_station_id bigint, end_station_id bigint, ride_count bigi
 
 
 def route_summary(trips: DataFrame, output: Location, stations: DataFrame) -> StreamingJob:
-    """Keep rides and kilometres per route in the table ``routes``. Only changed routes are measured and written."""
-    table = latest_rows_table(output / "routes", f"{_COUNTED_PAIR}, total_distance_km double", PAIR)
+    """Keep rides and kilometres per route in the table ``routes``. Only changed routes are measured and written.
+
+    The table already holds every route's count and applies each batch once, so the stream keeps no state of its own.
+    A batch adds its rides, and all of a route's rides count at the distance that was measured last.
+    """
+    table = latest_rows_table(
+        output / "routes",
+        f"{_COUNTED_PAIR}, distance_km double, total_distance_km double",
+        PAIR,
+        ride_count=F.sum("ride_count"),
+        total_distance_km=F.sum("ride_count") * F.max_by("distance_km", "batch_id"),
+    )
+    # A table of another layout may hold running counts, which must not be added up.
+    table.require_same_schema()
     points = station_points(stations)
-    counts = count_per_pair(complete_trips(trips))
-    writer = merging_writer(counts, table, lambda changed: with_total_distance(changed, points, OnUnknown.ZERO))
-    return StreamingJob([writer], lambda: table.read().drop("batch_id"))
+
+    def added_routes(rides: DataFrame) -> DataFrame:
+        return with_total_distance(count_per_pair(rides), points, OnUnknown.ZERO)
+
+    writer = merging_writer(complete_trips(trips), table, added_routes)
+    return StreamingJob([writer], lambda: table.read().drop("distance_km", "batch_id"))
 
 
 def hourly_routes(trips: DataFrame, output: Location, timely_hours: int = 24) -> StreamingJob:

@@ -5,11 +5,12 @@ import pytest
 
 from spokeflow.sources import schemas
 from spokeflow.sql_specs import sql_spec
-from spokeflow.streaming import jobs, rentals, stations
+from spokeflow.streaming import jobs, rentals, stations, trips
 from spokeflow.streaming.replay import catch_up, start
 from spokeflow.streaming.sinks import StreamingJob, latest_rows_table, merging_writer
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.failures import stopped_at_commit
+from tests.support.geodesy import DEGREE_KM
 from tests.support.sessions import settings
 from tests.support.tables import at, frame, station, trip, write_tables
 
@@ -77,6 +78,38 @@ def test_joins_on_a_stateful_stream_keep_adaptive_execution(spark, output):
     assert plans[0].startswith("AdaptiveSparkPlan")
 
 
+def test_route_counts_are_kept_in_the_table_and_not_in_a_state_store_too(spark, output):
+    def summary(rides, folder):
+        return trips.route_summary(rides, folder, frame(spark, "stations", []))
+
+    assert list(states_after_each(spark, output, summary, "trips", [[trip(1, 2)]])) == [{}]
+
+
+def test_routes_add_up_over_batches_of_odd_rows_and_take_their_latest_distance(spark, output):
+    deliveries = [
+        (1, [trip(1, 2), trip(1, 2), trip(2, 1), trip(1, 9), trip(None, 2)]),
+        (2, [trip(1, None), trip(None, None)]),
+        (3, [trip(1, 2), trip(1, 9), trip(1, 1)]),
+    ]
+    for longitude, rides in deliveries:
+        frame(spark, "trips", rides).write.parquet(f"{output}/inbox", mode="append")
+        registry = frame(spark, "stations", [station(1, 0, 0), station(2, 0, longitude), station(None, 5, 5)] * 2)
+        job = trips.route_summary(spark.readStream.schema(schemas.TRIPS).parquet(f"{output}/inbox"), output, registry)
+        catch_up(spark, job)
+    assert_same_rows(
+        job.result().collect(), [(1, 2, 3, 9 * DEGREE_KM), (2, 1, 1, DEGREE_KM), (1, 9, 2, 0.0), (1, 1, 1, 0.0)]
+    )
+
+
+def test_a_table_of_running_route_counts_is_refused_rather_than_added_up(spark, output):
+    schema = "start_station_id bigint, end_station_id bigint, ride_count bigint, total_distance_km double"
+    running = latest_rows_table(output / "routes", schema, ["start_station_id", "end_station_id"])
+    running.merge(spark.createDataFrame([(1, 2, 5, 0.0, 0)], f"{schema}, batch_id bigint"), batch_id=0)
+    rides = spark.readStream.schema(schemas.TRIPS).parquet(f"{output}/inbox*")
+    with pytest.raises(TypeError, match="new folder"):
+        trips.route_summary(rides, output, frame(spark, "stations", []))
+
+
 def test_a_repeat_years_later_is_dropped_but_a_correction_is_not(spark, tmp_path, output):
     deliveries = [trip(1, None), trip(1, None, loaded_at=at(days=900), bike_id=5), trip(1, 2, loaded_at=at(days=999))]
     for known in (1, 3, 3):
