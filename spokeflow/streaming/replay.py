Stop streams from counting their rows of state

Symptom: stream_station_drain still took 17.9 CPU seconds for 409,000 dock messages, three quarters of them in its two stateful steps.
Evidence: to report numRowsTotal, the state store looks a key up before each write and removal, and this input makes about 904,000 of those.
Fix: streams leave trackTotalNumberOfRows off unless the session sets it. Results and the detection of late rows are unchanged; numRowsTotal in a stream's progress now reads 0.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 878 -> 735 s, shuffle 0.36 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 136 -> 135 MB; at 6 GB of input CPU 2293 -> 1386 s, shuffle 1.85 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 954 -> 803 s, shuffle 0.32 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 135 MB.

@@ -19,6 +19,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state costs a lookup before every write and removal, and only feeds a progress metric.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for the watermark before it writes, so batches without data would do nothing.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }

@@ -169,6 +169,16 @@ def test_neighbouring_windows_share_a_row_of_state_until_the_watermark_passes(sp
     assert first["stateStoreSave"].numRowsUpdated == last["stateStoreSave"].numRowsRemoved == 2
 
 
+def test_rows_of_state_are_counted_only_if_the_session_asks_for_it(spark, output):
+    def counted(folder):
+        [states] = states_after_each(spark, folder, stations.station_drain, "dock_events", [[event(1, "dock", 0)]])
+        return states["dedupe"].numRowsTotal
+
+    assert counted(output / "by_default") == 0
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        assert counted(output / "on_request") == 1
+
+
 def test_alerts_are_right_at_every_window_edge_and_ignore_repeated_and_incomplete_messages(spark, tmp_path, output):
     origins = (datetime(1969, 12, 31, 22), at(days=6))
     edges = [origin + timedelta(minutes=15 * quarter) for origin in origins for quarter in range(18)]
